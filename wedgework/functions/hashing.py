@@ -75,3 +75,8 @@ def md5_sign(item: Column | str, salt: str) -> Column:
 def mixed_hash(salt: str | int, *columns: Column | str) -> Column:
     """A fast 64-bit hash that shows no pattern on consecutive or evenly spaced ids."""
     return F.xxhash64(F.lit(str(salt)), *columns)
+
+
+def mixed_sign(item: Column | str, salt: str) -> Column:
+    """+1 or -1 by :func:`mixed_hash`."""
+    return F.when(mixed_hash(f"sign:{salt}", item) < 0, -1).otherwise(1)

@@ -23,7 +23,8 @@ GUARANTEED_SKETCH = sketch.SketchSpec(depth=9, width=55_555, sign_mode="per_row"
 
 def sketch_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each item its bucket and its sign in every sketch row, for both sign modes."""
-    items = read_items(spark, data_dir).select("item").distinct().withColumn("shared", SKETCH.sign(0))
+    (shared_sign,) = SKETCH.signs.values()
+    items = read_items(spark, data_dir).select("item").distinct().withColumn("shared", shared_sign)
     placed = sketch.sketch_coordinates(items, replace(SKETCH, sign_mode="per_row"))
     return placed.selectExpr("item", "row_id", "bucket", "shared AS sign", "sign AS row_sign")
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
 from wedgework.operators.graph import Graph, arcs, keyed_as, ordered_ends
 from wedgework.operators.triangles import triangle_corners
-from wedgework.plans.joins import lookup, sized
+from wedgework.plans.joins import lookup, sized, without_null_keys
 from wedgework.plans.scratch import Saved, Sized, materialize
 
 # Each doubling lets a vertex look twice as far along its chain of pointers.
@@ -22,20 +24,25 @@ def connected_components(graph: Graph) -> Sized:
     random order per pass removes a constant share of the vertices in expectation (Bögeholz, Brand
     and Todor 2020), so even a long path takes a logarithmic number of ever smaller passes.
     """
-    by = graph.by
     merges = [_merge_neighbors(graph, 0)]
     while (graph := _contract(graph, merges[-1])).size:
         merges.append(_merge_neighbors(graph, len(merges)))
+    return _compose(merges, graph.by)
 
-    labels: Sized = merges.pop()
-    for merge in reversed(merges):
-        joined = lookup(merge.rows, keyed_as(labels, "component", by), [*by, "component"], "left")
-        component = F.coalesce("component_component", "component").alias("component")
-        labels = sized(joined.select(*by, "vertex", component), at_most=merge.size)
-    return labels
+
+def neighborhoods(graph: Graph, weight: str, passes: int = 3) -> Sized:
+    """``vertex, component`` for groups of closely tied vertices, smaller than whole components.
+
+    These are the first ``passes`` of :func:`connected_components`, merging along the edges of
+    greatest ``weight``.
+    """
+    merges = [_merge_neighbors(graph, 0, weight)]
+    while len(merges) < passes and (graph := _contract(graph, merges[-1], weight)).size:
+        merges.append(_merge_neighbors(graph, len(merges), weight))
+    return _compose(merges, graph.by)
 
 
-def _merge_neighbors(graph: Graph, seed: int) -> Saved:
+def _merge_neighbors(graph: Graph, seed: int, weight: str | None = None) -> Saved:
     """Send each vertex to a nearby one, its ``component`` for this pass.
 
     Every vertex points at its first neighbor in a random order, and takes the first of the vertices
@@ -46,21 +53,37 @@ def _merge_neighbors(graph: Graph, seed: int) -> Saved:
     def place(vertex: str) -> Column:
         return mixed_hash(seed, vertex)
 
-    parent = F.min_by("neighbor", place("neighbor"))
-    pointers = graph.per_vertex(
-        arcs(graph.edges, by).groupBy(*by, "vertex").agg(parent.alias("far"), parent.alias("best"))
-    )
+    # Scaled to less than 1, the random order only breaks ties between integer weights.
+    preference = place("neighbor") / 2.0**65 - F.col(weight) if weight else place("neighbor")
+    parent = F.min_by("neighbor", preference)
+    keys = [*by, "vertex"]
+    around = without_null_keys(arcs(graph.edges, [*by, weight] if weight else by), keys).groupBy(keys)
+    pointers = graph.per_vertex(around.agg(parent.alias("far"), parent.alias("best")))
+    best = F.when(place("best") < place("far_best"), F.col("best")).otherwise(F.col("far_best"))
     for _ in range(_POINTER_DOUBLINGS):
         onward = lookup(pointers.rows, keyed_as(pointers, "far", by), [*by, "far"])
-        best = F.when(place("best") < place("far_best"), F.col("best")).otherwise(F.col("far_best"))
         doubled = onward.select(*by, "vertex", F.col("far_far").alias("far"), best.alias("best"))
-        pointers = Sized(doubled, pointers.size)
+        pointers = graph.per_vertex(doubled)
     return materialize(pointers.rows.select(*by, "vertex", F.col("best").alias("component")))
 
 
-def _contract(graph: Graph, merge: Sized) -> Graph:
-    ends = [F.col("u_component").alias("src"), F.col("v_component").alias("dst")]
-    return Graph.from_edge_list(graph.join_both_ends(merge).select(*graph.by, *ends), graph.by)
+def _contract(graph: Graph, merge: Sized, weight: str | None = None) -> Graph:
+    """The graph of the merged groups; parallel edges become one and add up their weights."""
+    crossing = graph.join_both_ends(merge).where("u_component <> v_component")
+    edge = [*graph.by, *ordered_ends("u_component", "v_component")]
+    if weight:
+        return Graph.of(crossing.groupBy(*edge).agg(F.sum(weight).alias(weight)), graph.by)
+    return Graph.of(crossing.select(*edge).distinct(), graph.by)
+
+
+def _compose(merges: Sequence[Sized], by: Sequence[str]) -> Sized:
+    """Where each vertex ends up after all merges, joining the small late ones first."""
+    *earlier, labels = merges
+    for merge in reversed(earlier):
+        joined = lookup(merge.rows, keyed_as(labels, "component", by), [*by, "component"], "left")
+        component = F.coalesce("component_component", "component").alias("component")
+        labels = sized(joined.select(*by, "vertex", component), at_most=merge.size)
+    return labels
 
 
 def triangle_communities(graph: Graph) -> DataFrame:

@@ -9,12 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.hashing import DEFAULT_SEED, HashPair, hash_pairs, md5_sign, mixed_hash
+from wedgework.functions.hashing import (
+    DEFAULT_SEED,
+    HashPair,
+    hash_pairs,
+    md5_sign,
+    mixed_hash,
+    mixed_sign,
+)
 from wedgework.functions.numeric import (
     WIDE_INTEGER,
     median_of,
@@ -32,6 +40,8 @@ SIGN_MODES = ("shared", "per_row")
 HASHINGS = ("affine", "xxhash")
 CELL = ("row_id", "bucket")
 
+_MAX_RESIDUES = 2**16
+
 
 @dataclass(frozen=True)
 class SketchSpec:
@@ -68,6 +78,8 @@ class SketchSpec:
         object.__setattr__(self, "row_labels", tuple(self.row_labels or range(self.depth)))
         if not len(self.pairs) == len(self.row_labels) == self.depth:
             raise ValueError(f"a sketch of depth {self.depth} needs as many pairs and row labels")
+        if any(pair.prime != self.prime for pair in self.pairs):
+            raise ValueError("all pairs of a sketch must have the same prime")
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> SketchSpec:
@@ -76,51 +88,53 @@ class SketchSpec:
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)
 
-    def position(self, row: int) -> Column:
-        """The hash of ``item`` in a row, before it is reduced to the sketch's width."""
-        if self.hashing == "affine":
-            return self.pairs[row].of("item")
-        return mixed_hash(f"bucket:{self.seed}:{row}", F.col("item").cast("long"))
-
-    def bucket(self, row: int) -> Column:
-        return F.pmod(self.position(row), F.lit(self.width)).cast("int")
-
-    def sign_salt(self, row: int) -> str:
-        shared = self.sign_mode == "shared"
-        return str(self.seed) if shared else f"{self.seed}:{self.row_labels[row]}"
+    @property
+    def prime(self) -> int:
+        return self.pairs[0].prime
 
-    def sign(self, row: int) -> Column:
+    @cached_property
+    def positions(self) -> list[Column]:
+        """The hash of ``item`` in each row, before it is reduced to the sketch's width."""
         if self.hashing == "affine":
-            return md5_sign("item", self.sign_salt(row))
-        drawn = mixed_hash(f"sign:{self.sign_salt(row)}", F.col("item").cast("long"))
-        return F.when(drawn < 0, -1).otherwise(1)
+            return [pair.of("item") for pair in self.pairs]
+        item = F.col("item").cast("long")
+        return [mixed_hash(f"bucket:{self.seed}:{row}", item) for row in range(self.depth)]
 
+    @cached_property
+    def buckets(self) -> list[Column]:
+        width = F.lit(self.width)
+        return [F.pmod(position, width).cast("int") for position in self.positions]
 
-def with_signs(
-    items: DataFrame, rows: Sequence[tuple[SketchSpec, int]]
-) -> tuple[DataFrame, list[Column]]:
-    """Add the signs of ``item`` in the given sketch rows, hashing once for rows that share one.
+    @property
+    def sign_names(self) -> list[str]:
+        """The column of :attr:`signs` that each row uses."""
+        return [f"_sign:{self.hashing}:{salt}" for salt in self._sign_salts]
+
+    @cached_property
+    def signs(self) -> dict[str, Column]:
+        """The signs of ``item`` by column name. Rows that share a sign share its column."""
+        salts = dict(zip(self.sign_names, self._sign_salts, strict=True))
+        sign = md5_sign if self.hashing == "affine" else mixed_sign
+        item = F.col("item").cast("long")
+        return {name: sign(item, salt) for name, salt in salts.items()}
 
-    Returns the widened table and the sign column of each row.
-    """
-    names: dict[tuple[str, str], str] = {}
-    columns: dict[str, Column] = {}
-    signs = []
-    for spec, row in rows:
-        name = names.setdefault((spec.hashing, spec.sign_salt(row)), f"_sign_{len(names)}")
-        if name not in columns:
-            columns[name] = spec.sign(row)
-        signs.append(F.col(name))
-    return items.withColumns(columns), signs
+    @property
+    def _sign_salts(self) -> list[str]:
+        shared = self.sign_mode == "shared"
+        return [str(self.seed) if shared else f"{self.seed}:{label}" for label in self.row_labels]
 
 
 def sketch_coordinates(items: DataFrame, spec: SketchSpec) -> DataFrame:
     """Repeat each row that has an ``item`` per sketch row, adding ``row_id, bucket, sign``."""
-    rows = range(spec.depth)
-    signed, signs = with_signs(items.where(F.col("item").isNotNull()), [(spec, r) for r in rows])
-    cells = F.array(*[F.struct(spec.bucket(r).alias("bucket"), signs[r].alias("sign")) for r in rows])
-    placed = signed.select(*items.columns, F.posexplode(cells).alias("row_id", "_cell"))
-    return placed.select(*items.columns, "row_id", "_cell.*")
+    signed = items.where("item IS NOT NULL").withColumns(spec.signs)
+    return _per_sketch_row(signed, spec, items.columns, "sign")
+
+
+def _per_sketch_row(signed: DataFrame, spec: SketchSpec, keep: Sequence[str], name: str) -> DataFrame:
+    """``row_id, bucket`` for each sketch row, with the value of its sign column as ``name``."""
+    cells = F.posexplode(F.array(*spec.buckets)).alias(*CELL)
+    placed = signed.select(*keep, F.array(*spec.sign_names).alias(name), cells)
+    return placed.select(*keep, *CELL, F.get(name, "row_id").alias(name))
 
 
 @dataclass(frozen=True)
@@ -143,13 +157,19 @@ class CountSketch:
 
         Rows with a null item or weight are ignored.
         """
-        amount = F.col(weight) if weight else F.lit(1)
-        cells = (
-            sketch_coordinates(items.where(amount.isNotNull()), spec)
-            .groupBy(*by, *CELL)
-            .agg(F.sum(F.col("sign") * amount).alias("counter"), F.sum(amount).alias("load"))
-        )
-        return cls(cells, spec, tuple(by))
+        load = F.col(weight) if weight else F.lit(1)
+        amounts = {"load": load} | {name: sign * load for name, sign in spec.signs.items()}
+        counted = items.where(F.col("item").isNotNull() & load.isNotNull())
+        if spec.hashing == "affine" and spec.prime <= _MAX_RESIDUES and not items.isStreaming:
+            # Items that are equal modulo the prime share all their cells, so sum them first and
+            # place each residue once. A stream may have only one aggregation.
+            residue = F.pmod("item", F.lit(spec.prime)).alias("item")
+            sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+            signed = counted.groupBy(*by, residue).agg(*sums)
+        else:
+            signed = counted.withColumns(amounts)
+        terms = _per_sketch_row(signed, spec, [*by, "load"], "counter")
+        return cls(terms, spec, tuple(by)).merge_groups(by)
 
     @property
     def counters(self) -> DataFrame:
@@ -176,23 +196,17 @@ class CountSketch:
         are not shuffled unless the sketch is too large to broadcast.
         """
         spec, by = self.spec, self.by
-        rows = range(spec.depth)
-
-        def cell_number(row_id: Column, bucket: Column) -> Column:
-            return row_id.cast("long") * spec.width + bucket
-
-        numbered = self.counters.select(
-            *by, cell_number(F.col("row_id"), F.col("bucket")).alias("_cell"), "counter"
-        )
+        number = (F.col("row_id").cast("long") * spec.width + F.col("bucket")).alias("_cell")
+        numbered = self.cells.select(*by, number, "counter")
         cells = materialize(numbered) if by else sized(numbered, at_most=spec.depth * spec.width)
-        read, signs = with_signs(probes, [(spec, row) for row in rows])
-        for row in rows:
+        read, votes = probes.withColumns(spec.signs), []
+        for row, (bucket, sign) in enumerate(zip(spec.buckets, spec.sign_names, strict=True)):
             counters = Sized(cells.rows.withColumnRenamed("counter", f"_row_{row}"), cells.size)
-            read = read.withColumn("_cell", cell_number(F.lit(row), spec.bucket(row)))
+            read = read.withColumn("_cell", bucket.cast("long") + row * spec.width)
             read = lookup(read, counters, [*by, "_cell"], "left")
-        votes = F.array(*[signs[row] * F.coalesce(f"_row_{row}", F.lit(0)) for row in rows])
-        estimate = F.when(F.col("item").isNotNull(), median_of(votes, spec.depth).cast("double"))
-        return read.select(*probes.columns, estimate.alias(name))
+            votes.append(F.expr(f"`{sign}` * coalesce(_row_{row}, 0)"))
+        median = median_of(F.array(*votes), spec.depth).cast("double")
+        return read.select(*probes.columns, F.when(F.col("item").isNotNull(), median).alias(name))
 
     def second_moment(self) -> DataFrame:
         """``n_items, f2_est, f2_est_norm`` of each sketch.

@@ -15,7 +15,7 @@ from wedgework.functions.hashing import HashPair
 from wedgework.functions.literals import literal_structs, literal_table
 from wedgework.functions.numeric import normalized_moment, relative_error, sum_of_squares, total
 from wedgework.operators.frequencies import frequency_moments, top_items
-from wedgework.operators.sketch import CELL, SIGN_MODES, CountSketch, SketchSpec, with_signs
+from wedgework.operators.sketch import CELL, SIGN_MODES, CountSketch, SketchSpec
 from wedgework.plans.scratch import materialize
 from wedgework.plans.shapes import side_by_side, stack
 from wedgework.validation import require_positive
@@ -85,20 +85,19 @@ def compare_sketches(histogram: DataFrame, specs: Mapping[int, SketchSpec], k: i
     uses = []
     for spec_id, spec in specs.items():
         for row in range(spec.depth):
-            identity = (spec.hashing, row, spec.pairs[row], spec.sign_salt(row))
+            identity = (row, spec.pairs[row], spec.sign_names[row])
             hash_id = hashes.setdefault(identity, (len(hashes), spec, row))[0]
             uses.append((hash_id, spec_id, row, spec.width))
     layout = literal_table(spark, uses, "hash_id int, spec_id long, row_id int, width int")
-    rows = [(spec, row) for _, spec, row in hashes.values()]
+    signs = {name: sign for _, spec, _ in hashes.values() for name, sign in spec.signs.items()}
+    all_positions = F.array(*[spec.positions[row] for _, spec, row in hashes.values()])
+    all_signs = F.array(*[spec.sign_names[row] for _, spec, row in hashes.values()])
 
     def positions(items: DataFrame) -> DataFrame:
-        signed, signs = with_signs(items, rows)
-        places = [
-            F.struct(spec.position(row).alias("position"), sign.alias("sign"))
-            for (spec, row), sign in zip(rows, signs, strict=True)
-        ]
-        placed = signed.select("item", "freq", F.posexplode(F.array(*places)).alias("hash_id", "at"))
-        return placed.select("item", "freq", "hash_id", "at.*")
+        placed = items.withColumns(signs).select(
+            "item", "freq", all_signs.alias("sign"), F.posexplode(all_positions).alias("hash_id", "position")
+        )
+        return placed.withColumn("sign", F.get("sign", "hash_id"))
 
     def cells(placed: DataFrame) -> DataFrame:
         in_rows = placed.join(F.broadcast(layout), "hash_id")

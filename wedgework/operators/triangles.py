@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import total
 from wedgework.operators.graph import Graph, ordered_ends
+from wedgework.plans.joins import without_null_keys
 from wedgework.plans.scratch import Sized
 from wedgework.plans.shapes import stack
 
 
 def oriented_edges(graph: Graph) -> DataFrame:
-    """Add to each edge its direction, ``vertex`` to ``head``, by rising degree and then id."""
+    """Direct the edges from ``vertex`` to ``head``, by rising degree and then id.
+
+    The edge of a leaf is in no triangle and is left out; in a sparse sample that is most edges.
+    """
+    inner_edges = graph.join_both_ends(graph.degrees).where("least(u_degree, v_degree) > 1")
     u_first = F.col("u_degree") <= F.col("v_degree")
-    return graph.join_both_ends(graph.degrees).withColumns(
+    return inner_edges.withColumns(
         {
             "vertex": F.when(u_first, F.col("u")).otherwise(F.col("v")),
             "head": F.when(u_first, F.col("v")).otherwise(F.col("u")),
@@ -33,9 +38,7 @@ def oriented_edges(graph: Graph) -> DataFrame:
 def forward_lists(graph: Graph, *extras: Column) -> DataFrame:
     """``vertex, heads``: the forward neighbors of each vertex that has any, plus ``extras``."""
     keys = [*graph.by, "vertex"]
-    # Both sides of a self-join read one shuffle only if they carry the same filters, and a join
-    # would add this one to a single side.
-    oriented = oriented_edges(graph).where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    oriented = without_null_keys(oriented_edges(graph), keys)
     return oriented.groupBy(keys).agg(F.collect_list("head").alias("heads"), *extras)
 
 
@@ -53,10 +56,15 @@ def triangle_corners(graph: Graph) -> DataFrame:
     return closed.select(*graph.by, "a", "b", F.explode("apexes").alias("c"))
 
 
+def sorted_corners(triangles: DataFrame) -> DataFrame:
+    """Add the vertices ``a, b, c`` once more, as ``u < v < w``."""
+    middle = F.greatest(F.least("a", "b"), F.least(F.greatest("a", "b"), "c"))
+    return triangles.withColumns({"u": F.least(*"abc"), "v": middle, "w": F.greatest(*"abc")})
+
+
 def list_triangles(graph: Graph) -> DataFrame:
     """One row ``u < v < w`` per triangle."""
-    ordered = triangle_corners(graph).withColumn("ids", F.sort_array(F.array("a", "b", "c")))
-    return ordered.select(*graph.by, *[F.get("ids", n).alias(name) for n, name in enumerate("uvw")])
+    return sorted_corners(triangle_corners(graph)).drop(*"abc")
 
 
 def labeled_triangles(graph: Graph, label: str, labeled_only: bool = False) -> DataFrame:

@@ -1,84 +1,152 @@
 """Trusses: subgraphs in which every edge is backed by several triangles (Cohen 2008).
 
-Both operators list the triangles once and then iterate on that table, so no pass searches the graph
-again. They run until nothing changes, however many passes that takes.
+A triangle's *level* is the greatest ``k - 2`` for which it lies in the k-truss. The triangles are
+listed once, with an upper bound as their level, and two steps then take turns to lower the bounds:
+
+1. Each task peels its own block of triangles as far as it can (:mod:`.peeling`).
+2. Spark checks the edges that blocks share: an edge with fewer than ``h`` triangles of level ``h``
+   or more pulls all of them below ``h`` (the h-index rule of Sariyüce, Seshadhri and Pinar 2018).
+
+When the second step finds nothing to lower, the levels are exact. Close triangles share a *place*
+and blocks are made of whole places, so most chain reactions play out within one pass. Later passes
+peel only the places that the check has touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import edge_support, list_triangles
-from wedgework.plans.joins import lookup, sized
+from wedgework.functions.hashing import mixed_hash
+from wedgework.functions.numeric import floor_divide
+from wedgework.operators import peeling
+from wedgework.operators.components import neighborhoods
+from wedgework.operators.graph import Graph, keyed_as, ordered_ends
+from wedgework.operators.peeling import SIDES
+from wedgework.operators.triangles import edge_support, sorted_corners, triangle_corners
+from wedgework.plans.joins import lookup, shard_rows, sized
 from wedgework.plans.scratch import ScratchScope, Sized, materialize
 from wedgework.plans.shapes import stack
 
-_SIDES = ("uv", "uw", "vw")
+# The tasks get the peeling code with the plan, so this package need not be installed on executors.
+cloudpickle.register_pickle_by_value(peeling)
+
+# The size of a block and the greatest size of a place: 500,000 triangles by default.
+_SHARDS_PER_BLOCK = 25
+_NO_BOUND = 2**31 - 1
+_SUPPORTS = [f"{side}_support" for side in SIDES]
 
 
 def k_truss(graph: Graph, k: int) -> DataFrame:
-    """``u, v, support`` of the largest edge set in which each lies in ``k - 2`` of its triangles."""
+    """``u, v, support`` of the largest edge set in which each is in ``k - 2`` of its triangles."""
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
     if k == 2:
         return edge_support(graph)
+    inside = _triangle_levels(graph, only_level=k - 2).where(F.col("level") == k - 2)
+    return _sides(inside, graph.by).groupBy(*graph.by, "u", "v").agg(F.count("*").alias("support"))
+
+
+def truss_decomposition(graph: Graph) -> DataFrame:
+    """``u, v, trussness`` for every edge: the greatest ``k`` whose k-truss holds it."""
+    edge = [*graph.by, "u", "v"]
+    sides = _sides(_triangle_levels(graph), [*graph.by, "level"])
+    trussness = F.coalesce(F.max("level"), F.lit(0)) + 2
+    return stack([graph.edges.select(edge), sides]).groupBy(edge).agg(trussness.alias("trussness"))
+
+
+def _triangle_levels(graph: Graph, only_level: int | None = None) -> DataFrame:
+    """The triangles ``u, v, w`` with their ``level``, or just whether it reaches ``only_level``."""
     by = graph.by
     with ScratchScope() as scratch:
-        triangles = materialize(list_triangles(graph))
+        placed = _placed_triangles(graph)
+        bounded = _with_shared_support(placed, by).withColumn("level", F.lit(only_level or _NO_BOUND))
+        state = materialize(_peel(bounded, by))
         while True:
-            support = _sides(triangles.rows, by).groupBy(*by, "u", "v").count()
-            weak = sized(support.where(F.col("count") < k - 2).drop("count"), graph.size)
-            survivors = materialize(_join_sides(triangles.rows, weak, by, "anti"))
-            if survivors.size == triangles.size:
-                return support.withColumnRenamed("count", "support")
-            triangles = survivors
-            scratch.sweep(triangles)
+            scratch.sweep(state)
+            shared = _shared_sides(state.rows.where(F.col("level") >= (only_level or 0)), by)
+            lowered = materialize(_overrated_edges(shared, by))
+            if not lowered.size:
+                return state.rows
+            touched = lookup(shared, lowered, [*by, "u", "v"], "semi").select("place").distinct()
+            touched = sized(touched, at_most=state.size)
+            active = _join_sides(lookup(state.rows, touched, ["place"], "semi"), lowered, by)
+            level = F.least("level", *[f"{side}_bound" for side in SIDES])
+            active = active.withColumn("level", level).select(state.rows.columns)
+            resting = lookup(state.rows, touched, ["place"], "anti")
+            state = materialize(stack([resting, _peel(active, by)]))
 
 
-def truss_decomposition(graph: Graph) -> DataFrame:
+def _placed_triangles(graph: Graph) -> Sized:
+    """The triangles with a ``place`` that close ones have in common.
+
+    Closeness is judged on the side between a triangle's two vertices of lower degree, so that hubs
+    do not draw unrelated triangles together. A place that outgrows a block is split by hashing.
+    """
     by = graph.by
+    listed = materialize(triangle_corners(graph))
+    ties = listed.rows.groupBy(*by, *ordered_ends("a", "b")).count()
+    groups = keyed_as(neighborhoods(Graph.of(ties, by), weight="count"), "a", by)
+    grouped = lookup(listed.rows, groups, [*by, "a"])
+
+    group = [*by, "a_component"]
+    measured = lookup(grouped, sized(grouped.groupBy(group).count(), at_most=groups.size), group)
+    n_parts = floor_divide("count", _SHARDS_PER_BLOCK * shard_rows(graph.spark)) + 1
+    place = mixed_hash("place", *group, F.pmod(mixed_hash("part", "a", "b"), n_parts))
+    return materialize(sorted_corners(measured).select(*by, *"uvw", place.alias("place")))
+
+
+def _with_shared_support(triangles: Sized, by: Sequence[str]) -> DataFrame:
+    """Add ``<side>_support`` for the sides that have triangles in several places, else 0."""
+    shared = (
+        _sides(triangles.rows, [*by, "place"])
+        .groupBy(*by, "u", "v")
+        .agg(F.when(F.min("place") < F.max("place"), F.count("*")).alias("support"))
+        .dropna(subset="support")
+    )
+    return _join_sides(triangles.rows, materialize(shared), by).fillna(0, _SUPPORTS)
+
+
+def _peel(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
+    block_rows = _SHARDS_PER_BLOCK * shard_rows(triangles.sparkSession)
+    peel = partial(peeling.peel_blocks, by=by, block_rows=block_rows)
+    by_place = triangles.repartition("place").sortWithinPartitions("place")
+    return by_place.mapInPandas(peel, triangles.schema)
+
+
+def _shared_sides(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
+    supported = [name for side in SIDES for name in (*side, f"{side}_support")]
+    sides = F.stack(F.lit(len(SIDES)), *supported).alias("u", "v", "support")
+    return triangles.select(*by, "place", "level", sides).where("support > 0")
+
+
+def _overrated_edges(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``u, v, bound`` of the edges that cannot sustain the level of all their triangles."""
     edge = [*by, "u", "v"]
-    with ScratchScope() as scratch:
-        triangles = materialize(list_triangles(graph).withColumn("level", F.lit(2**31 - 1)))
-        while True:
-            counts = _sides(triangles.rows, [*by, "level"]).groupBy(*edge, "level").count()
-            at_least = F.sum("count").over(Window.partitionBy(edge).orderBy(F.desc("level")))
-            bounds = (
-                counts.withColumn("bound", F.least("level", at_least).cast("int"))
-                .groupBy(edge)
-                .agg(F.max("bound").alias("bound"), F.max("level").alias("level"))
-            )
-            lowered = sized(bounds.where("bound < level").drop("level"), graph.size)
-            level = F.least("level", *[f"{side}_bound" for side in _SIDES])
-            joined = _join_sides(triangles.rows, lowered, by, "left")
-            triangles = materialize(
-                joined.select(*by, *"uvw", level.alias("level"), (level < F.col("level")).alias("c")),
-                changed=F.count_if("c"),
-            )
-            scratch.sweep(triangles)
-            if not triangles.metrics["changed"]:
-                break
+    counts = sides.groupBy(*edge, "level").count()
+    at_or_above = F.sum("count").over(Window.partitionBy(edge).orderBy(F.desc("level")))
     return (
-        stack([graph.edges.select(edge), _sides(triangles.rows, [*by, "level"])])
+        counts.withColumn("sustained", F.least("level", at_or_above))
         .groupBy(edge)
-        .agg((F.coalesce(F.max("level"), F.lit(0)) + 2).alias("trussness"))
+        .agg(F.max("sustained").cast("int").alias("bound"), F.max("level").alias("level"))
+        .where("bound < level")
+        .drop("level")
     )
 
 
 def _sides(triangles: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row ``u, v`` for each side of the triangles ``u < v < w``."""
-    return triangles.select(*keep, F.stack(F.lit(3), *"".join(_SIDES)).alias("u", "v"))
+    return triangles.select(*keep, F.stack(F.lit(len(SIDES)), *"".join(SIDES)).alias("u", "v"))
 
 
-def _join_sides(triangles: DataFrame, edges: Sized, by: Sequence[str], how: str) -> DataFrame:
-    """Join each side of the triangles to a table keyed by ``u, v``, prefixing its figures."""
-    figures = [name for name in edges.rows.columns if name not in (*by, "u", "v")]
-    for side in _SIDES:
-        names = [*by, *side, *[f"{side}_{name}" for name in figures]]
-        table = Sized(edges.rows.select(*by, "u", "v", *figures).toDF(*names), edges.size)
-        triangles = lookup(triangles, table, [*by, *side], how)
+def _join_sides(triangles: DataFrame, edges: Sized, by: Sequence[str]) -> DataFrame:
+    """Join each side to a table ``u, v, <figure>``, adding the columns ``<side>_<figure>``."""
+    figure = edges.rows.columns[-1]
+    for side in SIDES:
+        table = Sized(edges.rows.toDF(*by, *side, f"{side}_{figure}"), edges.size)
+        triangles = lookup(triangles, table, [*by, *side], "left")
     return triangles

@@ -61,6 +61,15 @@ def broadcast_if_small(table: Sized) -> DataFrame:
     return F.broadcast(table.rows) if small else table.rows
 
 
+def without_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State the filter that a later join on ``keys`` would push down to here.
+
+    Spark shares one shuffle between two uses of an aggregate only if their plans are equal, and
+    would otherwise add this filter to just the joined one.
+    """
+    return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+
+
 def hot_keys(key_sizes: DataFrame, n_rows: str) -> Saved:
     """The keys whose column ``n_rows`` exceeds one shard, with their number of ``_shards``."""
     spark = key_sizes.sparkSession
