@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 from itertools import combinations, pairwise
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +37,11 @@ def graph_of(spark: SparkSession, edges: Edges) -> Graph:
     return Graph.from_edge_list(edge_list(spark, edges))
 
 
+def sample_edges(data_dir: str) -> Edges:
+    listed = pq.read_table(f"{data_dir}/graph_edges.parquet").to_pylist()
+    return [(edge["src"], edge["dst"]) for edge in listed]
+
+
 def items(spark: SparkSession, values: Iterable[int | None]) -> DataFrame:
     return table(spark, [(value,) for value in values], "item long")
 

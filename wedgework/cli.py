@@ -15,6 +15,7 @@ from wedgework import reports
 from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, hash_pairs
 from wedgework.jobs import all_jobs
 from wedgework.operators.sketch import HASHINGS, SIGN_MODES, SketchSpec
+from wedgework.sources import files
 from wedgework.sources.item_lines import open_line_stream
 from wedgework.sources.tables import write_result
 from wedgework.streaming.admission import DEFAULT_THRESHOLD
@@ -29,8 +30,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
+        if getattr(arguments, "output", None) and files.exists(_spark(), arguments.output):
+            raise FileExistsError(f"{arguments.output} exists already")
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"wedgework: {refusal}", file=sys.stderr)
         return 2
     return 0

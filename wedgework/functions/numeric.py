@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def median_of(values: Column, length: int) -> Column:
     upper = F.get(ordered, length // 2)
     if length % 2:
         return upper
-    return (F.get(ordered, length // 2 - 1) + upper) / 2
+    return (F.get(ordered, length // 2 - 1) + upper) * Decimal("0.5")
 
 
 def median_with_zeros(value: Column | str, length: int) -> Column:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, MapType
 
 from wedgework.functions.numeric import as_column, floor_divide
 from wedgework.plans.scratch import Saved, Sized, materialize
@@ -128,7 +128,7 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
     shards = F.coalesce("_shards", F.lit(1))
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    scalars = [f.name for f in rows.schema if not isinstance(f.dataType, ArrayType | MapType)]
     spread = rows.join(hot, on, "left").withColumn("_shard", F.pmod(F.xxhash64(*scalars), shards))
     copies = table.join(hot, on, "left").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
