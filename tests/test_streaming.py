@@ -60,14 +60,14 @@ def test_the_batch_that_reaches_the_threshold_is_the_last(spark, path, threshold
 
 
 def test_report_by_hand_with_one_cutoff_for_everything(spark, path):
-    job = replay(line_recording(spark), FrequencyReport(spark, path, SPEC, 1, 5, threshold=7), 1)
-    summary = job.write_summary(k=3).first()
+    job = replay(line_recording(spark), FrequencyReport(spark, path, SPEC, 1, 5, k=3, threshold=7), 1)
+    summary = job.write_summary().first()
 
     assert summary[:6] == (3, 4, 1, 5, 3, 7)
     assert (summary.n_total, summary.n_in_range, summary.n_distinct) == (10, 8, 4)
     assert (summary.f2, summary.f2_est, summary.f2_norm) == (22, 26, 0.34375)
     assert summary.avg_rel_error == pytest.approx(1 / 6)
-    assert rows(job.write_top_items(3)) == [(1, 1, 4, 4), (2, 2, 2, 3), (3, 3, 1, 1)]
+    assert rows(job.write_top_items()) == [(1, 1, 4, 4), (2, 2, 2, 3), (3, 3, 1, 1)]
     assert [row[2] for row in rows(job.quarantine())] == ["junk 0", "junk 1"]
 
 
@@ -77,7 +77,7 @@ def test_following_a_live_source_stops_at_the_threshold(spark, tmp_path, path):
     for name in "abcd":
         (inbox / name).write_text("1\n2\n2\n")
     lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(inbox)).toDF("line")
-    job = FrequencyReport(spark, path, SPEC, 1, 5, threshold=4)
+    job = FrequencyReport(spark, path, SPEC, 1, 5, k=3, threshold=4)
 
     job.follow(lines, interval="10 milliseconds", timeout=300)
 
@@ -274,6 +274,6 @@ def test_bad_parameters_are_refused(spark, path):
     with pytest.raises(ValueError, match="threshold"):
         CountsUntilThreshold(spark, path, 0)
     with pytest.raises(ValueError, match="left"):
-        FrequencyReport(spark, path, SPEC, 2, 1)
+        FrequencyReport(spark, path, SPEC, 2, 1, k=1)
     with pytest.raises(ValueError, match="k must"):
-        FrequencyReport(spark, path, SPEC, 1, 2).write_summary(0)
+        FrequencyReport(spark, path, SPEC, 1, 2, k=0)

@@ -15,12 +15,12 @@ from wedgework import reports
 from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, hash_pairs
 from wedgework.jobs import all_jobs
 from wedgework.operators.sketch import HASHINGS, SIGN_MODES, SketchSpec
+from wedgework.plans.scratch import ScratchScope
 from wedgework.sources import files
 from wedgework.sources.item_lines import open_line_stream
 from wedgework.sources.tables import write_result
 from wedgework.streaming.admission import DEFAULT_THRESHOLD
 from wedgework.streaming.lines import FrequencyReport
-from wedgework.validation import require_positive
 
 _SHOWN_ROWS = 20
 
@@ -32,7 +32,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if getattr(arguments, "output", None) and files.exists(_spark(), arguments.output):
             raise FileExistsError(f"{arguments.output} exists already")
-        arguments.command(arguments)
+        with ScratchScope() as scratch:
+            arguments.command(arguments)
+            scratch.sweep()
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"wedgework: {refusal}", file=sys.stderr)
         return 2
@@ -62,19 +64,20 @@ def _triangles(given: argparse.Namespace) -> None:
 
 
 def _stream(given: argparse.Namespace) -> None:
-    require_positive(top=given.top)
     seed = DEFAULT_SEED if given.seed is None else given.seed
     pairs = hash_pairs(given.depth, given.seed, given.prime)
     spec = SketchSpec(given.depth, given.width, given.sign_mode, seed, given.hashing, pairs)
     spark = _spark()
-    job = FrequencyReport(spark, given.state, spec, given.left, given.right, given.threshold)
+    job = FrequencyReport(
+        spark, given.state, spec, given.left, given.right, given.top, given.threshold
+    )
     lines = open_line_stream(spark, given.format, **dict(given.option))
     if given.follow:
         job.follow(lines, timeout=given.timeout)
     else:
         job.catch_up(lines)
-    _show(job.write_top_items(given.top).orderBy("rank"))
-    job.write_summary(given.top).show(truncate=False, vertical=True)
+    _show(job.write_top_items().orderBy("rank"))
+    job.write_summary().show(truncate=False, vertical=True)
 
 
 def _run(given: argparse.Namespace) -> None:

@@ -40,6 +40,11 @@ def floor_divide(value: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(value), F.lit(divisor))
 
 
+def power_of_two(exponent: Column | str) -> Column:
+    """The 64-bit integer that has only the bit ``exponent`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(exponent).cast("int"))
+
+
 def median_of(values: Column, length: int) -> Column:
     """The median of an array of ``length`` numbers; an even length averages the middle two.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.jobs import sql_parts as sql
-from wedgework.jobs.inputs import read_edges
+from wedgework.jobs.inputs import read_edges, read_graph
 from wedgework.jobs.settings import COLORING, COLORS, LOADS, TRIPLE_COLORING
 from wedgework.maintenance.merged_tables import EdgeTable
 from wedgework.operators import coloring, graph
@@ -57,6 +57,11 @@ SELECT vertex, count(*) AS degree, list(neighbor ORDER BY neighbor) AS neighbors
 FROM arcs GROUP BY vertex"""
 
 
+def adjacency_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every vertex's neighbors in rows of bounded length, for graphs whose hubs outgrow one."""
+    return graph.adjacency_blocks(read_graph(spark, data_dir))
+
+
 def edge_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the graph's edges, then merge in the deliveries of ``edge_arrivals`` load by load."""
     table = EdgeTable(spark, output_path(spark, output, "edge-table"))

@@ -22,7 +22,8 @@ READ_ITEM_STREAM_SQL = f"WITH {sql.PARSED_ITEM_LINES} SELECT batch_id, item FROM
 
 
 def _report_job(spark: SparkSession, output: str | None) -> FrequencyReport:
-    return FrequencyReport(spark, output_path(spark, output, "stream-report"), SKETCH, *ITEM_RANGE)
+    path = output_path(spark, output, "stream-report")
+    return FrequencyReport(spark, path, SKETCH, *ITEM_RANGE, k=TOP_K)
 
 
 _ADMITTED = f"""{sql.PARSED_ITEM_LINES},
@@ -35,7 +36,7 @@ top_items AS (
 def stream_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the summary of exact against sketched frequencies of the stream up to its threshold."""
     job = replay(read_table(spark, data_dir, "item_lines"), _report_job(spark, output))
-    return job.write_summary(TOP_K).select(
+    return job.write_summary().select(
         "n_total", "n_in_range", "n_distinct", "avg_rel_error", "f2_norm", "f2_est_norm"
     )
 
@@ -54,7 +55,7 @@ def stream_report_top_items(
 ) -> DataFrame:
     """Write the most frequent items of the admitted stream beside their sketch estimates."""
     job = replay(read_table(spark, data_dir, "item_lines"), _report_job(spark, output))
-    return job.write_top_items(TOP_K)
+    return job.write_top_items()
 
 
 STREAM_REPORT_TOP_ITEMS_SQL = f"WITH {_ADMITTED} FROM top_items"

@@ -11,7 +11,7 @@ from wedgework.operators import link_model, neighbors
 from wedgework.plans.scratch import materialize
 from wedgework.sources.tables import output_path, read_table
 
-# One labeled pair in this many is kept out of training, so that the model can be judged on it.
+# One labeled pair in this many is kept out of training, so that the model can be tested on it.
 HOLDOUT_EVERY = 5
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wedgework.operators.sketch import CountSketch, SketchSpec
 from wedgework.sources.store import Store, Table
 
-_CELL_SCHEMA = "row_id int, bucket int, counter long, load long"
+_CELL_SCHEMA = "row_id int, bucket int, counter long"
 
 
 def sketch_settings(spec: SketchSpec, groups: Sequence[tuple[str, str]] = ()) -> dict[str, Any]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
 from wedgework.functions.numeric import floor_divide, total
-from wedgework.plans.joins import fits_broadcast, hot_keys, lookup, shard_count, sized
+from wedgework.plans.joins import fits_broadcast, hot_keys, lookup, shard_count, sized, sized_lists
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import side_by_side
 
@@ -58,7 +58,7 @@ class Graph:
         self.size = edges.size
         self.by = tuple(by)
         self.degrees = sized(degrees(self.edges, by), at_most=2 * self.size)
-        small = fits_broadcast(self.spark, max(self.size, self.degrees.size))
+        small = fits_broadcast(self.spark, self.neighbor_lists(self.edges).size)
         self._hubs = None if small else hot_keys(self.degrees.rows, "degree")
 
     @classmethod
@@ -91,6 +91,10 @@ class Graph:
         """Size a table that has at most one row for each vertex of this graph."""
         return sized(rows, at_most=self.degrees.size)
 
+    def neighbor_lists(self, rows: DataFrame) -> Sized:
+        """Size a table that has a row per vertex and an array entry per edge of this graph."""
+        return sized_lists(rows, self.degrees.size, self.size)
+
 
 def keyed_as(table: Sized, end: str, by: Sequence[str] = ()) -> Sized:
     """A per-vertex table with ``vertex`` renamed to ``end`` and its figures to ``<end>_<name>``."""
@@ -134,15 +138,16 @@ def adjacency_sets(edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_blocks(graph: Graph) -> DataFrame:
+def adjacency_blocks(graph: Graph, only: Sized | None = None) -> DataFrame:
     """``vertex, block, degree, neighbors``: neighbor lists in rows of bounded length.
 
     A hub's neighbors are hashed into as many blocks, numbered from 0, as it takes to keep each at
-    about one shard. Every other vertex has the single block 0.
+    about one shard. Every other vertex has the single block 0. ``only``, some of the graph's rows
+    ``vertex, degree``, limits the result to those vertices.
     """
     by = graph.by
     directed = arcs(graph.edges, by).withColumnRenamed("vertex", "tail")
-    directed = graph.join_vertices(directed, "tail", graph.degrees)
+    directed = graph.join_vertices(directed, "tail", only or graph.degrees)
     block = F.pmod(mixed_hash("block", "neighbor"), shard_count(graph.spark, "tail_degree"))
     return directed.groupBy(*by, F.col("tail").alias("vertex"), block.alias("block")).agg(
         F.max("tail_degree").alias("degree"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
-from wedgework.functions.numeric import floor_divide
+from wedgework.functions.numeric import floor_divide, power_of_two
 from wedgework.operators.graph import (
     Graph,
     adjacency_blocks,
@@ -16,7 +16,7 @@ from wedgework.operators.graph import (
     ordered_ends,
     proper_edges,
 )
-from wedgework.plans.joins import broadcast_if_small, lookup, shard_count, shard_rows
+from wedgework.plans.joins import build_side, lookup, shard_count, shard_rows, sized_lists
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.validation import require_positive
 
@@ -24,8 +24,11 @@ from wedgework.validation import require_positive
 _TILE_ROWS = 2_048
 _MAX_TILES = 1_024
 
+# The columns of a 128-bit bitmap in which each neighbor flips one hashed bit.
+_BITMAP = ("bitmap_low", "bitmap_high")
 
-def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
+
+def common_neighbors(graph: Graph, pairs: DataFrame) -> Sized:
     """Add ``u_degree, v_degree, common_neighbors, is_edge`` to distinct pairs ``u < v``.
 
     Each neighbor of the end with the lower degree is tested for an edge to the other end. A pair
@@ -36,27 +39,32 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     for end in "uv":
         pairs = lookup(pairs, keyed_as(graph.degrees, end, by), [*by, end], "left")
     pairs = pairs.fillna(0, ["u_degree", "v_degree"])
-
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
-    n_blocks = shard_count(graph.spark, F.least("u_degree", "v_degree"))
-    scans = pairs.select(
-        "*",
-        F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("vertex"),
-        F.when(u_is_lower, F.col("v")).otherwise(F.col("u")).alias("other"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
-    )
-    blocks = Sized(adjacency_blocks(graph).drop("degree"), 2 * graph.size)
-    probes = lookup(scans, blocks, [*by, "vertex", "block"], "left").select(
+    ends = {
+        "vertex": F.when(u_is_lower, F.col("u")).otherwise(F.col("v")),
+        "other": F.when(u_is_lower, F.col("v")).otherwise(F.col("u")),
+        "degree": F.least("u_degree", "v_degree"),
+    }
+    directed = materialize(pairs.withColumns(ends))
+
+    lower_ends = directed.rows.select(*by, "vertex", "degree").distinct()
+    n_lists = min(directed.size, graph.degrees.size)
+    blocks = adjacency_blocks(graph, Sized(lower_ends.where("degree > 0"), n_lists)).drop("degree")
+    every_block = F.explode(F.sequence(F.lit(0), shard_count(graph.spark, "degree") - 1))
+    scans = directed.rows.withColumn("block", every_block)
+    lists = sized_lists(blocks, n_lists, 2 * graph.size)
+    probes = lookup(scans, lists, [*by, "vertex", "block"], "left").select(
         *pairs.columns, "other", F.explode_outer("neighbors").alias("neighbor")
     )
     low, high = ordered_ends("neighbor", "other")
     probes = probes.withColumns({"low": low, "high": high})
     edges = graph.edges.select(*by, "u", "v", F.lit(1)).toDF(*by, "low", "high", "hit")
-    tested = probes.join(broadcast_if_small(Sized(edges, graph.size)), [*by, "low", "high"], "left")
-    return tested.groupBy(pairs.columns).agg(
+    tested = probes.join(build_side(Sized(edges, graph.size)), [*by, "low", "high"], "left")
+    answers = tested.groupBy(pairs.columns).agg(
         F.count("hit").alias("common_neighbors"),
         F.bool_or(F.col("neighbor").eqNullSafe(F.col("other"))).alias("is_edge"),
     )
+    return Sized(answers, directed.size)
 
 
 def answer_pairs(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -66,8 +74,7 @@ def answer_pairs(graph: Graph, requests: DataFrame) -> DataFrame:
     """
     keys = [*graph.by, "u", "v"]
     asked = proper_edges(requests, *requests.drop("src", "dst").columns)
-    pairs = materialize(asked.select(keys).distinct())
-    return lookup(asked, Sized(common_neighbors(graph, pairs.rows), pairs.size), keys)
+    return lookup(asked, common_neighbors(graph, asked.select(keys).distinct()), keys)
 
 
 def triangle_closing_pairs(graph: Graph, min_common: int = 3, min_share: float = 0.5) -> DataFrame:
@@ -84,11 +91,9 @@ def triangle_closing_pairs(graph: Graph, min_common: int = 3, min_share: float =
     candidates = materialize(_candidate_pairs(graph, min_common, share))
     common = F.col("common_neighbors")
     union = F.col("u_degree") + F.col("v_degree") - common
-    return (
-        common_neighbors(graph, candidates.rows)
-        .where(~F.col("is_edge") & (common >= min_common) & (common >= _part_of(union, share)))
-        .select(*graph.by, "u", "v", common, union.alias("all_neighbors"))
-    )
+    qualifies = ~F.col("is_edge") & (common >= min_common) & (common >= _part_of(union, share))
+    counted = common_neighbors(graph, candidates.rows).rows
+    return counted.where(qualifies).select(*graph.by, "u", "v", common, union.alias("all_neighbors"))
 
 
 def _part_of(count: Column, share: Fraction) -> Column:
@@ -117,12 +122,15 @@ def _ranked_neighbors(graph: Graph, min_common: int, share: Fraction) -> DataFra
     sliced = directed.where(degree >= min_common).withColumn(
         "level", F.explode(F.sequence(level(_part_of(degree, share)), level(degree)))
     )
-    part = F.pmod(mixed_hash("slice", "neighbor"), F.pow(2, "level").cast("long"))
+    part = F.pmod(mixed_hash("slice", "neighbor"), power_of_two("level"))
     in_slice = Window.partitionBy(*by, "vertex", "level", "slice")
     popular_first = in_slice.orderBy(F.desc("popularity"), F.desc("neighbor"))
+    whole_slice = popular_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bits = {word: power_of_two(F.pmod(mixed_hash(word, "neighbor"), F.lit(64))) for word in _BITMAP}
     return sliced.withColumn("slice", part).withColumns(
         {
-            "size": F.count("*").over(in_slice),
+            **{word: F.bit_xor(bit).over(whole_slice) for word, bit in bits.items()},
+            "size": F.count("*").over(whole_slice),
             "left": F.row_number().over(popular_first),
             "is_own_level": F.col("level") == level(degree),
         }
@@ -134,7 +142,8 @@ def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFram
 
     At the rarest common neighbor of a qualifying pair, both ends still have all their common
     neighbors left. So only neighbors with enough left need to be matched, and a hub, which is last
-    in nearly every list, does not pair up its followers.
+    in nearly every list, does not pair up its followers. Most chance matches are then dropped in
+    the join: two bitmaps differ in no more bits than the sets do in members (Sandes et al. 2020).
     """
     by = graph.by
     floor = F.when(F.col("level") == 0, min_common).otherwise(1)
@@ -146,7 +155,7 @@ def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFram
 
     tile_rows = min(_TILE_ROWS, shard_rows(graph.spark))
     n_tiles = F.least(floor_divide("popularity", tile_rows) + 1, F.lit(_MAX_TILES))
-    entry = F.struct("degree", "vertex", "size", "left")
+    entry = F.struct("degree", "vertex", "size", "left", *_BITMAP)
     keys = [*by, "level", "neighbor"]
     smaller = prefixes.where("is_own_level").select(
         *keys, entry.alias("x"), F.pmod(mixed_hash("tile", "vertex"), n_tiles).alias("tile")
@@ -154,12 +163,15 @@ def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFram
     larger = prefixes.select(
         *keys, entry.alias("y"), F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile")
     )
-    needed = _part_of(F.col("x.size") + F.col("y.size"), share / (1 + share))
+    sizes = F.col("x.size") + F.col("y.size")
+    needed = _part_of(sizes, share / (1 + share))
+    differing = sum(F.bit_count(F.col("x")[word].bitwiseXOR(F.col("y")[word])) for word in _BITMAP)
     return (
         smaller.join(larger, [*keys, "tile"])
         .where(F.col("x") < F.col("y"))
         .where(F.col("x.degree") >= _part_of(F.col("y.degree"), share))
         .where(F.least("x.left", "y.left") >= needed)
+        .where(differing <= sizes - 2 * F.greatest(floor, needed))
         .select(*by, *ordered_ends("x.vertex", "y.vertex"))
         .distinct()
     )

@@ -29,11 +29,12 @@ from wedgework.functions.numeric import (
     median_with_zeros,
     normalized_moment,
     sum_of_squares,
+    total,
     wide_product,
 )
 from wedgework.plans.joins import lookup, sized
 from wedgework.plans.scratch import Sized, materialize
-from wedgework.plans.shapes import stack
+from wedgework.plans.shapes import stack, unfold
 from wedgework.validation import SettingsMismatch, require_positive
 
 SIGN_MODES = ("shared", "per_row")
@@ -127,22 +128,15 @@ class SketchSpec:
 def sketch_coordinates(items: DataFrame, spec: SketchSpec) -> DataFrame:
     """Repeat each row that has an ``item`` per sketch row, adding ``row_id, bucket, sign``."""
     signed = items.where("item IS NOT NULL").withColumns(spec.signs)
-    return _per_sketch_row(signed, spec, items.columns, "sign")
-
-
-def _per_sketch_row(signed: DataFrame, spec: SketchSpec, keep: Sequence[str], name: str) -> DataFrame:
-    """``row_id, bucket`` for each sketch row, with the value of its sign column as ``name``."""
-    cells = F.posexplode(F.array(*spec.buckets)).alias(*CELL)
-    placed = signed.select(*keep, F.array(*spec.sign_names).alias(name), cells)
-    return placed.select(*keep, *CELL, F.get(name, "row_id").alias(name))
+    return unfold(signed, items.columns, "row_id", bucket=spec.buckets, sign=spec.sign_names)
 
 
 @dataclass(frozen=True)
 class CountSketch:
-    """The cells ``row_id, bucket, counter, load`` of one sketch, or of one per value of ``by``.
+    """The cells ``row_id, bucket, counter`` of one sketch, or of one per value of ``by``.
 
-    ``load`` is the unsigned weight that fell into a cell, so the loads of any one row add up to the
-    exact length of the input. A cell that no item has touched has no row and counts as 0.
+    A cell that no item has touched has no row and counts as 0. One extra cell, in the row after the
+    last, counts every item without a sign and so holds the exact length of the input.
     """
 
     cells: DataFrame
@@ -157,9 +151,9 @@ class CountSketch:
 
         Rows with a null item or weight are ignored.
         """
-        load = F.col(weight) if weight else F.lit(1)
-        amounts = {"load": load} | {name: sign * load for name, sign in spec.signs.items()}
-        counted = items.where(F.col("item").isNotNull() & load.isNotNull())
+        count = F.col(weight) if weight else F.lit(1)
+        amounts = {"_length": count} | {name: sign * count for name, sign in spec.signs.items()}
+        counted = items.where(F.col("item").isNotNull() & count.isNotNull())
         if spec.hashing == "affine" and spec.prime <= _MAX_RESIDUES and not items.isStreaming:
             # Items that are equal modulo the prime share all their cells, so sum them first and
             # place each residue once. A stream may have only one aggregation.
@@ -168,18 +162,25 @@ class CountSketch:
             signed = counted.groupBy(*by, residue).agg(*sums)
         else:
             signed = counted.withColumns(amounts)
-        terms = _per_sketch_row(signed, spec, [*by, "load"], "counter")
-        return cls(terms, spec, tuple(by)).merge_groups(by)
+        buckets, counters = [*spec.buckets, F.lit(0)], [*spec.sign_names, "_length"]
+        return cls.sum_of(unfold(signed, by, "row_id", bucket=buckets, counter=counters), spec, by)
+
+    @classmethod
+    def sum_of(cls, terms: DataFrame, spec: SketchSpec, by: Sequence[str] = ()) -> CountSketch:
+        """The sketch whose cells are the sums of the rows ``row_id, bucket, counter``."""
+        cells = terms.groupBy(*by, *CELL).agg(F.sum("counter").alias("counter"))
+        return cls(cells, spec, tuple(by))
 
     @property
     def counters(self) -> DataFrame:
-        return self.cells.drop("load")
+        """The cells without the length."""
+        return self.cells.where(F.col("row_id") < self.spec.depth)
 
     def merge(self, *others: CountSketch) -> CountSketch:
         """The sketch of the items of this and all ``others`` together."""
         for other in others:
             self._require_same_settings(other)
-        return self._summed(stack(sketch.cells for sketch in (self, *others)), self.by)
+        return self.sum_of(stack(sketch.cells for sketch in (self, *others)), self.spec, self.by)
 
     def update(self, items: DataFrame, weight: str | None = None) -> CountSketch:
         """This sketch with more items added; the earlier items are not needed."""
@@ -187,7 +188,7 @@ class CountSketch:
 
     def merge_groups(self, by: Sequence[str] = ()) -> CountSketch:
         """Add up the groups' sketches into one, or into one per value of a coarser ``by``."""
-        return self._summed(self.cells, by)
+        return self.sum_of(self.cells, self.spec, by)
 
     def estimate(self, probes: DataFrame, name: str = "est_freq") -> DataFrame:
         """Add to each probe the median over the rows of its item's sign times its counter.
@@ -197,7 +198,7 @@ class CountSketch:
         """
         spec, by = self.spec, self.by
         number = (F.col("row_id").cast("long") * spec.width + F.col("bucket")).alias("_cell")
-        numbered = self.cells.select(*by, number, "counter")
+        numbered = self.counters.select(*by, number, "counter")
         cells = materialize(numbered) if by else sized(numbered, at_most=spec.depth * spec.width)
         read, votes = probes.withColumns(spec.signs), []
         for row, (bucket, sign) in enumerate(zip(spec.buckets, spec.sign_names, strict=True)):
@@ -213,12 +214,13 @@ class CountSketch:
 
         The estimate is the median over the rows of the sum of squared counters.
         """
+        is_length = F.col("row_id") == self.spec.depth
         rows = self.cells.groupBy(*self.by, "row_id").agg(
-            F.sum("load").alias("n_items"), sum_of_squares("counter").alias("row_sum")
+            F.sum(F.when(is_length, F.col("counter"))).alias("n_items"),
+            F.when(~is_length, sum_of_squares("counter")).alias("row_sum"),
         )
         moments = rows.groupBy(*self.by).agg(
-            F.coalesce(F.max("n_items"), F.lit(0)).alias("n_items"),
-            self._median_over_rows("row_sum").alias("f2_est"),
+            total("n_items").alias("n_items"), self._median_over_rows("row_sum").alias("f2_est")
         )
         return moments.withColumn("f2_est_norm", normalized_moment("f2_est", "n_items"))
 
@@ -237,10 +239,6 @@ class CountSketch:
     def _median_over_rows(self, row_sum: str) -> Column:
         return median_with_zeros(row_sum, self.spec.depth).cast(WIDE_INTEGER)
 
-    def _summed(self, cells: DataFrame, by: Sequence[str]) -> CountSketch:
-        sums = [F.sum(name).alias(name) for name in ("counter", "load")]
-        return CountSketch(cells.groupBy(*by, *CELL).agg(*sums), self.spec, tuple(by))
-
     def _require_same_settings(self, other: CountSketch) -> None:
         if (other.spec, other.by) != (self.spec, self.by):
             raise SettingsMismatch(

@@ -5,19 +5,26 @@ All operators take the exact histogram ``item, freq`` and sketch it with the fre
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import HashPair
 from wedgework.functions.literals import literal_structs, literal_table
-from wedgework.functions.numeric import normalized_moment, relative_error, sum_of_squares, total
+from wedgework.functions.numeric import (
+    normalized_moment,
+    power_of_two,
+    relative_error,
+    sum_of_squares,
+    total,
+)
 from wedgework.operators.frequencies import frequency_moments, top_items
 from wedgework.operators.sketch import CELL, SIGN_MODES, CountSketch, SketchSpec
-from wedgework.plans.scratch import materialize
-from wedgework.plans.shapes import side_by_side, stack
+from wedgework.plans.joins import lookup
+from wedgework.plans.scratch import Sized, materialize
+from wedgework.plans.shapes import side_by_side, stack, unfold
 from wedgework.validation import require_positive
 
 
@@ -53,7 +60,7 @@ def moments_with_estimate(histogram: DataFrame, sketch: CountSketch) -> DataFram
 
 def error_by_frequency(histogram: DataFrame, sketch: CountSketch) -> DataFrame:
     """The sketch's errors over all items, by ``band``: the power of two at or below the frequency."""
-    band = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin("freq")) - 1)
+    band = power_of_two(F.length(F.bin("freq")) - 1)
     error = F.abs(F.col("freq") - F.col("est_freq"))
     return (
         sketch.estimate(histogram)
@@ -68,12 +75,50 @@ def error_by_frequency(histogram: DataFrame, sketch: CountSketch) -> DataFrame:
     )
 
 
+class _SharedRows:
+    """The rows of many specs, of which those that differ only in width share one hash of an item."""
+
+    def __init__(self, spark: SparkSession, specs: Mapping[int, SketchSpec]):
+        self._signs: dict[str, Column] = {}
+        self._hashes: dict[tuple[int, HashPair, str], Column] = {}
+        for spec in specs.values():
+            if not self._hashes.keys() >= set(self._identities(spec)):
+                self._signs |= spec.signs
+                self._hashes |= zip(self._identities(spec), spec.positions, strict=True)
+        numbers = {identity: number for number, identity in enumerate(self._hashes)}
+        uses = [
+            (numbers[identity], spec_id, row, spec.width)
+            for spec_id, spec in specs.items()
+            for row, identity in enumerate(self._identities(spec))
+        ]
+        columns = "hash_id int, spec_id long, row_id int, width int"
+        self.layout = Sized(literal_table(spark, uses, columns), len(uses))
+
+    @staticmethod
+    def _identities(spec: SketchSpec) -> Iterator[tuple[int, HashPair, str]]:
+        return zip(range(spec.depth), spec.pairs, spec.sign_names, strict=True)
+
+    def positions(self, histogram: DataFrame) -> DataFrame:
+        """``item, freq, hash_id, position, sign`` for each item and shared hash."""
+        return unfold(
+            histogram.withColumns(self._signs),
+            ["item", "freq"],
+            "hash_id",
+            position=list(self._hashes.values()),
+            sign=[sign_name for _, _, sign_name in self._hashes],
+        )
+
+    def cells(self, positions: DataFrame) -> DataFrame:
+        """Add ``spec_id, row_id, bucket`` for each sketch row that uses a position's hash."""
+        in_rows = lookup(positions, self.layout, ["hash_id"])
+        return in_rows.withColumn("bucket", F.pmod("position", "width"))
+
+
 def compare_sketches(histogram: DataFrame, specs: Mapping[int, SketchSpec], k: int) -> DataFrame:
     """``spec_id, avg_rel_error, f2_norm, f2_est_norm`` for each spec, in one pass over the items.
 
-    Rows of different specs that differ only in width see the same hash of an item. The items are
-    summed once per such hash, at its full range, and those sums are then folded to each width. With
-    the affine hash that range is its prime, so further specs cost nothing per item.
+    The items are summed once per shared hash, at its full range, and those sums are then folded to
+    each width. With the affine hash that range is its prime, so more widths cost nothing per item.
     """
     require_positive(k=k)
     spark = histogram.sparkSession
@@ -81,56 +126,36 @@ def compare_sketches(histogram: DataFrame, specs: Mapping[int, SketchSpec], k: i
         columns = "spec_id long, avg_rel_error double, f2_norm double, f2_est_norm double"
         return literal_table(spark, [], columns)
 
-    hashes: dict[tuple, tuple[int, SketchSpec, int]] = {}
-    uses = []
-    for spec_id, spec in specs.items():
-        for row in range(spec.depth):
-            identity = (row, spec.pairs[row], spec.sign_names[row])
-            hash_id = hashes.setdefault(identity, (len(hashes), spec, row))[0]
-            uses.append((hash_id, spec_id, row, spec.width))
-    layout = literal_table(spark, uses, "hash_id int, spec_id long, row_id int, width int")
-    signs = {name: sign for _, spec, _ in hashes.values() for name, sign in spec.signs.items()}
-    all_positions = F.array(*[spec.positions[row] for _, spec, row in hashes.values()])
-    all_signs = F.array(*[spec.sign_names[row] for _, spec, row in hashes.values()])
-
-    def positions(items: DataFrame) -> DataFrame:
-        placed = items.withColumns(signs).select(
-            "item", "freq", all_signs.alias("sign"), F.posexplode(all_positions).alias("hash_id", "position")
-        )
-        return placed.withColumn("sign", F.get("sign", "hash_id"))
-
-    def cells(placed: DataFrame) -> DataFrame:
-        in_rows = placed.join(F.broadcast(layout), "hash_id")
-        return in_rows.withColumn("bucket", F.pmod("position", "width"))
-
+    rows = _SharedRows(spark, specs)
     exact = materialize(histogram, n_items=total("freq"), f2=sum_of_squares("freq").cast("double"))
     unfolded = (
-        positions(exact.rows)
+        rows.positions(exact.rows)
         .groupBy("hash_id", "position")
         .agg(F.sum(F.col("sign") * F.col("freq")).alias("counter"))
     )
-    counters = cells(unfolded).groupBy("spec_id", *CELL).agg(F.sum("counter").alias("counter"))
+    cell = ["spec_id", *CELL]
+    counters = materialize(rows.cells(unfolded).groupBy(cell).agg(F.sum("counter").alias("counter")))
     errors = (
-        cells(positions(top_items(exact.rows, k)))
-        .join(counters, ["spec_id", *CELL])
+        rows.cells(rows.positions(top_items(exact.rows, k)))
+        .join(counters.rows, cell)
         .groupBy("spec_id", "item", "freq")
         .agg(F.median(F.col("sign") * F.col("counter")).alias("est_freq"))
-        .groupBy("spec_id")
-        .agg((_summed_error() / k).alias("avg_rel_error"))
+        .select("spec_id", "freq", "est_freq")
     )
-    moments = (
-        stack([counters, layout])
+    row_sums = (
+        stack([counters.rows, rows.layout.rows])
         .groupBy("spec_id", "row_id")
         .agg(sum_of_squares("counter").alias("row_sum"))
-        .groupBy("spec_id")
-        .agg(F.median("row_sum").alias("f2_est"))
     )
     n_items = F.lit(exact.metrics["n_items"])
-    return side_by_side(errors, moments, on=["spec_id"]).select(
-        "spec_id",
-        F.coalesce("avg_rel_error", F.lit(0.0)).alias("avg_rel_error"),
-        normalized_moment(F.lit(exact.metrics["f2"]), n_items).alias("f2_norm"),
-        normalized_moment("f2_est", n_items).alias("f2_est_norm"),
+    return (
+        stack([errors, row_sums])
+        .groupBy("spec_id")
+        .agg(
+            (_summed_error() / k).alias("avg_rel_error"),
+            normalized_moment(F.lit(exact.metrics["f2"]), n_items).alias("f2_norm"),
+            normalized_moment(F.median("row_sum"), n_items).alias("f2_est_norm"),
+        )
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wedgework.functions.numeric import total
 from wedgework.operators.graph import Graph, ordered_ends
 from wedgework.plans.joins import without_null_keys
-from wedgework.plans.scratch import Sized
 from wedgework.plans.shapes import stack
 
 
@@ -46,7 +45,7 @@ def _closed_edges(graph: Graph, forward: DataFrame) -> DataFrame:
     """Directed edges ``a, b`` with ``apexes``, the third vertices of the triangles found on them."""
     outgoing = forward.where(F.size("heads") > 1).withColumnRenamed("vertex", "a")
     edges = outgoing.withColumn("b", F.explode("heads"))
-    paired = graph.join_vertices(edges, "b", Sized(forward, graph.size))
+    paired = graph.join_vertices(edges, "b", graph.neighbor_lists(forward))
     return paired.withColumn("apexes", F.array_intersect("heads", "b_heads"))
 
 

@@ -37,6 +37,7 @@ cloudpickle.register_pickle_by_value(peeling)
 
 # The size of a block and the greatest size of a place: 500,000 triangles by default.
 _SHARDS_PER_BLOCK = 25
+_MAX_DEGREE_RATIO = 8
 _NO_BOUND = 2**31 - 1
 _SUPPORTS = [f"{side}_support" for side in SIDES]
 
@@ -84,22 +85,34 @@ def _triangle_levels(graph: Graph, only_level: int | None = None) -> DataFrame:
 def _placed_triangles(graph: Graph) -> Sized:
     """The triangles with a ``place`` that close ones have in common.
 
-    Closeness is judged on the side between a triangle's two vertices of lower degree, so that hubs
-    do not draw unrelated triangles together. A place that outgrows a block is split by hashing.
+    A triangle goes to the neighborhood of its vertex of lowest degree. A neighborhood that outgrows
+    a block, such as a huge clique, is split by hashing.
     """
     by = graph.by
-    listed = materialize(triangle_corners(graph))
-    ties = listed.rows.groupBy(*by, *ordered_ends("a", "b")).count()
-    groups = keyed_as(neighborhoods(Graph.of(ties, by), weight="count"), "a", by)
-    grouped = lookup(listed.rows, groups, [*by, "a"])
+    listed = materialize(triangle_corners(graph)).rows
+    groups = keyed_as(neighborhoods(_ties(graph, listed), weight="count"), "a", by)
+    grouped = lookup(listed, groups, [*by, "a"], "left")
+    grouped = grouped.withColumn("group", F.coalesce("a_component", "a"))
 
-    group = [*by, "a_component"]
-    measured = lookup(grouped, sized(grouped.groupBy(group).count(), at_most=groups.size), group)
+    group = [*by, "group"]
+    measured = lookup(grouped, graph.per_vertex(grouped.groupBy(group).count()), group)
     n_parts = floor_divide("count", _SHARDS_PER_BLOCK * shard_rows(graph.spark)) + 1
     place = mixed_hash("place", *group, F.pmod(mixed_hash("part", "a", "b"), n_parts))
     return materialize(sorted_corners(measured).select(*by, *"uvw", place.alias("place")))
 
 
+def _ties(graph: Graph, triangles: DataFrame) -> Graph:
+    """The sides between vertices of like degree, with the ``count`` of triangles found on each.
+
+    Leaving out the others keeps a hub from drawing unrelated triangles together.
+    """
+    ties = triangles.groupBy(*graph.by, "a", "b").count()
+    for end in "ab":
+        ties = graph.join_vertices(ties, end, graph.degrees)
+    alike = ties.where(F.col("b_degree") <= _MAX_DEGREE_RATIO * F.col("a_degree"))
+    return Graph.of(alike.select(*graph.by, *ordered_ends("a", "b"), "count"), graph.by)
+
+
 def _with_shared_support(triangles: Sized, by: Sequence[str]) -> DataFrame:
     """Add ``<side>_support`` for the sides that have triangles in several places, else 0."""
     shared = (

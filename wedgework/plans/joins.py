@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds much of the data.
 
 A table is broadcast only if a proven bound on its size is small enough. Beyond that the join
-shuffles, and the rows of each hot key are spread over several tasks by salting.
+shuffles, and the rows of each hot key are spread over several tasks by salting. A shuffled join
+hashes while each task's share of the table is small too, and else sorts, which can spill.
 
 Two session settings tune this:
 
@@ -25,7 +26,7 @@ from wedgework.plans.scratch import Saved, Sized, materialize
 
 BROADCAST_ROWS = "spark.wedgework.broadcastRows"
 SHARD_ROWS = "spark.wedgework.shardRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_SHARD_ROWS = 20_000
 
 # Keys beyond this many join unsalted; each of them holds less than 1 / MAX_HOT_KEYS of the rows.
@@ -35,11 +36,16 @@ MAX_SHARDS = 65_536
 # Hot keys are looked for in a sample that holds this many rows of a key that is just hot.
 SAMPLED_ROWS_PER_SHARD = 100
 
+_ARRAY_VALUES_PER_ROW = 4
+
+
+def _max_rows_in_memory(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size <= int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and size <= _max_rows_in_memory(spark)
 
 
 def shard_rows(spark: SparkSession) -> int:
@@ -56,9 +62,22 @@ def sized(rows: DataFrame, at_most: int) -> Sized:
     return Sized(rows, at_most) if fits_broadcast(rows.sparkSession, at_most) else materialize(rows)
 
 
-def broadcast_if_small(table: Sized) -> DataFrame:
+def sized_lists(rows: DataFrame, n_lists: int, n_values: int) -> Sized:
+    """Size a table of arrays by the number of plain rows that take as much memory."""
+    return Sized(rows, n_lists + n_values // _ARRAY_VALUES_PER_ROW)
+
+
+def build_side(table: Sized) -> DataFrame:
+    """``table`` with a hint for the fastest join that its size makes safe."""
     small = fits_broadcast(table.rows.sparkSession, table.size)
-    return F.broadcast(table.rows) if small else table.rows
+    return F.broadcast(table.rows) if small else _hashed_if_small_per_task(table)
+
+
+def _hashed_if_small_per_task(table: Sized) -> DataFrame:
+    spark = table.rows.sparkSession
+    per_task = table.size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a broadcast, these hash tables are not shared by the tasks of an executor.
+    return table.rows.hint("shuffle_hash") if per_task < _max_rows_in_memory(spark) / 2 else table.rows
 
 
 def without_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,8 +119,8 @@ def lookup(
         return rows.join(F.broadcast(table.rows), on, how)
     hot = hot or _sample_hot_keys(rows, on)
     if not hot.size:
-        return rows.join(table.rows, on, how)
-    return _salted_join(rows, table.rows, on, how, F.broadcast(hot.rows))
+        return rows.join(_hashed_if_small_per_task(table), on, how)
+    return _salted_join(rows, table, on, how, F.broadcast(hot.rows))
 
 
 def stored_rows_for(stored: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
@@ -109,13 +128,13 @@ def stored_rows_for(stored: DataFrame, keys: Sized, on: Sequence[str]) -> DataFr
 
     While the keys are few the large table is only scanned, not shuffled.
     """
-    return stored.join(broadcast_if_small(Sized(keys.rows.select(*on), keys.size)), list(on), "semi")
+    return stored.join(build_side(Sized(keys.rows.select(*on), keys.size)), list(on), "semi")
 
 
 def not_yet_stored(candidates: Sized, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The candidates, unique on ``on``, that a large table lacks."""
     known = Sized(stored_rows_for(stored.select(*on), candidates, on), candidates.size)
-    return candidates.rows.join(broadcast_if_small(known), list(on), "anti")
+    return candidates.rows.join(build_side(known), list(on), "anti")
 
 
 def _sample_hot_keys(rows: DataFrame, on: list[str]) -> Saved:
@@ -125,12 +144,13 @@ def _sample_hot_keys(rows: DataFrame, on: list[str]) -> Saved:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame
+    rows: DataFrame, table: Sized, on: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
     shards = F.coalesce("_shards", F.lit(1))
     scalars = [f.name for f in rows.schema if not isinstance(f.dataType, ArrayType | MapType)]
-    spread = rows.join(hot, on, "left").withColumn("_shard", F.pmod(F.xxhash64(*scalars), shards))
-    copies = table.join(hot, on, "left").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    return spread.drop("_shards").join(copies.drop("_shards"), [*on, "_shard"], how).drop("_shard")
+    one_shard = F.pmod(F.xxhash64(*scalars), shards).alias("_shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+    spread = rows.join(hot, on, "left").select(*rows.columns, one_shard)
+    copies = table.rows.join(hot, on, "left").select(*table.rows.columns, every_shard)
+    build = _hashed_if_small_per_task(Sized(copies, table.size))
+    return spread.join(build, [*on, "_shard"], how).drop("_shard")

@@ -50,6 +50,16 @@ def _ranked(rows: DataFrame, k: int, order: Sequence[Column], by: Sequence) -> D
     return rows.withColumn("rank", place).where(F.col("rank") <= k)
 
 
+def unfold(
+    rows: DataFrame, keep: Sequence[str], index: str, **values: Sequence[Column | str]
+) -> DataFrame:
+    """Turn equally long lists of columns into rows: row ``index`` has that entry of each list."""
+    first, *others = values
+    lists = [F.array(*values[name]).alias(name) for name in others]
+    numbered = rows.select(*keep, *lists, F.posexplode(F.array(*values[first])).alias(index, first))
+    return numbered.select(*keep, index, first, *[F.get(name, index).alias(name) for name in others])
+
+
 def count_up(rows: DataFrame, name: str, n: Column, spread: bool = False) -> DataFrame:
     """Repeat each row ``n`` times, at least once, numbering the copies ``name`` from 0.
 

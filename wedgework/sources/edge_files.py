@@ -21,6 +21,9 @@ from wedgework.sources import files
 
 log = logging.getLogger(__name__)
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_LINE_REPLACEMENTS = {"\r": " ", "\n": " ", _BYTE_ORDER_MARK: f" {_BYTE_ORDER_MARK}"}
+
 
 def folder_name(dataset: Column) -> Column:
     """A dataset's name in plain ASCII, which every file system can store."""
@@ -31,9 +34,11 @@ def write_edge_files(lines: DataFrame, path: str) -> None:
     """Write rows ``dataset, line`` as text files under the new folder ``path``.
 
     Each row stays one line that parses as it did: a null becomes a blank line, a line break inside
-    a row becomes a space, and a leading byte order mark is shielded from being stripped.
+    a row becomes a space, and a byte order mark gets a space before it, or readers would drop it.
     """
-    text = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]|\A(?=\x{FEFF})", " ")
+    text = F.coalesce("line", F.lit(""))
+    for special, plain in _LINE_REPLACEMENTS.items():
+        text = F.replace(text, F.lit(special), F.lit(plain))
     named = lines.select(folder_name(F.col("dataset")).alias("dataset"), text.alias("value"))
     named.write.partitionBy("dataset").text(path)
 

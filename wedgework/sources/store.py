@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wedgework.functions.literals import literal_table
 from wedgework.plans.scratch import Saved, save
 from wedgework.plans.shapes import stack
 from wedgework.sources import files
@@ -100,7 +101,7 @@ class Store:
         reader = self.spark.read.schema(table.schema)
         paths = [self._part_path(table, part) for part in parts]
         if not paths:
-            return reader.parquet().limit(0)
+            return literal_table(self.spark, [], table.schema).limit(0)
         if table.key and len(paths) > 1:
             return _newest_rows([reader.parquet(path) for path in paths], list(table.key))
         if table.partition_by:

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import total
 from wedgework.operators.frequencies import item_frequencies, items_in_range
+from wedgework.plans.scratch import materialize
 from wedgework.plans.shapes import stack, top_k
 from wedgework.sources.store import Commit, Table
 from wedgework.streaming.job import StreamJob
 from wedgework.validation import require_range
 
+RECORDS = Table("records", "record_id long, item long")
+DELIVERY_COUNTS = Table("delivery_counts", "item long, freq long, n_rows long")
+
 
 class RunningAggregate(StreamJob):
     """A stateful aggregation whose changed rows are upserted into ``table`` after each batch."""
@@ -43,23 +47,34 @@ class RunningHistogram(RunningAggregate):
         return item_frequencies(items_in_range(stream, self.left, self.right))
 
 
-class RecordDeduplicator(RunningAggregate):
-    """One row per record, a pair ``record_id, item``, with the number of times it was delivered.
+class RecordDeduplicator(StreamJob):
+    """Counts items so that all rows of one *record*, a pair ``record_id, item``, count once.
 
-    There is no watermark, so a resend is recognized however late it comes. Unlike
-    ``dropDuplicates``, counting combines the copies of a record before the shuffle.
+    Every record is remembered, so a resend is recognized however late it comes. They are kept as a
+    Parquet table, which is far smaller and faster than per-key state: a micro-batch reads only the
+    stretch of serial numbers that it covers. Copies of a record are combined before any shuffle.
     """
 
-    has_growing_state = True
-    table = Table("records", "record_id long, item long, n_rows long", key=("record_id", "item"))
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        return item_frequencies(stream, ["record_id"]).withColumnRenamed("freq", "n_rows")
+        return stream.select("record_id", "item").where(F.col("item").isNotNull())
+
+    def process(self, rows: DataFrame, commit: Commit) -> None:
+        record = ["record_id", "item"]
+        delivered = materialize(
+            rows.groupBy(record).agg(F.count("*").alias("n_rows")),
+            first=F.min("record_id"),
+            last=F.max("record_id"),
+        )
+        nearby = F.col("record_id").between(delivered.metrics["first"], delivered.metrics["last"])
+        known = self.store.read(RECORDS).where(nearby)
+        new = commit.write(RECORDS, delivered.rows.join(known, record, "anti"))
+        terms = stack([delivered.rows, new.rows.withColumn("freq", F.lit(1))])
+        commit.write(DELIVERY_COUNTS, _summed_by_item(terms, "freq", "n_rows"))
 
     def frequencies(self) -> DataFrame:
         """``item, freq, n_resent``: each item's records, and its deliveries beyond those."""
-        resends = F.sum(F.col("n_rows") - 1)
-        return self.read().groupBy("item").agg(F.count("*").alias("freq"), resends.alias("n_resent"))
+        counts = _summed_by_item(self.store.read(DELIVERY_COUNTS), "freq", "n_rows")
+        return counts.select("item", "freq", (F.col("n_rows") - F.col("freq")).alias("n_resent"))
 
 
 class DistinctPerSender(RunningAggregate):
@@ -113,11 +128,7 @@ class HeavyHitters(StreamJob):
 
     def process(self, rows: DataFrame, commit: Commit) -> None:
         arrivals = rows.withColumns({"credit": F.lit(1), "freq": F.lit(1)})
-        merged = (
-            stack([self.store.read(self.table), arrivals])
-            .groupBy("item")
-            .agg(total("credit").alias("credit"), total("freq").alias("freq"))
-        )
+        merged = _summed_by_item(stack([self.store.read(self.table), arrivals]), "credit", "freq")
         leaders = top_k(merged, self.capacity + 1, [F.desc("credit"), F.asc("item")])
         overflow = F.when(F.col("rank") > self.capacity, F.col("credit")).otherwise(0)
         reduced = F.col("credit") - F.max(overflow).over(Window.partitionBy())
@@ -130,3 +141,7 @@ class HeavyHitters(StreamJob):
             raise ValueError(f"share must be above the summary's error of {self.error}")
         heavy = self.store.read(self.table).where(F.col("freq") >= (share - self.error) * self.n_items)
         return heavy.select("item", F.col("freq").cast("double").alias("est_freq"))
+
+
+def _summed_by_item(rows: DataFrame, *figures: str) -> DataFrame:
+    return rows.groupBy("item").agg(*[total(name).alias(name) for name in figures])

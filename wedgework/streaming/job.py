@@ -78,7 +78,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _session_defaults(stream.sparkSession, _STATE_ON_DISK if self.has_growing_state else {}):
+        with _session_defaults(stream.sparkSession, self._query_defaults()):
             query = writer.start()
         deadline = time.monotonic() + timeout
         try:
@@ -90,6 +90,12 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _query_defaults(self) -> dict[str, str]:
+        # State partitions are fixed at the first start and never coalesced, so fit them to the cores.
+        partitions = str(self.spark.sparkContext.defaultParallelism)
+        state = _STATE_ON_DISK if self.has_growing_state else {}
+        return {"spark.sql.shuffle.partitions": partitions, **state}
+
     def _commit_once(self, rows: DataFrame, number: int) -> None:
         if self.finished:
             return

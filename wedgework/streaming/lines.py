@@ -22,7 +22,7 @@ from wedgework.sources.item_lines import malformed_item_lines, parse_item_lines
 from wedgework.sources.store import Commit, Table
 from wedgework.streaming.admission import DEFAULT_THRESHOLD, StreamLength, count_by_batch
 from wedgework.streaming.job import StreamJob, with_batch_id
-from wedgework.validation import require_range
+from wedgework.validation import require_positive, require_range
 
 ITEMS = Table("items", "batch_id long, item long")
 ITEM_COUNTS = Table("item_counts", "item long, freq long")
@@ -56,7 +56,8 @@ class FrequencyReport(StreamLength):
     """Keeps the exact histogram and a Count Sketch of the items in ``[left, right]``, side by side.
 
     Items outside the range count towards the threshold only. The length, the histogram and the
-    sketch change in one commit, so they always cover exactly the same batches.
+    sketch change in one commit, so they always cover exactly the same batches. ``k``, the number of
+    top items to report on, shapes no state and may differ after a restart.
     """
 
     def __init__(
@@ -66,11 +67,13 @@ class FrequencyReport(StreamLength):
         spec: SketchSpec,
         left: int,
         right: int,
+        k: int,
         threshold: int = DEFAULT_THRESHOLD,
     ):
         require_range(left, right)
+        require_positive(k=k)
         super().__init__(spark, path, threshold, left=left, right=right, **sketch_settings(spec))
-        self.spec, self.left, self.right = spec, left, right
+        self.spec, self.left, self.right, self.k = spec, left, right, k
 
     def digest(self, rows: DataFrame) -> DataFrame:
         return count_by_batch(parse_item_lines(rows))
@@ -105,15 +108,15 @@ class FrequencyReport(StreamLength):
         moments = moments_with_estimate(self.histogram(), self.sketch())
         return side_by_side(lengths, moments.withColumnRenamed("n_items", "n_in_range"))
 
-    def write_top_items(self, k: int) -> DataFrame:
+    def write_top_items(self) -> DataFrame:
         """Store and return ``item, rank, freq, est_freq`` for the ``k`` most frequent items."""
-        top = top_items_with_estimates(self.histogram(), self.sketch(), k)
+        top = top_items_with_estimates(self.histogram(), self.sketch(), self.k)
         with self.store.commit() as commit:
             return commit.write(TOP_ITEMS, top).rows
 
-    def write_summary(self, k: int) -> DataFrame:
+    def write_summary(self) -> DataFrame:
         """Store and return the parameters, the :meth:`totals` and the error on the top ``k``."""
-        error = top_k_relative_error(self.histogram(), self.sketch(), [k]).drop("n_items")
+        error = top_k_relative_error(self.histogram(), self.sketch(), [self.k]).drop("n_items")
         parameters = {
             "depth": F.lit(self.spec.depth),
             "width": F.lit(self.spec.width),

@@ -75,7 +75,7 @@ class RunningSecondMoment(_RangeSketchJob, OrderedJob):
             {
                 MOMENTS: self._moments_after_each_batch(counts, cells),
                 HISTOGRAM: item_frequencies(counts, weight="freq"),
-                sketch_table(self.store): CountSketch(cells, self.spec).merge_groups().cells,
+                sketch_table(self.store): CountSketch.sum_of(cells, self.spec).cells,
             }
         )
 

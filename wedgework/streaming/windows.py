@@ -134,7 +134,7 @@ class SlidingSketches(RunningAggregate):
 
     table = Table(
         "panes",
-        "pane timestamp, row_id int, bucket int, counter long, load long",
+        "pane timestamp, row_id int, bucket int, counter long",
         key=("pane", "row_id", "bucket"),
     )
 
@@ -152,4 +152,4 @@ class SlidingSketches(RunningAggregate):
     def sketches(self) -> CountSketch:
         """The sketches by ``window_start``."""
         cells = in_windows(self.read(), "pane", self.seconds, self.slide)
-        return CountSketch(cells, self.spec, ("window_start", "pane")).merge_groups(["window_start"])
+        return CountSketch.sum_of(cells, self.spec, ["window_start"])
