@@ -42,6 +42,13 @@ def test_comparison_of_large_files_picked_by_a_pattern(salting_spark, folder):
     assert rows(report) == [("a b+c.txt", 5, 1, 7, 1, 1), ("broken.csv", None, 1, 7, None, None)]
 
 
+def test_part_files_can_be_read_as_one_graph(spark, tmp_path):
+    (tmp_path / "part-0").write_text("1,2\n2,3\n")
+    (tmp_path / "part-1").write_text("3,1\n")
+    report = reports.triangle_report(spark, str(tmp_path), 1, 1, exact=1, name="whole")
+    assert rows(report) == [("whole", 3, 1, 1, "exact", 1)]
+
+
 def test_bad_parameters_and_a_missing_path_are_refused(spark, folder):
     with pytest.raises(ValueError, match="colors"):
         reports.comparison_report(spark, folder, colors=0, repetitions=1)

@@ -49,16 +49,20 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _report_options(given: argparse.Namespace) -> dict:
+    return {"seed": given.seed, "prime": given.prime, "name": given.name}
+
+
 def _compare(given: argparse.Namespace) -> None:
     report = reports.comparison_report(
-        _spark(), given.input, given.colors, given.repetitions, given.seed, given.prime
+        _spark(), given.input, given.colors, given.repetitions, **_report_options(given)
     )
     _show(write_result(report, given.output, "triangle-comparison"))
 
 
 def _triangles(given: argparse.Namespace) -> None:
     report = reports.triangle_report(
-        _spark(), given.input, given.colors, given.repetitions, given.exact, given.seed, given.prime
+        _spark(), given.input, given.colors, given.repetitions, given.exact, **_report_options(given)
     )
     _show(write_result(report, given.output, "triangle-report"))
 
@@ -107,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     graph.add_argument("input", help="an edge file, a folder of them or a glob pattern")
     graph.add_argument("--colors", type=int, required=True)
     graph.add_argument("--repetitions", type=int, required=True)
+    graph.add_argument("--name", help="read all files as parts of one graph with this name")
     graph.add_argument("--output", help="new folder for the report")
 
     parser = argparse.ArgumentParser(prog="wedgework", description=sys.modules[__package__].__doc__)

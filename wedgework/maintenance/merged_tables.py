@@ -11,7 +11,7 @@ from wedgework.operators.frequencies import item_frequencies
 from wedgework.operators.graph import proper_edges
 from wedgework.plans.joins import lookup
 from wedgework.plans.shapes import stack
-from wedgework.sources.store import Store, Table
+from wedgework.sources.store import Commit, Store, Table
 
 APPLIED_BATCHES = Table("applied_batches", "batch_id long")
 
@@ -29,27 +29,29 @@ class MergedTable(ABC):
         self.store = Store(spark, path, {"table": self.table.name})
 
     def initialize(self, base: DataFrame) -> None:
-        """Write the first version of the table, unless one exists."""
-        if not self.store.n_commits:
+        """Write the base rows, unless that was done before."""
+        if not self.store.values.get("has_base"):
             with self.store.commit() as commit:
-                commit.write(self.table, self._base_rows(base))
+                self._upsert(commit, self._base_rows(base))
+                commit.values["has_base"] = True
 
     def merge(self, load: DataFrame) -> None:
         """Insert the new keys of the batches not yet applied, and update their known keys."""
-        key = list(self.table.key)
-        batches = load.select("batch_id").distinct()
+        offered = load.select("batch_id").distinct()
+        unapplied = offered.join(self.store.read(APPLIED_BATCHES), "batch_id", "anti")
         with self.store.commit() as commit:
-            fresh = commit.write(
-                APPLIED_BATCHES, batches.join(self.store.read(APPLIED_BATCHES), "batch_id", "anti")
-            )
-            if fresh.size:
-                incoming = self._load_rows(lookup(load, fresh, ["batch_id"], "semi"))
-                both = stack([self.read().join(incoming, key, "semi"), incoming])
-                commit.write(self.table, both.groupBy(key).agg(*self._combined()))
+            batches = commit.write(APPLIED_BATCHES, unapplied)
+            if batches.size:
+                self._upsert(commit, self._load_rows(lookup(load, batches, ["batch_id"], "semi")))
 
     def read(self) -> DataFrame:
         return self.store.read(self.table)
 
+    def _upsert(self, commit: Commit, incoming: DataFrame) -> None:
+        key = list(self.table.key)
+        both = stack([self.read().join(incoming, key, "semi"), incoming])
+        commit.write(self.table, both.groupBy(key).agg(*self._combined()))
+
     @abstractmethod
     def _base_rows(self, base: DataFrame) -> DataFrame:
         """The table's rows for the base input."""

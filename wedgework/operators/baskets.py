@@ -52,7 +52,8 @@ def cooccurrence_triangles(rows: DataFrame, max_expanded: int = MAX_EXPANDED_BAS
 
 def _expand(rows: DataFrame) -> DataFrame:
     """The distinct edges of baskets that are known to be small."""
-    baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    by_basket = rows.repartition("basket").groupBy("basket")
+    baskets = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("place", "u"))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
     return firsts.select("u", F.explode(later).alias("v")).distinct()

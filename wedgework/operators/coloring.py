@@ -91,11 +91,9 @@ def triangles_by_color(edges: DataFrame, coloring: Coloring) -> DataFrame:
     return edges_and_triangles(Graph.of(monochromatic_edges(edges, coloring), ["color"]))
 
 
-def triangles_by_bucket(
-    edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
-) -> DataFrame:
+def triangles_by_bucket(edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``bucket, n_edges, triangles`` for each bucket of the distinct edges."""
-    return edges_and_triangles(Graph.of(bucket_edges(edges, buckets, seed), [*by, "bucket"]))
+    return edges_and_triangles(Graph.of(bucket_edges(edges, buckets, seed), ["bucket"]))
 
 
 def _with_triple(rows: DataFrame, colors: Sequence[Column | str], *keep: Column | str) -> DataFrame:

@@ -21,14 +21,13 @@ from wedgework.functions.numeric import median_of, median_with_zeros, relative_e
 from wedgework.operators.coloring import (
     Coloring,
     all_equal,
+    bucket_edges,
     monochromatic_edges,
     single_color_runs,
-    triangles_by_bucket,
 )
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import (
     corner_vertices,
-    edges_and_triangles,
     list_triangles,
     triangle_corners,
     triangle_count,
@@ -40,7 +39,13 @@ from wedgework.validation import require_positive
 
 def _colorings(colors: int, pairs: Sequence[HashPair]) -> list[Coloring]:
     require_positive(colors=colors, repetitions=len(pairs))
-    return [Coloring(colors, pair) for pair in pairs]
+    # With one color every coloring keeps the whole graph, so one run stands for all.
+    return [Coloring(colors, pair) for pair in (pairs[:1] if colors == 1 else pairs)]
+
+
+def _scaled_median(triangles: Column | str, colorings: Sequence[Coloring]) -> Column:
+    """An aggregate over one row per run, where a run without a row found no triangle."""
+    return median_with_zeros(triangles, len(colorings)).cast("double") * colorings[0].colors ** 2
 
 
 def color_estimate(edges: DataFrame, coloring: Coloring) -> DataFrame:
@@ -55,23 +60,44 @@ def median_color_estimate(
 ) -> DataFrame:
     """``estimate``: the median over one coloring per hash pair.
 
-    A group of ``by`` in which no coloring keeps an edge has no row; its estimate is 0.
+    A group of ``by`` in which no sample has a triangle may have no row; its estimate is 0.
     """
-    # With one color every coloring keeps the whole graph, so one run stands for all.
-    colorings = _colorings(colors, pairs[:1] if colors == 1 else pairs)
-    samples = Graph.of(single_color_runs(edges, "uv", colorings), [*by, "run"])
-    estimate = median_with_zeros("triangles", len(colorings)).cast("double") * colors**2
-    return edges_and_triangles(samples).groupBy(*by).agg(estimate.alias("estimate"))
+    colorings = _colorings(colors, pairs)
+    counts = triangle_count(Graph.of(single_color_runs(edges, "uv", colorings), [*by, "run"]))
+    return counts.groupBy(*by).agg(_scaled_median("triangles", colorings).alias("estimate"))
 
 
 def partition_estimate(
     edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
 ) -> DataFrame:
     """``estimate`` from the triangles whose three edges share a bucket; exact with one bucket."""
-    counts = triangles_by_bucket(edges, buckets, seed, by)
+    counts = triangle_count(Graph.of(bucket_edges(edges, buckets, seed), [*by, "bucket"]))
     return counts.groupBy(*by).agg((total("triangles") * buckets**2).alias("estimate"))
 
 
+def both_estimates(
+    edges: DataFrame,
+    colors: int,
+    pairs: Sequence[HashPair],
+    seed: int = DEFAULT_SEED,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``color_estimate, partition_estimate``: the two estimates above from a single search."""
+    colorings = _colorings(colors, pairs)
+    # The buckets are searched as further runs, numbered after those of the colorings.
+    buckets = bucket_edges(edges, colors, seed).withColumn("run", F.col("bucket") + len(colorings))
+    samples = stack([single_color_runs(edges, "uv", colorings), buckets.drop("bucket")])
+    is_bucket, triangles = F.col("run") >= len(colorings), F.col("triangles")
+    return (
+        triangle_count(Graph.of(samples, [*by, "run"]))
+        .groupBy(*by)
+        .agg(
+            _scaled_median(F.when(~is_bucket, triangles), colorings).alias("color_estimate"),
+            (total(F.when(is_bucket, triangles)) * colors**2).alias("partition_estimate"),
+        )
+    )
+
+
 def adaptive_color_estimate(
     edges: DataFrame, pairs: Sequence[HashPair], colors: int = 64, tolerance: float = 0.05
 ) -> DataFrame:

@@ -149,7 +149,9 @@ def adjacency_blocks(graph: Graph, only: Sized | None = None) -> DataFrame:
     directed = arcs(graph.edges, by).withColumnRenamed("vertex", "tail")
     directed = graph.join_vertices(directed, "tail", only or graph.degrees)
     block = F.pmod(mixed_hash("block", "neighbor"), shard_count(graph.spark, "tail_degree"))
-    return directed.groupBy(*by, F.col("tail").alias("vertex"), block.alias("block")).agg(
+    keys = [*by, "vertex", "block"]
+    placed = directed.withColumns({"vertex": F.col("tail"), "block": block}).repartition(*keys)
+    return placed.groupBy(keys).agg(
         F.max("tail_degree").alias("degree"),
         F.sort_array(F.collect_list("neighbor")).alias("neighbors"),
     )

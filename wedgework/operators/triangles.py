@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import total
 from wedgework.operators.graph import Graph, ordered_ends
-from wedgework.plans.joins import without_null_keys
-from wedgework.plans.shapes import stack
+from wedgework.plans.joins import shard_rows, shuffle_partitions, without_null_keys
+from wedgework.plans.shapes import side_by_side, stack
 
 
 def oriented_edges(graph: Graph) -> DataFrame:
@@ -38,7 +38,11 @@ def forward_lists(graph: Graph, *extras: Column) -> DataFrame:
     """``vertex, heads``: the forward neighbors of each vertex that has any, plus ``extras``."""
     keys = [*graph.by, "vertex"]
     oriented = without_null_keys(oriented_edges(graph), keys)
-    return oriented.groupBy(keys).agg(F.collect_list("head").alias("heads"), *extras)
+    # Collecting does not shrink the data, so it is done after the shuffle only. The number of tasks
+    # is fixed because Spark would coalesce by bytes, which understate the intersections that follow.
+    n_tasks = min(shuffle_partitions(graph.spark), graph.size // shard_rows(graph.spark) + 1)
+    by_vertex = oriented.repartition(n_tasks, *keys).groupBy(keys)
+    return by_vertex.agg(F.collect_list("head").alias("heads"), *extras)
 
 
 def _closed_edges(graph: Graph, forward: DataFrame) -> DataFrame:
@@ -88,24 +92,15 @@ def labeled_triangles(graph: Graph, label: str, labeled_only: bool = False) -> D
 
 
 def triangle_count(graph: Graph) -> DataFrame:
-    """One row ``triangles`` for the whole table; see :func:`edges_and_triangles` for groups."""
+    """``triangles`` in one row, or per group of ``graph.by``, where one without any may be absent."""
     closed = _closed_edges(graph, forward_lists(graph))
-    return closed.agg(total(F.size("apexes")).alias("triangles"))
+    return closed.groupBy(*graph.by).agg(total(F.size("apexes")).alias("triangles"))
 
 
 def edges_and_triangles(graph: Graph) -> DataFrame:
-    """``n_edges, triangles`` for each group of ``graph.by`` that has an edge, or one row in all."""
-    by = graph.by
-    closed = _closed_edges(graph, forward_lists(graph))
-    terms = [
-        graph.edges.select(*by, F.lit(1).alias("n_edges")),
-        closed.select(*by, F.size("apexes").alias("triangles")),
-    ]
-    return (
-        stack(terms)
-        .groupBy(*by)
-        .agg(total("n_edges").alias("n_edges"), total("triangles").alias("triangles"))
-    )
+    """``n_edges, triangles`` in one row, or for each group of ``graph.by`` that has an edge."""
+    sizes = graph.edges.groupBy(*graph.by).agg(F.count("*").alias("n_edges"))
+    return side_by_side(sizes, triangle_count(graph), on=graph.by).fillna({"triangles": 0})
 
 
 def corner_vertices(triangles: DataFrame, *keep: Column | str) -> DataFrame:

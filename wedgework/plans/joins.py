@@ -52,6 +52,12 @@ def shard_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SHARD_ROWS, str(DEFAULT_SHARD_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle of this session starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shard_count(spark: SparkSession, n_rows: Column | str) -> Column:
     """Into how many shards a group of ``n_rows`` rows is split; 1 for all but hot groups."""
     return floor_divide(F.greatest(as_column(n_rows) - 1, F.lit(0)), shard_rows(spark)) + 1
@@ -75,7 +81,7 @@ def build_side(table: Sized) -> DataFrame:
 
 def _hashed_if_small_per_task(table: Sized) -> DataFrame:
     spark = table.rows.sparkSession
-    per_task = table.size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_task = table.size / shuffle_partitions(spark)
     # Unlike a broadcast, these hash tables are not shared by the tasks of an executor.
     return table.rows.hint("shuffle_hash") if per_task < _max_rows_in_memory(spark) / 2 else table.rows
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wedgework.plans.joins import shuffle_partitions
 from wedgework.validation import require_positive
 
 # Spark keeps only k rows per group and task before the shuffle, but not for k above this setting.
@@ -69,7 +70,6 @@ def count_up(rows: DataFrame, name: str, n: Column, spread: bool = False) -> Dat
     last = n.cast("long") - 1
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_CHUNK_ROWS))))
     if spread:
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunks = chunks.repartition(n_tasks, *chunks.columns)
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + _CHUNK_ROWS - 1, last))
     return chunks.withColumn(name, F.explode(numbers)).drop("_chunk")

@@ -2,6 +2,9 @@
 
 A dataset with a malformed line gets null figures and a logged warning; the others go on.
 ``n_edges`` counts edge lines, so repeats and loops are included, while triangles ignore them.
+
+``seed`` and ``prime`` choose the hash functions. Each file is a dataset of its own, unless ``name``
+makes them all parts of one.
 """
 
 from __future__ import annotations
@@ -12,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, hash_pairs
-from wedgework.operators.estimators import median_color_estimate, partition_estimate
+from wedgework.operators.estimators import both_estimates, median_color_estimate
 from wedgework.operators.graph import Graph, ordered_ends
-from wedgework.operators.triangles import edges_and_triangles
+from wedgework.operators.triangles import triangle_count
 from wedgework.plans.joins import lookup, sized
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import side_by_side
@@ -31,6 +34,7 @@ def comparison_report(
     repetitions: int,
     seed: int | None = None,
     prime: int = DEFAULT_PRIME,
+    name: str | None = None,
 ) -> DataFrame:
     """The median vertex-coloring estimate of each dataset beside its edge-partition estimate.
 
@@ -38,16 +42,10 @@ def comparison_report(
     """
     require_positive(colors=colors, repetitions=repetitions)
     pairs = hash_pairs(repetitions, seed, prime)
-    datasets, edges = _load_datasets(spark, path)
+    datasets, edges = _load_datasets(read_edge_lines(spark, path, name))
     by = ["dataset"]
-    by_color = median_color_estimate(edges.rows, colors, pairs, by)
-    by_bucket = partition_estimate(edges.rows, colors, DEFAULT_SEED if seed is None else seed, by)
-    report = side_by_side(
-        datasets,
-        by_color.withColumnRenamed("estimate", "color_estimate"),
-        by_bucket.withColumnRenamed("estimate", "partition_estimate"),
-        on=by,
-    )
+    estimates = both_estimates(edges.rows, colors, pairs, DEFAULT_SEED if seed is None else seed, by)
+    report = side_by_side(datasets, estimates, on=by)
     figures = map(_unless_failed, ["color_estimate", "partition_estimate"])
     return report.select(*_heading(colors, repetitions), *figures)
 
@@ -60,6 +58,7 @@ def triangle_report(
     exact: int,
     seed: int | None = None,
     prime: int = DEFAULT_PRIME,
+    name: str | None = None,
 ) -> DataFrame:
     """The triangles of each dataset: the median coloring estimate if ``exact`` is 0, else exactly.
 
@@ -68,10 +67,10 @@ def triangle_report(
     """
     require_positive(colors=colors, repetitions=repetitions)
     pairs = hash_pairs(repetitions, seed, prime)
-    datasets, edges = _load_datasets(spark, path)
+    datasets, edges = _load_datasets(read_edge_lines(spark, path, name))
     by = ["dataset"]
     if exact:
-        counts = edges_and_triangles(Graph(edges, by)).drop("n_edges")
+        counts = triangle_count(Graph(edges, by))
     else:
         estimates = median_color_estimate(edges.rows, colors, pairs, by)
         counts = estimates.withColumnRenamed("estimate", "triangles")
@@ -82,9 +81,9 @@ def triangle_report(
     )
 
 
-def _load_datasets(spark: SparkSession, path: str) -> tuple[DataFrame, Sized]:
+def _load_datasets(lines: DataFrame) -> tuple[DataFrame, Sized]:
     """``dataset, n_edges, failed``, and the distinct edges of the sound datasets, from one read."""
-    parsed = parse_edge_lines(read_edge_lines(spark, path))
+    parsed = parse_edge_lines(lines)
     failed = F.col("is_malformed")
     tally = materialize(
         parsed.groupBy("dataset", failed, *ordered_ends()).agg(F.count("src").alias("n_edges")),

@@ -43,11 +43,16 @@ def write_edge_files(lines: DataFrame, path: str) -> None:
     named.write.partitionBy("dataset").text(path)
 
 
-def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The rows ``dataset, line`` of a file, a folder or a glob pattern."""
+def read_edge_lines(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """The rows ``dataset, line`` of a file, a folder or a glob pattern.
+
+    With a ``name``, all the files are parts of that one dataset.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no edge files at {path}")
-    if files.exists(spark, f"{path}/dataset=*"):
+    if name is not None:
+        text, dataset = spark.read.text(path), F.lit(name)
+    elif files.exists(spark, f"{path}/dataset=*"):
         text = spark.read.schema("value string, dataset string").text(path)
         dataset = F.coalesce(F.url_decode("dataset"), F.lit(""))
     else:

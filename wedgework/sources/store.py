@@ -151,4 +151,4 @@ def _newest_rows(parts: list[DataFrame], key: list[str]) -> DataFrame:
     numbered = stack(part.withColumn("_part", F.lit(n)) for n, part in enumerate(changes))
     fields = [name for name in base.columns if name not in key]
     newest = numbered.groupBy(key).agg(*[F.max_by(name, "_part").alias(name) for name in fields])
-    return base.join(newest, key, "anti").unionByName(newest).select(base.columns)
+    return base.join(numbered, key, "anti").unionByName(newest).select(base.columns)

@@ -91,10 +91,12 @@ class StreamJob(ABC):
             query.stop()
 
     def _query_defaults(self) -> dict[str, str]:
-        # State partitions are fixed at the first start and never coalesced, so fit them to the cores.
-        partitions = str(self.spark.sparkContext.defaultParallelism)
-        state = _STATE_ON_DISK if self.has_growing_state else {}
-        return {"spark.sql.shuffle.partitions": partitions, **state}
+        defaults = dict(_STATE_ON_DISK) if self.has_growing_state else {}
+        elastic = self.spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+        if self.output_mode != "append" and not elastic:
+            # Spark never coalesces the partitions of an aggregation's state, so fit them to the cores.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return defaults
 
     def _commit_once(self, rows: DataFrame, number: int) -> None:
         if self.finished:
