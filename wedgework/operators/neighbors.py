@@ -101,6 +101,15 @@ def _part_of(count: Column, share: Fraction) -> Column:
     return floor_divide(count * share.numerator + share.denominator - 1, share.denominator)
 
 
+def _bitmap_of(member: str) -> dict[str, Column]:
+    """The words of the bitmap of a single member, which has exactly one bit set."""
+    bit = F.pmod(mixed_hash("bit", member), F.lit(64 * len(_BITMAP)))
+    return {
+        word: F.when(floor_divide(bit, 64) == number, power_of_two(bit % 64)).otherwise(0)
+        for number, word in enumerate(_BITMAP)
+    }
+
+
 def _ranked_neighbors(graph: Graph, min_common: int, share: Fraction) -> DataFrame:
     """Each vertex's neighbors from the rarest to the most popular, with how many are ``left``.
 
@@ -126,10 +135,9 @@ def _ranked_neighbors(graph: Graph, min_common: int, share: Fraction) -> DataFra
     in_slice = Window.partitionBy(*by, "vertex", "level", "slice")
     popular_first = in_slice.orderBy(F.desc("popularity"), F.desc("neighbor"))
     whole_slice = popular_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bits = {word: power_of_two(F.pmod(mixed_hash(word, "neighbor"), F.lit(64))) for word in _BITMAP}
     return sliced.withColumn("slice", part).withColumns(
         {
-            **{word: F.bit_xor(bit).over(whole_slice) for word, bit in bits.items()},
+            **{word: F.bit_xor(bit).over(whole_slice) for word, bit in _bitmap_of("neighbor").items()},
             "size": F.count("*").over(whole_slice),
             "left": F.row_number().over(popular_first),
             "is_own_level": F.col("level") == level(degree),
