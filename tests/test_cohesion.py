@@ -82,7 +82,10 @@ def test_truss_decomposition_of_a_large_graph_equals_brute_force(salting_spark):
 
 
 def test_k_truss_follows_a_long_chain_reaction_in_each_group(spark):
-    graphs = {"tube": open_tube(60, first=0) + clique(range(-4, 0)), "clique": clique(range(5))}
+    # Without coalescing the tube is spread over several tasks, as it would be in a large graph.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    graphs = {"tube": open_tube(1000, first=0) + clique(range(-4, 0)), "clique": clique(range(5))}
     named = [(name, *edge) for name, edges in graphs.items() for edge in edges]
     graph = Graph.from_edge_list(table(spark, named, "g string, src long, dst long"), ["g"])
 

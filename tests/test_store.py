@@ -34,6 +34,18 @@ def test_each_kind_of_table_after_several_commits(spark, path, monkeypatch, max_
     assert rows(reopened.read(SNAPSHOT)) == [(4, 5)]
 
 
+def test_compaction_does_not_rewrite_a_large_old_part(spark, path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store = Store(spark, path, {})
+    write(store, [(k, 0) for k in range(9)])
+    first_files = set(store.read(KEYED).inputFiles())
+    write(store, [(1, 1)])
+    write(store, [(1, 2)])
+
+    assert first_files < set(store.read(KEYED).inputFiles())
+    assert rows(store.read(KEYED)) == [(k, 2 if k == 1 else 0) for k in range(9)]
+
+
 def test_a_commit_that_fails_halfway_is_invisible(spark, path):
     store = Store(spark, path, {})
     write(store, [(1, 1)])

@@ -45,7 +45,7 @@ class EdgeIngest:
         """``dataset, u, v, n_lines`` of all datasets, or of one, reading only that one's files."""
         edges = self.store.read(EDGES)
         if dataset is not None:
-            edges = edges.where(F.coalesce("folder", F.lit("")) == folder_name(F.lit(dataset)))
+            edges = edges.where(F.col("folder") == folder_name(F.lit(dataset)))
         return edges.drop("folder")
 
     def quarantine(self) -> DataFrame:

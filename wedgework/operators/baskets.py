@@ -16,7 +16,7 @@ from wedgework.functions.hashing import mixed_hash
 from wedgework.functions.numeric import floor_divide, pairs_among, total, wide_product
 from wedgework.operators.graph import Graph, keyed_as, ordered_ends
 from wedgework.operators.triangles import edges_and_triangles, labeled_triangles
-from wedgework.plans.joins import lookup, sized
+from wedgework.plans.joins import lookup, sized, tiled_join
 from wedgework.plans.scratch import Saved, Sized, materialize
 from wedgework.plans.shapes import stack
 from wedgework.validation import require_positive
@@ -76,11 +76,8 @@ def _classes(rows: DataFrame) -> tuple[Saved, Saved]:
 
     named = lookup(rows.withColumnRenamed("item", "vertex"), _class_sizes(classes), ["vertex"])
     named = materialize(named).rows.select("basket", "vertex", "size")
-    tile = F.pmod(mixed_hash("tile", "u"), F.lit(_OVERLAP_TILES))
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_OVERLAP_TILES - 1)))
-    lower = named.toDF("basket", "u", "u_size").withColumn("tile", tile)
-    upper = named.toDF("basket", "v", "v_size").withColumn("tile", every_tile)
-    overlaps = lower.join(upper, ["basket", "tile"]).where("u < v").drop("basket", "tile")
+    sides = named.toDF("basket", "u", "u_size"), named.toDF("basket", "v", "v_size")
+    overlaps = tiled_join(*sides, ["basket"], F.lit(_OVERLAP_TILES)).where("u < v").drop("basket")
     return classes, materialize(overlaps.distinct())
 
 

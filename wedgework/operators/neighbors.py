@@ -16,7 +16,7 @@ from wedgework.operators.graph import (
     ordered_ends,
     proper_edges,
 )
-from wedgework.plans.joins import build_side, lookup, shard_count, shard_rows, sized_lists
+from wedgework.plans.joins import build_side, lookup, shard_count, shard_rows, sized_lists, tiled_join
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.validation import require_positive
 
@@ -59,6 +59,7 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> Sized:
     low, high = ordered_ends("neighbor", "other")
     probes = probes.withColumns({"low": low, "high": high})
     edges = graph.edges.select(*by, "u", "v", F.lit(1)).toDF(*by, "low", "high", "hit")
+    # Both sides are plain shuffles, so adaptive execution splits an edge that many pairs probe.
     tested = probes.join(build_side(Sized(edges, graph.size)), [*by, "low", "high"], "left")
     answers = tested.groupBy(pairs.columns).agg(
         F.count("hit").alias("common_neighbors"),
@@ -155,6 +156,10 @@ def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFram
     """
     by = graph.by
     floor = F.when(F.col("level") == 0, min_common).otherwise(1)
+
+    def overlap_needed(both_sizes: Column) -> Column:
+        return F.greatest(floor, _part_of(both_sizes, share / (1 + share)))
+
     prefixes = _ranked_neighbors(graph, min_common, share).where(
         (F.col("popularity") > 1)
         & (F.col("left") >= F.greatest(floor, _part_of(F.col("size"), share)))
@@ -164,22 +169,20 @@ def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFram
     tile_rows = min(_TILE_ROWS, shard_rows(graph.spark))
     n_tiles = F.least(floor_divide("popularity", tile_rows) + 1, F.lit(_MAX_TILES))
     entry = F.struct("degree", "vertex", "size", "left", *_BITMAP)
-    keys = [*by, "level", "neighbor"]
-    smaller = prefixes.where("is_own_level").select(
-        *keys, entry.alias("x"), F.pmod(mixed_hash("tile", "vertex"), n_tiles).alias("tile")
-    )
-    larger = prefixes.select(
-        *keys, entry.alias("y"), F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile")
-    )
+    keys = [*by, "level", "neighbor", "popularity"]
+    # The partner of an unsliced set is at least as large, which shortens the part that can match.
+    can_match_larger = F.col("left") >= overlap_needed(2 * F.col("size"))
+    smaller = prefixes.where(F.col("is_own_level") & ((F.col("level") > 0) | can_match_larger))
+    sides = smaller.select(*keys, entry.alias("x")), prefixes.select(*keys, entry.alias("y"))
     sizes = F.col("x.size") + F.col("y.size")
-    needed = _part_of(sizes, share / (1 + share))
+    needed = overlap_needed(sizes)
     differing = sum(F.bit_count(F.col("x")[word].bitwiseXOR(F.col("y")[word])) for word in _BITMAP)
     return (
-        smaller.join(larger, [*keys, "tile"])
+        tiled_join(*sides, keys, n_tiles)
         .where(F.col("x") < F.col("y"))
         .where(F.col("x.degree") >= _part_of(F.col("y.degree"), share))
         .where(F.least("x.left", "y.left") >= needed)
-        .where(differing <= sizes - 2 * F.greatest(floor, needed))
+        .where(differing <= sizes - 2 * needed)
         .select(*by, *ordered_ends("x.vertex", "y.vertex"))
         .distinct()
     )

@@ -9,27 +9,27 @@ listed once, with an upper bound as their level, and two steps then take turns t
 
 When the second step finds nothing to lower, the levels are exact. Close triangles share a *place*
 and blocks are made of whole places, so most chain reactions play out within one pass. Later passes
-peel only the places that the check has touched.
+peel only the places that the check has touched, and places are merged if the passes drag on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
-from wedgework.functions.numeric import floor_divide
 from wedgework.operators import peeling
 from wedgework.operators.components import neighborhoods
-from wedgework.operators.graph import Graph, keyed_as, ordered_ends
+from wedgework.operators.graph import Graph, keyed_as, ordered_ends, proper_edges
 from wedgework.operators.peeling import SIDES
 from wedgework.operators.triangles import edge_support, sorted_corners, triangle_corners
 from wedgework.plans.joins import lookup, shard_rows, sized
-from wedgework.plans.scratch import ScratchScope, Sized, materialize
+from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
 from wedgework.plans.shapes import stack
 
 # The tasks get the peeling code with the plan, so this package need not be installed on executors.
@@ -37,6 +37,7 @@ cloudpickle.register_pickle_by_value(peeling)
 
 # The size of a block and the greatest size of a place: 500,000 triangles by default.
 _SHARDS_PER_BLOCK = 25
+_PASSES_PER_MERGE = 5
 _MAX_DEGREE_RATIO = 8
 _NO_BOUND = 2**31 - 1
 _SUPPORTS = [f"{side}_support" for side in SIDES]
@@ -64,41 +65,61 @@ def _triangle_levels(graph: Graph, only_level: int | None = None) -> DataFrame:
     """The triangles ``u, v, w`` with their ``level``, or just whether it reaches ``only_level``."""
     by = graph.by
     with ScratchScope() as scratch:
-        placed = _placed_triangles(graph)
-        bounded = _with_shared_support(placed, by).withColumn("level", F.lit(only_level or _NO_BOUND))
-        state = materialize(_peel(bounded, by))
-        while True:
+        triangles = _with_shared_support(_placed_triangles(graph), by)
+        state = materialize(_peel(triangles.withColumn("level", F.lit(only_level or _NO_BOUND)), by))
+        for n_passes in count(1):
             scratch.sweep(state)
-            shared = _shared_sides(state.rows.where(F.col("level") >= (only_level or 0)), by)
-            lowered = materialize(_overrated_edges(shared, by))
+            undecided = state.rows.where(F.col("level") >= (only_level or 0))
+            lowered = materialize(_overrated_edges(_shared_sides(undecided, by), by))
             if not lowered.size:
-                return state.rows
-            touched = lookup(shared, lowered, [*by, "u", "v"], "semi").select("place").distinct()
-            touched = sized(touched, at_most=state.size)
-            active = _join_sides(lookup(state.rows, touched, ["place"], "semi"), lowered, by)
-            level = F.least("level", *[f"{side}_bound" for side in SIDES])
-            active = active.withColumn("level", level).select(state.rows.columns)
-            resting = lookup(state.rows, touched, ["place"], "anti")
-            state = materialize(stack([resting, _peel(active, by)]))
+                break
+            if n_passes % _PASSES_PER_MERGE == 0:
+                state = _merge_adjacent_places(state, by)
+            state = _peel_touched_places(state, lowered, by)
+    return state.rows
 
 
-def _placed_triangles(graph: Graph) -> Sized:
-    """The triangles with a ``place`` that close ones have in common.
+def _peel_touched_places(state: Sized, lowered: Sized, by: Sequence[str]) -> Saved:
+    """Apply the ``lowered`` bounds, and peel again the places that have one of those edges."""
+    sides = lookup(_shared_sides(state.rows, by), lowered, [*by, "u", "v"], "semi")
+    touched = sized(sides.select("place").distinct(), at_most=state.size)
+    resting = lookup(state.rows, touched, ["place"], "anti")
+    active = _join_sides(lookup(state.rows, touched, ["place"], "semi"), lowered, by)
+    active = active.withColumn("level", F.least("level", *[f"{side}_bound" for side in SIDES]))
+    return materialize(stack([resting, _peel(active.select(state.rows.columns), by)]))
 
-    A triangle goes to the neighborhood of its vertex of lowest degree. A neighborhood that outgrows
-    a block, such as a huge clique, is split by hashing.
-    """
+
+def _placed_triangles(graph: Graph) -> Saved:
+    """The triangles, each with the neighborhood of its vertex of lowest degree as its ``place``."""
     by = graph.by
     listed = materialize(triangle_corners(graph)).rows
     groups = keyed_as(neighborhoods(_ties(graph, listed), weight="count"), "a", by)
-    grouped = lookup(listed, groups, [*by, "a"], "left")
-    grouped = grouped.withColumn("group", F.coalesce("a_component", "a"))
+    grouped = sorted_corners(lookup(listed, groups, [*by, "a"], "left")).select(
+        *by,
+        *"uvw",
+        mixed_hash("side", *by, "a", "b").alias("place"),
+        mixed_hash("group", *by, F.coalesce("a_component", "a")).alias("target"),
+    )
+    return _move_where_it_fits(grouped, n_targets=graph.degrees.size)
 
-    group = [*by, "group"]
-    measured = lookup(grouped, graph.per_vertex(grouped.groupBy(group).count()), group)
-    n_parts = floor_divide("count", _SHARDS_PER_BLOCK * shard_rows(graph.spark)) + 1
-    place = mixed_hash("place", *group, F.pmod(mixed_hash("part", "a", "b"), n_parts))
-    return materialize(sorted_corners(measured).select(*by, *"uvw", place.alias("place")))
+
+def _merge_adjacent_places(state: Sized, by: Sequence[str]) -> Saved:
+    """Make the places several times larger, for a chain reaction that crosses one after another."""
+    borders = _shared_sides(state.rows, by).groupBy(*by, "u", "v")
+    links = borders.agg(F.min("place").alias("src"), F.max("place").alias("dst"))
+    merged = neighborhoods(Graph.of(proper_edges(links).groupBy("u", "v").count()), weight="count")
+    targets = Sized(merged.rows.toDF("place", "target"), merged.size)
+    return _move_where_it_fits(lookup(state.rows, targets, ["place"], "left"), merged.size + 1)
+
+
+def _move_where_it_fits(triangles: DataFrame, n_targets: int) -> Saved:
+    """Make ``target`` the new ``place``, unless it would hold more triangles than a block."""
+    sizes = sized(triangles.groupBy("target").count(), at_most=n_targets)
+    fits = F.col("count") <= _block_rows(triangles)
+    moved = lookup(triangles, sizes, ["target"], "left").withColumn(
+        "place", F.when(fits, F.col("target")).otherwise(F.col("place"))
+    )
+    return materialize(moved.drop("target", "count"))
 
 
 def _ties(graph: Graph, triangles: DataFrame) -> Graph:
@@ -124,9 +145,12 @@ def _with_shared_support(triangles: Sized, by: Sequence[str]) -> DataFrame:
     return _join_sides(triangles.rows, materialize(shared), by).fillna(0, _SUPPORTS)
 
 
+def _block_rows(triangles: DataFrame) -> int:
+    return _SHARDS_PER_BLOCK * shard_rows(triangles.sparkSession)
+
+
 def _peel(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
-    block_rows = _SHARDS_PER_BLOCK * shard_rows(triangles.sparkSession)
-    peel = partial(peeling.peel_blocks, by=by, block_rows=block_rows)
+    peel = partial(peeling.peel_blocks, by=by, block_rows=_block_rows(triangles))
     by_place = triangles.repartition("place").sortWithinPartitions("place")
     return by_place.mapInPandas(peel, triangles.schema)
 

@@ -129,6 +129,20 @@ def lookup(
     return _salted_join(rows, table, on, how, F.broadcast(hot.rows))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_tiles: Column) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is shared by ``n_tiles`` tasks.
+
+    ``n_tiles`` has to be the same for all rows of a key. The work of such a join far exceeds the
+    size of its input, so Spark is kept from broadcasting a side or coalescing the tasks.
+    """
+    keys = [*on, "_tile"]
+    n_tasks = shuffle_partitions(left.sparkSession)
+    spread = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
+    copies = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles.cast("long") - 1)))
+    spread, copies = (side.repartition(n_tasks, *keys) for side in (spread, copies))
+    return spread.join(copies.hint("merge"), keys).drop("_tile")
+
+
 def stored_rows_for(stored: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
     """The rows of a large table, unique on ``on``, that match ``keys``.
 

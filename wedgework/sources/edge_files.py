@@ -4,30 +4,32 @@ Each *dataset* is a graph of its own. A path may hold datasets in either of two
 
 * plain files, each a dataset named like the file;
 * folders ``dataset=<name>`` of part files, as :func:`write_edge_files` makes them, so that a large
-  dataset is written by many tasks.
+  dataset is written by many tasks. Names that are unfit for a folder are listed in a side table.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.parsing import has_text, parse_edge
 from wedgework.plans.joins import lookup
-from wedgework.plans.scratch import materialize
+from wedgework.plans.scratch import Sized, materialize
 from wedgework.sources import files
 
 log = logging.getLogger(__name__)
 
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+_NAMES = "_index/names"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LINE_REPLACEMENTS = {"\r": " ", "\n": " ", _BYTE_ORDER_MARK: f" {_BYTE_ORDER_MARK}"}
 
 
 def folder_name(dataset: Column) -> Column:
-    """A dataset's name in plain ASCII, which every file system can store."""
-    return F.url_encode(dataset)
+    """A dataset's name if every file system can store it, and else a digest of the name."""
+    return F.when(dataset.rlike(_PLAIN_NAME), dataset).otherwise(F.concat(F.lit("~"), F.md5(dataset)))
 
 
 def write_edge_files(lines: DataFrame, path: str) -> None:
@@ -39,8 +41,12 @@ def write_edge_files(lines: DataFrame, path: str) -> None:
     text = F.coalesce("line", F.lit(""))
     for special, plain in _LINE_REPLACEMENTS.items():
         text = F.replace(text, F.lit(special), F.lit(plain))
-    named = lines.select(folder_name(F.col("dataset")).alias("dataset"), text.alias("value"))
-    named.write.partitionBy("dataset").text(path)
+    filed = lines.select("dataset", folder_name(F.col("dataset")).alias("folder"), text.alias("value"))
+    has_alias, names = F.col("folder") != F.col("dataset"), Observation()
+    watched = filed.observe(names, F.bool_or(has_alias).alias("has_alias"))
+    watched.selectExpr("folder AS dataset", "value").write.partitionBy("dataset").text(path)
+    if names.get["has_alias"]:
+        filed.where(has_alias).select("folder", "dataset").distinct().write.parquet(f"{path}/{_NAMES}")
 
 
 def read_edge_lines(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
@@ -50,16 +56,21 @@ def read_edge_lines(spark: SparkSession, path: str, name: str | None = None) ->
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no edge files at {path}")
-    if name is not None:
-        text, dataset = spark.read.text(path), F.lit(name)
-    elif files.exists(spark, f"{path}/dataset=*"):
-        text = spark.read.schema("value string, dataset string").text(path)
-        dataset = F.coalesce(F.url_decode("dataset"), F.lit(""))
-    else:
-        text = spark.read.text(path)
-        escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        dataset = F.url_decode(escaped)
-    return text.select(dataset.alias("dataset"), F.col("value").alias("line"))
+    if name is None and files.exists(spark, f"{path}/dataset=*"):
+        return _read_dataset_folders(spark, path)
+    # Spark reports a file's name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    dataset = file_name if name is None else F.lit(name)
+    return spark.read.text(path).select(dataset.alias("dataset"), F.col("value").alias("line"))
+
+
+def _read_dataset_folders(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.schema("value string, dataset string").text(path).toDF("line", "folder")
+    if not files.exists(spark, f"{path}/{_NAMES}"):
+        return text.selectExpr("folder AS dataset", "line")
+    names = spark.read.parquet(f"{path}/{_NAMES}")
+    named = lookup(text, Sized(names, names.count()), ["folder"], "left")
+    return named.select(F.coalesce("dataset", "folder").alias("dataset"), "line")
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:

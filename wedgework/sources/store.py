@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,7 +31,7 @@ from wedgework.plans.shapes import stack
 from wedgework.sources import files
 from wedgework.validation import SettingsMismatch
 
-# A table that reaches this many parts is rewritten as one, which keeps reads and commits small.
+# When a table reaches this many parts its newest are rewritten as one, to keep reads quick.
 MAX_PARTS = 32
 
 
@@ -80,7 +80,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit; empty if it was never written."""
-        return self._read_parts(table, self._head["parts"].get(table.name, []))
+        return self._read_parts(table, self._live_parts(table))
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -97,7 +97,11 @@ class Store:
         files.publish_text(self.spark, marker, json.dumps(head, indent=1))
         self._head = head
 
-    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+    def _live_parts(self, table: Table) -> dict[str, int]:
+        """The row count of each part by its name, oldest first."""
+        return self._head["parts"].get(table.name, {})
+
+    def _read_parts(self, table: Table, parts: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
         paths = [self._part_path(table, part) for part in parts]
         if not paths:
@@ -123,17 +127,15 @@ class Commit:
     def __init__(self, store: Store):
         self._store = store
         self.values: dict[str, Any] = {}
-        self.parts: dict[str, list[str]] = {}
+        self.parts: dict[str, dict[str, int]] = {}
 
     def write(self, table: Table, rows: DataFrame, **metrics: Column) -> Saved:
         """Write ``rows`` to ``table`` and return just those rows, as read back."""
-        store = self._store
-        part, saved = store._write_part(table, rows, **metrics)
-        earlier = self.parts.get(table.name, store._head["parts"].get(table.name, []))
-        parts = ([] if table.snapshot else earlier) + ([part] if saved.size else [])
-        if len(parts) >= MAX_PARTS:
-            parts = [store._write_part(table, store._read_parts(table, parts))[0]]
-        self.parts[table.name] = parts
+        part, saved = self._store._write_part(table, rows, **metrics)
+        parts = {} if table.snapshot else self.parts.get(table.name, self._store._live_parts(table))
+        if saved.size:
+            parts = parts | {part: saved.size}
+        self.parts[table.name] = self._compacted(table, parts) if len(parts) >= MAX_PARTS else parts
         return saved
 
     def write_all(self, writes: Mapping[Table, DataFrame]) -> None:
@@ -144,6 +146,15 @@ class Commit:
         for job in jobs:
             job.result()
 
+    def _compacted(self, table: Table, parts: dict[str, int]) -> dict[str, int]:
+        """Leave alone the old parts that outweigh all later ones, so that few rows are rewritten."""
+        names, sizes = list(parts), list(parts.values())
+        n_kept = 0
+        while n_kept < len(names) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        part, saved = self._store._write_part(table, self._store._read_parts(table, names[n_kept:]))
+        return {name: parts[name] for name in names[:n_kept]} | {part: saved.size}
+
 
 def _newest_rows(parts: list[DataFrame], key: list[str]) -> DataFrame:
     """The last written row of each key. The first part, usually the largest, is only filtered."""
