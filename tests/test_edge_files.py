@@ -13,6 +13,7 @@ from wedgework.sources.edge_files import read_edge_list
 def folder(tmp_path):
     (tmp_path / "a b+c.txt").write_bytes(b"0,1\r\n 1 , 2\r\n\r\n2,0\r\n2,0\r\n5,5")
     (tmp_path / "packed.gz").write_bytes(gzip.compress(b"7,8\n"))
+    (tmp_path / "empty").touch()
     # A file with a made-up malformed line.
     (tmp_path / "broken.csv").write_text("1,2\n1,\n")
     return str(tmp_path)
@@ -33,6 +34,7 @@ def test_any_flag_but_zero_means_exact(spark, folder, flag, method, triangles):
     assert rows(reports.triangle_report(spark, folder, colors=4, repetitions=1, exact=flag)) == [
         ("a b+c.txt", 5, 4, 1, method, triangles),
         ("broken.csv", None, 4, 1, method, None),
+        ("empty", 0, 4, 1, method, 0),
         ("packed.gz", 1, 4, 1, method, 0),
     ]
 
@@ -42,6 +44,12 @@ def test_comparison_of_large_files_picked_by_a_pattern(salting_spark, folder):
     assert rows(report) == [("a b+c.txt", 5, 1, 7, 1, 1), ("broken.csv", None, 1, 7, None, None)]
 
 
+def test_with_many_colors_unsampled_lines_are_still_counted(spark, tmp_path):
+    (tmp_path / "edges").write_text("0,8191\n8191,16382\n0,16382\n1,2\n2,3\n1,3\n")
+    report = reports.triangle_report(spark, str(tmp_path), colors=100, repetitions=3, exact=0)
+    assert rows(report) == [("edges", 6, 100, 3, "approx", 100**2)]
+
+
 def test_part_files_can_be_read_as_one_graph(spark, tmp_path):
     (tmp_path / "part-0").write_text("1,2\n2,3\n")
     (tmp_path / "part-1").write_text("3,1\n")

@@ -43,6 +43,13 @@ def test_listing_and_local_counts_equal_brute_force(either_spark):
     )
 
 
+def test_listing_of_a_large_dense_graph(salting_spark):
+    edges = [(u, v) for u, v in clique(range(60)) if (u * v + u) % 5] + star(-1, range(0, 60, 7))
+    graph = graph_of(salting_spark, edges)
+    assert graph.size >= 16 * graph.degrees.size
+    assert rows(triangles.list_triangles(graph)) == sorted(brute_force.triangles(edges))
+
+
 def test_groups_are_separate_graphs(either_spark):
     graphs = {"a": messy_graph(1), "b": messy_graph(2), "open": [(1, 2), (2, 3)], "rest": [(1, 3)]}
     named = [(name, *edge) for name, edges in graphs.items() for edge in edges]

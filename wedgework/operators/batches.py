@@ -12,6 +12,7 @@ def batch_spans(recording: DataFrame, parts: int) -> list[tuple[int, int]]:
     """The first and last ``batch_id`` of up to ``parts`` periods, in order.
 
     The periods hold equally many batches; if that does not come out even, later ones hold one more.
+    Only the distinct ids are put in order, and only ``parts`` rows are fetched.
     """
     require_positive(parts=parts)
     batches = recording.select("batch_id").distinct()

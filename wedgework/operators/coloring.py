@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,11 @@ def monochromatic_edges(edges: DataFrame, coloring: Coloring) -> DataFrame:
     return kept.select(coloring.of("u").alias("color"), "*")
 
 
+def kept_by_any(colorings: Sequence[Coloring], u: str = "u", v: str = "v") -> Column:
+    """Whether some coloring gives both ends of an edge one color."""
+    return reduce(or_, [coloring.of(u) == coloring.of(v) for coloring in colorings])
+
+
 def single_color_runs(
     rows: DataFrame, vertices: Sequence[str], colorings: Sequence[Coloring]
 ) -> DataFrame:

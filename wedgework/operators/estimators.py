@@ -10,6 +10,7 @@ test it against every sample, which costs far less than a search per sample.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from wedgework.operators.coloring import (
     Coloring,
     all_equal,
     bucket_edges,
+    kept_by_any,
     monochromatic_edges,
     single_color_runs,
 )
@@ -32,7 +34,7 @@ from wedgework.operators.triangles import (
     triangle_corners,
     triangle_count,
 )
-from wedgework.plans.scratch import ScratchScope, materialize
+from wedgework.plans.scratch import ScratchScope
 from wedgework.plans.shapes import stack, top_k
 from wedgework.validation import require_positive
 
@@ -48,6 +50,15 @@ def _scaled_median(triangles: Column | str, colorings: Sequence[Coloring]) -> Co
     return median_with_zeros(triangles, len(colorings)).cast("double") * colorings[0].colors ** 2
 
 
+def may_be_sampled(colors: int, pairs: Sequence[HashPair], u: str = "u", v: str = "v") -> Column:
+    """A filter that passes every edge that one of the colorings keeps.
+
+    Spark moves it ahead of deduplication, so that with many colors only a small share of the input
+    is ever shuffled. With few colors it would pass nearly everything, and is left out.
+    """
+    return kept_by_any(_colorings(colors, pairs), u, v) if colors > len(pairs) else F.lit(True)
+
+
 def color_estimate(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """One row ``estimate`` from a single coloring; exact with one color."""
     sample = Graph.of(monochromatic_edges(edges, coloring).drop("color"))
@@ -63,7 +74,8 @@ def median_color_estimate(
     A group of ``by`` in which no sample has a triangle may have no row; its estimate is 0.
     """
     colorings = _colorings(colors, pairs)
-    counts = triangle_count(Graph.of(single_color_runs(edges, "uv", colorings), [*by, "run"]))
+    samples = single_color_runs(edges.where(may_be_sampled(colors, pairs)), "uv", colorings)
+    counts = triangle_count(Graph.of(samples, [*by, "run"]))
     return counts.groupBy(*by).agg(_scaled_median("triangles", colorings).alias("estimate"))
 
 
@@ -109,17 +121,15 @@ def adaptive_color_estimate(
     """
     require_positive(colors=colors, repetitions=len(pairs))
     steps: list[tuple[int, float, bool]] = []
-    with ScratchScope() as scratch:
-        saved = materialize(edges)
-        is_final = False
-        while not is_final:
-            estimate = median_color_estimate(saved.rows, colors, pairs).first().estimate
-            agrees = steps and estimate > 0 and abs(estimate - steps[-1][1]) / estimate <= tolerance
-            is_final = bool(agrees) or colors == 1
-            steps.append((colors, estimate, is_final))
-            colors //= 2
-            scratch.sweep(saved)
-        scratch.sweep()
+    previous, is_final = math.inf, False
+    while not is_final:
+        with ScratchScope() as scratch:
+            estimate = median_color_estimate(edges, colors, pairs).first().estimate
+            scratch.sweep()
+        agrees = estimate > 0 and abs(estimate - previous) / estimate <= tolerance
+        is_final = agrees or colors == 1
+        steps.append((colors, estimate, is_final))
+        previous, colors = estimate, colors // 2
     return literal_table(edges.sparkSession, steps, "colors int, estimate double, is_final boolean")
 
 

@@ -19,6 +19,12 @@ def ordered_ends(one: Column | str = "src", other: Column | str = "dst") -> tupl
     return F.least(one, other).alias("u"), F.greatest(one, other).alias("v")
 
 
+def ends_if(wanted: Column) -> tuple[Column, Column]:
+    """``u, v`` of a row ``src, dst``, both null unless it is ``wanted``."""
+    u, v = ordered_ends()
+    return F.when(wanted, u).alias("u"), F.when(wanted, v).alias("v")
+
+
 def proper_edges(edge_list: DataFrame, *keep: Column | str) -> DataFrame:
     """Rows ``src, dst`` as ``u < v``, without loops and incomplete rows. Repeats stay."""
     return edge_list.where(F.col("src") != F.col("dst")).select(*keep, *ordered_ends())
@@ -58,8 +64,8 @@ class Graph:
         self.size = edges.size
         self.by = tuple(by)
         self.degrees = sized(degrees(self.edges, by), at_most=2 * self.size)
-        small = fits_broadcast(self.spark, self.neighbor_lists(self.edges).size)
-        self._hubs = None if small else hot_keys(self.degrees.rows, "degree")
+        self.is_small = fits_broadcast(self.spark, self.neighbor_lists(self.edges).size)
+        self._hubs = None if self.is_small else hot_keys(self.degrees.rows, "degree")
 
     @classmethod
     def of(cls, edges: DataFrame, by: Sequence[str] = ()) -> Graph:

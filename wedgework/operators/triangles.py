@@ -18,6 +18,8 @@ from wedgework.operators.graph import Graph, ordered_ends
 from wedgework.plans.joins import shard_rows, shuffle_partitions, without_null_keys
 from wedgework.plans.shapes import side_by_side, stack
 
+_LONG_LIST = 16
+
 
 def oriented_edges(graph: Graph) -> DataFrame:
     """Direct the edges from ``vertex`` to ``head``, by rising degree and then id.
@@ -42,14 +44,28 @@ def forward_lists(graph: Graph, *extras: Column) -> DataFrame:
     # is fixed because Spark would coalesce by bytes, which understate the intersections that follow.
     n_tasks = min(shuffle_partitions(graph.spark), graph.size // shard_rows(graph.spark) + 1)
     by_vertex = oriented.repartition(n_tasks, *keys).groupBy(keys)
-    return by_vertex.agg(F.collect_list("head").alias("heads"), *extras)
+    heads = F.collect_list("head")
+    if _has_ranked_lists(graph):
+        ranked = F.struct(F.greatest("u_degree", "v_degree"), "head")
+        heads = F.sort_array(F.collect_list(ranked))["head"]
+    return by_vertex.agg(heads.alias("heads"), *extras)
+
+
+def _has_ranked_lists(graph: Graph) -> bool:
+    """Whether to sort the forward lists, so that an edge need carry only the heads after its own.
+
+    That takes a third or more off the largest shuffle, which pays for the sort if lists are long.
+    """
+    return not graph.is_small and graph.size >= _LONG_LIST * graph.degrees.size
 
 
 def _closed_edges(graph: Graph, forward: DataFrame) -> DataFrame:
     """Directed edges ``a, b`` with ``apexes``, the third vertices of the triangles found on them."""
     outgoing = forward.where(F.size("heads") > 1).withColumnRenamed("vertex", "a")
-    edges = outgoing.withColumn("b", F.explode("heads"))
-    paired = graph.join_vertices(edges, "b", graph.neighbor_lists(forward))
+    edges = outgoing.select("*", F.posexplode("heads").alias("position", "b"))
+    if _has_ranked_lists(graph):
+        edges = edges.withColumn("heads", F.slice("heads", F.col("position") + 2, F.size("heads")))
+    paired = graph.join_vertices(edges.drop("position"), "b", graph.neighbor_lists(forward))
     return paired.withColumn("apexes", F.array_intersect("heads", "b_heads"))
 
 

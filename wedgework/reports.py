@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, hash_pairs
-from wedgework.operators.estimators import both_estimates, median_color_estimate
-from wedgework.operators.graph import Graph, ordered_ends
+from wedgework.operators.estimators import both_estimates, may_be_sampled, median_color_estimate
+from wedgework.operators.graph import Graph, ends_if
 from wedgework.operators.triangles import triangle_count
 from wedgework.plans.joins import lookup, sized
 from wedgework.plans.scratch import Sized, materialize
@@ -42,7 +42,7 @@ def comparison_report(
     """
     require_positive(colors=colors, repetitions=repetitions)
     pairs = hash_pairs(repetitions, seed, prime)
-    datasets, edges = _load_datasets(read_edge_lines(spark, path, name))
+    datasets, edges = _load_datasets(read_edge_lines(spark, path, name), F.lit(True))
     by = ["dataset"]
     estimates = both_estimates(edges.rows, colors, pairs, DEFAULT_SEED if seed is None else seed, by)
     report = side_by_side(datasets, estimates, on=by)
@@ -67,7 +67,8 @@ def triangle_report(
     """
     require_positive(colors=colors, repetitions=repetitions)
     pairs = hash_pairs(repetitions, seed, prime)
-    datasets, edges = _load_datasets(read_edge_lines(spark, path, name))
+    needed = F.lit(True) if exact else may_be_sampled(colors, pairs, "src", "dst")
+    datasets, edges = _load_datasets(read_edge_lines(spark, path, name), needed)
     by = ["dataset"]
     if exact:
         counts = triangle_count(Graph(edges, by))
@@ -81,12 +82,16 @@ def triangle_report(
     )
 
 
-def _load_datasets(lines: DataFrame) -> tuple[DataFrame, Sized]:
-    """``dataset, n_edges, failed``, and the distinct edges of the sound datasets, from one read."""
+def _load_datasets(lines: DataFrame, needed: Column) -> tuple[DataFrame, Sized]:
+    """``dataset, n_edges, failed``, and the distinct ``needed`` edges of the sound datasets.
+
+    Both come from one read and one shuffle, in which all other lines of a dataset collapse to a row
+    or two per task.
+    """
     parsed = parse_edge_lines(lines)
     failed = F.col("is_malformed")
     tally = materialize(
-        parsed.groupBy("dataset", failed, *ordered_ends()).agg(F.count("src").alias("n_edges")),
+        parsed.groupBy("dataset", failed, *ends_if(needed)).agg(F.count("src").alias("n_edges")),
         n_failed=F.count_if(failed),
         example=F.min(F.when(failed, F.col("dataset"))),
     )

@@ -10,10 +10,12 @@ Each *dataset* is a graph of its own. A path may hold datasets in either of two
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.functions.literals import literal_table
 from wedgework.functions.parsing import has_text, parse_edge
 from wedgework.plans.joins import lookup
 from wedgework.plans.scratch import Sized, materialize
@@ -58,10 +60,16 @@ def read_edge_lines(spark: SparkSession, path: str, name: str | None = None) ->
         raise FileNotFoundError(f"no edge files at {path}")
     if name is None and files.exists(spark, f"{path}/dataset=*"):
         return _read_dataset_folders(spark, path)
-    # Spark reports a file's name as part of a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    dataset = file_name if name is None else F.lit(name)
-    return spark.read.text(path).select(dataset.alias("dataset"), F.col("value").alias("line"))
+    text = spark.read.text(path)
+    if name is None:
+        # Spark reports a file's name as part of a URI, in which a plus sign stands for itself.
+        dataset = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        names = {unquote(uri.rpartition("/")[2]) for uri in text.inputFiles()}
+    else:
+        dataset, names = F.lit(name), {name}
+    # An empty file yields no row, so one blank line per dataset keeps it from going unreported.
+    blanks = literal_table(spark, [(each, "") for each in names], "dataset string, line string")
+    return text.select(dataset.alias("dataset"), F.col("value").alias("line")).unionByName(blanks)
 
 
 def _read_dataset_folders(spark: SparkSession, path: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.plans.scratch import Sized
 from wedgework.sources.store import Commit, Table
-from wedgework.streaming.job import OrderedJob
+from wedgework.streaming.job import OrderedJob, batch_order
 from wedgework.validation import require_positive
 
 DEFAULT_THRESHOLD = 10_000_000
@@ -54,7 +54,7 @@ class StreamLength(OrderedJob):
     def admit(self, counts: DataFrame, commit: Commit) -> Column:
         """Enter the admitted batches of ``batch_id, freq`` in the ledger; return a test for them."""
         sizes = counts.groupBy("batch_id").agg(F.sum("freq").alias("n_items"))
-        running = F.sum("n_items").over(Window.orderBy("batch_id")) + self.n_total
+        running = F.sum("n_items").over(batch_order()) + self.n_total
         entries = sizes.withColumn("n_total", running)
         if self.threshold is not None:
             entries = entries.where(F.col("n_total") - F.col("n_items") < self.threshold)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wedgework.plans.scratch import ScratchScope, Sized, materialize
@@ -153,6 +153,14 @@ class OrderedJob(StreamJob):
             self.advance(Sized(digest.rows.where(is_fresh), digest.size), rows.where(is_fresh), commit)
 
 
+def batch_order() -> WindowSpec:
+    """The window for running figures over a table with one row per batch of a micro-batch.
+
+    It runs in one task, which sees those few summary rows and never the rows of the stream.
+    """
+    return Window.orderBy(F.asc_nulls_first("batch_id"))
+
+
 def with_batch_id(rows: DataFrame, commit: Commit) -> DataFrame:
     """Rows whose source has no ``batch_id`` get the number of their micro-batch."""
     if "batch_id" in rows.columns:

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import DEFAULT_SEED, mixed_hash
 from wedgework.functions.numeric import total
 from wedgework.operators.coloring import Coloring
-from wedgework.operators.graph import Graph, ordered_ends, proper_edges
+from wedgework.operators.graph import Graph, ends_if, proper_edges
 from wedgework.operators.increments import new_triangles
 from wedgework.operators.triangles import triangle_count
 from wedgework.plans.joins import not_yet_stored
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import stack
 from wedgework.sources.store import Commit, Table
-from wedgework.streaming.job import OrderedJob, StreamJob
+from wedgework.streaming.job import OrderedJob, StreamJob, batch_order
 from wedgework.streaming.windows import in_windows
 from wedgework.validation import require_positive
 
@@ -58,8 +58,7 @@ class RunningTriangleCount(OrderedJob):
     def digest(self, rows: DataFrame) -> DataFrame:
         # Other rows become null edges, so that a batch without a kept edge is still reported.
         kept = (F.col("src") != F.col("dst")) & (self.coloring.of("src") == self.coloring.of("dst"))
-        u, v = (F.when(kept, end) for end in ordered_ends())
-        return rows.select("batch_id", u.alias("u"), v.alias("v")).distinct()
+        return rows.select("batch_id", *ends_if(kept)).distinct()
 
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
         known = self.edges()
@@ -83,7 +82,7 @@ class RunningTriangleCount(OrderedJob):
         commit.values.update(written.metrics)
 
     def _so_far(self, carried: str, gain: str) -> Column:
-        return F.sum(gain).over(Window.orderBy("batch_id")) + self.store.values.get(carried, 0)
+        return F.sum(gain).over(batch_order()) + self.store.values.get(carried, 0)
 
 
 class WindowTriangles(StreamJob):

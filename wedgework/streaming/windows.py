@@ -18,7 +18,7 @@ from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import stack
 from wedgework.sources.store import Commit, Table
 from wedgework.streaming.frequencies import RunningAggregate
-from wedgework.streaming.job import OrderedJob, StreamJob
+from wedgework.streaming.job import OrderedJob, StreamJob, batch_order
 from wedgework.validation import require_positive
 
 TOP_ITEMS = Table(
@@ -88,7 +88,7 @@ class WindowMoments(OrderedJob):
         return rows.groupBy("batch_id").agg(F.max("sent_at").alias("latest"))
 
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = batch_order().rowsBetween(Window.unboundedPreceding, -1)
         carried = F.timestamp_micros(F.lit(self.store.values.get("latest_micros")).cast("long"))
         clock = commit.write(
             CLOCK,
