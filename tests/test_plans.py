@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import table
 from tests.comparing import rows
 from wedgework.jobs import all_jobs
-from wedgework.plans.joins import lookup
+from wedgework.plans.joins import BROADCAST_ROWS, SHARD_ROWS, lookup
 from wedgework.plans.scratch import ScratchScope, Sized, materialize
 from wedgework.plans.shapes import count_up, top_k
 from wedgework.sources import files
@@ -27,6 +27,14 @@ def plan(capsys):
     return explain
 
 
+def session_with_limit(spark, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS, broadcast_rows)
+    session.conf.set(SHARD_ROWS, 4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def skewed(spark):
     """A third of the rows have the key 0, and some have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id"))
@@ -40,10 +48,19 @@ def test_lookup_equals_a_plain_join(either_spark, how):
     assert rows(lookup(facts, Sized(values, 450), ["key"], how)) == rows(facts.join(values, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_the_tasks(salting_spark):
-    session = salting_spark.newSession()
-    session.conf.set("spark.wedgework.shardRows", "4")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize(
+    ("limit", "join"), [(450, "BroadcastHashJoin"), (449, "ShuffledHashJoin"), (200, "SortMergeJoin")]
+)
+def test_the_table_size_decides_the_kind_of_join(spark, plan, limit, join):
+    facts, values = skewed(session_with_limit(spark, limit))
+    joined = lookup(facts, Sized(values, 450), ["key"])
+
+    assert f"{join} Inner" in plan(joined)
+    assert rows(joined) == rows(facts.join(values, "key"))
+
+
+def test_lookup_spreads_a_hot_key_over_the_tasks(spark):
+    session = session_with_limit(spark, 0)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     facts, values = skewed(session)
 

@@ -93,8 +93,8 @@ def _run(given: argparse.Namespace) -> None:
 
 
 def _list(given: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+    lines = [f"{name:31}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items()]
+    sys.stdout.write("".join(lines).replace("``", ""))
 
 
 def _option(text: str) -> tuple[str, str]:

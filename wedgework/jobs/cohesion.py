@@ -9,20 +9,23 @@ from wedgework.operators import components, cores, truss
 
 
 def two_core_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the graph before triangle counting by stripping its trees and chains."""
+    """The edges that are left when leaves are removed again and again.
+
+    No triangle is lost, so this is a safe way to make the input of later jobs smaller.
+    """
     return cores.two_core(read_graph(spark, data_dir))
 
 
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the 4-truss, the subgraph in which every edge lies in at least two triangles."""
+    """The 4-truss with each edge's support inside it: the graph without its loose ties."""
     return truss.k_truss(read_graph(spark, data_dir), k=4)
 
 
 def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every edge by the densest web of triangles that it belongs to."""
+    """``u, v, trussness`` for all edges, from which any k-truss follows by a filter."""
     return truss.truss_decomposition(read_graph(spark, data_dir))
 
 
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vertices into communities that are held together by triangles."""
+    """A community label and size for each vertex, following only edges that are in triangles."""
     return components.triangle_communities(read_graph(spark, data_dir))

@@ -39,7 +39,11 @@ figures AS (
 def triangle_comparison_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each file's median vertex-coloring estimate beside its edge-partition estimate."""
+    """Both cheap triangle estimates for every edge file, written as a report.
+
+    Two independent methods that agree give confidence without paying for an exact count. A file
+    with a malformed line gets nulls.
+    """
     report = reports.comparison_report(spark, _as_text_files(spark, data_dir), COLORS, REPETITIONS)
     return write_result(report, output, "triangle-comparison")
 
@@ -54,7 +58,10 @@ FROM figures GROUP BY ALL"""
 def triangle_report_approx(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each file's median of repeated vertex-coloring estimates of triangles."""
+    """A quick triangle estimate for every edge file, written as a report.
+
+    Five colorings with four colors each are tried, and their median damps an unlucky one.
+    """
     path = _as_text_files(spark, data_dir)
     report = reports.triangle_report(spark, path, COLORS, REPETITIONS, exact=0)
     return write_result(report, output, "triangle-report")
@@ -70,7 +77,7 @@ FROM figures GROUP BY ALL"""
 def triangle_report_exact(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each file's exact number of triangles."""
+    """The true triangle count of every edge file, written as a report."""
     path = _as_text_files(spark, data_dir)
     report = reports.triangle_report(spark, path, TRIPLE_COLORING.colors, repetitions=1, exact=1)
     return write_result(report, output, "triangle-report")
@@ -84,7 +91,10 @@ FROM figures"""
 
 
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the files strictly into typed edges, refusing any that has a malformed line."""
+    """``dataset, src, dst`` from the edge files that are clean throughout.
+
+    A damaged file gives no rows at all, so that nothing downstream works on half a graph.
+    """
     return edge_files.read_edge_list(spark, _as_text_files(spark, data_dir))
 
 
@@ -95,7 +105,10 @@ WHERE is_edge AND dataset NOT IN (SELECT dataset FROM parsed WHERE is_bad)"""
 
 
 def edge_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the files before a long run: usable lines, and where the first malformed one is."""
+    """A health check per edge file: its edge, blank and malformed lines.
+
+    It takes one scan, and ``first_bad_line_id`` says where to start repairing.
+    """
     return edge_files.validate_edge_lines(read_table(spark, data_dir, "edge_lines"))
 
 
@@ -110,7 +123,10 @@ FROM parsed GROUP BY dataset"""
 def edge_ingest_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the files into a stored table of simple graphs, setting malformed lines aside."""
+    """Salvage the good edges of every file into a table partitioned by dataset.
+
+    Bad lines are kept with a reason in a quarantine. Returns ``dataset, u, v, n_lines`` as stored.
+    """
     ingest = EdgeIngest(spark, output_path(spark, output, "edge-ingest"))
     ingest.load(read_table(spark, data_dir, "edge_lines"))
     return ingest.edges()
@@ -123,7 +139,10 @@ FROM parsed WHERE src <> dst GROUP BY ALL"""
 
 
 def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the files' graphs by how often two edges at a vertex close into a triangle."""
+    """Transitivity and mean clustering per edge file, skipping unusable lines.
+
+    Both are ratios, so unlike raw counts they put small and large graphs on one scale.
+    """
     parsed = edge_files.parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
     return transitivity(Graph.from_edge_list(parsed, ["dataset"]))
 

@@ -21,7 +21,7 @@ _SO_FAR = f"{_BATCHES} JOIN edge_arrivals ON batch_id <= latest"
 def stream_triangle_count(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the exact triangle count as the edges arrive."""
+    """The graph's edges and triangles after each delivery, and the triangles that it added."""
     job = RunningTriangleCount(spark, output_path(spark, output, "stream-triangles"))
     return replay(read_table(spark, data_dir, "edge_arrivals"), job).counts().drop("estimate")
 
@@ -39,7 +39,7 @@ FROM counts"""
 def stream_color_estimate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a running vertex-coloring estimate of triangles, holding only single-color edges."""
+    """A triangle estimate after each delivery, at a quarter of the exact count's storage."""
     job = RunningTriangleCount(spark, output_path(spark, output, "stream-estimate"), COLORING)
     counts = replay(read_table(spark, data_dir, "edge_arrivals"), job).counts()
     return counts.selectExpr("batch_id", "n_edges AS n_kept_edges", "estimate")
@@ -56,7 +56,7 @@ FROM {_BATCHES}"""
 def stream_window_triangles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count the triangles formed entirely within each six-hour window, late edges included."""
+    """Edges and triangles per six hours of creation time, which reveals bursts of linking."""
     job = WindowTriangles(spark, output_path(spark, output, "window-triangles"), seconds=6 * 3600)
     return replay(read_table(spark, data_dir, "edge_arrivals"), job).counts()
 
@@ -70,6 +70,6 @@ FROM (SELECT g AS window_start, count(*) AS n_edges FROM edges WHERE g IS NOT NU
 def stream_triangles_fixed_memory(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate the triangles after each micro-batch while holding at most 20,000 edges."""
+    """A triangle estimate after each micro-batch that never stores over 20,000 edges."""
     job = FixedMemoryTriangles(spark, output_path(spark, output, "edge-sample"), capacity=20_000)
     return replay(read_table(spark, data_dir, "edge_arrivals"), job).estimates()

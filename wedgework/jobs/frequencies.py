@@ -22,7 +22,7 @@ KEY_COLUMNS = (
 
 
 def items_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the stream records whose item lies in the range, both ends included."""
+    """The rows of the recording whose item is from 100 to 1,000,000,000, unchanged."""
     return frequencies.items_in_range(read_table(spark, data_dir, "item_stream"), *ITEM_RANGE)
 
 
@@ -30,7 +30,7 @@ ITEMS_IN_RANGE_SQL = f"SELECT * FROM item_stream WHERE {sql.IN_RANGE}"
 
 
 def batch_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each item within each batch."""
+    """``batch_id, item, freq``: the recording in compact form, resends included."""
     return frequencies.item_frequencies(read_items(spark, data_dir), ["batch_id"])
 
 
@@ -39,7 +39,7 @@ SELECT batch_id, item, count(*) AS freq FROM item_stream WHERE item IS NOT NULL
 
 
 def exact_f2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact length, distinct count and second moment of the items in the range."""
+    """One row of ground truth for the item range: occurrences, different items and F2."""
     moments = frequencies.frequency_moments(read_range_histogram(spark, data_dir))
     return moments.withColumnRenamed("n_items", "n_in_range")
 
@@ -69,7 +69,7 @@ SELECT count(DISTINCT item) AS n_distinct FROM item_stream WHERE {sql.IN_RANGE}"
 
 
 def top_k_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 100 most frequent items in the range."""
+    """The ranking of the 100 commonest items in the range; ties go to the smaller item."""
     return frequencies.top_items(read_range_histogram(spark, data_dir), k=100)
 
 
@@ -78,7 +78,7 @@ WITH {sql.histogram(where=sql.IN_RANGE)} SELECT item, rank, freq FROM histogram
 
 
 def sender_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most frequent items of each sender, with their share of its stream."""
+    """Each sender's ten commonest items and their share, which exposes a stuck sender."""
     sent = read_items(spark, data_dir, "sender_id").where("sender_id IS NOT NULL")
     by = ["sender_id"]
     return frequencies.top_item_shares(frequencies.item_frequencies(sent, by), k=10, by=by)
@@ -93,7 +93,10 @@ GROUP BY sender_id, item QUALIFY rank <= 10"""
 
 
 def range_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give the exact figures for each of ``item_ranges``; invalid ones are written to ``output``."""
+    """Occurrences, different items, F2 and the commonest item per row of ``item_ranges``.
+
+    Ranges that cannot be used are written under ``output`` with a reason.
+    """
     usable, invalid = ranges.split_ranges(read_table(spark, data_dir, "item_ranges"))
     report_rejects(invalid, f"{output_path(spark, output, 'range-reports')}/invalid_ranges")
     return ranges.range_reports(read_histogram(spark, data_dir), usable)
@@ -108,7 +111,7 @@ WHERE range_left <= range_right GROUP BY range_id"""
 
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the skew of ordinary key columns by their second moment and heaviest value."""
+    """How unevenly four join keys are distributed, to see which joins would need salting."""
     tables = {name: read_table(spark, data_dir, name) for name in dict(KEY_COLUMNS)}
     return frequencies.key_skew_profile(
         {f"{name}.{column}": tables[name].select(column) for name, column in KEY_COLUMNS}
@@ -127,7 +130,10 @@ KEY_SKEW_PROFILE_SQL = " UNION ALL ".join(
 
 
 def frequency_power_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a power law to the ranked frequencies, the skew that decides a sketch's size."""
+    """The Zipf exponent of the stream and the quality of that fit.
+
+    The steeper the law, the fewer counters a sketch needs for the leading items.
+    """
     return frequencies.power_law_fit(read_histogram(spark, data_dir))
 
 
@@ -143,7 +149,7 @@ FROM points"""
 def frequency_table_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the totals of ``weighted_items``, then add the stream's batches load by load."""
+    """A stored histogram that starts from ``weighted_items`` and absorbs the recording."""
     table = FrequencyTable(spark, output_path(spark, output, "frequency-table"))
     table.initialize(read_table(spark, data_dir, "weighted_items"))
     for load in split_by_batch(read_items(spark, data_dir), LOADS):

@@ -23,7 +23,10 @@ SELECT count(*) AS n_edges FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT
 
 
 def edge_list_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw edges and size up the simple graph behind them."""
+    """One row on how dirty the edge list is and how large its graph really is.
+
+    ``max_degree`` warns of hubs before heavier jobs are started.
+    """
     return graph.edge_list_profile(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -39,7 +42,7 @@ FROM graph_edges"""
 
 
 def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the raw edge list to a simple undirected graph."""
+    """Each link once, as ``u < v``: the cleaned input of all other graph jobs."""
     return read_edges(spark, data_dir)
 
 
@@ -47,7 +50,7 @@ UNDIRECTED_EDGES_SQL = f"WITH {sql.GRAPH} SELECT u, v FROM edges"
 
 
 def adjacency_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every vertex's distinct neighbors in one row, hubs included."""
+    """One sorted array of neighbors per vertex, for tools that expect adjacency lists."""
     return graph.adjacency_sets(read_edges(spark, data_dir))
 
 
@@ -58,12 +61,15 @@ FROM arcs GROUP BY vertex"""
 
 
 def adjacency_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every vertex's neighbors in rows of bounded length, for graphs whose hubs outgrow one."""
+    """Adjacency lists in rows of bounded length, for graphs whose hubs outgrow one row."""
     return graph.adjacency_blocks(read_graph(spark, data_dir))
 
 
 def edge_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the graph's edges, then merge in the deliveries of ``edge_arrivals`` load by load."""
+    """An edge table that starts from ``graph_edges`` and absorbs ``edge_arrivals``.
+
+    Each edge records how often it was delivered, whether it is new, and its latest batch.
+    """
     table = EdgeTable(spark, output_path(spark, output, "edge-table"))
     table.initialize(read_table(spark, data_dir, "graph_edges"))
     for load in split_by_batch(read_table(spark, data_dir, "edge_arrivals"), LOADS):
@@ -79,7 +85,7 @@ WHERE src <> dst GROUP BY ALL"""
 
 
 def color_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every vertex one of four colors by the affine hash."""
+    """``vertex, color`` under the first standard coloring, to inspect how evenly it splits."""
     edges = graph.proper_edges(read_table(spark, data_dir, "graph_edges"))
     return coloring.color_vertices(edges, COLORING)
 
@@ -89,7 +95,7 @@ WITH {sql.GRAPH} SELECT DISTINCT vertex, {sql.color("vertex")} AS color FROM arc
 
 
 def monochromatic_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample the graph by keeping the edges whose ends have the same color."""
+    """The sample behind the coloring estimate: about a quarter of the edges, by color."""
     return coloring.monochromatic_edges(read_edges(spark, data_dir), COLORING)
 
 
@@ -98,7 +104,7 @@ WITH {sql.GRAPH} SELECT {sql.color("u")} AS color, u, v FROM edges WHERE color =
 
 
 def bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the edges into four repeatable pseudo-random groups."""
+    """The split behind the partition estimate: every edge with its hashed bucket, 0 to 3."""
     return coloring.bucket_edges(read_edges(spark, data_dir), COLORS)
 
 
@@ -106,7 +112,10 @@ BUCKET_EDGES_SQL = f"WITH {sql.GRAPH} SELECT {sql.edge_bucket('u', 'v')} AS buck
 
 
 def color_triple_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the graph into overlapping subgraphs, so that each triangle lies whole in one."""
+    """Three copies of every edge, keyed by the color triples whose triangles need it.
+
+    Each key is a self-contained piece of work for a tool that cannot hold the whole graph.
+    """
     return coloring.color_triple_edges(read_edges(spark, data_dir), TRIPLE_COLORING)
 
 

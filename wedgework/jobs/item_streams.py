@@ -21,7 +21,7 @@ from wedgework.streaming.windows import SlidingSketches, WindowMoments, WindowTo
 
 
 def stream_length(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a ledger of how many items the stream has delivered, batch by batch."""
+    """The items in each batch and their running total, for watching the stream's volume."""
     job = StreamLength(spark, output_path(spark, output, "stream-length"))
     return replay(read_items(spark, data_dir), job).ledger()
 
@@ -34,7 +34,7 @@ FROM item_stream GROUP BY batch_id"""
 def stream_until_threshold(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Admit whole batches until half of the recording's items are in, store their counts and stop."""
+    """Item counts per batch, from a job that stops itself once half of all items are in."""
     items = read_items(spark, data_dir)
     threshold = max(1, (items.where("item IS NOT NULL").count() + 1) // 2)
     job = CountsUntilThreshold(spark, output_path(spark, output, "stream-counts"), threshold)
@@ -50,7 +50,7 @@ GROUP BY ALL"""
 
 
 def stream_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain the exact histogram of the in-range items."""
+    """``item, freq`` for the item range, from a table that is upserted after each micro-batch."""
     job = RunningHistogram(spark, output_path(spark, output, "stream-histogram"), *ITEM_RANGE)
     return replay(read_items(spark, data_dir), job).read()
 
@@ -59,7 +59,7 @@ STREAM_FREQUENCIES_SQL = f"WITH {sql.histogram(where=sql.IN_RANGE)} SELECT item,
 
 
 def stream_count_sketch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain a Count Sketch of the in-range items in fixed space."""
+    """The counters of a live sketch of the item range, whose state never grows."""
     job = RunningSketch(spark, output_path(spark, output, "stream-sketch"), SKETCH, *ITEM_RANGE)
     return replay(read_items(spark, data_dir), job).sketch().counters
 
@@ -70,7 +70,7 @@ SELECT row_id, bucket, counter::BIGINT AS counter FROM sketch"""
 
 
 def stream_running_f2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track the exact and the sketched second moment after every batch."""
+    """A time series of the normalized F2, exact and sketched, with one point per batch."""
     path = output_path(spark, output, "stream-moments")
     job = RunningSecondMoment(spark, path, SKETCH, *ITEM_RANGE)
     return replay(read_items(spark, data_dir), job).moments()
@@ -92,7 +92,7 @@ FROM so_far JOIN moments ON g = batch_id GROUP BY batch_id"""
 def stream_dedup_frequencies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count the items so that a resent record counts once."""
+    """Per item: its records without resends, and how many resends there were."""
     job = RecordDeduplicator(spark, output_path(spark, output, "stream-records"))
     return replay(read_items(spark, data_dir, "record_id"), job).frequencies()
 
@@ -105,7 +105,7 @@ FROM item_stream WHERE item IS NOT NULL GROUP BY item"""
 def stream_window_top_items(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the ten most frequent items of each ten-second window, late rows included."""
+    """A top ten per ten seconds of sender time, revised whenever late rows change it."""
     job = WindowTopItems(spark, output_path(spark, output, "window-top-items"), seconds=10, k=10)
     return replay(read_items(spark, data_dir, "sent_at"), job).top_items()
 
@@ -125,7 +125,11 @@ FROM timed GROUP BY window_start, item QUALIFY rank <= 10"""
 def stream_window_moments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the moments of each ten-second window, setting aside rows over ten seconds late."""
+    """Occurrences, different items and F2 per ten seconds of sender time.
+
+    Rows that trail the stream by over ten seconds are counted in ``n_late`` and kept in a side
+    table.
+    """
     job = WindowMoments(spark, output_path(spark, output, "window-moments"), seconds=10, lateness=10)
     return replay(read_items(spark, data_dir, "record_id", "sender_id", "sent_at"), job).moments()
 
@@ -146,7 +150,7 @@ FROM counts GROUP BY window_start"""
 
 
 def stream_sliding_f2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch the stream's skew through one sketch per 30-second window, sliding by ten seconds."""
+    """The sketched, normalized F2 of the last 30 seconds, every ten; a spike means a hot item."""
     path = output_path(spark, output, "sliding-sketches")
     job = SlidingSketches(spark, path, SKETCH, seconds=30, slide=10)
     sketches = replay(read_items(spark, data_dir, "sent_at"), job).sketches()
@@ -164,7 +168,7 @@ FROM counts JOIN moments ON g = start GROUP BY start"""
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find, in fixed space, the items that make up 0.5% of the stream or more."""
+    """The items that make up 0.5% of the stream or more, from a summary of 1,000 rows."""
     job = HeavyHitters(spark, output_path(spark, output, "heavy-hitters"), error=0.001)
     return replay(read_items(spark, data_dir), job).heavy_items(share=0.005)
 
@@ -172,6 +176,6 @@ def stream_heavy_hitters(spark: SparkSession, data_dir: str, output: str | None
 def stream_approx_distinct(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate each sender's number of distinct in-range items in fixed space."""
+    """Per sender: its rows in the item range and about how many different items they hold."""
     job = DistinctPerSender(spark, output_path(spark, output, "sender-distinct"), *ITEM_RANGE)
     return replay(read_items(spark, data_dir, "sender_id"), job).read()

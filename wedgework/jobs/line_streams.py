@@ -13,7 +13,7 @@ from wedgework.streaming.replay import Replay, replay
 
 
 def read_item_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the stream of text lines into a stored, typed recording of items by batch."""
+    """``batch_id, item`` as stored from the raw lines; malformed ones go to a quarantine."""
     recorder = ItemRecorder(spark, output_path(spark, output, "item-recording"))
     return replay(read_table(spark, data_dir, "item_lines"), recorder).items()
 
@@ -34,7 +34,10 @@ top_items AS (
 
 
 def stream_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the summary of exact against sketched frequencies of the stream up to its threshold."""
+    """One row on how well the sketch tracked the raw stream, up to ten million items.
+
+    The stored copy also carries the job's parameters.
+    """
     job = replay(read_table(spark, data_dir, "item_lines"), _report_job(spark, output))
     return job.write_summary().select(
         "n_total", "n_in_range", "n_distinct", "avg_rel_error", "f2_norm", "f2_est_norm"
@@ -53,7 +56,7 @@ FROM histogram"""
 def stream_report_top_items(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the most frequent items of the admitted stream beside their sketch estimates."""
+    """The 20 commonest items of the admitted raw stream, each with its sketched frequency."""
     job = replay(read_table(spark, data_dir, "item_lines"), _report_job(spark, output))
     return job.write_top_items()
 
@@ -64,9 +67,10 @@ STREAM_REPORT_TOP_ITEMS_SQL = f"WITH {_ADMITTED} FROM top_items"
 def stream_report_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rehearse a recovery: stop midway, restart from storage, and end with an unbroken run's figures.
+    """A recovery drill for the stream report, whose totals must not show the interruption.
 
-    The restarted job is sent the last batch that it finished once more.
+    The job stops after half of the deliveries. A new one takes over from storage and is sent the
+    last finished batch once more.
     """
     job = _report_job(spark, output)
     recording = Replay(read_table(spark, data_dir, "item_lines"), job.store.path, deliveries=4)

@@ -16,7 +16,7 @@ HOLDOUT_EVERY = 5
 
 
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each of ``vertex_pairs`` how many triangles an edge between the two closes."""
+    """The mutual neighbors of each row of ``vertex_pairs``, and whether the two are linked."""
     requests = read_table(spark, data_dir, "vertex_pairs").select("pair_id", "src", "dst")
     answers = neighbors.answer_pairs(read_graph(spark, data_dir), requests)
     return answers.select("pair_id", "common_neighbors", "is_edge")
@@ -32,7 +32,7 @@ FROM vertex_pairs WHERE src <> dst"""
 
 
 def triangle_closing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the missing edges that would close triangles with most neighbors of their ends."""
+    """Link suggestions: unlinked pairs that share at least three and half of their neighbors."""
     return neighbors.triangle_closing_pairs(read_graph(spark, data_dir), min_common=3, min_share=0.5)
 
 
@@ -48,7 +48,10 @@ WHERE common_neighbors >= 3 AND 2 * common_neighbors >= all_neighbors"""
 
 
 def link_closure_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save a link model on ``vertex_pairs``, and score the held-out and unlabeled ones."""
+    """The chance of a future link for the held-out and unlabeled rows of ``vertex_pairs``.
+
+    A model is fitted to the other rows, saved at ``output``, and loaded from there for scoring.
+    """
     requests = read_table(spark, data_dir, "vertex_pairs")
     pairs = materialize(link_model.link_features(read_graph(spark, data_dir), requests)).rows
     held_out = (F.col("pair_id") % HOLDOUT_EVERY == 0) | F.col("linked").isNull()

@@ -17,7 +17,7 @@ from wedgework.sources.tables import output_path, read_parameters, read_table, r
 
 
 def estimate_f2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the second moment of ``weighted_items`` from a sketch, beside the exact value."""
+    """The F2 of ``weighted_items``, exact and as sketched; negative weights subtract."""
     histogram = item_frequencies(read_table(spark, data_dir, "weighted_items"), weight="freq")
     moments = accuracy.moments_with_estimate(histogram, CountSketch.of(histogram, SKETCH, "freq"))
     return moments.select("n_items", "f2", "f2_est", "f2_est_norm")
@@ -44,7 +44,7 @@ SELECT item, rank, freq, est_freq FROM histogram JOIN estimates USING (item) WHE
 
 
 def top_k_relative_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the average relative error grows as K reaches further down the true ranking."""
+    """The sketch's mean relative error on the top 10, 100, 1,000 and 10,000 items."""
     histogram = read_range_histogram(spark, data_dir)
     sketch = CountSketch.of(histogram, SKETCH, "freq")
     return accuracy.top_k_relative_error(histogram, sketch, (10, 100, 1000, 10_000))
@@ -58,7 +58,7 @@ LEFT JOIN (histogram JOIN estimates USING (item)) ON rank <= k GROUP BY k"""
 
 
 def sketch_error_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every item, to show how frequent one must be before the sketch can be trusted."""
+    """The sketch's errors by frequency band, which shows where its noise floor lies."""
     histogram = read_histogram(spark, data_dir)
     return accuracy.error_by_frequency(histogram, CountSketch.of(histogram, SKETCH, "freq"))
 
@@ -75,9 +75,9 @@ FROM histogram JOIN estimates USING (item) GROUP BY band"""
 def sketch_accuracy_sweep(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the top-K error and the second moment estimate for each of ``sketch_specs``.
+    """What each row of ``sketch_specs`` buys in accuracy, written as a comparison table.
 
-    Invalid specs are written next to the comparison, with a reason.
+    Specs that cannot be used are written next to it with a reason.
     """
     path = output_path(spark, output, "sketch-sweep")
     pairs = read_hash_pairs(spark, data_dir)
@@ -127,7 +127,7 @@ FROM specs LEFT JOIN errors USING (spec_id) LEFT JOIN moments USING (spec_id),
 
 
 def sketch_width_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Double the sketch's width, from 16 to at most 8192, until the top-K error is 5% or less."""
+    """The widths from 16 up to the first whose top-20 error is 5% or less, at most 8,192."""
     histogram = read_histogram(spark, data_dir)
     return accuracy.width_search(histogram, replace(SKETCH, width=16), 8192, TOP_K, target=0.05)
 

@@ -22,7 +22,10 @@ GUARANTEED_SKETCH = sketch.SketchSpec(depth=9, width=55_555, sign_mode="per_row"
 
 
 def sketch_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each item its bucket and its sign in every sketch row, for both sign modes."""
+    """Where each item lands in the sketch, to trace an odd estimate to its collisions.
+
+    ``sign`` is the one shared by all rows, and ``row_sign`` the one drawn per row.
+    """
     (shared_sign,) = SKETCH.signs.values()
     items = read_items(spark, data_dir).select("item").distinct().withColumn("shared", shared_sign)
     placed = sketch.sketch_coordinates(items, replace(SKETCH, sign_mode="per_row"))
@@ -41,7 +44,7 @@ def _saved_stream_sketch(spark: SparkSession, data_dir: str, output: str | None)
 
 
 def count_sketch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build and save the Count Sketch of ``item_stream``."""
+    """The counters of the whole recording's sketch, as saved with their settings."""
     return load_sketch(spark, _saved_stream_sketch(spark, data_dir, output)).counters
 
 
@@ -50,7 +53,11 @@ COUNT_SKETCH_SQL = f"WITH {sql.histogram()}, {sql.sketch()} {_COUNTERS}"
 
 
 def update_count_sketch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add ``weighted_items`` to the saved sketch of the stream, without reading the stream again."""
+    """The saved sketch of the recording after ``weighted_items`` were added to it.
+
+    The update reads the counters and the new rows only, which is what makes a sketch cheap to keep
+    current.
+    """
     path = _saved_stream_sketch(spark, data_dir, output)
     weighted = read_table(spark, data_dir, "weighted_items")
     add_to_sketch(path, f"{data_dir}/weighted_items", weighted, SKETCH, weight="freq")
@@ -66,7 +73,7 @@ WITH {sql.histogram(_BOTH, "item IS NOT NULL AND freq IS NOT NULL", "freq")}, {s
 def merge_sender_sketches(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Save one sketch per sender, merge them, and estimate the second moment from each."""
+    """The sketched F2 of each sender, and of all together from their saved sketches."""
     path = output_path(spark, output, "sender-sketches")
     items = read_items(spark, data_dir, "sender_id")
     add_to_sketch(path, f"{data_dir}/item_stream", items, SKETCH, by=["sender_id"])
@@ -90,7 +97,7 @@ FROM scoped JOIN moments ON g = scope GROUP BY scope"""
 
 
 def estimate_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer the requests in ``probe_items`` from the saved sketch of the stream."""
+    """A frequency estimate for each row of ``probe_items``, read from the saved sketch."""
     saved = load_sketch(spark, _saved_stream_sketch(spark, data_dir, output))
     return saved.estimate(read_table(spark, data_dir, "probe_items"))
 
@@ -104,7 +111,7 @@ SELECT probe_id, item, est_freq FROM probe_items LEFT JOIN estimates USING (item
 def approx_item_frequencies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Answer ``probe_items`` to within 1% of sqrt(F2) from a saved summary of fixed size."""
+    """Estimates for ``probe_items`` that are within 1% of sqrt(F2), for any number of items."""
     path = output_path(spark, output, "sketch")
     histogram = read_histogram(spark, data_dir)
     add_to_sketch(path, f"{data_dir}/item_stream", histogram, GUARANTEED_SKETCH, weight="freq")
@@ -112,7 +119,7 @@ def approx_item_frequencies(
 
 
 def sketch_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from two sketches how many stream rows and probes match, beside the exact number."""
+    """The size of the join of the recording with ``probe_items``, exact and as sketched."""
     probes = read_table(spark, data_dir, "probe_items")
     return sketch_analyses.join_size(read_items(spark, data_dir), probes, SKETCH)
 
@@ -138,7 +145,10 @@ FROM sizes"""
 
 
 def sketch_heavy_changers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the items that changed most between the stream's halves, with the sketched change."""
+    """The 20 items that rose or fell most from the first half of the batches to the second.
+
+    ``est_change`` shows how well the two periods' sketches alone would have told.
+    """
     items = read_items(spark, data_dir)
     return sketch_analyses.heavy_changers(items, in_later_half(items), SKETCH, TOP_K)
 
@@ -156,7 +166,11 @@ ORDER BY abs(freq_later - freq_early) DESC, item LIMIT 20"""
 
 
 def learned_heavy_item_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the 100 heaviest early items exactly, and sketch only the rest of the later half."""
+    """Estimates for the second half of the batches, helped by what the first half showed.
+
+    Its 100 commonest items get exact counters, which leaves less noise in the sketch for all
+    others.
+    """
     items = read_items(spark, data_dir)
     return sketch_analyses.learned_heavy_item_sketch(items, in_later_half(items), SKETCH, 100)
 

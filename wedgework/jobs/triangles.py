@@ -16,7 +16,7 @@ from wedgework.sources.tables import output_path, read_table, write_result
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the triangles of ``graph_edges`` exactly."""
+    """The number of triangles in ``graph_edges``, as one row."""
     return triangles.triangle_count(read_graph(spark, data_dir))
 
 
@@ -24,7 +24,7 @@ TRIANGLE_COUNT_SQL = f"WITH {sql.GRAPH} SELECT count(*) AS triangles FROM triang
 
 
 def list_triangles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write out every triangle for later analysis."""
+    """A stored table with one row ``u < v < w`` per triangle, to join other data to."""
     return write_result(triangles.list_triangles(read_graph(spark, data_dir)), output, "triangles")
 
 
@@ -32,7 +32,7 @@ LIST_TRIANGLES_SQL = f"WITH {sql.GRAPH} SELECT u, v, w FROM triangles"
 
 
 def triangles_by_color_triple(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the exact count down by the sorted colors of each triangle's vertices."""
+    """Edges and owned triangles per color triple, which shows how evenly the work divides."""
     return coloring.triangles_by_color_triple(read_graph(spark, data_dir), TRIPLE_COLORING)
 
 
@@ -54,7 +54,7 @@ EXACT_TRIANGLES_COLOR_TRIPLES_SQL = TRIANGLE_COUNT_SQL
 
 
 def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the triangles on every edge, to tell embedded ties from bridges."""
+    """``u, v, support``: how many mutual neighbors back each link; 0 marks a weak tie."""
     return triangles.edge_support(read_graph(spark, data_dir))
 
 
@@ -68,7 +68,7 @@ SELECT u, v, count(apex) AS support FROM edges LEFT JOIN sides USING (u, v) GROU
 
 
 def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every vertex its triangles and its local clustering coefficient."""
+    """Per vertex: its degree, its triangles, and the linked share of its neighbor pairs."""
     return clustering.vertex_clustering(read_graph(spark, data_dir))
 
 
@@ -77,7 +77,7 @@ WITH {sql.GRAPH} SELECT vertex, degree, triangles, clustering FROM vertices"""
 
 
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the degree distribution, with the mean clustering at each degree."""
+    """Per degree: how many vertices have it and how tightly knit their neighbors are."""
     return clustering.clustering_by_degree(read_graph(spark, data_dir))
 
 
@@ -89,7 +89,11 @@ FROM vertices GROUP BY degree"""
 
 
 def triangle_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how triangles grow with degree, to expose link spammers and tight cliques."""
+    """Each vertex's triangles against the number usual for its degree.
+
+    A ``ratio`` far below 1 points to indiscriminate linking, one far above to a closed ring of
+    accounts.
+    """
     return clustering.triangle_outliers(read_graph(spark, data_dir))
 
 
@@ -107,7 +111,10 @@ FROM points, fit"""
 def vertex_triangle_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the triangles per vertex, then bring them up to date with ``edge_arrivals``."""
+    """Each vertex's triangles before and after ``edge_arrivals``, from a stored table.
+
+    The update searches only around the new edges and rewrites only the vertices that they touch.
+    """
     table = VertexTriangleTable(spark, output_path(spark, output, "vertex-triangles"))
     table.initialize(read_table(spark, data_dir, "graph_edges"))
     table.add_edges(read_table(spark, data_dir, "edge_arrivals"))
@@ -122,7 +129,7 @@ LEFT JOIN (WITH {sql.GRAPH} FROM vertices) earlier USING (vertex)"""
 
 
 def copurchase_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the links and triangles among products that were bought in the same order."""
+    """Links and triangles among the products of ``lineitem`` that share an order."""
     purchases = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     counts = cooccurrence_triangles(purchases.toDF("basket", "item"))
     return counts.withColumnRenamed("n_edges", "n_distinct_edges")

@@ -19,11 +19,13 @@ def sketch_settings(spec: SketchSpec, groups: Sequence[tuple[str, str]] = ()) ->
 
 
 def sketch_table(store: Store) -> Table:
+    """The table of cells in a store that has :func:`sketch_settings`."""
     columns = [f"`{name}` {data_type}" for name, data_type in store.settings["groups"]]
     return Table("sketch", ", ".join([*columns, _CELL_SCHEMA]), snapshot=True)
 
 
 def stored_sketch(store: Store) -> CountSketch:
+    """The sketch as of the store's last commit."""
     spec = SketchSpec.from_dict(store.settings["sketch"])
     by = tuple(name for name, _ in store.settings["groups"])
     return CountSketch(store.read(sketch_table(store)), spec, by)

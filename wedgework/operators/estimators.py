@@ -34,7 +34,7 @@ from wedgework.operators.triangles import (
     triangle_corners,
     triangle_count,
 )
-from wedgework.plans.scratch import ScratchScope
+from wedgework.plans.scratch import ScratchScope, materialize
 from wedgework.plans.shapes import stack, top_k
 from wedgework.validation import require_positive
 
@@ -135,31 +135,21 @@ def adaptive_color_estimate(
 
 def color_estimate_runs(graph: Graph, colors: int, pairs: Sequence[HashPair]) -> DataFrame:
     """``run, n_kept_edges, estimate, rel_error`` for each hash pair, against the exact count."""
-    colorings = [Coloring(colors, pair) for pair in pairs]
     # One more run, with a single color, keeps everything and so yields the exact count.
-    exact_run = len(colorings)
-    runs = [*colorings, Coloring(1)]
+    runs = [*[Coloring(colors, pair) for pair in pairs], Coloring(1)]
     terms = [
         literal_table(graph.spark, [(run,) for run in range(len(runs))], "run int"),
-        single_color_runs(graph.edges, "uv", runs).select("run", F.lit(1).alias("edge")),
-        single_color_runs(triangle_corners(graph), "abc", runs).select("run", F.lit(1).alias("t")),
+        single_color_runs(graph.edges, "uv", runs).select("run", "u"),
+        single_color_runs(triangle_corners(graph), "abc", runs).select("run", "a"),
     ]
-    counts = (
-        stack(terms)
-        .groupBy("run")
-        .agg(F.count("edge").alias("n_kept_edges"), F.count("t").alias("triangles"))
-    )
-    return (
-        counts.agg(
-            F.max(F.when(F.col("run") == exact_run, F.col("triangles"))).alias("exact"),
-            F.collect_list(F.struct("run", "n_kept_edges", "triangles")).alias("runs"),
-        )
-        .select("exact", F.inline("runs"))
-        .where(F.col("run") != exact_run)
-        .withColumn("estimate", F.col("triangles") * colors**2)
-        .select(
-            "run", "n_kept_edges", "estimate", relative_error("estimate", "exact").alias("rel_error")
-        )
+    kept = [F.count("u").alias("n_kept_edges"), F.count("a").alias("triangles")]
+    counts = materialize(stack(terms).groupBy("run").agg(*kept), exact=F.max("triangles"))
+    estimate = F.col("triangles") * colors**2
+    return counts.rows.where(F.col("run") < len(pairs)).select(
+        "run",
+        "n_kept_edges",
+        estimate.alias("estimate"),
+        relative_error(estimate, F.lit(counts.metrics["exact"])).alias("rel_error"),
     )
 
 

@@ -16,7 +16,15 @@ from wedgework.operators.graph import (
     ordered_ends,
     proper_edges,
 )
-from wedgework.plans.joins import build_side, lookup, shard_count, shard_rows, sized_lists, tiled_join
+from wedgework.plans.joins import (
+    build_side,
+    lookup,
+    not_yet_stored,
+    shard_count,
+    shard_rows,
+    sized_lists,
+    tiled_join,
+)
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.validation import require_positive
 
@@ -90,10 +98,11 @@ def triangle_closing_pairs(graph: Graph, min_common: int = 3, min_share: float =
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
     share = Fraction(min_share).limit_denominator(1_000_000)
     candidates = materialize(_candidate_pairs(graph, min_common, share))
+    unlinked = not_yet_stored(candidates, graph.edges, [*graph.by, "u", "v"])
     common = F.col("common_neighbors")
     union = F.col("u_degree") + F.col("v_degree") - common
-    qualifies = ~F.col("is_edge") & (common >= min_common) & (common >= _part_of(union, share))
-    counted = common_neighbors(graph, candidates.rows).rows
+    qualifies = (common >= min_common) & (common >= _part_of(union, share))
+    counted = common_neighbors(graph, unlinked).rows
     return counted.where(qualifies).select(*graph.by, "u", "v", common, union.alias("all_neighbors"))
 
 

@@ -131,6 +131,23 @@ def sketch_coordinates(items: DataFrame, spec: SketchSpec) -> DataFrame:
     return unfold(signed, items.columns, "row_id", bucket=spec.buckets, sign=spec.sign_names)
 
 
+def _cell_terms(items: DataFrame, spec: SketchSpec, weight: str | None, by: Sequence[str]) -> DataFrame:
+    """What the items add to a sketch, as rows ``row_id, bucket, counter`` that are yet to be summed."""
+    count = F.col(weight) if weight else F.lit(1)
+    amounts = {"_length": count} | {name: sign * count for name, sign in spec.signs.items()}
+    counted = items.where(F.col("item").isNotNull() & count.isNotNull())
+    if spec.hashing == "affine" and spec.prime <= _MAX_RESIDUES and not items.isStreaming:
+        # Items that are equal modulo the prime share all their cells, so sum them first and place
+        # each residue once. A stream may have only one aggregation.
+        residue = F.pmod("item", F.lit(spec.prime)).alias("item")
+        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        signed = counted.groupBy(*by, residue).agg(*sums)
+    else:
+        signed = counted.withColumns(amounts)
+    buckets, counters = [*spec.buckets, F.lit(0)], [*spec.sign_names, "_length"]
+    return unfold(signed, by, "row_id", bucket=buckets, counter=counters)
+
+
 @dataclass(frozen=True)
 class CountSketch:
     """The cells ``row_id, bucket, counter`` of one sketch, or of one per value of ``by``.
@@ -151,19 +168,7 @@ class CountSketch:
 
         Rows with a null item or weight are ignored.
         """
-        count = F.col(weight) if weight else F.lit(1)
-        amounts = {"_length": count} | {name: sign * count for name, sign in spec.signs.items()}
-        counted = items.where(F.col("item").isNotNull() & count.isNotNull())
-        if spec.hashing == "affine" and spec.prime <= _MAX_RESIDUES and not items.isStreaming:
-            # Items that are equal modulo the prime share all their cells, so sum them first and
-            # place each residue once. A stream may have only one aggregation.
-            residue = F.pmod("item", F.lit(spec.prime)).alias("item")
-            sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-            signed = counted.groupBy(*by, residue).agg(*sums)
-        else:
-            signed = counted.withColumns(amounts)
-        buckets, counters = [*spec.buckets, F.lit(0)], [*spec.sign_names, "_length"]
-        return cls.sum_of(unfold(signed, by, "row_id", bucket=buckets, counter=counters), spec, by)
+        return cls.sum_of(_cell_terms(items, spec, weight, by), spec, by)
 
     @classmethod
     def sum_of(cls, terms: DataFrame, spec: SketchSpec, by: Sequence[str] = ()) -> CountSketch:
@@ -184,7 +189,8 @@ class CountSketch:
 
     def update(self, items: DataFrame, weight: str | None = None) -> CountSketch:
         """This sketch with more items added; the earlier items are not needed."""
-        return self.merge(CountSketch.of(items, self.spec, weight, self.by))
+        terms = _cell_terms(items, self.spec, weight, self.by)
+        return self.sum_of(stack([self.cells, terms]), self.spec, self.by)
 
     def merge_groups(self, by: Sequence[str] = ()) -> CountSketch:
         """Add up the groups' sketches into one, or into one per value of a coarser ``by``."""

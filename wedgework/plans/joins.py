@@ -7,8 +7,7 @@ hashes while each task's share of the table is small too, and else sorts, which
 Two session settings tune this:
 
 ``spark.wedgework.broadcastRows``
-    The greatest table to broadcast. Broadcasts are also off when
-    ``spark.sql.autoBroadcastJoinThreshold`` is -1.
+    The greatest table to broadcast.
 ``spark.wedgework.shardRows``
     The number of rows above which a key is hot, and the size of the shards it is split into.
 """
@@ -44,11 +43,12 @@ def _max_rows_in_memory(spark: SparkSession) -> int:
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and size <= _max_rows_in_memory(spark)
+    """Whether a table of at most ``size`` rows may be sent to every executor."""
+    return size <= _max_rows_in_memory(spark)
 
 
 def shard_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should get."""
     return int(spark.conf.get(SHARD_ROWS, str(DEFAULT_SHARD_ROWS)))
 
 

@@ -56,5 +56,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. This is only for scratch tables that the running job wrote itself."""
     system, location = _locate(spark, path)
     system.delete(location, True)

@@ -81,11 +81,10 @@ class FrequencyReport(StreamLength):
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
         is_admitted = self.admit(digest.rows, commit)
         in_range = items_in_range(digest.rows.where(is_admitted), self.left, self.right)
-        counts = item_frequencies(in_range, weight="freq")
         commit.write_all(
             {
-                ITEM_COUNTS: counts,
-                sketch_table(self.store): self.sketch().update(counts, "freq").cells,
+                ITEM_COUNTS: item_frequencies(in_range, weight="freq"),
+                sketch_table(self.store): self.sketch().update(in_range, "freq").cells,
                 QUARANTINE: malformed_item_lines(rows.where(is_admitted)),
             }
         )
