@@ -26,6 +26,8 @@ def test_refusals_end_with_a_message(spark, edge_file, capsys):
     assert "colors must be at least 1" in capsys.readouterr().err
     assert main(["compare", f"{edge_file}.gone", "--colors=1", "--repetitions=1"]) == 2
     assert "no edge files" in capsys.readouterr().err
+    assert main(["run", "triangle_count", f"{edge_file}.gone"]) == 2
+    assert "no table" in capsys.readouterr().err
 
 
 def test_stream_picks_up_new_files_when_run_again(spark, tmp_path, path, capsys):

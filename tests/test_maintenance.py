@@ -77,6 +77,16 @@ def test_ingest_quarantines_bad_lines_and_a_second_run_adds_nothing(spark, path)
     ]
 
 
+def test_many_small_datasets_get_one_file_each(spark, path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = ["id AS line_id", "concat('day', id % 40) AS dataset", "concat(id, ',-1') AS line"]
+    ingest = EdgeIngest(session, path)
+    ingest.load(session.range(400).selectExpr(*columns))
+
+    assert (ingest.edges().count(), len(ingest.edges().inputFiles())) == (400, 40)
+
+
 def test_a_saved_sketch_takes_each_load_once_and_only_with_its_own_settings(spark, path):
     for name, values in (("monday", [1, 2, 2]), ("tuesday", [2, 3]), ("tuesday", [2, 3])):
         add_to_sketch(path, name, items(spark, values), SPEC)

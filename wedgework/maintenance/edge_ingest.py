@@ -17,6 +17,9 @@ EDGES = Table(
 )
 QUARANTINE = Table("quarantine", "line_id long, dataset string, line string, reason string")
 
+# Beyond this, edges are regrouped before writing so that tasks do not each add a file to every folder.
+_MANY_DATASETS = 32
+
 
 class EdgeIngest:
     """One simple graph per dataset. A dataset is loaded once; offering it again adds nothing."""
@@ -38,6 +41,8 @@ class EdgeIngest:
                 .agg(F.count("*").alias("n_lines"))
                 .withColumn("folder", folder_name(F.col("dataset")))
             )
+            if new.size > _MANY_DATASETS:
+                edges = edges.hint("rebalance", "folder")
             refused = parsed.where("is_malformed").withColumn("reason", edge_problem(F.col("line")))
             commit.write_all({EDGES: edges, QUARANTINE: refused})
 

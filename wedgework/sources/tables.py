@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wedgework.plans.scratch import save, scratch_path
+from wedgework.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -14,7 +15,11 @@ MAX_PARAMETER_ROWS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``name``, stored in ``folder`` as one Parquet file or as a folder of them."""
+    path = f"{str(folder).rstrip('/')}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    return spark.read.parquet(path)
 
 
 def output_path(spark: SparkSession, output: str | None, label: str) -> str:
