@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from dataclasses import replace
 
@@ -85,6 +86,13 @@ def test_following_a_live_source_stops_at_the_threshold(spark, tmp_path, path):
     assert rows(job.ledger()) == [(0, 3, 3), (1, 3, 6)]
 
 
+def test_following_a_quiet_source_ends_at_the_timeout(spark, tmp_path, path):
+    (tmp_path / "inbox").mkdir()
+    job = FrequencyReport(spark, path, SPEC, 1, 5, k=3)
+    job.follow(spark.readStream.text(str(tmp_path / "inbox")).toDF("line"), timeout=0.1)
+    assert not job.finished and not spark.streams.active
+
+
 JOBS = {
     "ledger": (StreamLength, lambda job: job.ledger()),
     "histogram": (lambda *place: RunningHistogram(*place, 1, 5), lambda job: job.read()),
@@ -115,6 +123,14 @@ def test_a_crash_neither_loses_nor_recounts_a_batch(spark, path, kind, step):
     assert rows(result(replay(recording(spark, BATCHES), make(spark, path)))) == UNBROKEN[kind]
 
 
+def test_tables_that_do_not_match_the_checkpoint_are_refused(spark, tmp_path, path):
+    replay(recording(spark, BATCHES), StreamLength(spark, path), 2)
+    copy = str(tmp_path / "copy")
+    shutil.copytree(path, copy, ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(Exception, match="would skip or lose rows"):
+        replay(recording(spark, BATCHES), StreamLength(spark, copy))
+
+
 def test_a_resent_batch_is_set_aside(spark, path):
     source, job = Replay(recording(spark, BATCHES), path), StreamLength(spark, path)
     source.feed(job, deliveries=2)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
 from wedgework.functions.numeric import floor_divide, pairs_among, total, wide_product
-from wedgework.operators.graph import Graph, keyed_as, ordered_ends
+from wedgework.operators.graph import Graph, lookup_vertices, ordered_ends
 from wedgework.operators.triangles import edges_and_triangles, labeled_triangles
 from wedgework.plans.joins import lookup, sized, tiled_join
 from wedgework.plans.scratch import Saved, Sized, materialize
@@ -125,9 +125,7 @@ def _among_three_classes(plain: Graph, classes: Saved, overlaps: Saved) -> DataF
         .agg(F.count("*").alias("n_plain"))
     )
     graph = Graph.of(stack([bundles, overlaps.rows.select("u", "v")]))
-    triangles = labeled_triangles(graph, "n_plain")
-    for corner in "abc":
-        triangles = lookup(triangles, keyed_as(_class_sizes(classes), corner), [corner])
+    triangles = lookup_vertices(labeled_triangles(graph, "n_plain"), "abc", _class_sizes(classes))
     ab, ac, bc, a, b, c = map(F.col, ("ab", "ac", "bc", "a_size", "b_size", "c_size"))
     count = (
         F.when(ac.isNull() & bc.isNull(), F.coalesce(ab, a * b) * c)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
-from wedgework.operators.graph import Graph, arcs, keyed_as, ordered_ends
+from wedgework.operators.graph import Graph, arcs, lookup_vertices, ordered_ends
 from wedgework.operators.triangles import triangle_corners
 from wedgework.plans.joins import lookup, sized, without_null_keys
 from wedgework.plans.scratch import Saved, Sized, materialize
@@ -61,7 +61,7 @@ def _merge_neighbors(graph: Graph, seed: int, weight: str | None = None) -> Save
     pointers = graph.per_vertex(around.agg(parent.alias("far"), parent.alias("best")))
     best = F.when(place("best") < place("far_best"), F.col("best")).otherwise(F.col("far_best"))
     for _ in range(_POINTER_DOUBLINGS):
-        onward = lookup(pointers.rows, keyed_as(pointers, "far", by), [*by, "far"])
+        onward = lookup_vertices(pointers.rows, ["far"], pointers, by)
         doubled = onward.select(*by, "vertex", F.col("far_far").alias("far"), best.alias("best"))
         pointers = graph.per_vertex(doubled)
     return materialize(pointers.rows.select(*by, "vertex", F.col("best").alias("component")))
@@ -80,7 +80,7 @@ def _compose(merges: Sequence[Sized], by: Sequence[str]) -> Sized:
     """Where each vertex ends up after all merges, joining the small late ones first."""
     *earlier, labels = merges
     for merge in reversed(earlier):
-        joined = lookup(merge.rows, keyed_as(labels, "component", by), [*by, "component"], "left")
+        joined = lookup_vertices(merge.rows, ["component"], labels, by)
         component = F.coalesce("component_component", "component").alias("component")
         labels = sized(joined.select(*by, "vertex", component), at_most=merge.size)
     return labels

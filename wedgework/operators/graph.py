@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
 from wedgework.functions.numeric import floor_divide, total
-from wedgework.plans.joins import fits_broadcast, hot_keys, lookup, shard_count, sized, sized_lists
+from wedgework.plans.joins import (
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    lookup_each,
+    shard_count,
+    sized,
+    sized_lists,
+)
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import side_by_side
 
@@ -109,6 +117,13 @@ def keyed_as(table: Sized, end: str, by: Sequence[str] = ()) -> Sized:
     return Sized(table.rows.toDF(*names), table.size)
 
 
+def lookup_vertices(
+    rows: DataFrame, ends: Sequence[str], table: Sized, by: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join each of the columns ``ends`` of any rows to a per-vertex table; see :func:`keyed_as`."""
+    return lookup_each(rows, {(*by, end): keyed_as(table, end, by) for end in ends}, "left")
+
+
 def edge_count(edge_list: DataFrame) -> DataFrame:
     """One row ``n_edges``: the rows that have both ends, repeats and loops included."""
     return edge_list.dropna(subset=["src", "dst"]).agg(F.count("*").alias("n_edges"))

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.graph import Graph, edge_ends, keyed_as
+from wedgework.operators.graph import Graph, edge_ends, lookup_vertices
 from wedgework.operators.triangles import labeled_triangles
-from wedgework.plans.joins import lookup, sized
+from wedgework.plans.joins import sized
 from wedgework.plans.scratch import Sized
 from wedgework.plans.shapes import stack
 
@@ -27,9 +27,8 @@ def new_triangles(
     """
     ends = edge_ends(new.rows, by).distinct().withColumn("is_touched", F.lit(True))
     touched = sized(ends, at_most=2 * new.size)
-    for end in "uv":
-        known = lookup(known, keyed_as(touched, end, by), [*by, end], "left")
-    nearby = known.where("u_is_touched OR v_is_touched").select(*by, "u", "v")
+    marked = lookup_vertices(known, "uv", touched, by)
+    nearby = marked.where("u_is_touched OR v_is_touched").select(*by, "u", "v")
     stamped = new.rows.select(*by, "u", "v", (F.col(arrival) if arrival else F.lit(0)).alias("at"))
     triangles = labeled_triangles(Graph.of(stack([stamped, nearby]), by), "at", labeled_only=True)
     return triangles.select(*by, *"abc", F.greatest("ab", "ac", "bc").alias("closed_at"))

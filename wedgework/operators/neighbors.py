@@ -12,7 +12,7 @@ from wedgework.functions.numeric import floor_divide, power_of_two
 from wedgework.operators.graph import (
     Graph,
     adjacency_blocks,
-    keyed_as,
+    lookup_vertices,
     ordered_ends,
     proper_edges,
 )
@@ -44,9 +44,7 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> Sized:
     block by block. An end that is not in the graph has degree 0.
     """
     by = graph.by
-    for end in "uv":
-        pairs = lookup(pairs, keyed_as(graph.degrees, end, by), [*by, end], "left")
-    pairs = pairs.fillna(0, ["u_degree", "v_degree"])
+    pairs = lookup_vertices(pairs, "uv", graph.degrees, by).fillna(0, ["u_degree", "v_degree"])
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
     ends = {
         "vertex": F.when(u_is_lower, F.col("u")).otherwise(F.col("v")),

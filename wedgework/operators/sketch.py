@@ -32,8 +32,8 @@ from wedgework.functions.numeric import (
     total,
     wide_product,
 )
-from wedgework.plans.joins import lookup, sized
-from wedgework.plans.scratch import Sized, materialize
+from wedgework.plans.joins import fits_broadcast, lookup
+from wedgework.plans.scratch import materialize
 from wedgework.plans.shapes import stack, unfold
 from wedgework.validation import SettingsMismatch, require_positive
 
@@ -199,21 +199,15 @@ class CountSketch:
     def estimate(self, probes: DataFrame, name: str = "est_freq") -> DataFrame:
         """Add to each probe the median over the rows of its item's sign times its counter.
 
-        The estimate is not clamped, so it can be negative; it is null for a null item. The probes
-        are not shuffled unless the sketch is too large to broadcast.
+        The estimate is not clamped, so it can be negative; it is null for a null item or group. The probes
+        are not shuffled if there is a single sketch that is small enough to broadcast.
         """
-        spec, by = self.spec, self.by
-        number = (F.col("row_id").cast("long") * spec.width + F.col("bucket")).alias("_cell")
-        numbered = self.counters.select(*by, number, "counter")
-        cells = materialize(numbered) if by else sized(numbered, at_most=spec.depth * spec.width)
-        read, votes = probes.withColumns(spec.signs), []
-        for row, (bucket, sign) in enumerate(zip(spec.buckets, spec.sign_names, strict=True)):
-            counters = Sized(cells.rows.withColumnRenamed("counter", f"_row_{row}"), cells.size)
-            read = read.withColumn("_cell", bucket.cast("long") + row * spec.width)
-            read = lookup(read, counters, [*by, "_cell"], "left")
-            votes.append(F.expr(f"`{sign}` * coalesce(_row_{row}, 0)"))
-        median = median_of(F.array(*votes), spec.depth).cast("double")
-        return read.select(*probes.columns, F.when(F.col("item").isNotNull(), median).alias(name))
+        n_cells = self.spec.depth * self.spec.width
+        if not self.by and fits_broadcast(probes.sparkSession, n_cells):
+            estimated = self._estimate_by_broadcast(probes)
+        else:
+            estimated = self._estimate_by_shuffle(probes)
+        return estimated.select(*probes.columns, F.col("_estimate").cast("double").alias(name))
 
     def second_moment(self) -> DataFrame:
         """``n_items, f2_est, f2_est_norm`` of each sketch.
@@ -242,6 +236,30 @@ class CountSketch:
             .agg(self._median_over_rows("row_sum").alias("inner_product"))
         )
 
+    def _estimate_by_broadcast(self, probes: DataFrame) -> DataFrame:
+        """One lookup per sketch row, all in the same broadcast table."""
+        spec = self.spec
+        numbered = self.counters.select(F.col("row_id") * spec.width + F.col("bucket"), "counter")
+        read, votes = probes.withColumns(spec.signs), []
+        for row, (bucket, sign) in enumerate(zip(spec.buckets, spec.sign_names, strict=True)):
+            counters = F.broadcast(numbered.toDF("_cell", f"_row_{row}"))
+            read = read.withColumn("_cell", bucket + row * spec.width).join(counters, "_cell", "left")
+            votes.append(F.expr(f"`{sign}` * coalesce(_row_{row}, 0)"))
+        median = median_of(F.array(*votes), spec.depth)
+        return read.withColumn("_estimate", F.when(F.col("item").isNotNull(), median))
+
+    def _estimate_by_shuffle(self, probes: DataFrame) -> DataFrame:
+        """Each distinct item is estimated once, and the answers are joined back to the probes."""
+        key = [*self.by, "item"]
+        vote = F.col("sign") * F.col("counter")
+        answers = (
+            sketch_coordinates(probes.select(key).distinct(), self.spec)
+            .join(self.counters, [*self.by, *CELL], "left")
+            .groupBy(key)
+            .agg(median_with_zeros(vote, self.spec.depth).alias("_estimate"))
+        )
+        return lookup(probes, materialize(answers), key, "left")
+
     def _median_over_rows(self, row_sum: str) -> Column:
         return median_with_zeros(row_sum, self.spec.depth).cast(WIDE_INTEGER)
 

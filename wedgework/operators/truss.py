@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from wedgework.functions.hashing import mixed_hash
 from wedgework.operators import peeling
 from wedgework.operators.components import neighborhoods
-from wedgework.operators.graph import Graph, keyed_as, ordered_ends, proper_edges
+from wedgework.operators.graph import Graph, lookup_vertices, ordered_ends, proper_edges
 from wedgework.operators.peeling import SIDES
 from wedgework.operators.triangles import edge_support, sorted_corners, triangle_corners
-from wedgework.plans.joins import lookup, shard_rows, sized
+from wedgework.plans.joins import lookup, lookup_each, shard_rows, sized
 from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
 from wedgework.plans.shapes import stack
 
@@ -93,8 +93,8 @@ def _placed_triangles(graph: Graph) -> Saved:
     """The triangles, each with the neighborhood of its vertex of lowest degree as its ``place``."""
     by = graph.by
     listed = materialize(triangle_corners(graph)).rows
-    groups = keyed_as(neighborhoods(_ties(graph, listed), weight="count"), "a", by)
-    grouped = sorted_corners(lookup(listed, groups, [*by, "a"], "left")).select(
+    groups = neighborhoods(_ties(graph, listed), weight="count")
+    grouped = sorted_corners(lookup_vertices(listed, "a", groups, by)).select(
         *by,
         *"uvw",
         mixed_hash("side", *by, "a", "b").alias("place"),
@@ -183,7 +183,8 @@ def _sides(triangles: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _join_sides(triangles: DataFrame, edges: Sized, by: Sequence[str]) -> DataFrame:
     """Join each side to a table ``u, v, <figure>``, adding the columns ``<side>_<figure>``."""
     figure = edges.rows.columns[-1]
-    for side in SIDES:
-        table = Sized(edges.rows.toDF(*by, *side, f"{side}_{figure}"), edges.size)
-        triangles = lookup(triangles, table, [*by, *side], "left")
-    return triangles
+    tables = {
+        (*by, *side): Sized(edges.rows.toDF(*by, *side, f"{side}_{figure}"), edges.size)
+        for side in SIDES
+    }
+    return lookup_each(triangles, tables, "left")

@@ -14,7 +14,7 @@ Two session settings tune this:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +129,18 @@ def lookup(
     return _salted_join(rows, table, on, how, F.broadcast(hot.rows))
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[tuple[str, ...], Sized], how: str) -> DataFrame:
+    """One :func:`lookup` per table, on the columns of ``rows`` that it is listed under.
+
+    Hot keys are sampled from ``rows`` itself, so no join is run merely to be sampled.
+    """
+    joined = rows
+    for on, table in tables.items():
+        small = fits_broadcast(rows.sparkSession, table.size)
+        joined = lookup(joined, table, on, how, None if small else _sample_hot_keys(rows, list(on)))
+    return joined
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_tiles: Column) -> DataFrame:
     """An inner join in which a key with many rows on both sides is shared by ``n_tiles`` tasks.
 

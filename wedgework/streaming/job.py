@@ -101,7 +101,13 @@ class StreamJob(ABC):
     def _commit_once(self, rows: DataFrame, number: int) -> None:
         if self.finished:
             return
-        if number <= self.store.values.get("micro_batch", -1):
+        last = self.store.values.get("micro_batch", -1)
+        if number not in (last, last + 1):
+            raise RuntimeError(
+                f"the checkpoint of {self.store.path} is at micro-batch {number}, but its tables are "
+                f"at {last}; going on would skip or lose rows"
+            )
+        if number == last:
             # Spark's own state advances only if the rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
