@@ -42,3 +42,17 @@ def test_a_huge_basket_is_counted_without_making_its_edges(spark):
     counts = cooccurrence_triangles(purchases(spark, [range(n), [0, 1, -1]]))
     assert rows(counts) == [(comb(n, 2) + 2, comb(n, 3) + 1)]
     assert counts.dtypes == [("n_edges", "bigint"), ("triangles", "bigint")]
+
+
+def test_middling_baskets_do_not_splinter_a_huge_one(spark):
+    n, n_middling = 20_000, 4000
+    middling = [[*range(5 * k, 5 * k + 5), -k - 1] for k in range(n_middling)]
+    counts = cooccurrence_triangles(purchases(spark, [range(n), *middling]), max_expanded=4)
+    assert rows(counts) == [(comb(n, 2) + 5 * n_middling, comb(n, 3) + comb(5, 2) * n_middling)]
+
+
+def test_many_separate_large_baskets_are_all_counted_by_formula(spark):
+    n, n_baskets = 5000, 20
+    baskets = [range(k * n, k * n + n) for k in range(n_baskets)]
+    counts = cooccurrence_triangles(purchases(spark, baskets))
+    assert rows(counts) == [(n_baskets * comb(n, 2), n_baskets * comb(n, 3))]

@@ -18,11 +18,14 @@ from wedgework.operators.graph import Graph, lookup_vertices, ordered_ends
 from wedgework.operators.triangles import edges_and_triangles, labeled_triangles
 from wedgework.plans.joins import lookup, sized, tiled_join
 from wedgework.plans.scratch import Saved, Sized, materialize
-from wedgework.plans.shapes import stack
+from wedgework.plans.shapes import stack, top_k
 from wedgework.validation import require_positive
 
 MAX_EXPANDED_BASKET = 128
-_OVERLAP_TILES = 64
+_TILES = 64
+
+# So few baskets make at most 255 classes, however they overlap.
+_FEW_BASKETS = 8
 
 
 def cooccurrence_triangles(rows: DataFrame, max_expanded: int = MAX_EXPANDED_BASKET) -> DataFrame:
@@ -33,13 +36,17 @@ def cooccurrence_triangles(rows: DataFrame, max_expanded: int = MAX_EXPANDED_BAS
     require_positive(max_expanded=max_expanded)
     rows = rows.where("basket IS NOT NULL AND item IS NOT NULL").select("basket", "item")
     basket_sizes = rows.groupBy("basket").count()
-    large = materialize(basket_sizes.where(F.col("count") > max_expanded).select("basket"))
+    large = materialize(basket_sizes.where(F.col("count") > max_expanded), cost=_pair_cost())
     if not large.size:
-        return edges_and_triangles(Graph.of(_expand(rows)))
+        return edges_and_triangles(Graph.of(_expand(rows).distinct()))
 
     rows = materialize(rows.distinct()).rows
-    classes, overlaps = _classes(lookup(rows, large, ["basket"], "semi"))
-    expanded = Graph.of(_expand(lookup(rows, large, ["basket"], "anti")))
+    counted = _baskets_to_count(rows, large)
+    classes = _classes(_rows_of(rows, counted))
+    overlaps = _overlaps(_rows_of(rows, counted), classes)
+    middling = _rows_of(_rows_of(rows, large), counted, "anti")
+    edges = [_expand(_rows_of(rows, large, "anti")), _expand_in_tiles(middling)]
+    expanded = Graph.of(stack(edges).distinct())
     plain = Graph.of(_not_in_large_baskets(expanded, classes, overlaps))
     terms = [
         edges_and_triangles(plain),
@@ -50,17 +57,48 @@ def cooccurrence_triangles(rows: DataFrame, max_expanded: int = MAX_EXPANDED_BAS
     return stack(terms).agg(total("n_edges").alias("n_edges"), total("triangles").alias("triangles"))
 
 
+def _rows_of(rows: DataFrame, baskets: Sized, how: str = "semi") -> DataFrame:
+    return lookup(rows, baskets, ["basket"], how)
+
+
+def _pair_cost() -> Column:
+    """An aggregate over groups of ``count`` members: the work of pairing up each group."""
+    return total(F.pow("count", 2))
+
+
+def _baskets_to_count(rows: DataFrame, large: Saved) -> Saved:
+    """The large baskets that are counted by formula: all of them, or only the largest few.
+
+    Many middling baskets can splinter a huge one into so many classes that pairing those costs more
+    than expanding the middling baskets does.
+    """
+    if large.size <= _FEW_BASKETS:
+        return large
+    by_size = [F.desc("count"), F.asc("basket")]
+    largest = materialize(top_k(large.rows, _FEW_BASKETS, by_size), cost=_pair_cost())
+    inside = _rows_of(rows, large)
+    n_classes = _classes_by_basket(inside, _classes(inside)).groupBy("basket").count()
+    (class_cost,) = n_classes.agg(_pair_cost()).first()
+    return large if class_cost <= large.metrics["cost"] - largest.metrics["cost"] else largest
+
+
+def _expand_in_tiles(rows: DataFrame) -> DataFrame:
+    """The edges of baskets that are too large for one task each."""
+    sides = rows.toDF("basket", "u"), rows.toDF("basket", "v")
+    return tiled_join(*sides, ["basket"], F.lit(_TILES)).where("u < v").drop("basket")
+
+
 def _expand(rows: DataFrame) -> DataFrame:
-    """The distinct edges of baskets that are known to be small."""
+    """The edges of baskets that are known to be small."""
     by_basket = rows.repartition("basket").groupBy("basket")
     baskets = by_basket.agg(F.sort_array(F.collect_set("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("place", "u"))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return firsts.select("u", F.explode(later).alias("v")).distinct()
+    return firsts.select("u", F.explode(later).alias("v"))
 
 
-def _classes(rows: DataFrame) -> tuple[Saved, Saved]:
-    """The tables ``vertex, class, size`` and, for overlapping classes, ``u, v, u_size, v_size``.
+def _classes(rows: DataFrame) -> Saved:
+    """``vertex, class, size`` for the items of the baskets that are counted by formula.
 
     A class is named by its smallest member. An item's set of baskets is represented by a 128-bit
     fingerprint, so that no row has to list them.
@@ -72,13 +110,20 @@ def _classes(rows: DataFrame) -> tuple[Saved, Saved]:
         F.min("vertex").alias("class"), F.count("*").alias("size")
     )
     members = lookup(items.rows, sized(groups, items.size), fingerprint).drop(*fingerprint)
-    classes = materialize(members)
+    return materialize(members)
 
+
+def _classes_by_basket(rows: DataFrame, classes: Saved) -> DataFrame:
     named = lookup(rows.withColumnRenamed("item", "vertex"), _class_sizes(classes), ["vertex"])
-    named = materialize(named).rows.select("basket", "vertex", "size")
+    return named.select("basket", "vertex", "size")
+
+
+def _overlaps(rows: DataFrame, classes: Saved) -> Saved:
+    """``u, u_size, v, v_size`` for the classes that share a basket."""
+    named = materialize(_classes_by_basket(rows, classes)).rows
     sides = named.toDF("basket", "u", "u_size"), named.toDF("basket", "v", "v_size")
-    overlaps = tiled_join(*sides, ["basket"], F.lit(_OVERLAP_TILES)).where("u < v").drop("basket")
-    return classes, materialize(overlaps.distinct())
+    overlaps = tiled_join(*sides, ["basket"], F.lit(_TILES)).where("u < v").drop("basket")
+    return materialize(overlaps.distinct())
 
 
 def _class_sizes(classes: Saved) -> Sized:
