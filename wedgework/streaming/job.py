@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.5
+_session_lock = threading.Lock()
 
 STALE_ROWS = Table("stale_rows", "batch_id long, row string")
 
@@ -176,12 +178,16 @@ def with_batch_id(rows: DataFrame, commit: Commit) -> DataFrame:
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    """Apply the settings that the session leaves open, for the length of the block.
+
+    One block runs at a time, or a job could take another's temporary settings for the session's own.
+    """
+    with _session_lock:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
