@@ -7,10 +7,12 @@ partitioning or on ``rand()``, so a task that is run again produces the same row
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
 
 DEFAULT_PRIME = 8191
 DEFAULT_SEED = 42
@@ -80,3 +82,18 @@ def mixed_hash(salt: str | int, *columns: Column | str) -> Column:
 def mixed_sign(item: Column | str, salt: str) -> Column:
     """+1 or -1 by :func:`mixed_hash`."""
     return F.when(mixed_hash(f"sign:{salt}", item) < 0, -1).otherwise(1)
+
+
+def row_hash(rows: DataFrame, arrays: bool = False) -> Column:
+    """A hash of each row's plain values, also those inside structs, and with ``arrays`` of their arrays."""
+
+    def plain(value: Column, kind: DataType) -> Iterator[Column]:
+        if arrays and isinstance(kind, ArrayType) and not isinstance(kind.elementType, StructType):
+            kind = kind.elementType
+        if isinstance(kind, StructType):
+            for field in kind:
+                yield from plain(value[field.name], field.dataType)
+        elif isinstance(kind, AtomicType) and not isinstance(kind, VariantType):
+            yield value
+
+    return mixed_hash("row", *plain(F.struct(*rows.columns), rows.schema))

@@ -18,8 +18,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
+from wedgework.functions.hashing import row_hash
 from wedgework.functions.numeric import as_column, floor_divide
 from wedgework.plans.scratch import Saved, Sized, materialize
 
@@ -179,8 +179,7 @@ def _salted_join(
     rows: DataFrame, table: Sized, on: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
     shards = F.coalesce("_shards", F.lit(1))
-    scalars = [f.name for f in rows.schema if not isinstance(f.dataType, ArrayType | MapType)]
-    one_shard = F.pmod(F.xxhash64(*scalars), shards).alias("_shard")
+    one_shard = F.pmod(row_hash(rows), shards).alias("_shard")
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     spread = rows.join(hot, on, "left").select(*rows.columns, one_shard)
     copies = table.rows.join(hot, on, "left").select(*table.rows.columns, every_shard)

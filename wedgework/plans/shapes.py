@@ -1,4 +1,4 @@
-"""Report rows, rankings and row expansion."""
+"""Report rows, rankings, running totals and row expansion."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.plans.joins import shuffle_partitions
+from wedgework.plans.scratch import materialize
 from wedgework.validation import require_positive
 
 # Spark keeps only k rows per group and task before the shuffle, but not for k above this setting.
@@ -51,6 +52,27 @@ def _ranked(rows: DataFrame, k: int, order: Sequence[Column], by: Sequence) -> D
     return rows.withColumn("rank", place).where(F.col("rank") <= k)
 
 
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
+    """Add a column per amount: its sum over the group ``by``, up to and including this row in ``order``.
+
+    The rows are cut into ranges of about equal size, and each range starts from the sum of those before
+    it. No task sorts a whole group, even if there is only one. ``rows`` is read twice.
+    """
+    ranges = rows.withColumns(amounts).repartitionByRange(*by, *order)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id())).rows
+    keys = [*by, "_range"]
+    sums = ranged.groupBy(keys).agg(*[F.sum(name).alias(name) for name in amounts])
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.withColumns({name: F.sum(name).over(earlier) for name in amounts})
+    within = Window.partitionBy(keys).orderBy(F.desc("_carried"), *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = stack([ranged, carried.withColumn("_carried", F.lit(True))])
+    totals = opened.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    return totals.where("_carried IS NULL").drop("_range", "_carried")
+
+
 def unfold(
     rows: DataFrame, keep: Sequence[str], index: str, **values: Sequence[Column | str]
 ) -> DataFrame:
