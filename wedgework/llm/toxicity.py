@@ -1,9 +1,12 @@
 """Scoring toxicity by multiple-instance learning, and locating the offending sentences.
 
-A document is a bag of sentences and is toxic if any of them is. Each sentence gets a logistic score from
-the cues in it, which are words and their beginnings and endings. The document's score is their noisy-or:
-one minus the chance that every sentence is harmless (Viola, Platt and Zhang 2005). Training sees only the
-labels of documents, yet one insult in a long text is found and pointed at.
+A document is a bag of sentences and is toxic if any of them is. A sentence is scored by the cues in it, which
+are words and their beginnings and endings. The document's score is the noisy-or of these scores: one minus
+the chance that every sentence is harmless (Viola, Platt and Zhang 2005). Training sees only the labels of
+documents, yet a single insult in a long text is found and pointed at.
+
+A cue that has harmless uses too means more among others, and less in a text long enough to hold one by chance.
+The logit of a sentence therefore adds these two figures of its context to the weights of its cues.
 
 Spark picks the cues and extracts the bags from a bounded sample of labelled documents, on which the weights
 are then fitted. Scoring is a projection over whole texts: nothing is shuffled.
@@ -12,12 +15,14 @@ are then fitted. Scoring is a projection over whole texts: nothing is shuffled.
 from __future__ import annotations
 
 import math
+import operator
 import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -43,31 +48,59 @@ _AFFIX_LETTERS = range(3, 9)
 # A cue must be this many times as frequent in toxic documents as in clean ones, and this significant by
 # its log-likelihood ratio.
 _MIN_LIFT = 3.0
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 10.0
+_UNMISTAKABLE_LIFT = 100.0
+
+# These only center and scale the figures of the context, whose weights are learned.
+_USUAL_COMPANY = 2.0
+_CHARACTERS_PER_CHANCE = 30
 
-_START_LOGIT = -6.0
-_STEPS = 500
-_LEARNING_RATE = 0.15
+# Before any training: a bias that only a strong cue overcomes, no effect of the context, and a tiny leak.
+_CONTEXT_PRIOR = (-3.0, 0.0, 0.0)
+_LEAK_PRIOR = -7.0
+_WEAK_PENALTY = 0.3
+_STEPS = 300
 
 _VERDICT = "score double, offending array<struct<start: int, end: int, score: double, sentence: string>>"
 
 
-class _CueFinder:
-    """Finds the sentences of a text and the cues in them. In a cue, a space marks the edge of a word."""
+class Cue(NamedTuple):
+    """Letters that hint at toxicity; a space in them marks the edge of a word.
+
+    ``lift`` is the logarithm of how much more frequent they are in toxic documents than in clean ones.
+    ``doubt`` is the inverse of that ratio, or 0 for a well-attested cue that no clean document had.
+    """
 
-    def __init__(self, cues: Sequence[str]):
-        self._cues = ahocorasick.Automaton()
+    letters: str
+    lift: float
+    doubt: float
+
+
+class _CueFinder:
+    def __init__(self, cues: Sequence[Cue]):
+        self._cues = cues
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, cue in enumerate(cues):
-            self._cues.add_word(cue, (number, 1 + cue.endswith(" ")))
-        self._cues.make_automaton()
+            self._automaton.add_word(cue.letters, number)
+        self._automaton.make_automaton()
+
+    def instances(self, text: str) -> list[tuple[re.Match, list[int], list[float]]]:
+        """Each sentence that has cues, with their numbers and its context. A word counts as its first cue."""
+        padded, cue_at = f" {_plain(text)} ", {}
+        for last, cue in self._automaton.iter(padded) if self._cues else ():
+            word = padded.rfind(" ", 0, last)
+            cue_at[word] = min(cue, cue_at.get(word, cue))
+        if not cue_at:
+            return []
+        sentences, cues_in = list(_SENTENCE.finditer(text)), defaultdict(list)
+        for word, cue in cue_at.items():
+            cues_in[bisect_right(sentences, word, key=re.Match.start) - 1].append(cue)
+        company = math.log1p(sum(self._cues[cue].lift for cue in cue_at.values())) - _USUAL_COMPANY
 
-    def read(self, text: str) -> tuple[list[re.Match], dict[int, set[int]]]:
-        """All sentences, and the numbers of the cues in those that have any."""
-        sentences = list(_SENTENCE.finditer(text))
-        found = defaultdict(set)
-        for last, (cue, spaces) in self._cues.iter(f" {_plain(text)} ") if len(self._cues) else ():
-            found[bisect_right(sentences, last - spaces, key=re.Match.start) - 1].add(cue)
-        return sentences, found
+        def by_chance(cues: list[int]) -> float:
+            return math.log1p(min(self._cues[cue].doubt for cue in cues) * len(text) / _CHARACTERS_PER_CHANCE)
+
+        return [(sentences[n], cues, [1.0, company, by_chance(cues)]) for n, cues in cues_in.items()]
 
 
 def _plain(text: str) -> str:
@@ -77,10 +110,14 @@ def _plain(text: str) -> str:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the cues, the logit of a sentence without any, and that of a text without sentences."""
+    """A fitted model.
+
+    The most significant ``cues`` come first. ``weights`` has one entry per cue, then those of the context.
+    ``leak`` is the logit of a document being toxic for no reason that the model knows.
+    """
 
-    weights: dict[str, float]
-    bias: float
+    cues: list[Cue]
+    weights: list[float]
     leak: float
 
     @classmethod
@@ -94,13 +131,13 @@ class ToxicityModel:
         max_documents: int = 12_000,
         max_bytes: int = 64 << 20,
         max_cues: int = 2048,
-        penalty: float = 0.3,
+        penalty: float = 1.0,
         seed: int = 0,
     ) -> ToxicityModel:
         """Learn from a random sample of at most ``max_documents`` labelled documents and ``max_bytes`` of text.
 
-        ``penalty`` is the cost of a unit of weight, which drives that of needless cues to 0. Null labels and
-        ids are ignored, repeated ids count once, and a document is toxic if any of its labels is not 0.
+        ``penalty`` draws each weight towards the lift of its cue. Null labels and ids are ignored, repeated ids
+        and texts count once, and a document is toxic if any of its labels is not 0.
         Without toxic examples, or without any, the model finds everything harmless.
         """
         require_positive(max_documents=max_documents, max_bytes=max_bytes, max_cues=max_cues)
@@ -109,14 +146,15 @@ class ToxicityModel:
         with ScratchScope() as scratch:
             chosen = materialize(known.groupBy("id").agg(F.max("toxic").alias("toxic")))
             chosen = F.broadcast(bounded_sample(chosen, "id", max_documents, seed))
-            examples = texts.join(chosen, "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
-            examples = running_totals(examples, [mixed_hash(seed, "id"), "id"], n_bytes=F.octet_length("text"))
-            sample = materialize(examples.where(F.col("n_bytes") <= max_bytes)).rows
+            joined = texts.join(chosen, "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+            examples = materialize(joined.groupBy("text").agg(F.max("toxic").alias("toxic"))).rows
+            counted = running_totals(examples, [mixed_hash(seed, "text")], n_bytes=F.octet_length("text") + 1)
+            sample = materialize(counted.where(F.col("n_bytes") <= max_bytes)).rows
             cues = _choose_cues(sample, max_cues)
             bags = _bags(sample, cues)
             scratch.sweep()
-        *weights, bias, leak = _fit_noisy_or(bags, len(cues), penalty).tolist()
-        return cls({cue: weight for cue, weight in zip(cues, weights, strict=True) if weight > 0}, bias, leak)
+        *weights, leak = _fit_noisy_or(bags, [cue.lift for cue in cues], penalty).tolist()
+        return cls(cues, weights, leak)
 
     def score(self, docs: DataFrame, threshold: float = 0.3, text: Column | str = "text") -> DataFrame:
         """``docs`` with ``score`` from 0 to 1 and ``offending``, which replace any columns of those names.
@@ -137,20 +175,20 @@ class ToxicityModel:
         return per_value(lambda value: self.judge(value, threshold), _VERDICT)(readable(text))
 
     @cached_property
-    def _scorer(self) -> tuple[_CueFinder, list[float]]:
-        return _CueFinder(list(self.weights)), list(self.weights.values())
+    def _finder(self) -> _CueFinder:
+        return _CueFinder(self.cues)
 
     def judge(self, text: str, threshold: float) -> tuple[float, list[tuple[int, int, float, str]]]:
         """The score of one text, and its offending sentences."""
-        finder, weights = self._scorer
-        sentences, found = finder.read(text)
-        hazards = {n: _hazard(self.bias + sum(weights[cue] for cue in cues)) for n, cues in found.items()}
-        background = _hazard(self.leak) + (len(sentences) - len(found)) * _hazard(self.bias)
-        score = _chance(background + sum(hazards.values()))
+        of_context, hazards = self.weights[len(self.cues) :], {}
+        for sentence, cues, context in self._finder.instances(text):
+            logit = sum(self.weights[cue] for cue in cues) + sum(map(operator.mul, context, of_context))
+            hazards[sentence] = _hazard(logit)
+        score = _chance(_hazard(self.leak) + sum(hazards.values()))
         if score < threshold or not hazards:
             return score, []
-        worst = [n for n in hazards if _chance(hazards[n]) >= threshold] or [max(hazards, key=hazards.get)]
-        return score, [(*sentences[n].span(), _chance(hazards[n]), sentences[n][0]) for n in worst]
+        worst = [each for each in hazards if _chance(hazards[each]) >= threshold] or [max(hazards, key=hazards.get)]
+        return score, [(*sentence.span(), _chance(hazards[sentence]), sentence[0]) for sentence in worst]
 
 
 def _hazard(logit: float) -> float:
@@ -162,7 +200,7 @@ def _chance(hazard: float) -> float:
     return -math.expm1(-hazard)
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> list[str]:
+def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
     """The words, beginnings and endings that are the most clearly over-represented in toxic documents."""
     distinct_words = per_value(lambda text: list(set(_plain(text).split())), "array<string>")
     uses = sample.select("toxic", F.explode(distinct_words("text")).alias("word"))
@@ -179,46 +217,43 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> list[str]:
         return F.when(F.col(side) > 0, F.col(side) * F.log(F.col(side) / expected)).otherwise(0.0)
 
     evidence = surprise("toxic", share) + surprise("clean", 1 - share)
-    lifted = F.col("toxic") / share >= _MIN_LIFT * F.col("clean") / (1 - share)
-    best = cues.where(lifted & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "cue").limit(max_cues)
-    return [row.cue for row in best.collect()]
+    lift = ((F.col("toxic") + share) / share) / ((F.col("clean") + 1 - share) / (1 - share))
+    best = cues.where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "cue")
+    doubt = F.when((F.col("clean") == 0) & (lift >= _UNMISTAKABLE_LIFT), 0.0).otherwise(1 / lift)
+    return [Cue(*row) for row in best.limit(max_cues).select("cue", F.log(lift), doubt).collect()]
 
 
-def _bags(sample: DataFrame, cues: Sequence[str]) -> pa.Table:
-    """``toxic, n_plain, sentences``: how many sentences have no cue, and the cues of each of the others."""
+def _bags(sample: DataFrame, cues: Sequence[Cue]) -> pa.Table:
+    """``toxic, sentences`` per document, with the ``cues`` and the ``context`` of each sentence that has cues."""
     finder = _CueFinder(cues)
-
-    def bag(text: str) -> tuple[int, list[list[int]]]:
-        sentences, found = finder.read(text)
-        return len(sentences) - len(found), [sorted(numbers) for numbers in found.values()]
-
-    bagged = sample.withColumn("bag", per_value(bag, "n_plain int, sentences array<array<int>>")("text"))
-    return bagged.select("id", "toxic", "bag.*").toArrow().sort_by("id")
-
-
-def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float) -> np.ndarray:
-    """The cues' weights, the bias and the leak of greatest penalized likelihood, by projected Adam."""
-    toxic, n_plain = bags["toxic"].to_numpy(), bags["n_plain"].to_numpy()
-    documents = bags["sentences"].combine_chunks()
-    sentences = documents.flatten()
-    document_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (documents, sentences))
-    cue_of = sentences.flatten().to_numpy()
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        logits = np.r_[parameters[-2] + np.bincount(sentence_of, parameters[cue_of]), parameters[-2:]]
+    sentences = per_value(
+        lambda text: [instance[1:] for instance in finder.instances(text)],
+        "array<struct<cues: array<int>, context: array<double>>>",
+    )
+    return sample.select("n_bytes", "toxic", sentences("text").alias("sentences")).toArrow().sort_by("n_bytes")
+
+
+def _fit_noisy_or(bags: pa.Table, lifts: list[float], penalty: float) -> np.ndarray:
+    """The weights and the leak of greatest penalized likelihood, by resilient backpropagation."""
+    toxic, documents, n_cues = bags["toxic"].to_numpy(), bags["sentences"].combine_chunks(), len(lifts)
+    cues, contexts = documents.flatten().flatten()
+    document_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (documents, cues))
+    cue_of, context = cues.flatten().to_numpy(), contexts.flatten().to_numpy().reshape(-1, len(_CONTEXT_PRIOR))
+    prior = np.r_[lifts, _CONTEXT_PRIOR, _LEAK_PRIOR]
+    pull = np.r_[np.full(n_cues, penalty), np.full(len(prior) - n_cues, _WEAK_PENALTY)]
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        logits = np.r_[np.bincount(sentence_of, weights[cue_of]) + context @ weights[n_cues:-1], weights[-1]]
         hazards = np.logaddexp(0, logits)
         chances = -np.expm1(-hazards)
-        of_bag = np.bincount(document_of, hazards[:-2], len(toxic)) + n_plain * hazards[-2] + hazards[-1]
-        blame = 1 + toxic / np.expm1(-of_bag)
-        of_sentence = blame[document_of] * chances[:-2]
-        of_cue = np.bincount(cue_of, of_sentence[sentence_of], n_cues) + penalty
-        return np.r_[of_cue, of_sentence.sum() + chances[-2] * (blame @ n_plain), chances[-1] * blame.sum()]
-
-    parameters = np.r_[np.full(n_cues, 0.5), _START_LOGIT, _START_LOGIT]
-    lowest = np.r_[np.zeros(n_cues), 3 * _START_LOGIT, 3 * _START_LOGIT]
-    mean, square = 0.0, gradient(parameters) ** 2
-    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS):
-        slope = gradient(parameters)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
-        parameters = np.maximum(parameters - rate * mean / (np.sqrt(square) + 1e-8), lowest)
-    return parameters
+        blame = 1 + toxic / np.expm1(-np.bincount(document_of, hazards[:-1], len(toxic)) - hazards[-1])
+        of_sentence = blame[document_of] * chances[:-1]
+        of_cue = np.bincount(cue_of, of_sentence[sentence_of], n_cues)
+        return np.r_[of_cue, of_sentence @ context, chances[-1] * blame.sum()] + pull * (weights - prior)
+
+    weights, steps, direction = prior, np.full(len(prior), 0.1), 0
+    for _ in range(_STEPS):
+        previous, direction = direction, np.sign(gradient(weights))
+        steps = np.minimum(steps * np.where(direction * previous < 0, 0.5, 1.2), 0.5)
+        weights = weights - steps * direction
+    return weights
