@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from wedgework.llm.blocks import per_value
 from wedgework.llm.feistel import Permutation
 
-_DIGIT = re.compile("[0-9]")
+# Every kind of value has one of these characters, so texts and lines without any are not searched.
+_SIGN = re.compile("[0-9@]")
+_LINE = re.compile(".+")
 _ALPHANUMERIC = re.compile("[0-9A-Za-z]")
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -100,8 +102,6 @@ def _ssn(value: str, permute: Permutation) -> str | None:
 
 def _phone(value: str, permute: Permutation) -> str | None:
     digits = _compact(value)
-    if not 8 <= len(digits) <= 15:
-        return None
     # Only the last ten digits change, so a number is linked with and without its country code.
     kept = max(len(digits) - 10, int(value.startswith("+")))
     return _laid_out_like(value, digits[:kept] + _permute_characters(digits[kept:], permute, "phone"))
@@ -128,8 +128,9 @@ def _date(value: str, permute: Permutation) -> str | None:
 
 def _email(value: str, permute: Permutation) -> str | None:
     name, host, ending = re.fullmatch(r"(.*)(@.*)(\..*)", value).groups()
-    new_name = _permute_characters(_compact(name), permute, f"name{host}{ending}".lower())
-    return _laid_out_like(name + host, new_name + _permute_characters(_compact(host), permute, "host")) + ending
+    new_name = _permute_characters(_compact(name), permute, "mailbox")
+    new_host = _permute_characters(_compact(host), permute, "host")
+    return _laid_out_like(name + host, new_name + new_host) + ending
 
 
 # Each kind of value: its shape, and the function that gives its pseudonym, or None if it is not valid.
@@ -142,7 +143,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "date": (rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR}|\d\d\.\d\d\.{_YEAR}", _date),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![-/]\d)",
         _phone,
     ),
 }
@@ -167,7 +168,10 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS), text: str = "text") -> DataFrame:
-    """Undo :func:`pseudonymize` with the same key and kinds."""
+    """Undo :func:`pseudonymize` with the same key and kinds.
+
+    This is exact unless a pseudonym happens to form another valid value with the digits next to it.
+    """
     result = _rewritten(text, Permutation(key, inverse=True), kinds)
     return docs.withColumn(text, F.coalesce(result["text"], text))
 
@@ -175,8 +179,7 @@ def restore(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS), te
 def _rewritten(text: str, permute: Permutation, kinds: Sequence[str]) -> Column:
     if not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"kinds must be some of {', '.join(KINDS)}")
-    # Every kind has a digit or an at sign, so other texts never leave the JVM.
-    suspect = F.when(F.col(text).rlike("[0-9@]"), F.make_valid_utf8(text))
+    suspect = F.when(F.col(text).rlike(_SIGN.pattern), F.make_valid_utf8(text))
     return per_value(partial(rewrite, shapes=shapes_of(kinds), permute=permute), _RESULT)(suspect)
 
 
@@ -188,15 +191,16 @@ def shapes_of(kinds: Sequence[str]) -> re.Pattern:
 
 def rewrite(text: str | None, shapes: re.Pattern, permute: Permutation) -> tuple[str, list[tuple]] | None:
     """A text with its values replaced, and their kinds and places; ``None`` if it has none."""
-    lines, places, offset = (text or "").split("\n"), [], 0
-
-    def pseudonym(match: re.Match) -> str:
-        if replacement := KINDS[match.lastgroup][1](match[0], permute):
-            places.append((match.lastgroup, offset + match.start(), offset + match.end()))
-        return replacement or match[0]
-
-    for number, line in enumerate(lines):
-        if "@" in line or _DIGIT.search(line):
-            lines[number] = shapes.sub(pseudonym, line)
-        offset += len(line) + 1
-    return ("\n".join(lines), places) if places else None
+    pieces, places, done = [], [], 0
+    for line in _LINE.finditer(text or ""):
+        position, end = line.span()
+        if not _SIGN.search(text, position, end):
+            continue
+        while match := shapes.search(text, position, end):
+            if replacement := KINDS[match.lastgroup][1](match[0], permute):
+                pieces += text[done : match.start()], replacement
+                places.append((match.lastgroup, *match.span()))
+                done = match.end()
+            # A valid value may begin inside what only looked like one.
+            position = max(done, match.start() + 1)
+    return ("".join([*pieces, text[done:]]), places) if places else None
