@@ -43,6 +43,7 @@ MALFORMED_EDGE_LINES = [
 ]
 ODD_ITEM_LINES = [" +007", "150\r", "\n150", "-0", "", " ", None, "7.0", "1 2", "-", "1e3", "200\x00"]
 DATASET_NAMES = ["", "007", "a/b", "A b+c%20", "_hidden", ".dot", "Grüße" * 60, "x=y*", "Case", "case"]
+DATASET_NAMES += ["a.txt._COPYING_", "dot."]
 BATCH_IDS = [-5, 0, 1, 2, 7, 30, 2**40]
 
 

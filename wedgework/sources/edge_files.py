@@ -23,7 +23,8 @@ from wedgework.sources import files
 
 log = logging.getLogger(__name__)
 
-_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+# Readers skip a folder whose name ends like a copy in progress, and some file systems drop a final dot.
+_PLAIN_NAME = r"\A[A-Za-z0-9]([A-Za-z0-9._-]{0,98}[A-Za-z0-9])?\z"
 _NAMES = "_index/names"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LINE_REPLACEMENTS = {"\r": " ", "\n": " ", _BYTE_ORDER_MARK: f" {_BYTE_ORDER_MARK}"}
