@@ -4,11 +4,13 @@ import random
 from math import comb
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from tests import brute_force
 from tests.building import clique, table
 from tests.comparing import rows
-from wedgework.operators.baskets import cooccurrence_triangles
+from wedgework.operators.baskets import _within_large_baskets, cooccurrence_triangles
+from wedgework.plans.scratch import materialize
 
 
 def purchases(spark, baskets):
@@ -56,3 +58,19 @@ def test_many_separate_large_baskets_are_all_counted_by_formula(spark):
     baskets = [range(k * n, k * n + n) for k in range(n_baskets)]
     counts = cooccurrence_triangles(purchases(spark, baskets))
     assert rows(counts) == [(n_baskets * comb(n, 2), n_baskets * comb(n, 3))]
+
+
+@pytest.mark.parametrize("n_huge", [9, 20])
+def test_any_number_of_splintered_huge_baskets_is_counted_by_formula(spark, n_huge):
+    n, n_middling = 3000, 600 * n_huge
+    huge = [range(k * n, k * n + n) for k in range(n_huge)]
+    middling = [[*range(5 * k, 5 * k + 5), -k - 1] for k in range(n_middling)]
+    counts = cooccurrence_triangles(purchases(spark, [*huge, *middling]), max_expanded=4)
+    assert rows(counts) == [(n_huge * comb(n, 2) + 5 * n_middling, n_huge * comb(n, 3) + 10 * n_middling)]
+
+
+def test_a_count_beyond_64_bits_raises(spark):
+    classes = materialize(table(spark, [(1, 1, 4_000_000)], "vertex long, class long, size long"))
+    overlaps = materialize(table(spark, [], "u long, u_size long, v long, v_size long"))
+    with pytest.raises(ArithmeticException):
+        _within_large_baskets(classes, overlaps)[0].collect()

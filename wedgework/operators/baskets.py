@@ -13,30 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
-from wedgework.functions.numeric import floor_divide, pairs_among, total, wide_product
+from wedgework.functions.numeric import pairs_among, total, wide_product
 from wedgework.operators.graph import Graph, lookup_vertices, ordered_ends
 from wedgework.operators.triangles import edges_and_triangles, labeled_triangles
 from wedgework.plans.joins import lookup, sized, tiled_join
 from wedgework.plans.scratch import Saved, Sized, materialize
-from wedgework.plans.shapes import stack, top_k
+from wedgework.plans.shapes import stack
 from wedgework.validation import require_positive
 
 MAX_EXPANDED_BASKET = 128
 _TILES = 64
 
-# So few baskets make at most 255 classes, however they overlap.
-_FEW_BASKETS = 8
-
 
 def cooccurrence_triangles(rows: DataFrame, max_expanded: int = MAX_EXPANDED_BASKET) -> DataFrame:
     """One row ``n_edges, triangles`` for the graph of rows ``basket, item``; nulls are ignored.
 
-    ``max_expanded`` decides how a basket is counted and never changes the result.
+    ``max_expanded`` decides how a basket is counted and never changes the result. A count beyond
+    64 bits raises an error.
     """
     require_positive(max_expanded=max_expanded)
     rows = rows.where("basket IS NOT NULL AND item IS NOT NULL").select("basket", "item")
-    basket_sizes = rows.groupBy("basket").count()
-    large = materialize(basket_sizes.where(F.col("count") > max_expanded), cost=_pair_cost())
+    basket_sizes = rows.groupBy("basket").count().withColumn("tier", F.length(F.bin("count")))
+    large = materialize(basket_sizes.where(F.col("count") > max_expanded), tiers=F.collect_set("tier"))
     if not large.size:
         return edges_and_triangles(Graph.of(_expand(rows).distinct()))
 
@@ -61,25 +59,28 @@ def _rows_of(rows: DataFrame, baskets: Sized, how: str = "semi") -> DataFrame:
     return lookup(rows, baskets, ["basket"], how)
 
 
-def _pair_cost() -> Column:
-    """An aggregate over groups of ``count`` members: the work of pairing up each group."""
-    return total(F.pow("count", 2))
-
-
-def _baskets_to_count(rows: DataFrame, large: Saved) -> Saved:
-    """The large baskets that are counted by formula: all of them, or only the largest few.
+def _baskets_to_count(rows: DataFrame, large: Saved) -> Sized:
+    """The large baskets that are counted by formula: all from the cheapest ``tier`` up, however many.
 
-    Many middling baskets can splinter a huge one into so many classes that pairing those costs more
-    than expanding the middling baskets does.
+    A tier holds the sizes between two powers of two. Middling baskets can splinter huge ones into so
+    many classes that searching those costs more than expanding the middling baskets does. The search
+    in a basket is cubic in its classes or, if it is expanded, in its items.
     """
-    if large.size <= _FEW_BASKETS:
+    cuts = sorted(large.metrics["tiers"])
+    if len(cuts) == 1:
         return large
-    by_size = [F.desc("count"), F.asc("basket")]
-    largest = materialize(top_k(large.rows, _FEW_BASKETS, by_size), cost=_pair_cost())
-    inside = _rows_of(rows, large)
-    n_classes = _classes_by_basket(inside, _classes(inside)).groupBy("basket").count()
-    (class_cost,) = n_classes.agg(_pair_cost()).first()
-    return large if class_cost <= large.metrics["cost"] - largest.metrics["cost"] else largest
+    inside = _rows_of(rows, large, "inner")
+
+    def class_at(cut: int) -> Column:
+        fingerprint = F.bit_xor(F.when(F.col("tier") >= cut, mixed_hash("class", "basket")))
+        return F.struct(F.lit(cut).alias("cut"), fingerprint.alias("class"))
+
+    items = inside.groupBy("item").agg(F.array(*map(class_at, cuts)).alias("classes"))
+    members = lookup(inside, materialize(items.select("item", F.inline("classes"))), ["item"])
+    member = F.when(F.col("tier") >= F.col("cut"), F.col("class")).otherwise(F.xxhash64("item"))
+    sizes = members.groupBy("cut", "basket").agg(F.count_distinct(member).alias("n"))
+    cheapest = sizes.groupBy("cut").agg(F.sum(F.pow("n", 3)).alias("cost")).orderBy("cost", "cut").first()
+    return Sized(large.rows.where(F.col("tier") >= cheapest.cut), large.size)
 
 
 def _expand_in_tiles(rows: DataFrame) -> DataFrame:
@@ -151,7 +152,8 @@ def _term(rows: DataFrame, triangles: Column, n_edges: Column | None = None) ->
 def _within_large_baskets(classes: Saved, overlaps: Saved) -> list[DataFrame]:
     """The edges of the large baskets, and their triangles that touch one class or two."""
     size, u_size, v_size = F.col("size"), F.col("u_size"), F.col("v_size")
-    triples = floor_divide(wide_product(pairs_among(size), size - 2), 3)
+    # An integer division would wrap around where this cast fails.
+    triples = (wide_product(pairs_among(size), size - 2) / 3).cast("long")
     across = pairs_among(u_size) * v_size + pairs_among(v_size) * u_size
     return [
         _term(_class_sizes(classes).rows, triples, pairs_among(size)),
