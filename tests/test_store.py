@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import table
@@ -46,6 +48,25 @@ def test_compaction_does_not_rewrite_a_large_old_part(spark, path, monkeypatch):
     assert rows(store.read(KEYED)) == [(k, 2 if k == 1 else 0) for k in range(9)]
 
 
+def test_expiry_bounds_the_files_and_spares_those_of_earlier_runs(spark, path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    write(Store(spark, path, {}), [(0, 0)])
+    earlier = set(Path(path).rglob("*"))
+    store = Store(spark, path, {})
+    store.expire_after(2)
+
+    for n in range(1, 10):
+        one_behind = store.read(SNAPSHOT)
+        write(store, [(0, n)])
+        assert rows(one_behind) == [(0, n - 1)]
+        assert len(list(Path(path).glob("commits/*.json"))) <= 3
+        # Up to three parts for each of the two commits, and the one of the earlier run.
+        assert all(len(list(folder.iterdir())) <= 7 for folder in Path(path, "tables").iterdir())
+
+    assert earlier < set(Path(path).rglob("*"))
+    assert rows(Store(spark, path).read(APPENDED)) == [(0, n) for n in range(10)]
+
+
 def test_a_commit_that_fails_halfway_is_invisible(spark, path):
     store = Store(spark, path, {})
     write(store, [(1, 1)])

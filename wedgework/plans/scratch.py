@@ -10,15 +10,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.sources import files
 
+Arguments = ParamSpec("Arguments")
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -65,10 +69,15 @@ def save(rows: DataFrame, path: str, partition_by: str | None = None, **metrics:
 
 def materialize(rows: DataFrame, **metrics: Column) -> Saved:
     """Cut the lineage of ``rows`` by writing them to a scratch table."""
-    saved = save(rows, scratch_path(rows.sparkSession, "table"), **metrics)
+    return save(rows, sweepable_path(rows.sparkSession, "table"), **metrics)
+
+
+def sweepable_path(spark: SparkSession, label: str) -> str:
+    """A new :func:`scratch_path` that the enclosing :class:`ScratchScope`, if any, may remove."""
+    path = scratch_path(spark, label)
     if scope := _current_scope.get():
-        scope.tables.append(saved)
-    return saved
+        scope.made[path] = spark
+    return path
 
 
 class ScratchScope:
@@ -78,7 +87,7 @@ class ScratchScope:
     """
 
     def __init__(self) -> None:
-        self.tables: list[Saved] = []
+        self.made: dict[str, SparkSession] = {}
 
     def __enter__(self) -> ScratchScope:
         self._token = _current_scope.set(self)
@@ -87,15 +96,29 @@ class ScratchScope:
     def __exit__(self, *exception: object) -> None:
         _current_scope.reset(self._token)
         if outer := _current_scope.get():
-            outer.tables.extend(self.tables)
-
-    def sweep(self, *keep: Saved) -> None:
-        """Remove the tables that this block has written so far, except ``keep``."""
-        kept = {table.path for table in keep}
-        for table in self.tables:
-            if table.path not in kept:
-                files.remove(table.rows.sparkSession, table.path)
-        self.tables = [table for table in self.tables if table.path in kept]
+            outer.made |= self.made
+
+    def sweep(self, *keep: Saved | DataFrame) -> None:
+        """Remove the tables that this block has written so far, except those that ``keep`` are or read."""
+        if not self.made:
+            return
+        needed = [[kept.path] if isinstance(kept, Saved) else kept.inputFiles() for kept in keep]
+        folders = {folder for paths in needed for path in paths for folder in path.split("/")}
+        for path in [path for path in self.made if path.rpartition("/")[2] not in folders]:
+            files.remove(self.made.pop(path), path)
+
+
+def sweeping(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job remove the scratch tables that it wrote and that its result no longer reads."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with ScratchScope() as scratch:
+            result = job(*arguments, **options)
+            scratch.sweep(result)
+        return result
+
+    return run
 
 
 _current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)

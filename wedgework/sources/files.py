@@ -18,6 +18,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the :func:`matching_names`, without fetching the others."""
+    system, location = _locate(spark, pattern)
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern matches anything."""
     system, location = _locate(spark, pattern)
@@ -33,13 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.tmp")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft.toString(), path)
@@ -56,6 +63,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder. This is only for scratch tables that the running job wrote itself."""
+    """Delete a file or folder. This is only for those that the running job wrote itself."""
     system, location = _locate(spark, path)
     system.delete(location, True)

@@ -6,8 +6,8 @@
     <path>/commits/<number>.json     the job's settings, its carried values and the live parts
 
 New parts are invisible until the next commit file names them. A run that dies halfway therefore
-leaves the previous state intact, and nothing is ever overwritten or deleted. One writer may work on
-a store at a time.
+leaves the previous state intact. Nothing is ever overwritten, and nothing is deleted unless
+:meth:`Store.expire_after` asks for it. One writer may work on a store at a time.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from wedgework.functions.literals import literal_table
 from wedgework.plans.scratch import Saved, save
 from wedgework.plans.shapes import stack
 from wedgework.sources import files
-from wedgework.validation import SettingsMismatch
+from wedgework.validation import SettingsMismatch, require_positive
 
 # When a table reaches this many parts its newest are rewritten as one, to keep reads quick.
 MAX_PARTS = 32
@@ -40,7 +40,8 @@ class Table:
     """A table of a store. Writes append, unless one of the following says otherwise.
 
     With a ``key``, written rows are inserted or take the place of the row with the same key.
-    A ``snapshot`` table is replaced as a whole by each write.
+    A ``snapshot`` table is replaced as a whole by each write. Each file is sorted by ``sort_by``, so
+    that a filter on those columns skips all but the pages that can match.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Table:
     key: tuple[str, ...] = ()
     snapshot: bool = False
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
 
 class Store:
@@ -58,8 +60,11 @@ class Store:
         self.path = path.rstrip("/")
         wanted = None if settings is None else json.loads(json.dumps(settings))
         self._head = {"number": 0, "settings": wanted, "values": {}, "parts": {}}
-        if commits := files.matching_names(spark, f"{self.path}/commits/*.json"):
-            self._head = json.loads(files.read_text(spark, f"{self.path}/commits/{commits[-1]}"))
+        self._kept_commits: int | None = None
+        # Each part and commit file that this object wrote, with the number of the last commit that needs it.
+        self._written: dict[str, int] = {}
+        if newest := files.last_name(spark, f"{self.path}/commits/*.json"):
+            self._head = json.loads(files.read_text(spark, f"{self.path}/commits/{newest}"))
         elif wanted is None:
             raise FileNotFoundError(f"nothing is saved at {path}")
         if wanted is not None and wanted != self.settings:
@@ -82,6 +87,15 @@ class Store:
         """The table as of the last commit; empty if it was never written."""
         return self._read_parts(table, self._live_parts(table))
 
+    def expire_after(self, n_commits: int) -> None:
+        """From now on, remove what this object writes once ``n_commits`` later commits have not needed it.
+
+        A job of fixed size then takes fixed space however long it runs. A reader has to be done within
+        that many commits. What earlier runs wrote is never removed.
+        """
+        require_positive(n_commits=n_commits)
+        self._kept_commits = n_commits
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Gather writes that become visible together if the ``with`` block ends without error."""
@@ -94,8 +108,20 @@ class Store:
             "parts": {**self._head["parts"], **commit.parts},
         }
         marker = f"{self.path}/commits/{head['number']:012d}.json"
-        files.publish_text(self.spark, marker, json.dumps(head, indent=1))
+        files.publish(self.spark, marker, json.dumps(head, indent=1).encode())
         self._head = head
+        if self._kept_commits:
+            self._written[marker] = self.n_commits
+            self._expire()
+
+    def _expire(self) -> None:
+        live = {part for parts in self._head["parts"].values() for part in parts}
+        for path, last_needed in list(self._written.items()):
+            if path.rpartition("/")[2] in live:
+                self._written[path] = self.n_commits
+            elif last_needed <= self.n_commits - self._kept_commits:
+                files.remove(self.spark, path)
+                del self._written[path]
 
     def _live_parts(self, table: Table) -> dict[str, int]:
         """The row count of each part by its name, oldest first."""
@@ -115,7 +141,11 @@ class Store:
     def _write_part(self, table: Table, rows: DataFrame, **metrics: Column) -> tuple[str, Saved]:
         part = f"{self.n_commits + 1:012d}-{uuid.uuid4().hex[:12]}"
         typed = rows.to(StructType.fromDDL(table.schema))
-        return part, save(typed, self._part_path(table, part), table.partition_by, **metrics)
+        ordered = typed.sortWithinPartitions(*table.sort_by) if table.sort_by else typed
+        saved = save(ordered, self._part_path(table, part), table.partition_by, **metrics)
+        if self._kept_commits:
+            self._written[saved.path] = self.n_commits + 1
+        return part, saved
 
     def _part_path(self, table: Table, part: str) -> str:
         return f"{self.path}/tables/{table.name}/{part}"
