@@ -13,7 +13,7 @@ from wedgework.maintenance.merged_tables import EdgeTable, FrequencyTable
 from wedgework.maintenance.saved_sketches import add_to_sketch, load_sketch, merge_saved_sketches
 from wedgework.maintenance.vertex_triangles import VertexTriangleTable
 from wedgework.operators.sketch import CountSketch, SketchSpec
-from wedgework.validation import SettingsMismatch
+from wedgework.validation import InputChanged, SettingsMismatch
 
 SPEC = SketchSpec(depth=3, width=8)
 
@@ -77,6 +77,19 @@ def test_ingest_quarantines_bad_lines_and_a_second_run_adds_nothing(spark, path)
     ]
 
 
+def test_ingest_takes_the_lines_that_a_dataset_gained_and_refuses_changed_ones(spark, path):
+    def load(*texts):
+        lines = [(n, "a", text) for n, text in enumerate(texts)]
+        EdgeIngest(spark, path).load(table(spark, lines, "line_id long, dataset string, line string"))
+
+    load("1,2")
+    load("1,2", "2,1", "2,3")
+    with pytest.raises(InputChanged):
+        load("1,2", "2,9", "2,3", "4,5")
+
+    assert rows(EdgeIngest(spark, path).edges()) == [("a", 1, 2, 2), ("a", 2, 3, 1)]
+
+
 def test_many_small_datasets_get_one_file_each(spark, path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -92,6 +105,8 @@ def test_a_saved_sketch_takes_each_load_once_and_only_with_its_own_settings(spar
         add_to_sketch(path, name, items(spark, values), SPEC)
     with pytest.raises(SettingsMismatch):
         add_to_sketch(path, "wednesday", items(spark, [4]), replace(SPEC, width=9))
+    with pytest.raises(InputChanged):
+        add_to_sketch(path, "monday", items(spark, [1, 2, 2, 4]), SPEC)
 
     saved = load_sketch(spark, path)
     assert saved.spec == SPEC

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.functions.hashing import mixed_hash
 from wedgework.functions.parsing import edge_problem
 from wedgework.operators.graph import proper_edges
 from wedgework.plans.joins import lookup
+from wedgework.plans.scratch import materialize
 from wedgework.sources.edge_files import folder_name, parse_edge_lines
 from wedgework.sources.store import Store, Table
+from wedgework.validation import InputChanged
 
-DATASETS = Table("datasets", "dataset string")
+DATASETS = Table("datasets", "dataset string, last_line_id long, checksum long")
 EDGES = Table(
     "edges", "dataset string, u long, v long, n_lines long, folder string", partition_by="folder"
 )
@@ -22,19 +25,25 @@ _MANY_DATASETS = 32
 
 
 class EdgeIngest:
-    """One simple graph per dataset. A dataset is loaded once; offering it again adds nothing."""
+    """One simple graph per dataset. Offering a dataset again adds just the lines that it has gained."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = Store(spark, path, {"table": "ingested_edges"})
 
     def load(self, lines: DataFrame) -> None:
-        """Load the new datasets among the rows ``line_id, dataset, line``."""
-        offered = lines.select("dataset").distinct()
+        """Load what is new among the rows ``line_id, dataset, line``.
+
+        A known dataset may come whole or with only its later lines. If lines that were loaded have
+        changed, this raises ``InputChanged`` and loads nothing.
+        """
         with self.store.commit() as commit:
-            new = commit.write(DATASETS, offered.join(self.store.read(DATASETS), "dataset", "anti"))
+            if self.store.n_commits:
+                lines = self._not_yet_loaded(lines)
+            new = commit.write(DATASETS, _extents(_with_checksum(lines), "line_id"))
             if not new.size:
                 return
-            parsed = parse_edge_lines(lookup(lines, new, ["dataset"], "semi"))
+            commit.values["n_loads"] = self.store.values.get("n_loads", 0) + 1
+            parsed = parse_edge_lines(lines)
             edges = (
                 proper_edges(parsed, "dataset")
                 .groupBy("dataset", "u", "v")
@@ -46,13 +55,35 @@ class EdgeIngest:
             refused = parsed.where("is_malformed").withColumn("reason", edge_problem(F.col("line")))
             commit.write_all({EDGES: edges, QUARANTINE: refused})
 
+    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
+        loaded = _extents(self.store.read(DATASETS), "last_line_id").withColumnRenamed("checksum", "saved")
+        marked = lookup(lines, materialize(loaded), ["dataset"], "left")
+        is_old = F.coalesce(F.col("line_id") <= F.col("last_line_id"), F.lit(False))
+        offered = _with_checksum(marked.where(is_old)).groupBy("dataset", "saved")
+        if changed := offered.agg(F.bit_xor("checksum").alias("now")).where("now <> saved").first():
+            raise InputChanged(f"lines of {changed.dataset} have changed since they were loaded")
+        return marked.where(~is_old).select(lines.columns)
+
     def edges(self, dataset: str | None = None) -> DataFrame:
         """``dataset, u, v, n_lines`` of all datasets, or of one, reading only that one's files."""
         edges = self.store.read(EDGES)
         if dataset is not None:
             edges = edges.where(F.col("folder") == folder_name(F.lit(dataset)))
+        if self.store.values.get("n_loads", 0) > 1:
+            return edges.groupBy("dataset", "u", "v").agg(F.sum("n_lines").alias("n_lines"))
         return edges.drop("folder")
 
     def quarantine(self) -> DataFrame:
         """``line_id, dataset, line, reason`` for every malformed line."""
         return self.store.read(QUARANTINE)
+
+
+def _with_checksum(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("checksum", mixed_hash("line", "line_id", "line"))
+
+
+def _extents(rows: DataFrame, line_id: str) -> DataFrame:
+    """``dataset, last_line_id, checksum`` over single lines or over earlier loads."""
+    return rows.groupBy("dataset").agg(
+        F.max(line_id).alias("last_line_id"), F.bit_xor("checksum").alias("checksum")
+    )

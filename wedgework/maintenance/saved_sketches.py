@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wedgework.operators.sketch import CountSketch, SketchSpec
+from wedgework.functions.numeric import total, wide_product
+from wedgework.operators.sketch import CELL, CountSketch, SketchSpec
 from wedgework.sources.store import Store, Table
+from wedgework.validation import InputChanged
 
 _CELL_SCHEMA = "row_id int, bucket int, counter long"
 
@@ -47,14 +50,21 @@ def add_to_sketch(
     """Add ``items`` to the sketch saved at ``path``, or start one there.
 
     Only the saved counters and the new items are read. A load whose name was added before is
-    skipped, and settings other than the saved ones raise ``SettingsMismatch``.
+    skipped, or raises ``InputChanged`` if it would now add something else. Settings other than the saved
+    ones raise ``SettingsMismatch``.
     """
     store = Store(items.sparkSession, path, sketch_settings(spec, items.select(*by).dtypes))
-    added = store.values.get("loads", [])
+    # This checksum is linear like the sketch, so that of a load is by how much it changes the total.
+    checksum = total(wide_product("counter", F.hash(*by, *CELL)))
+    added = store.values.get("load_checksums", {})
     if load_name not in added:
+        updated = stored_sketch(store).update(items, weight)
         with store.commit() as commit:
-            commit.write(sketch_table(store), stored_sketch(store).update(items, weight).cells)
-            commit.values["loads"] = [*added, load_name]
+            written = commit.write(sketch_table(store), updated.cells, checksum=checksum)
+            change = int(written.metrics["checksum"]) - sum(added.values())
+            commit.values["load_checksums"] = added | {load_name: change}
+    elif CountSketch.of(items, spec, weight, by).cells.agg(checksum).first()[0] != added[load_name]:
+        raise InputChanged(f"{load_name} has changed since it was added; give new rows a new name")
 
 
 def merge_saved_sketches(spark: SparkSession, paths: Sequence[str]) -> CountSketch:

@@ -7,6 +7,10 @@ class SettingsMismatch(ValueError):
     """Saved state, or a sketch, was made with other settings than those now asked for."""
 
 
+class InputChanged(ValueError):
+    """Input that was loaded before is offered again under its name, but with other rows."""
+
+
 def require_positive(**parameters: int) -> None:
     """Raise ``ValueError`` naming the first parameter that is below 1."""
     for name, value in parameters.items():
