@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.building import chain, clique, graph_of, messy_graph, ring, sample_edges, star, table
 from tests.comparing import rows
 from wedgework.jobs import cohesion
-from wedgework.operators import peeling
+from wedgework.operators import peeling, truss
 from wedgework.operators.components import connected_components, triangle_communities
 from wedgework.operators.cores import two_core
 from wedgework.operators.graph import Graph
@@ -95,6 +95,17 @@ def test_k_truss_follows_a_long_chain_reaction_in_each_group(spark):
     ]
 
 
+def test_later_passes_write_only_the_places_that_they_touch(spark, monkeypatch):
+    peel, written = truss._peel, []
+    monkeypatch.setattr(truss, "_peel", lambda *given: written.append(peel(*given)) or written[-1])
+    settled = [edge for first in range(1000, 4000, 5) for edge in clique(range(first, first + 5))]
+    edges = open_tube(30, first=0) + settled
+
+    assert by_edge(k_truss(graph_of(spark, edges), 4)) == brute_force.k_truss(edges, 4)
+    first, *later = (table.size for table in written)
+    assert first > 6000 and later and max(later) <= 300
+
+
 def test_the_2_truss_is_the_whole_graph_and_lower_k_is_refused(spark):
     graph = graph_of(spark, ring([1, 2, 3]) + [(3, 4)])
     assert by_edge(k_truss(graph, 2)) == {(1, 2): 1, (1, 3): 1, (2, 3): 1, (3, 4): 0}

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.jobs.inputs import read_graph
 from wedgework.operators import components, cores, truss
+from wedgework.plans.scratch import sweeping
 
 
+@sweeping
 def two_core_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that are left when leaves are removed again and again.
 
@@ -16,16 +18,19 @@ def two_core_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.two_core(read_graph(spark, data_dir))
 
 
+@sweeping
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 4-truss with each edge's support inside it: the graph without its loose ties."""
     return truss.k_truss(read_graph(spark, data_dir), k=4)
 
 
+@sweeping
 def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """``u, v, trussness`` for all edges, from which any k-truss follows by a filter."""
     return truss.truss_decomposition(read_graph(spark, data_dir))
 
 
+@sweeping
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A community label and size for each vertex, following only edges that are in triangles."""
     return components.triangle_communities(read_graph(spark, data_dir))

@@ -12,33 +12,40 @@ import numpy as np
 import pandas as pd
 
 SIDES = ("uv", "uw", "vw")
+SUPPORTS = tuple(f"{side}_support" for side in SIDES)
 
 
 def peel_blocks(
-    frames: Iterable[pd.DataFrame], by: Sequence[str], block_rows: int
+    frames: Iterable[pd.DataFrame], by: Sequence[str], block_rows: int, lowest: int = 0
 ) -> Iterator[pd.DataFrame]:
-    """Lower the ``level`` of triangles sorted by ``place``, in blocks of whole places."""
+    """Lower the ``level`` of triangles sorted by ``place``, in blocks of whole places.
+
+    Triangles that fall below the level ``lowest`` are of no further use, so the supports stop counting them.
+    """
     pending, n_rows = [], 0
     for frame in frames:
         places = frame["place"].to_numpy()
         last_place_starts = np.searchsorted(places, places[-1])
         if n_rows >= block_rows and last_place_starts:
-            yield _peel_block([*pending, frame.iloc[:last_place_starts]], by)
+            yield _peel_block([*pending, frame.iloc[:last_place_starts]], by, lowest)
             pending, n_rows, frame = [], 0, frame.iloc[last_place_starts:]
         pending.append(frame)
         n_rows += len(frame)
     if pending:
-        yield _peel_block(pending, by)
+        yield _peel_block(pending, by, lowest)
 
 
-def _peel_block(frames: Sequence[pd.DataFrame], by: Sequence[str]) -> pd.DataFrame:
+def _peel_block(frames: Sequence[pd.DataFrame], by: Sequence[str], lowest: int) -> pd.DataFrame:
     block = pd.concat(frames, ignore_index=True)
     key = [*by, "u", "v"]
     ends = pd.concat([block[[*by, *side]].set_axis(key, axis=1) for side in SIDES])
     sides = ends.groupby(key, sort=False).ngroup().to_numpy().reshape(len(SIDES), -1).T
     support = np.bincount(sides.ravel())
-    np.maximum.at(support, sides, block[[f"{side}_support" for side in SIDES]].to_numpy())
-    block["level"] = peel(sides, support, block["level"].to_numpy())
+    shared = block[list(SUPPORTS)].to_numpy()
+    np.maximum.at(support, sides, shared)
+    block["level"] = level = peel(sides, support, block["level"].to_numpy())
+    np.subtract.at(support, sides[level < lowest], 1)
+    block[list(SUPPORTS)] = np.where(shared > 0, np.maximum(support[sides], 1), 0)
     return block
 
 

@@ -9,7 +9,8 @@ listed once, with an upper bound as their level, and two steps then take turns t
 
 When the second step finds nothing to lower, the levels are exact. Close triangles share a *place*
 and blocks are made of whole places, so most chain reactions play out within one pass. Later passes
-peel only the places that the check has touched, and places are merged if the passes drag on.
+peel and write only the places that the check has touched, and check only the edges of triangles that
+fell. Places are merged if the passes drag on.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from wedgework.functions.hashing import mixed_hash
 from wedgework.operators import peeling
 from wedgework.operators.components import neighborhoods
 from wedgework.operators.graph import Graph, lookup_vertices, ordered_ends, proper_edges
-from wedgework.operators.peeling import SIDES
+from wedgework.operators.peeling import SIDES, SUPPORTS
 from wedgework.operators.triangles import edge_support, sorted_corners, triangle_corners
 from wedgework.plans.joins import lookup, lookup_each, shard_rows, sized
 from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
@@ -40,7 +41,6 @@ _SHARDS_PER_BLOCK = 25
 _PASSES_PER_MERGE = 5
 _MAX_DEGREE_RATIO = 8
 _NO_BOUND = 2**31 - 1
-_SUPPORTS = [f"{side}_support" for side in SIDES]
 
 
 def k_truss(graph: Graph, k: int) -> DataFrame:
@@ -49,7 +49,7 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
         raise ValueError(f"k must be at least 2, got {k}")
     if k == 2:
         return edge_support(graph)
-    inside = _triangle_levels(graph, only_level=k - 2).where(F.col("level") == k - 2)
+    inside = _triangle_levels(graph, only_level=k - 2)
     return _sides(inside, graph.by).groupBy(*graph.by, "u", "v").agg(F.count("*").alias("support"))
 
 
@@ -62,31 +62,32 @@ def truss_decomposition(graph: Graph) -> DataFrame:
 
 
 def _triangle_levels(graph: Graph, only_level: int | None = None) -> DataFrame:
-    """The triangles ``u, v, w`` with their ``level``, or just whether it reaches ``only_level``."""
-    by = graph.by
+    """The triangles ``u, v, w`` with their ``level``, or just those that reach ``only_level``."""
+    by, lowest = graph.by, only_level or 0
+    edge, standing = [*by, "u", "v"], F.col("level") >= lowest
     with ScratchScope() as scratch:
         triangles = _with_shared_support(_placed_triangles(graph), by)
-        state = materialize(_peel(triangles.withColumn("level", F.lit(only_level or _NO_BOUND)), by))
+        highest = F.lit(only_level or _NO_BOUND)
+        peeled = _peel(triangles.withColumn("level", highest), highest, by, lowest)
+        scratch.sweep(peeled)
+        state = peeled.rows.where(standing)
+        suspects = _shared_sides(state, by)
         for n_passes in count(1):
-            scratch.sweep(state)
-            undecided = state.rows.where(F.col("level") >= (only_level or 0))
-            lowered = materialize(_overrated_edges(_shared_sides(undecided, by), by))
+            lowered = materialize(_overrated_edges(suspects, by))
             if not lowered.size:
                 break
             if n_passes % _PASSES_PER_MERGE == 0:
-                state = _merge_adjacent_places(state, by)
-            state = _peel_touched_places(state, lowered, by)
-    return state.rows
-
-
-def _peel_touched_places(state: Sized, lowered: Sized, by: Sequence[str]) -> Saved:
-    """Apply the ``lowered`` bounds, and peel again the places that have one of those edges."""
-    sides = lookup(_shared_sides(state.rows, by), lowered, [*by, "u", "v"], "semi")
-    touched = sized(sides.select("place").distinct(), at_most=state.size)
-    resting = lookup(state.rows, touched, ["place"], "anti")
-    active = _join_sides(lookup(state.rows, touched, ["place"], "semi"), lowered, by)
-    active = active.withColumn("level", F.least("level", *[f"{side}_bound" for side in SIDES]))
-    return materialize(stack([resting, _peel(active.select(state.rows.columns), by)]))
+                merged = _merge_adjacent_places(state, by)
+                scratch.sweep(merged, lowered)
+                state, suspects = merged.rows, _shared_sides(merged.rows, by)
+            touched = materialize(lookup(suspects, lowered, edge, "semi").select("place").distinct())
+            active = _join_sides(lookup(state, touched, ["place"], "semi"), lowered, by)
+            peeled = _peel(active, F.least("level", *[f"{side}_bound" for side in SIDES]), by, lowest)
+            state = stack([lookup(state, touched, ["place"], "anti"), peeled.rows.where(standing)])
+            fallen = _shared_sides(peeled.rows.where("level < level_before"), by)
+            weakened = sized(fallen.select(edge).distinct(), at_most=len(SIDES) * peeled.size)
+            suspects = materialize(lookup(_shared_sides(state, by), weakened, edge, "semi")).rows
+    return state
 
 
 def _placed_triangles(graph: Graph) -> Saved:
@@ -103,13 +104,13 @@ def _placed_triangles(graph: Graph) -> Saved:
     return _move_where_it_fits(grouped, n_targets=graph.degrees.size)
 
 
-def _merge_adjacent_places(state: Sized, by: Sequence[str]) -> Saved:
+def _merge_adjacent_places(state: DataFrame, by: Sequence[str]) -> Saved:
     """Make the places several times larger, for a chain reaction that crosses one after another."""
-    borders = _shared_sides(state.rows, by).groupBy(*by, "u", "v")
+    borders = _shared_sides(state, by).groupBy(*by, "u", "v")
     links = borders.agg(F.min("place").alias("src"), F.max("place").alias("dst"))
     merged = neighborhoods(Graph.of(proper_edges(links).groupBy("u", "v").count()), weight="count")
     targets = Sized(merged.rows.toDF("place", "target"), merged.size)
-    return _move_where_it_fits(lookup(state.rows, targets, ["place"], "left"), merged.size + 1)
+    return _move_where_it_fits(lookup(state, targets, ["place"], "left"), merged.size + 1)
 
 
 def _move_where_it_fits(triangles: DataFrame, n_targets: int) -> Saved:
@@ -142,17 +143,20 @@ def _with_shared_support(triangles: Sized, by: Sequence[str]) -> DataFrame:
         .agg(F.when(F.min("place") < F.max("place"), F.count("*")).alias("support"))
         .dropna(subset="support")
     )
-    return _join_sides(triangles.rows, materialize(shared), by).fillna(0, _SUPPORTS)
+    return _join_sides(triangles.rows, materialize(shared), by).fillna(0, SUPPORTS)
 
 
 def _block_rows(triangles: DataFrame) -> int:
     return _SHARDS_PER_BLOCK * shard_rows(triangles.sparkSession)
 
 
-def _peel(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
-    peel = partial(peeling.peel_blocks, by=by, block_rows=_block_rows(triangles))
-    by_place = triangles.repartition("place").sortWithinPartitions("place")
-    return by_place.mapInPandas(peel, triangles.schema)
+def _peel(triangles: DataFrame, bound: Column, by: Sequence[str], lowest: int) -> Saved:
+    """Lower each ``level`` to ``bound`` and then as far as its place allows; keep ``level_before``."""
+    peel = partial(peeling.peel_blocks, by=by, block_rows=_block_rows(triangles), lowest=lowest)
+    levels = F.col("level").alias("level_before"), bound.alias("level")
+    bounded = triangles.select(*by, *"uvw", "place", *SUPPORTS, *levels)
+    by_place = bounded.repartition("place").sortWithinPartitions("place")
+    return materialize(by_place.mapInPandas(peel, bounded.schema))
 
 
 def _shared_sides(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
