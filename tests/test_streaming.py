@@ -231,6 +231,8 @@ def test_fixed_memory_sample_is_bounded_and_ignores_order_and_repeats(spark, pat
     assert all(step.n_kept_edges <= 6000 for step in steps) and steps[-1].colors == 4
     assert steps[-1].est_edges == pytest.approx(22_501, rel=0.05)
     assert steps[-1].estimate == pytest.approx(30_000, rel=0.15)
+    # The variance for 30,000 triangles, of which 135,000 pairs share an edge.
+    assert steps[-1].std_error == pytest.approx((15 * 30_000 + 6 * 135_000) ** 0.5, rel=0.15)
 
 
 @pytest.mark.parametrize("heavy_comes", ["first", "last", "thinly"])

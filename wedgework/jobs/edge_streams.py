@@ -68,8 +68,9 @@ FROM (SELECT g AS window_start, count(*) AS n_edges FROM edges WHERE g IS NOT NU
 
 
 def stream_triangles_fixed_memory(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, capacity: int = 20_000
 ) -> DataFrame:
-    """A triangle estimate after each micro-batch that never stores over 20,000 edges."""
-    job = FixedMemoryTriangles(spark, output_path(spark, output, "edge-sample"), capacity=20_000)
+    """A triangle estimate and its error after each micro-batch, from at most ``capacity`` edges."""
+    job = FixedMemoryTriangles(spark, output_path(spark, output, "edge-sample"), capacity)
+    job.store.expire_after(1)
     return replay(read_table(spark, data_dir, "edge_arrivals"), job).estimates()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wedgework.jobs import sql_parts as sql
 from wedgework.jobs.inputs import read_items
 from wedgework.jobs.settings import ITEM_RANGE, SKETCH
-from wedgework.sources.tables import output_path
+from wedgework.operators.ranges import split_ranges
+from wedgework.sources.tables import output_path, read_table
 from wedgework.streaming.admission import CountsUntilThreshold, StreamLength
 from wedgework.streaming.frequencies import (
     DistinctPerSender,
@@ -15,6 +16,7 @@ from wedgework.streaming.frequencies import (
     RecordDeduplicator,
     RunningHistogram,
 )
+from wedgework.streaming.quantiles import RangeSummary
 from wedgework.streaming.replay import replay
 from wedgework.streaming.sketches import RunningSecondMoment, RunningSketch
 from wedgework.streaming.windows import SlidingSketches, WindowMoments, WindowTopItems
@@ -49,9 +51,12 @@ FROM (
 GROUP BY ALL"""
 
 
-def stream_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_frequencies(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """``item, freq`` for the item range, from a table that is upserted after each micro-batch."""
-    job = RunningHistogram(spark, output_path(spark, output, "stream-histogram"), *ITEM_RANGE)
+    path = output_path(spark, output, "stream-histogram")
+    job = RunningHistogram(spark, path, *ITEM_RANGE, state_partitions)
     return replay(read_items(spark, data_dir), job).read()
 
 
@@ -103,10 +108,11 @@ FROM item_stream WHERE item IS NOT NULL GROUP BY item"""
 
 
 def stream_window_top_items(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
 ) -> DataFrame:
     """A top ten per ten seconds of sender time, revised whenever late rows change it."""
-    job = WindowTopItems(spark, output_path(spark, output, "window-top-items"), seconds=10, k=10)
+    path = output_path(spark, output, "window-top-items")
+    job = WindowTopItems(spark, path, seconds=10, k=10, state_partitions=state_partitions)
     return replay(read_items(spark, data_dir, "sent_at"), job).top_items()
 
 
@@ -179,3 +185,10 @@ def stream_approx_distinct(
     """Per sender: its rows in the item range and about how many different items they hold."""
     job = DistinctPerSender(spark, output_path(spark, output, "sender-distinct"), *ITEM_RANGE)
     return replay(read_items(spark, data_dir, "sender_id"), job).read()
+
+
+def stream_range_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """About how many items lie in each of ``item_ranges``, from a summary made without knowing them."""
+    job = RangeSummary(spark, output_path(spark, output, "range-summary"))
+    usable, _ = split_ranges(read_table(spark, data_dir, "item_ranges"))
+    return replay(read_items(spark, data_dir), job).estimates(usable)

@@ -21,6 +21,13 @@ def batch_spans(recording: DataFrame, parts: int) -> list[tuple[int, int]]:
     return sorted(tuple(row[1:]) for row in spans.agg(F.min("batch_id"), F.max("batch_id")).collect())
 
 
+def batch_reaching(recording: DataFrame, n_rows: int) -> int | None:
+    """The first ``batch_id`` by whose end the recording has ``n_rows`` rows, if it has as many."""
+    sizes = recording.groupBy("batch_id").count()
+    reached = sizes.withColumn("so_far", F.sum("count").over(Window.orderBy("batch_id")))
+    return reached.where(F.col("so_far") >= n_rows).agg(F.min("batch_id")).first()[0]
+
+
 def split_by_batch(recording: DataFrame, parts: int) -> list[DataFrame]:
     """The rows of each of :func:`batch_spans`, selected by a filter that reaches the scan."""
     spans = batch_spans(recording, parts)

@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.parsing import has_text, item_problem, parse_item
 
+# A job can stop only between micro-batches, so each kind of source limits their size.
+FILES_PER_BATCH = {"maxFilesPerTrigger": "1"}
+RECORDS_PER_BATCH = {"maxOffsetsPerTrigger": "1000000"}
+_TABLE_FORMATS = ("parquet", "orc", "json")
+_BATCH_LIMITS = dict.fromkeys(["text", *_TABLE_FORMATS], FILES_PER_BATCH) | {"kafka": RECORDS_PER_BATCH}
+
 
 def open_line_stream(spark: SparkSession, source_format: str, **options: str) -> DataFrame:
-    """A stream of ``line`` from any source with a ``value`` column: text files, Kafka or a socket.
+    """A stream of ``line`` from any source with a column ``line`` or ``value``: files, Kafka or a socket.
 
-    A socket cannot replay what it delivered, so only the other sources survive a restart.
+    ``batch_id`` and ``line_id`` are kept where the source has them. A micro-batch is one file or a million
+    Kafka records, unless an option ``max...PerTrigger`` says otherwise. A socket cannot replay what it
+    delivered, so only the other sources survive a restart.
     """
-    source = spark.readStream.format(source_format).options(**options).load()
-    return source.select(F.col("value").cast("string").alias("line"))
+    reader = spark.readStream.format(source_format).options(**options)
+    if not any(re.fullmatch(r"max\w+PerTrigger", option, re.IGNORECASE) for option in options):
+        reader = reader.options(**_BATCH_LIMITS.get(source_format, {}))
+    if source_format in _TABLE_FORMATS:
+        reader = reader.schema(spark.read.format(source_format).options(**options).load().schema)
+    source = reader.load()
+    line = F.col("line" if "line" in source.columns else "value").cast("string").alias("line")
+    return source.select(*[name for name in ("batch_id", "line_id") if name in source.columns], line)
 
 
 def parse_item_lines(lines: DataFrame) -> DataFrame:
     """Add ``item``, which is null for a blank or malformed line. Works on tables and streams."""
-    return lines.withColumn("item", parse_item(F.col("line")))
+    # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
+    return lines.withColumn("item", F.explode(F.array(parse_item(F.col("line")))))
 
 
 def malformed_item_lines(lines: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.operators.frequencies import item_frequencies
 from wedgework.plans.scratch import Sized
 from wedgework.sources.store import Commit, Table
 from wedgework.streaming.job import OrderedJob, batch_order
@@ -22,7 +23,8 @@ class StreamLength(OrderedJob):
     """Keeps a ledger of the items in each batch of a stream ``batch_id, item``.
 
     With a ``threshold``, a batch is admitted whole if the batches before it hold fewer items than
-    that. The batch that reaches the threshold is thus the last, and the job is then finished.
+    that. The batch that reaches the threshold is thus the last, and the job is finished once
+    that batch is closed. Admission is decided on counts alone; later rows are never shuffled or stored.
     """
 
     def __init__(
@@ -39,28 +41,37 @@ class StreamLength(OrderedJob):
 
     @property
     def finished(self) -> bool:
-        return self.threshold is not None and self.n_total >= self.threshold
+        crossing_is_open = self.open_batch_id is not None and self.open_batch_id == self._last_admitted
+        return self.rows_wanted == 0 and not crossing_is_open
+
+    @property
+    def rows_wanted(self) -> int | None:
+        return None if self.threshold is None else max(self.threshold - self.n_total, 0)
+
+    @property
+    def _last_admitted(self) -> int | None:
+        return self.store.values.get("last_admitted")
 
     def ledger(self) -> DataFrame:
         """``batch_id, n_items, n_total`` for each admitted batch."""
-        return self.store.read(LEDGER)
+        pieces = self.store.read(LEDGER).groupBy("batch_id")
+        return pieces.agg(F.sum("n_items").alias("n_items"), F.max("n_total").alias("n_total"))
 
     def digest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("batch_id").agg(F.count("item").alias("freq"))
+        return rows.groupBy("batch_id").agg(F.count("item").alias("n_items"))
 
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
-        self.admit(digest.rows, commit)
-
-    def admit(self, counts: DataFrame, commit: Commit) -> Column:
-        """Enter the admitted batches of ``batch_id, freq`` in the ledger; return a test for them."""
-        sizes = counts.groupBy("batch_id").agg(F.sum("freq").alias("n_items"))
-        running = F.sum("n_items").over(batch_order()) + self.n_total
-        entries = sizes.withColumn("n_total", running)
+        entries = digest.rows.withColumn("n_total", F.sum("n_items").over(batch_order()) + self.n_total)
         if self.threshold is not None:
-            entries = entries.where(F.col("n_total") - F.col("n_items") < self.threshold)
-        written = commit.write(LEDGER, entries, n_total=F.max("n_total"), last=F.max("batch_id"))
-        commit.values["n_total"] = written.metrics["n_total"]
-        return F.col("batch_id") <= written.metrics["last"]
+            starts_below = F.col("n_total") - F.col("n_items") < self.threshold
+            entries = entries.where(starts_below | F.col("batch_id").eqNullSafe(self._last_admitted))
+        written = commit.write(LEDGER, entries, n_total=F.max("n_total"), last_admitted=F.max("batch_id"))
+        if written.size:
+            commit.values.update(written.metrics)
+            self.take_in(rows.where(F.col("batch_id") <= written.metrics["last_admitted"]), commit)
+
+    def take_in(self, admitted: DataFrame, commit: Commit) -> None:
+        """Write what the admitted rows of a micro-batch change, apart from the ledger."""
 
 
 class CountsUntilThreshold(StreamLength):
@@ -71,16 +82,12 @@ class CountsUntilThreshold(StreamLength):
 
     def batch_counts(self) -> DataFrame:
         """``batch_id, item, freq`` for the admitted batches."""
-        return self.store.read(BATCH_COUNTS)
-
-    def digest(self, rows: DataFrame) -> DataFrame:
-        return count_by_batch(rows)
-
-    def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
-        is_admitted = self.admit(digest.rows, commit)
-        commit.write(BATCH_COUNTS, digest.rows.where(is_admitted & F.col("item").isNotNull()))
-
-
-def count_by_batch(rows: DataFrame) -> DataFrame:
-    """``batch_id, item, freq``. The null item stays, with 0, so that no batch disappears."""
-    return rows.groupBy("batch_id", "item").agg(F.count("item").alias("freq"))
+        counts = self.store.read(BATCH_COUNTS)
+        if self.store.values.get("has_pieces"):
+            return item_frequencies(counts, ["batch_id"], "freq")
+        return counts
+
+    def take_in(self, admitted: DataFrame, commit: Commit) -> None:
+        commit.write(BATCH_COUNTS, item_frequencies(admitted, ["batch_id"]))
+        if self.open_batch_id is not None:
+            commit.values["has_pieces"] = True

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import total
 from wedgework.operators.frequencies import item_frequencies, items_in_range
+from wedgework.plans.joins import not_yet_stored
+from wedgework.plans.pruning import near_values
 from wedgework.plans.scratch import materialize
 from wedgework.plans.shapes import stack, top_k
 from wedgework.sources.store import Commit, Table
-from wedgework.streaming.job import StreamJob
+from wedgework.streaming.job import GrowingStateJob, StreamJob
 from wedgework.validation import require_range
 
-RECORDS = Table("records", "record_id long, item long")
+RECORDS = Table("records", "record_id long, item long", sort_by=("record_id",))
 DELIVERY_COUNTS = Table("delivery_counts", "item long, freq long, n_rows long")
 
 
@@ -32,15 +34,16 @@ class RunningAggregate(StreamJob):
         return self.store.read(self.table)
 
 
-class RunningHistogram(RunningAggregate):
+class RunningHistogram(RunningAggregate, GrowingStateJob):
     """The exact ``item, freq`` of the items in ``[left, right]``."""
 
-    has_growing_state = True
     table = Table("histogram", "item long, freq long", key=("item",))
 
-    def __init__(self, spark: SparkSession, path: str, left: int, right: int):
+    def __init__(
+        self, spark: SparkSession, path: str, left: int, right: int, state_partitions: int | None = None
+    ):
         require_range(left, right)
-        super().__init__(spark, path, left=left, right=right)
+        super().__init__(spark, path, state_partitions, left=left, right=right)
         self.left, self.right = left, right
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ class RecordDeduplicator(StreamJob):
 
     Every record is remembered, so a resend is recognized however late it comes. They are kept as a
     Parquet table, which is far smaller and faster than per-key state: a micro-batch reads only the
-    stretch of serial numbers that it covers. Copies of a record are combined before any shuffle.
+    blocks of serial numbers that it touches. Copies of a record are combined before any shuffle.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,12 +65,13 @@ class RecordDeduplicator(StreamJob):
         record = ["record_id", "item"]
         delivered = materialize(
             rows.groupBy(record).agg(F.count("*").alias("n_rows")),
-            first=F.min("record_id"),
-            last=F.max("record_id"),
+            least=F.min("record_id"),
+            greatest=F.max("record_id"),
         )
-        nearby = F.col("record_id").between(delivered.metrics["first"], delivered.metrics["last"])
-        known = self.store.read(RECORDS).where(nearby)
-        new = commit.write(RECORDS, delivered.rows.join(known, record, "anti"))
+        if not delivered.size:
+            return
+        nearby = near_values("record_id", delivered.rows, **delivered.metrics)
+        new = commit.write(RECORDS, not_yet_stored(delivered, self.store.read(RECORDS).where(nearby), record))
         terms = stack([delivered.rows, new.rows.withColumn("freq", F.lit(1))])
         commit.write(DELIVERY_COUNTS, _summed_by_item(terms, "freq", "n_rows"))
 

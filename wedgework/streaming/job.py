@@ -7,15 +7,17 @@ import math
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wedgework.plans.scratch import ScratchScope, Sized, materialize
+from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
+from wedgework.plans.shapes import stack
 from wedgework.sources.store import Commit, Store, Table
+from wedgework.validation import SettingsMismatch, require_positive
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +28,13 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS_PER_CORE = 4
 _POLL_SECONDS = 0.5
 _session_lock = threading.Lock()
 
 STALE_ROWS = Table("stale_rows", "batch_id long, row string")
+OPEN_LINES = Table("open_lines", "batch_id long, line_id long", snapshot=True)
 
 
 class StreamJob(ABC):
@@ -41,11 +46,11 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    has_growing_state = False
 
     def __init__(self, spark: SparkSession, path: str, **settings: Any):
         self.spark = spark
         self.store = Store(spark, path, {"job": type(self).__name__, **settings})
+        self.whole_batches = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, such as a stateful aggregation."""
@@ -60,19 +65,32 @@ class StreamJob(ABC):
         """Whether the job wants no more input."""
         return False
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process what the source holds now, and return when that ends or the job is finished."""
-        self._run(stream, math.inf, availableNow=True)
+    @property
+    def rows_wanted(self) -> int | None:
+        """The fewest further rows that could finish the job; ``None`` if it takes any number."""
+        return None
+
+    def catch_up(self, stream: DataFrame, whole_batches: bool = False) -> None:
+        """Process what the source holds now, and return when that ends or the job is finished.
+
+        ``whole_batches`` promises that no ``batch_id`` continues in a later micro-batch.
+        """
+        self._run(stream, whole_batches, math.inf, availableNow=True)
 
     def follow(
-        self, stream: DataFrame, interval: str = "1 second", timeout: float = math.inf
+        self,
+        stream: DataFrame,
+        interval: str = "1 second",
+        timeout: float = math.inf,
+        whole_batches: bool = False,
     ) -> None:
         """Process the source as it grows, until the job is finished or ``timeout`` seconds pass."""
-        self._run(stream, timeout, processingTime=interval)
+        self._run(stream, whole_batches, timeout, processingTime=interval)
 
-    def _run(self, stream: DataFrame, timeout: float, **trigger: Any) -> None:
+    def _run(self, stream: DataFrame, whole_batches: bool, timeout: float, **trigger: Any) -> None:
         if self.finished:
             return
+        self.whole_batches = whole_batches or "batch_id" not in stream.columns
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
@@ -80,7 +98,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _session_defaults(stream.sparkSession, self._query_defaults()):
+        with _session_settings(stream.sparkSession, self._query_settings):
             query = writer.start()
         deadline = time.monotonic() + timeout
         try:
@@ -92,13 +110,12 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def _query_defaults(self) -> dict[str, str]:
-        defaults = dict(_STATE_ON_DISK) if self.has_growing_state else {}
-        elastic = self.spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
-        if self.output_mode != "append" and not elastic:
-            # Spark never coalesces the partitions of an aggregation's state, so fit them to the cores.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return defaults
+    def _query_settings(self, spark: SparkSession) -> dict[str, str]:
+        elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+        if self.output_mode == "append" or elastic:
+            return {}
+        # Spark never coalesces the partitions of an aggregation's state, so fit them to the cores.
+        return _unless_set(spark, {_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
 
     def _commit_once(self, rows: DataFrame, number: int) -> None:
         if self.finished:
@@ -120,12 +137,42 @@ class StreamJob(ABC):
             scratch.sweep()
 
 
+class GrowingStateJob(StreamJob):
+    """A stateful aggregation whose state grows with the data, and is kept on disk.
+
+    The first start fixes the number of ``state_partitions`` for good, so choose it for the size that the
+    state will reach. By default it is the session's number of shuffle partitions, or four per core.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None, **settings: Any):
+        super().__init__(spark, path, **settings)
+        saved = self.store.values.get("state_partitions")
+        if state_partitions is None:
+            per_core = _STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+            state_partitions = saved or int(spark.conf.get(_PARTITIONS, None) or per_core)
+        require_positive(state_partitions=state_partitions)
+        if saved not in (None, state_partitions):
+            raise SettingsMismatch(f"{path} has {saved} state partitions, not {state_partitions}")
+        self.state_partitions = state_partitions
+
+    def _query_settings(self, spark: SparkSession) -> dict[str, str]:
+        if "state_partitions" not in self.store.values:
+            with self.store.commit() as commit:
+                commit.values["state_partitions"] = self.state_partitions
+        return _unless_set(spark, _STATE_ON_DISK) | {_PARTITIONS: str(self.state_partitions)}
+
+
 class OrderedJob(StreamJob):
     """A job whose result depends on the order of *batches*, the rows that share a ``batch_id``.
 
-    Batches have to arrive whole and in rising order, but a micro-batch may hold any number of them.
-    If the source has no ``batch_id``, each micro-batch is one batch. Rows of a batch that is already
-    behind the job, as when a producer resends one, are kept in :meth:`stale_rows` and not counted.
+    Batches arrive in rising order. A micro-batch may hold any number of them and may end within one: the
+    newest batch stays *open* until a greater id arrives, unless the source promises ``whole_batches``. If
+    the source has no ``batch_id``, each micro-batch is one batch.
+
+    Resent rows are kept in :meth:`stale_rows` and not counted. They are the rows of a closed batch, and
+    those of the open one whose ``line_id``, if the source has that column, was taken before.
     """
 
     @abstractmethod
@@ -134,31 +181,49 @@ class OrderedJob(StreamJob):
 
     @abstractmethod
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
-        """Write what the next batches change, given their digest and their rows."""
+        """Write what the next rows change, given their digest. They may continue the open batch."""
 
     @property
     def last_batch_id(self) -> int | None:
         return self.store.values.get("last_batch_id")
 
+    @property
+    def open_batch_id(self) -> int | None:
+        return self.last_batch_id if self.store.values.get("is_open") else None
+
     def stale_rows(self) -> DataFrame:
-        """``batch_id, row``: the rows, as JSON, that came after their batch was done."""
+        """``batch_id, row``: the rows, as JSON, that came again or after their batch was closed."""
         return self.store.read(STALE_ROWS)
 
     def process(self, rows: DataFrame, commit: Commit) -> None:
         rows = with_batch_id(rows, commit)
-        digest = materialize(self.digest(rows), first=F.min("batch_id"), last=F.max("batch_id"))
+        digest = self._digested(rows)
+        if digest.size and self.last_batch_id is not None and digest.metrics["first"] <= self.last_batch_id:
+            fresh, stale = self._split_off_resent(rows)
+            as_json = F.to_json(F.struct("*")).alias("row")
+            if n_stale := commit.write(STALE_ROWS, stale.select("batch_id", as_json)).size:
+                log.warning("Setting aside %s row(s) that came again or too late", n_stale)
+                rows, digest = fresh, self._digested(fresh)
         if not digest.size:
             return
-        done = self.last_batch_id
-        is_fresh = F.lit(True)
-        if done is not None and digest.metrics["first"] <= done:
-            log.warning("Setting aside rows of batches up to %s, which are already done", done)
-            is_fresh = F.col("batch_id") > done
-            as_json = F.to_json(F.struct("*")).alias("row")
-            commit.write(STALE_ROWS, rows.where(~is_fresh).select("batch_id", as_json))
-        if done is None or digest.metrics["last"] > done:
-            commit.values["last_batch_id"] = digest.metrics["last"]
-            self.advance(Sized(digest.rows.where(is_fresh), digest.size), rows.where(is_fresh), commit)
+        newest = digest.metrics["last"]
+        commit.values.update(last_batch_id=newest, is_open=not self.whole_batches)
+        if "line_id" in rows.columns and not self.whole_batches:
+            taken = stack([self.store.read(OPEN_LINES), rows.select("batch_id", "line_id")])
+            commit.write(OPEN_LINES, taken.where(F.col("batch_id") == newest))
+        self.advance(digest, rows, commit)
+
+    def _digested(self, rows: DataFrame) -> Saved:
+        return materialize(self.digest(rows), first=F.min("batch_id"), last=F.max("batch_id"))
+
+    def _split_off_resent(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        batch_id = F.col("batch_id")
+        in_time = (batch_id > self.last_batch_id) | batch_id.eqNullSafe(self.open_batch_id)
+        fresh, stale = rows.where(in_time), rows.where(~in_time)
+        if self.open_batch_id is None or "line_id" not in rows.columns:
+            return fresh, stale
+        taken, line = self.store.read(OPEN_LINES), ["batch_id", "line_id"]
+        return fresh.join(taken, line, "anti"), stack([stale, fresh.join(taken, line, "semi")])
 
 
 def batch_order() -> WindowSpec:
@@ -176,18 +241,28 @@ def with_batch_id(rows: DataFrame, commit: Commit) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(commit.values["micro_batch"]).cast("long"))
 
 
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block.
+def _session_settings(
+    spark: SparkSession, choose: Callable[[SparkSession], dict[str, str]]
+) -> Iterator[None]:
+    """Apply the chosen settings for the length of the block.
 
     One block runs at a time, or a job could take another's temporary settings for the session's own.
     """
     with _session_lock:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, defaults[key])
+        settings = choose(spark)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in missing:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

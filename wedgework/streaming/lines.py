@@ -16,11 +16,10 @@ from wedgework.operators.sketch_accuracy import (
     top_items_with_estimates,
     top_k_relative_error,
 )
-from wedgework.plans.scratch import Sized
 from wedgework.plans.shapes import side_by_side
 from wedgework.sources.item_lines import malformed_item_lines, parse_item_lines
 from wedgework.sources.store import Commit, Table
-from wedgework.streaming.admission import DEFAULT_THRESHOLD, StreamLength, count_by_batch
+from wedgework.streaming.admission import DEFAULT_THRESHOLD, StreamLength
 from wedgework.streaming.job import StreamJob, with_batch_id
 from wedgework.validation import require_positive, require_range
 
@@ -76,16 +75,15 @@ class FrequencyReport(StreamLength):
         self.spec, self.left, self.right, self.k = spec, left, right, k
 
     def digest(self, rows: DataFrame) -> DataFrame:
-        return count_by_batch(parse_item_lines(rows))
+        return super().digest(parse_item_lines(rows))
 
-    def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
-        is_admitted = self.admit(digest.rows, commit)
-        in_range = items_in_range(digest.rows.where(is_admitted), self.left, self.right)
+    def take_in(self, admitted: DataFrame, commit: Commit) -> None:
+        in_range = items_in_range(parse_item_lines(admitted), self.left, self.right)
+        counts = commit.write(ITEM_COUNTS, item_frequencies(in_range))
         commit.write_all(
             {
-                ITEM_COUNTS: item_frequencies(in_range, weight="freq"),
-                sketch_table(self.store): self.sketch().update(in_range, "freq").cells,
-                QUARANTINE: malformed_item_lines(rows.where(is_admitted)),
+                sketch_table(self.store): self.sketch().update(counts.rows, "freq").cells,
+                QUARANTINE: malformed_item_lines(admitted),
             }
         )
 

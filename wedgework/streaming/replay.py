@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
+from itertools import count, islice
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.batches import batch_spans
+from wedgework.operators.batches import batch_reaching, batch_spans
 from wedgework.sources import files
 from wedgework.streaming.job import StreamJob
 
@@ -20,36 +22,48 @@ Job = TypeVar("Job", bound=StreamJob)
 class Replay:
     """Delivers the batches of a recording, whole and in order, to a folder read as a file stream.
 
-    The recording is cut into ``deliveries`` by one parallel write without a shuffle. Each delivery
-    then becomes one micro-batch, however many files it has. Batches that an earlier replay to the
-    same ``path`` delivered are left out, so a replay can be resumed like the job it feeds.
+    The recording is cut into ``deliveries``. Each is copied, without a shuffle, only when it is due, and
+    becomes one micro-batch however many files it has. For a job with a threshold a delivery ends early,
+    with the first batch that could reach it, so the rest of a long recording is never copied. Batches that
+    an earlier replay to the same ``path`` delivered are left out, so a replay can be resumed like its job.
     """
 
     def __init__(self, recording: DataFrame, path: str, deliveries: int = DEFAULT_DELIVERIES):
         self._spark = recording.sparkSession
         self._recording = recording
-        self._inbox = f"{path}/inbox"
-        self._staging = f"{path}/staging/{uuid.uuid4().hex}"
-
-        batch_id = F.col("batch_id")
-        if delivered := files.matching_names(self._spark, f"{self._inbox}/through_*"):
-            recording = recording.where(batch_id > max(int(n.split("_")[1]) for n in delivered))
-        self._pending = [last for _, last in batch_spans(recording, deliveries)]
-        if self._pending:
-            through = F.coalesce(*[F.when(batch_id <= last, last) for last in self._pending])
-            recording.withColumn("through", through).write.parquet(self._staging, partitionBy="through")
+        self._inbox, self._staging = f"{path}/inbox", f"{path}/staging"
+        delivered = files.matching_names(self._spark, f"{self._inbox}/through_*")
+        self._through = max((int(name.split("_")[1]) for name in delivered), default=None)
+        self._pending = [last for _, last in batch_spans(self._undelivered(), deliveries)]
 
     def feed(self, job: StreamJob, deliveries: int | None = None) -> None:
         """Run ``job`` on the next ``deliveries``, by default all, or until it is finished."""
-        due = self._pending[:deliveries]
-        if not due and files.exists(self._spark, self._inbox):
-            job.catch_up(self._stream())
-        for last in due:
-            if job.finished:
+        if not self._pending and files.exists(self._spark, self._inbox):
+            job.catch_up(self._stream(), whole_batches=True)
+        for _ in islice(count(), deliveries):
+            if job.finished or not self._pending:
                 break
-            files.move(self._spark, f"{self._staging}/through={last}", f"{self._inbox}/through_{last}")
-            self._pending.remove(last)
-            job.catch_up(self._stream())
+            self._deliver(job.rows_wanted)
+            job.catch_up(self._stream(), whole_batches=True)
+
+    def _deliver(self, rows_wanted: int | None) -> None:
+        last = self._pending[0]
+        if rows_wanted is not None and rows_wanted < self._n_rows:
+            enough = batch_reaching(self._undelivered().where(F.col("batch_id") <= last), rows_wanted)
+            last = last if enough is None else enough
+        staged = f"{self._staging}/{uuid.uuid4().hex}"
+        self._undelivered().where(F.col("batch_id") <= last).write.parquet(staged)
+        files.move(self._spark, staged, f"{self._inbox}/through_{last}")
+        self._through, self._pending = last, [end for end in self._pending if end > last]
+
+    def _undelivered(self) -> DataFrame:
+        if self._through is None:
+            return self._recording
+        return self._recording.where(F.col("batch_id") > self._through)
+
+    @cached_property
+    def _n_rows(self) -> int:
+        return self._recording.count()
 
     def resend(self, batch_id: int) -> None:
         """Deliver a batch once more, as a producer does that is unsure whether it arrived."""

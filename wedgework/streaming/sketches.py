@@ -62,7 +62,10 @@ class RunningSecondMoment(_RangeSketchJob, OrderedJob):
 
     def moments(self) -> DataFrame:
         """``batch_id, n_in_range, n_distinct, f2_norm, f2_est_norm`` for each batch with an item."""
-        return self.store.read(MOMENTS).drop("f2", "row_sums")
+        # A batch that spans micro-batches has a row for each, of which the longest is the last.
+        figures = F.struct("n_in_range", "n_distinct", "f2_norm", "f2_est_norm")
+        last = self.store.read(MOMENTS).groupBy("batch_id").agg(F.max(figures).alias("figures"))
+        return last.select("batch_id", "figures.*")
 
     def digest(self, rows: DataFrame) -> DataFrame:
         return item_frequencies(rows, ["batch_id"])
@@ -92,7 +95,7 @@ class RunningSecondMoment(_RangeSketchJob, OrderedJob):
             "batch_id",
             *[F.when(F.col("row_id") == n, F.col("gain")).alias(c) for n, c in enumerate(row_sums)],
         )
-        latest = self.store.read(MOMENTS).orderBy(F.desc("batch_id")).limit(1)
+        latest = self.store.read(MOMENTS).orderBy(F.desc("n_in_range")).limit(1)
         carried = latest.withColumns({c: F.get("row_sums", n) for n, c in enumerate(row_sums)})
         running = (
             stack([carried.select(sums), item_gains, cell_gains])

@@ -8,30 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import DEFAULT_SEED, mixed_hash
-from wedgework.functions.numeric import total
+from wedgework.functions.numeric import pairs_among, total
+from wedgework.maintenance.growing_graph import GrowingGraph
 from wedgework.operators.coloring import Coloring
 from wedgework.operators.graph import Graph, ends_if, proper_edges
-from wedgework.operators.increments import new_triangles
-from wedgework.operators.triangles import triangle_count
-from wedgework.plans.joins import not_yet_stored
-from wedgework.plans.scratch import Sized, materialize
+from wedgework.operators.triangles import edge_support
+from wedgework.plans.scratch import Sized
 from wedgework.plans.shapes import stack
 from wedgework.sources.store import Commit, Table
 from wedgework.streaming.job import OrderedJob, StreamJob, batch_order
 from wedgework.streaming.windows import in_windows
 from wedgework.validation import require_positive
 
-EDGES = Table("edges", "u long, v long, batch_id long")
 COUNTS = Table(
     "counts", "batch_id long, n_edges long, new_triangles long, triangles long, estimate long"
 )
-WINDOW_EDGES = Table("window_edges", "window_start timestamp, u long, v long")
 WINDOW_COUNTS = Table(
     "window_counts", "window_start timestamp, n_edges long, triangles long", key=("window_start",)
 )
 SAMPLE = Table("sample", "u long, v long", snapshot=True)
 ESTIMATES = Table(
-    "estimates", "micro_batch long, colors long, n_kept_edges long, est_edges double, estimate double"
+    "estimates",
+    "micro_batch long, colors long, n_kept_edges long, est_edges double, std_error double, estimate double",
 )
 
 
@@ -46,14 +44,18 @@ class RunningTriangleCount(OrderedJob):
     def __init__(self, spark: SparkSession, path: str, coloring: Coloring = Coloring(1)):
         super().__init__(spark, path, coloring=asdict(coloring))
         self.coloring = coloring
+        self._graph = GrowingGraph(self.store)
 
     def counts(self) -> DataFrame:
         """``batch_id, n_edges, new_triangles, triangles, estimate`` for every batch."""
-        return self.store.read(COUNTS)
+        # A batch that spans micro-batches has a row for each.
+        folds = {"n_edges": F.max, "new_triangles": F.sum, "triangles": F.max, "estimate": F.max}
+        pieces = self.store.read(COUNTS).groupBy("batch_id")
+        return pieces.agg(*[fold(name).alias(name) for name, fold in folds.items()])
 
     def edges(self) -> DataFrame:
         """The stored edges ``u, v`` with the ``batch_id`` that first brought each."""
-        return self.store.read(EDGES)
+        return self._graph.edges().withColumnRenamed("at", "batch_id")
 
     def digest(self, rows: DataFrame) -> DataFrame:
         # Other rows become null edges, so that a batch without a kept edge is still reported.
@@ -61,14 +63,12 @@ class RunningTriangleCount(OrderedJob):
         return rows.select("batch_id", *ends_if(kept)).distinct()
 
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
-        known = self.edges()
-        firsts = digest.rows.dropna().groupBy("u", "v").agg(F.min("batch_id").alias("batch_id"))
-        new = commit.write(EDGES, not_yet_stored(Sized(firsts, digest.size), known, ["u", "v"]))
-        closed = new_triangles(known, new, arrival="batch_id")
+        firsts = digest.rows.dropna().groupBy("u", "v").agg(F.min("batch_id").alias("at"))
+        new, closed = self._graph.add(firsts, commit)
         events = [
             digest.rows.select("batch_id"),
-            new.rows.select("batch_id", F.lit(1).alias("edge")),
-            closed.select(F.col("closed_at").alias("batch_id"), F.lit(1).alias("triangle")),
+            new.selectExpr("at AS batch_id", "1 AS edge"),
+            closed.selectExpr("at AS batch_id", "1 AS triangle"),
         ]
         counts = (
             stack(events)
@@ -88,13 +88,15 @@ class RunningTriangleCount(OrderedJob):
 class WindowTriangles(StreamJob):
     """Counts the edges and triangles inside each window of ``created_at``.
 
-    Each window is a graph of its own. A late edge adds its triangles to the window it belongs to.
+    Each window is a graph of its own. A late edge adds its triangles to the window it belongs to, and
+    a micro-batch reads only the windows that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, seconds: int):
         require_positive(seconds=seconds)
         super().__init__(spark, path, seconds=seconds)
         self.seconds = seconds
+        self._graphs = GrowingGraph(self.store, {"window_start": "timestamp"})
 
     def counts(self) -> DataFrame:
         """``window_start, n_edges, triangles`` for every window that has an edge."""
@@ -105,13 +107,11 @@ class WindowTriangles(StreamJob):
 
     def process(self, rows: DataFrame, commit: Commit) -> None:
         window = ["window_start"]
-        known = self.store.read(WINDOW_EDGES)
-        arrivals = materialize(rows.distinct())
-        new = commit.write(WINDOW_EDGES, not_yet_stored(arrivals, known, [*window, "u", "v"]))
+        new, closed = self._graphs.add(rows.distinct().withColumn("at", F.lit(0)), commit)
         terms = [
-            self.counts().join(new.rows.select(window).distinct(), window, "semi"),
-            new.rows.select(*window, F.lit(1).alias("n_edges")),
-            new_triangles(known, new, window).select(*window, F.lit(1).alias("triangles")),
+            self.counts().join(new.select(window).distinct(), window, "semi"),
+            new.selectExpr(*window, "1 AS n_edges"),
+            closed.selectExpr(*window, "1 AS triangles"),
         ]
         sums = [total(name).alias(name) for name in ("n_edges", "triangles")]
         commit.write(WINDOW_COUNTS, stack(terms).groupBy(window).agg(*sums))
@@ -125,7 +125,8 @@ class FixedMemoryTriangles(StreamJob):
     stored depends on the set of edges alone, so repeats and the order of arrival change nothing, and
     the estimate is exact for as long as all edges fit.
 
-    At a sampling rate ``p`` this keeps ``p^2`` of the triangles, where a reservoir keeps ``p^3``.
+    At a sampling rate ``p`` this keeps ``p^2`` of the triangles, where a reservoir keeps ``p^3``. The
+    error grows with the stream all the same; ``std_error`` shows when ``capacity`` has become too small.
     """
 
     def __init__(self, spark: SparkSession, path: str, capacity: int, seed: int = DEFAULT_SEED):
@@ -134,7 +135,7 @@ class FixedMemoryTriangles(StreamJob):
         self.capacity, self.seed = capacity, seed
 
     def estimates(self) -> DataFrame:
-        """``micro_batch, colors, n_kept_edges, est_edges, estimate`` after each micro-batch."""
+        """``micro_batch, colors, n_kept_edges, est_edges, std_error, estimate`` after each micro-batch."""
         return self.store.read(ESTIMATES)
 
     def sample(self) -> DataFrame:
@@ -155,11 +156,17 @@ class FixedMemoryTriangles(StreamJob):
 
         sample = commit.write(SAMPLE, candidates.where(equal_bits >= bits))
         colors = 2**bits
+        # Triangles are kept independently unless they share an edge. Finding none errs like finding one.
+        found, sharing = total("support") / 3, total(pairs_among("support"))
+        variance = F.greatest(found, F.lit(1)) * (colors**4.0 - colors**2)
+        variance += 2 * sharing * (colors**4.0 - colors**3)
         figures = {
             "micro_batch": F.lit(commit.values["micro_batch"]),
             "colors": F.lit(colors),
             "n_kept_edges": F.lit(sample.size),
             "est_edges": F.lit(float(sample.size * colors)),
-            "estimate": F.col("triangles") * float(colors**2),
+            "std_error": F.sqrt(variance),
+            "estimate": found * float(colors**2),
         }
-        commit.write(ESTIMATES, triangle_count(Graph(sample)).withColumns(figures))
+        named = [figure.alias(name) for name, figure in figures.items()]
+        commit.write(ESTIMATES, edge_support(Graph(sample)).agg(*named))

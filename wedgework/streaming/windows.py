@@ -7,7 +7,7 @@ its window or is written to a side table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import sum_of_squares, total
@@ -18,7 +18,7 @@ from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import stack
 from wedgework.sources.store import Commit, Table
 from wedgework.streaming.frequencies import RunningAggregate
-from wedgework.streaming.job import OrderedJob, StreamJob, batch_order
+from wedgework.streaming.job import GrowingStateJob, OrderedJob, batch_order
 from wedgework.validation import require_positive
 
 TOP_ITEMS = Table(
@@ -39,19 +39,18 @@ def in_windows(rows: DataFrame, time: str, seconds: int, slide: int | None = Non
     return rows.where(F.col(time).isNotNull()).withColumn("window_start", window["start"])
 
 
-class WindowTopItems(StreamJob):
+class WindowTopItems(GrowingStateJob):
     """Keeps the ``k`` most frequent items of every window, correcting it when late rows come.
 
     Counts only grow, so a window's new leaders are among its old leaders and the items that just
     changed. A micro-batch ranks those alone.
     """
 
-    output_mode = "update"
-    has_growing_state = True
-
-    def __init__(self, spark: SparkSession, path: str, seconds: int, k: int):
+    def __init__(
+        self, spark: SparkSession, path: str, seconds: int, k: int, state_partitions: int | None = None
+    ):
         require_positive(seconds=seconds, k=k)
-        super().__init__(spark, path, seconds=seconds, k=k)
+        super().__init__(spark, path, state_partitions, seconds=seconds, k=k)
         self.seconds, self.k = seconds, k
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -89,11 +88,16 @@ class WindowMoments(OrderedJob):
 
     def advance(self, digest: Sized, rows: DataFrame, commit: Commit) -> None:
         earlier = batch_order().rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.timestamp_micros(F.lit(self.store.values.get("latest_micros")).cast("long"))
+        carried = self._carried("latest_micros")
+        if_continued = F.when(
+            F.col("batch_id").eqNullSafe(self.open_batch_id), self._carried("before_micros")
+        )
+        before = if_continued.otherwise(F.greatest(F.max("latest").over(earlier), carried))
         clock = commit.write(
             CLOCK,
-            digest.rows.withColumn("latest_before", F.greatest(F.max("latest").over(earlier), carried)),
-            latest_micros=F.unix_micros(F.max(F.greatest("latest", "latest_before"))),
+            digest.rows.withColumn("latest_before", before),
+            before_micros=F.unix_micros(F.max("latest_before")),
+            latest_micros=F.unix_micros(F.max(F.greatest("latest", carried))),
         )
         commit.values.update(clock.metrics)
 
@@ -107,6 +111,9 @@ class WindowMoments(OrderedJob):
             }
         )
 
+    def _carried(self, time: str) -> Column:
+        return F.timestamp_micros(F.lit(self.store.values.get(time)).cast("long"))
+
     def late_rows(self) -> DataFrame:
         return self.store.read(LATE_ROWS)
 
