@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.building import HIGHEST, LOWEST, clique, table
+from tests.building import HIGHEST, LOWEST, clique, graph_of, table
 from tests.comparing import rows
 from wedgework.functions.hashing import MAX_PRIME, HashPair, hash_pairs
 from wedgework.operators import coloring, estimators
@@ -96,3 +96,11 @@ def test_parameters_below_one_are_refused(spark):
         coloring.bucket_edges(fan, 0)
     with pytest.raises(ValueError, match="repetitions"):
         estimators.median_color_estimate(fan, 2, [])
+
+
+def test_any_number_of_hash_pairs_can_be_tried(spark):
+    pairs = spark.range(12_000).selectExpr("-id AS j", "id + 1 AS a", "id * 8191000000 AS b")
+    runs = estimators.color_estimate_runs(graph_of(spark, [(0, 1), (1, 2), (0, 2)]), 2, pairs)
+    assert rows(runs.select("j", "estimate")) == [
+        (1 - a, 4 * (a % 8191 % 2 == 2 * a % 8191 % 2 == 0)) for a in range(12_000, 0, -1)
+    ]

@@ -7,13 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wedgework.jobs import sql_parts as sql
-from wedgework.jobs.inputs import read_hash_pairs, read_histogram, read_range_histogram
+from wedgework.jobs.inputs import read_histogram, read_range_histogram
 from wedgework.jobs.settings import SKETCH, TOP_K
 from wedgework.operators import sketch_accuracy as accuracy
+from wedgework.operators.coloring import numbered_pairs
 from wedgework.operators.frequencies import item_frequencies
 from wedgework.operators.sketch import CountSketch
-from wedgework.plans.scratch import save
-from wedgework.sources.tables import output_path, read_parameters, read_table, report_rejects
+from wedgework.plans.scratch import save, sweeping
+from wedgework.sources.tables import output_path, read_table, report_rejects
 
 
 def estimate_f2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,7 @@ SELECT (2 ** floor(log2(freq)))::BIGINT AS band, count(*) AS n_items,
 FROM histogram JOIN estimates USING (item) GROUP BY band"""
 
 
+@sweeping
 def sketch_accuracy_sweep(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -80,17 +82,11 @@ def sketch_accuracy_sweep(
     Specs that cannot be used are written next to it with a reason.
     """
     path = output_path(spark, output, "sketch-sweep")
-    pairs = read_hash_pairs(spark, data_dir)
+    pairs = numbered_pairs(read_table(spark, data_dir, "hash_pairs"))
     settings = read_table(spark, data_dir, "sketch_specs")
-    usable, invalid = accuracy.split_sketch_settings(settings, len(pairs))
+    usable, invalid = accuracy.split_sketch_settings(settings, pairs.size)
     report_rejects(invalid, f"{path}/invalid_specs")
-    specs = {
-        row.spec_id: accuracy.spec_from_numbered_pairs(
-            row.sketch_depth, row.sketch_width, row.sign_mode, pairs
-        )
-        for row in read_parameters(usable)
-    }
-    measured = accuracy.compare_sketches(read_histogram(spark, data_dir), specs, TOP_K)
+    measured = accuracy.compare_settings(read_histogram(spark, data_dir), usable, pairs, TOP_K)
     return save(usable.join(measured, "spec_id"), f"{path}/comparison").rows
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import (
+    DEFAULT_PRIME,
     DEFAULT_SEED,
     STANDARD_PAIRS,
     HashPair,
@@ -26,7 +27,8 @@ from wedgework.functions.literals import literal_structs
 from wedgework.functions.numeric import total
 from wedgework.operators.graph import Graph, edge_ends
 from wedgework.operators.triangles import edges_and_triangles, triangle_corners
-from wedgework.plans.shapes import stack
+from wedgework.plans.scratch import Saved, materialize
+from wedgework.plans.shapes import running_totals, stack
 from wedgework.validation import require_positive
 
 TRIPLE = ("c1", "c2", "c3")
@@ -46,6 +48,12 @@ class Coloring:
         return (self.pair.of(vertex) % self.colors).cast("int")
 
 
+def numbered_pairs(pairs: DataFrame, prime: int = DEFAULT_PRIME) -> Saved:
+    """Hash parameters ``j, a, b``, reduced modulo ``prime`` and numbered ``run`` from 0 by ``j``."""
+    reduced = pairs.select("j", *[F.pmod(name, F.lit(prime)).alias(name) for name in "ab"])
+    return materialize(running_totals(reduced, ["j"], run=F.lit(1)).withColumn("run", F.col("run") - 1))
+
+
 def all_equal(first: Column, *others: Column) -> Column:
     return reduce(and_, [first == other for other in others])
 

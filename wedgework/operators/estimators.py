@@ -3,20 +3,20 @@
 Both estimators count the triangles that survive a split into ``C`` parts and multiply by ``C^2``
 (Pagh and Tsourakakis 2012). Repetitions are a column, ``run``, and share one set of Spark stages.
 
-Operators that only estimate take distinct edges ``u, v`` and look for triangles in the samples
-alone. Those that compare with the exact count take a :class:`Graph`, find each triangle once and
-test it against every sample, which costs far less than a search per sample.
+Operators that only estimate take distinct edges ``u, v`` and search the union of their samples, which
+holds each edge once and so never costs more than the whole graph. Those that compare with the exact count
+take a :class:`Graph`. Both find each triangle once and test it against every sample.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.hashing import DEFAULT_SEED, HashPair, edge_hash
+from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, HashPair, affine_hash, edge_hash
 from wedgework.functions.literals import literal_structs, literal_table
 from wedgework.functions.numeric import median_of, median_with_zeros, relative_error, total
 from wedgework.operators.coloring import (
@@ -25,6 +25,7 @@ from wedgework.operators.coloring import (
     bucket_edges,
     kept_by_any,
     monochromatic_edges,
+    numbered_pairs,
     single_color_runs,
 )
 from wedgework.operators.graph import Graph
@@ -34,10 +35,13 @@ from wedgework.operators.triangles import (
     triangle_corners,
     triangle_count,
 )
+from wedgework.plans.joins import lookup
 from wedgework.plans.scratch import ScratchScope, materialize
-from wedgework.plans.shapes import stack, top_k
+from wedgework.plans.shapes import count_up, stack, top_k
 from wedgework.validation import require_positive
 
+_STEPS_PER_SEARCH = 4
+
 
 def _colorings(colors: int, pairs: Sequence[HashPair]) -> list[Coloring]:
     require_positive(colors=colors, repetitions=len(pairs))
@@ -51,12 +55,17 @@ def _scaled_median(triangles: Column | str, colorings: Sequence[Coloring]) -> Co
 
 
 def may_be_sampled(colors: int, pairs: Sequence[HashPair], u: str = "u", v: str = "v") -> Column:
-    """A filter that passes every edge that one of the colorings keeps.
+    """A filter that passes the edges that one of the colorings keeps.
 
-    Spark moves it ahead of deduplication, so that with many colors only a small share of the input
-    is ever shuffled. With few colors it would pass nearly everything, and is left out.
+    Spark moves it ahead of deduplication, so the other edges are never shuffled.
     """
-    return kept_by_any(_colorings(colors, pairs), u, v) if colors > len(pairs) else F.lit(True)
+    return kept_by_any(_colorings(colors, pairs), u, v)
+
+
+def median_estimate(colors: int, pairs: Sequence[HashPair]) -> Column:
+    """An aggregate over the triangles ``a, b, c`` of a graph with at least the edges that may be sampled."""
+    kept = [F.count_if(all_equal(*map(coloring.of, "abc"))) for coloring in _colorings(colors, pairs)]
+    return median_of(F.array(*kept), len(kept)).cast("double") * colors**2
 
 
 def color_estimate(edges: DataFrame, coloring: Coloring) -> DataFrame:
@@ -73,10 +82,8 @@ def median_color_estimate(
 
     A group of ``by`` in which no sample has a triangle may have no row; its estimate is 0.
     """
-    colorings = _colorings(colors, pairs)
-    samples = single_color_runs(edges.where(may_be_sampled(colors, pairs)), "uv", colorings)
-    counts = triangle_count(Graph.of(samples, [*by, "run"]))
-    return counts.groupBy(*by).agg(_scaled_median("triangles", colorings).alias("estimate"))
+    triangles = triangle_corners(Graph.of(edges.where(may_be_sampled(colors, pairs)), by))
+    return triangles.groupBy(*by).agg(median_estimate(colors, pairs).alias("estimate"))
 
 
 def partition_estimate(
@@ -116,37 +123,59 @@ def adaptive_color_estimate(
     """Halve ``colors`` until two successive median estimates agree, or one color is left.
 
     They agree when the newer is positive and within ``tolerance`` times itself of the older. The
-    samples double at each step, so all steps together cost about twice the last. Returns
+    samples are nested, so one search of the largest of four answers them all. Returns
     ``colors, estimate, is_final`` for each step.
     """
     require_positive(colors=colors, repetitions=len(pairs))
     steps: list[tuple[int, float, bool]] = []
-    previous, is_final = math.inf, False
-    while not is_final:
-        with ScratchScope() as scratch:
-            estimate = median_color_estimate(edges, colors, pairs).first().estimate
-            scratch.sweep()
+    previous = math.inf
+    for n_colors, estimate in _halving_estimates(edges, colors, pairs):
         agrees = estimate > 0 and abs(estimate - previous) / estimate <= tolerance
-        is_final = agrees or colors == 1
-        steps.append((colors, estimate, is_final))
-        previous, colors = estimate, colors // 2
+        steps.append((n_colors, estimate, agrees or n_colors == 1))
+        if agrees:
+            break
+        previous = estimate
     return literal_table(edges.sparkSession, steps, "colors int, estimate double, is_final boolean")
 
 
-def color_estimate_runs(graph: Graph, colors: int, pairs: Sequence[HashPair]) -> DataFrame:
-    """``run, n_kept_edges, estimate, rel_error`` for each hash pair, against the exact count."""
-    # One more run, with a single color, keeps everything and so yields the exact count.
-    runs = [*[Coloring(colors, pair) for pair in pairs], Coloring(1)]
+def _halving_estimates(
+    edges: DataFrame, colors: int, pairs: Sequence[HashPair]
+) -> Iterator[tuple[int, float]]:
+    """Each number of colors with its median estimate; a search is made only when its turn comes."""
+    halvings = [colors >> n for n in range(colors.bit_length())]
+    for start in range(0, len(halvings), _STEPS_PER_SEARCH):
+        counts = halvings[start : start + _STEPS_PER_SEARCH]
+        # The sample for an even number of colors lies within that for half as many.
+        widest = [n_colors for n_colors in counts if n_colors % 2 or n_colors == counts[-1]]
+        sampled = kept_by_any([coloring for n_colors in widest for coloring in _colorings(n_colors, pairs)])
+        with ScratchScope() as scratch:
+            triangles = triangle_corners(Graph.of(edges.where(sampled)))
+            estimates = triangles.agg(*[median_estimate(n_colors, pairs) for n_colors in counts]).first()
+            scratch.sweep()
+        yield from zip(counts, estimates, strict=True)
+
+
+def color_estimate_runs(graph: Graph, colors: int, pairs: DataFrame, prime: int = DEFAULT_PRIME) -> DataFrame:
+    """``j, n_kept_edges, estimate, rel_error`` for each of any number of hash pairs ``j, a, b``."""
+    require_positive(colors=colors)
+    runs = numbered_pairs(pairs, prime)
+
+    def kept(rows: DataFrame, vertices: str) -> DataFrame:
+        # One more run has no pair and keeps everything, which yields the exact count.
+        tried = lookup(count_up(rows, "run", F.lit(runs.size + 1)), runs, ["run"], "left")
+        hashes = [affine_hash(vertex, F.col("a"), F.col("b"), prime) % colors for vertex in vertices]
+        return tried.where(F.isnull("a") | all_equal(*hashes))
+
     terms = [
-        literal_table(graph.spark, [(run,) for run in range(len(runs))], "run int"),
-        single_color_runs(graph.edges, "uv", runs).select("run", "u"),
-        single_color_runs(triangle_corners(graph), "abc", runs).select("run", "a"),
+        runs.rows.select("j"),
+        kept(graph.edges, "uv").select("j", "u"),
+        kept(triangle_corners(graph).toDF(*"uvw"), "uvw").select("j", "w"),
     ]
-    kept = [F.count("u").alias("n_kept_edges"), F.count("a").alias("triangles")]
-    counts = materialize(stack(terms).groupBy("run").agg(*kept), exact=F.max("triangles"))
+    sizes = [F.count("u").alias("n_kept_edges"), F.count("w").alias("triangles")]
+    counts = materialize(stack(terms).groupBy("j").agg(*sizes), exact=F.max("triangles"))
     estimate = F.col("triangles") * colors**2
-    return counts.rows.where(F.col("run") < len(pairs)).select(
-        "run",
+    return counts.rows.where("j IS NOT NULL").select(
+        "j",
         "n_kept_edges",
         estimate.alias("estimate"),
         relative_error(estimate, F.lit(counts.metrics["exact"])).alias("rel_error"),

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.hashing import HashPair
+from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, HashPair, affine_hash, md5_sign
 from wedgework.functions.literals import literal_structs, literal_table
 from wedgework.functions.numeric import (
     normalized_moment,
@@ -24,7 +24,7 @@ from wedgework.operators.frequencies import frequency_moments, top_items
 from wedgework.operators.sketch import CELL, SIGN_MODES, CountSketch, SketchSpec
 from wedgework.plans.joins import lookup
 from wedgework.plans.scratch import Sized, materialize
-from wedgework.plans.shapes import side_by_side, stack, unfold
+from wedgework.plans.shapes import count_up, side_by_side, stack, unfold
 from wedgework.validation import require_positive
 
 
@@ -108,10 +108,37 @@ class _SharedRows:
             sign=[sign_name for _, _, sign_name in self._hashes],
         )
 
-    def cells(self, positions: DataFrame) -> DataFrame:
-        """Add ``spec_id, row_id, bucket`` for each sketch row that uses a position's hash."""
-        in_rows = lookup(positions, self.layout, ["hash_id"])
-        return in_rows.withColumn("bucket", F.pmod("position", "width"))
+
+class _TabledRows:
+    """Like :class:`_SharedRows`, for a table of settings whose rows are the first of a table of pairs.
+
+    Each pair gives two hashes: an even ``hash_id`` with the shared sign, and an odd one with its own.
+    """
+
+    def __init__(self, settings: DataFrame, pairs: Sized):
+        self._pairs = pairs
+        uses = count_up(settings, "row_id", F.col("sketch_depth")).selectExpr(
+            "2 * row_id + int(sign_mode = 'per_row') AS hash_id", "spec_id", "row_id", "sketch_width AS width"
+        )
+        last_odd = F.expr("max(hash_id * (hash_id % 2))")
+        self.layout = materialize(uses, last=F.max("hash_id"), last_odd=last_odd)
+
+    def positions(self, histogram: DataFrame) -> DataFrame:
+        """``item, freq, hash_id, position, sign`` for each item and hash in use."""
+        hash_id, used = F.col("hash_id"), self.layout.metrics
+        is_shared = hash_id % 2 == 0
+        signed = histogram.withColumn("shared_sign", md5_sign("item", str(DEFAULT_SEED)))
+        copies = count_up(signed, "hash_id", F.lit(used["last"] + 1))
+        copies = copies.where(is_shared | (hash_id <= used["last_odd"]))
+        paired = lookup(copies.withColumn("run", F.shiftright(hash_id, 1)), self._pairs, ["run"])
+        own_sign = md5_sign(F.concat_ws(":", "j", "item"), str(DEFAULT_SEED))
+        return paired.select(
+            "item",
+            "freq",
+            "hash_id",
+            affine_hash("item", F.col("a"), F.col("b"), DEFAULT_PRIME).alias("position"),
+            F.when(is_shared, F.col("shared_sign")).otherwise(own_sign).alias("sign"),
+        )
 
 
 def compare_sketches(histogram: DataFrame, specs: Mapping[int, SketchSpec], k: int) -> DataFrame:
@@ -120,13 +147,26 @@ def compare_sketches(histogram: DataFrame, specs: Mapping[int, SketchSpec], k: i
     The items are summed once per shared hash, at its full range, and those sums are then folded to
     each width. With the affine hash that range is its prime, so more widths cost nothing per item.
     """
+    return _measure(histogram, _SharedRows(histogram.sparkSession, specs), k)
+
+
+def compare_settings(histogram: DataFrame, settings: DataFrame, pairs: Sized, k: int) -> DataFrame:
+    """:func:`compare_sketches` for a table ``spec_id, sketch_depth, sketch_width, sign_mode`` of any length.
+
+    A sketch's rows use the first of the :func:`.coloring.numbered_pairs`, and salt their signs with ``j``.
+    """
+    return _measure(histogram, _TabledRows(settings, pairs), k)
+
+
+def _measure(histogram: DataFrame, rows: _SharedRows | _TabledRows, k: int) -> DataFrame:
     require_positive(k=k)
-    spark = histogram.sparkSession
-    if not specs:
+    if not rows.layout.size:
         columns = "spec_id long, avg_rel_error double, f2_norm double, f2_est_norm double"
-        return literal_table(spark, [], columns)
+        return literal_table(histogram.sparkSession, [], columns)
+
+    def cells(positions: DataFrame) -> DataFrame:
+        return lookup(positions, rows.layout, ["hash_id"]).withColumn("bucket", F.pmod("position", "width"))
 
-    rows = _SharedRows(spark, specs)
     exact = materialize(histogram, n_items=total("freq"), f2=sum_of_squares("freq").cast("double"))
     unfolded = (
         rows.positions(exact.rows)
@@ -134,9 +174,9 @@ def compare_sketches(histogram: DataFrame, specs: Mapping[int, SketchSpec], k: i
         .agg(F.sum(F.col("sign") * F.col("freq")).alias("counter"))
     )
     cell = ["spec_id", *CELL]
-    counters = materialize(rows.cells(unfolded).groupBy(cell).agg(F.sum("counter").alias("counter")))
+    counters = materialize(cells(unfolded).groupBy(cell).agg(F.sum("counter").alias("counter")))
     errors = (
-        rows.cells(rows.positions(top_items(exact.rows, k)))
+        cells(rows.positions(top_items(exact.rows, k)))
         .join(counters.rows, cell)
         .groupBy("spec_id", "item", "freq")
         .agg(F.median(F.col("sign") * F.col("counter")).alias("est_freq"))
@@ -174,15 +214,6 @@ def split_sketch_settings(settings: DataFrame, n_pairs: int) -> tuple[DataFrame,
     return settings.where(reason.isNull()), checked.dropna(subset="reason")
 
 
-def spec_from_numbered_pairs(
-    depth: int, width: int, sign_mode: str, pairs: Mapping[int, HashPair]
-) -> SketchSpec:
-    """The spec whose rows are the ``depth`` pairs of smallest number, labeled by those numbers."""
-    labels = tuple(sorted(pairs)[:depth])
-    chosen = tuple(pairs[label] for label in labels)
-    return SketchSpec(depth, width, sign_mode, pairs=chosen, row_labels=labels)
-
-
 def width_search(
     histogram: DataFrame, narrowest: SketchSpec, max_width: int, k: int, target: float
 ) -> DataFrame:
