@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import re
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import rows
@@ -28,6 +32,8 @@ def test_refusals_end_with_a_message(spark, edge_file, capsys):
     assert "no edge files" in capsys.readouterr().err
     assert main(["run", "triangle_count", f"{edge_file}.gone"]) == 2
     assert "no table" in capsys.readouterr().err
+    assert main(["run", "stream_triangles_fixed_memory", edge_file, "--set", "capacity=0"]) == 2
+    assert "capacity must be at least 1" in capsys.readouterr().err
 
 
 def test_stream_picks_up_new_files_when_run_again(spark, tmp_path, path, capsys):
@@ -43,6 +49,33 @@ def test_stream_picks_up_new_files_when_run_again(spark, tmp_path, path, capsys)
     assert main([*command, "--width=65"]) == 2
 
 
+def test_a_backlog_stops_at_the_batch_that_reaches_the_threshold(spark, tmp_path, capsys):
+    (tmp_path / "text").mkdir()
+    for number in range(20):
+        (tmp_path / "text" / str(number)).write_text("1\n2\n3\n")
+    recorded = spark.range(60, numPartitions=1).selectExpr(
+        "id AS line_id", "id div 3 AS batch_id", "'2' AS line"
+    )
+    recorded.write.parquet(str(tmp_path / "parquet"))
+
+    for kind in ("text", "parquet"):
+        command = ["stream", "--depth=3", "--width=64", "--left=1", "--right=5", "--top=2", "--threshold=4"]
+        command += [
+            f"--state={tmp_path}/{kind}-state", f"--format={kind}", f"--option=path={tmp_path}/{kind}"
+        ]
+        assert main(command) == 0
+        assert "n_total|6\n" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_package_imports_only_what_it_declares():
+    root = Path(__file__).parents[1]
+    declared = re.search(r"^dependencies = (.*)", (root / "pyproject.toml").read_text(), re.MULTILINE)[1]
+    sources = [file for file in root.glob("wedgework/**/*.py") if "llm" not in file.parts]
+    code = "".join(file.read_text() for file in sources)
+    imported = set(re.findall(r"^(?:from (?=\S+ import)|import )(\w+)", code, re.MULTILINE))
+    assert imported - sys.stdlib_module_names - {"wedgework"} <= set(re.findall(r'"(\w+)', declared))
+
+
 def test_run_writes_the_result_and_lists_invalid_input(spark, sample_tables, path):
     assert main(["run", "range_reports", sample_tables, f"--output={path}/out", f"--state={path}"]) == 0
 

@@ -67,6 +67,10 @@ def _triangles(given: argparse.Namespace) -> None:
     _show(write_result(report, given.output, "triangle-report"))
 
 
+def _motifs(given: argparse.Namespace) -> None:
+    _show(write_result(reports.motif_report(_spark(), given.input, given.name), given.output, "motif-report"))
+
+
 def _stream(given: argparse.Namespace) -> None:
     seed = DEFAULT_SEED if given.seed is None else given.seed
     pairs = hash_pairs(given.depth, given.seed, given.prime)
@@ -75,6 +79,8 @@ def _stream(given: argparse.Namespace) -> None:
     job = FrequencyReport(
         spark, given.state, spec, given.left, given.right, given.top, given.threshold
     )
+    if given.expire_after is not None:
+        job.store.expire_after(given.expire_after)
     lines = open_line_stream(spark, given.format, **dict(given.option))
     if given.follow:
         job.follow(lines, timeout=given.timeout)
@@ -86,10 +92,15 @@ def _stream(given: argparse.Namespace) -> None:
 
 def _run(given: argparse.Namespace) -> None:
     job = all_jobs()[given.job]
-    stores = {"output": given.state} if given.state else {}
-    if stores and "output" not in inspect.signature(job).parameters:
+    accepted = list(inspect.signature(job).parameters)[2:]
+    options: dict[str, int | str] = {name: int(value) for name, value in given.set}
+    if unknown := options.keys() - accepted:
+        raise ValueError(f"{given.job} has no parameter {min(unknown)}")
+    if given.state and "output" not in accepted:
         raise ValueError(f"{given.job} keeps no state")
-    _show(write_result(job(_spark(), given.tables, **stores), given.output, given.job))
+    if given.state:
+        options["output"] = given.state
+    _show(write_result(job(_spark(), given.tables, **options), given.output, given.job))
 
 
 def _list(given: argparse.Namespace) -> None:
@@ -107,12 +118,14 @@ def _parser() -> argparse.ArgumentParser:
     hashing.add_argument("--seed", type=int, help="draw other hash functions than the standard ones")
     hashing.add_argument("--prime", type=int, default=DEFAULT_PRIME, help="modulus of the hash")
 
-    graph = argparse.ArgumentParser(add_help=False, parents=[hashing])
-    graph.add_argument("input", help="an edge file, a folder of them or a glob pattern")
+    edges = argparse.ArgumentParser(add_help=False)
+    edges.add_argument("input", help="an edge file, a folder of them or a glob pattern")
+    edges.add_argument("--name", help="read all files as parts of one graph with this name")
+    edges.add_argument("--output", help="new folder for the report")
+
+    graph = argparse.ArgumentParser(add_help=False, parents=[edges, hashing])
     graph.add_argument("--colors", type=int, required=True)
     graph.add_argument("--repetitions", type=int, required=True)
-    graph.add_argument("--name", help="read all files as parts of one graph with this name")
-    graph.add_argument("--output", help="new folder for the report")
 
     parser = argparse.ArgumentParser(prog="wedgework", description=sys.modules[__package__].__doc__)
     commands = parser.add_subparsers(required=True)
@@ -124,17 +137,23 @@ def _parser() -> argparse.ArgumentParser:
     triangles.add_argument("--exact", type=int, default=0, help="0 estimates, anything else counts")
     triangles.set_defaults(command=_triangles)
 
+    motifs = commands.add_parser("motifs", parents=[edges], help="count the shapes on four vertices")
+    motifs.set_defaults(command=_motifs)
+
     stream = commands.add_parser("stream", parents=[hashing], help="report on a stream of items")
     for name in ("--depth", "--width", "--left", "--right", "--top"):
         stream.add_argument(name, type=int, required=True)
     stream.add_argument("--state", required=True, help="folder to keep the job's tables in")
-    stream.add_argument("--format", default="text", help="streaming source: text, kafka, socket")
+    stream.add_argument("--format", default="text", help="streaming source: text, parquet, kafka, socket")
     stream.add_argument("--option", type=_option, action="append", default=[], metavar="KEY=VALUE")
     stream.add_argument("--sign-mode", choices=SIGN_MODES, default="shared")
     stream.add_argument("--hashing", choices=HASHINGS, default="affine")
     stream.add_argument("--threshold", type=int, default=DEFAULT_THRESHOLD)
     stream.add_argument("--follow", action="store_true", help="wait for input up to the threshold")
     stream.add_argument("--timeout", type=float, default=math.inf, help="seconds to follow at most")
+    stream.add_argument(
+        "--expire-after", type=int, metavar="COMMITS", help="remove state that is this far behind"
+    )
     stream.set_defaults(command=_stream)
 
     run = commands.add_parser("run", help="run a ready-made job on a folder of Parquet tables")
@@ -142,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("tables", help="folder that holds the <name>.parquet tables")
     run.add_argument("--output", help="new folder for the result")
     run.add_argument("--state", help="folder for what the job stores; reuse it to resume")
+    run.add_argument("--set", type=_option, action="append", default=[], metavar="PARAMETER=NUMBER")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)

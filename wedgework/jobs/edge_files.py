@@ -10,13 +10,13 @@ from wedgework.jobs.settings import COLORS, REPETITIONS, TRIPLE_COLORING
 from wedgework.maintenance.edge_ingest import EdgeIngest
 from wedgework.operators.clustering import transitivity
 from wedgework.operators.graph import Graph
-from wedgework.plans.scratch import scratch_path
+from wedgework.plans.scratch import sweepable_path, sweeping
 from wedgework.sources import edge_files
 from wedgework.sources.tables import output_path, read_table, write_result
 
 
 def _as_text_files(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_path(spark, "edge-files")
+    path = sweepable_path(spark, "edge-files")
     edge_files.write_edge_files(read_table(spark, data_dir, "edge_lines"), path)
     return path
 
@@ -36,6 +36,7 @@ figures AS (
     FROM datasets, pairs)"""
 
 
+@sweeping
 def triangle_comparison_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -55,6 +56,7 @@ SELECT dataset, n_edges, 4 AS colors, 5 AS repetitions, median(by_color) AS colo
 FROM figures GROUP BY ALL"""
 
 
+@sweeping
 def triangle_report_approx(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -74,6 +76,7 @@ SELECT dataset, n_edges, 4 AS colors, 5 AS repetitions, 'approx' AS method,
 FROM figures GROUP BY ALL"""
 
 
+@sweeping
 def triangle_report_exact(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -90,6 +93,40 @@ SELECT DISTINCT dataset, n_edges, 3 AS colors, 1 AS repetitions, 'exact' AS meth
 FROM figures"""
 
 
+@sweeping
+def four_vertex_motif_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every edge file's stars, paths, tailed triangles, rings, diamonds and cliques of four vertices.
+
+    Diamonds and cliques show how triangles overlap, and rings measure cohesion where there are none.
+    """
+    return write_result(reports.motif_report(spark, _as_text_files(spark, data_dir)), output, "motif-report")
+
+
+FOUR_VERTEX_MOTIF_REPORT_SQL = f"""
+WITH {_DATASETS},
+wedges AS (
+    SELECT g, x.neighbor AS u, y.neighbor AS v, count(*) AS n
+    FROM arcs x JOIN arcs y USING (g, vertex) WHERE x.neighbor < y.neighbor GROUP BY ALL),
+counts AS (
+    SELECT g, degree * (degree - 1) * (degree - 2) // 6 AS stars, -triangles AS paths,
+           triangles * (degree - 2) AS tailed_triangles
+    FROM vertices
+    UNION ALL BY NAME
+    SELECT e.g, (x.degree - 1) * (y.degree - 1) AS paths
+    FROM edges e JOIN vertices x ON x.g = e.g AND x.vertex = u JOIN vertices y ON y.g = e.g AND y.vertex = v
+    UNION ALL BY NAME SELECT g, n * (n - 1) // 2 AS diagonals FROM wedges
+    UNION ALL BY NAME SELECT g, n * (n - 1) // 2 AS diamonds FROM wedges JOIN edges USING (g, u, v)
+    UNION ALL BY NAME
+    SELECT x.g, 1 AS four_cliques
+    FROM triangles x JOIN triangles y USING (g, u, v) JOIN edges e ON e.g = x.g AND e.u = x.w AND e.v = y.w),
+totals AS (
+    SELECT g AS dataset, sum(stars) AS stars, sum(paths) AS paths, sum(tailed_triangles) AS tailed_triangles,
+           sum(diagonals) // 2 AS four_cycles, sum(diamonds) AS diamonds, sum(four_cliques) AS four_cliques
+    FROM counts GROUP BY g)
+SELECT dataset, (sound * coalesce(COLUMNS(* EXCLUDE (dataset, sound, n_lines)), 0))::DECIMAL(38, 0)
+FROM datasets LEFT JOIN totals USING (dataset)"""
+
+
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """``dataset, src, dst`` from the edge files that are clean throughout.
 
@@ -120,6 +157,7 @@ SELECT dataset, count(*) AS n_lines, count(*) FILTER (is_edge) AS n_edges,
 FROM parsed GROUP BY dataset"""
 
 
+@sweeping
 def edge_ingest_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from wedgework.jobs.settings import ITEM_RANGE, LOADS
 from wedgework.maintenance.merged_tables import FrequencyTable
 from wedgework.operators import frequencies, ranges
 from wedgework.operators.batches import split_by_batch
+from wedgework.plans.scratch import sweeping
 from wedgework.sources.tables import output_path, read_table, report_rejects
 
 # The tables and columns whose skew is profiled.
@@ -92,6 +93,7 @@ FROM item_stream WHERE item IS NOT NULL AND sender_id IS NOT NULL
 GROUP BY sender_id, item QUALIFY rank <= 10"""
 
 
+@sweeping
 def range_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Occurrences, different items, F2 and the commonest item per row of ``item_ranges``.
 

@@ -10,6 +10,8 @@ from wedgework.jobs.settings import COLORING, COLORS, LOADS, TRIPLE_COLORING
 from wedgework.maintenance.merged_tables import EdgeTable
 from wedgework.operators import coloring, graph
 from wedgework.operators.batches import split_by_batch
+from wedgework.plans.scratch import sweeping
+from wedgework.sources.numbered_edges import read_numbered_edges, write_numbered_edges
 from wedgework.sources.tables import output_path, read_table
 
 
@@ -65,6 +67,24 @@ def adjacency_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.adjacency_blocks(read_graph(spark, data_dir))
 
 
+@sweeping
+def export_renumbered_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean edge files for other triangle counters, with the vertices numbered from 0 by degree.
+
+    Returns each written line with the original ids of its ends, from the stored mapping.
+    """
+    path = output_path(spark, output, "numbered-graph")
+    write_numbered_edges(read_graph(spark, data_dir), path)
+    return read_numbered_edges(spark, path)
+
+
+EXPORT_RENUMBERED_GRAPH_SQL = f"""
+WITH {sql.GRAPH},
+numbers AS (SELECT vertex AS id, row_number() OVER (ORDER BY degree, vertex) - 1 AS number FROM vertices)
+SELECT x.number AS u, y.number AS v, x.id AS u_id, y.id AS v_id
+FROM arcs JOIN numbers x ON x.id = vertex JOIN numbers y ON y.id = neighbor WHERE x.number < y.number"""
+
+
 def edge_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An edge table that starts from ``graph_edges`` and absorbs ``edge_arrivals``.
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from wedgework.jobs import sql_parts as sql
 from wedgework.jobs.inputs import read_graph
 from wedgework.operators import link_model, neighbors
-from wedgework.plans.scratch import materialize
+from wedgework.plans.scratch import materialize, sweeping
 from wedgework.sources.tables import output_path, read_table
 
 # One labeled pair in this many is kept out of training, so that the model can be tested on it.
 HOLDOUT_EVERY = 5
 
 
+@sweeping
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual neighbors of each row of ``vertex_pairs``, and whether the two are linked."""
     requests = read_table(spark, data_dir, "vertex_pairs").select("pair_id", "src", "dst")
@@ -31,6 +32,7 @@ SELECT pair_id,
 FROM vertex_pairs WHERE src <> dst"""
 
 
+@sweeping
 def triangle_closing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link suggestions: unlinked pairs that share at least three and half of their neighbors."""
     return neighbors.triangle_closing_pairs(read_graph(spark, data_dir), min_common=3, min_share=0.5)
@@ -47,6 +49,7 @@ JOIN vertices x ON x.vertex = u JOIN vertices y ON y.vertex = v
 WHERE common_neighbors >= 3 AND 2 * common_neighbors >= all_neighbors"""
 
 
+@sweeping
 def link_closure_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance of a future link for the held-out and unlabeled rows of ``vertex_pairs``.
 

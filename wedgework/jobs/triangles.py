@@ -12,6 +12,7 @@ from wedgework.jobs.settings import TRIPLE_COLORING
 from wedgework.maintenance.vertex_triangles import VertexTriangleTable
 from wedgework.operators import clustering, coloring, triangles
 from wedgework.operators.baskets import cooccurrence_triangles
+from wedgework.plans.scratch import sweeping
 from wedgework.sources.tables import output_path, read_table, write_result
 
 
@@ -23,6 +24,7 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIANGLE_COUNT_SQL = f"WITH {sql.GRAPH} SELECT count(*) AS triangles FROM triangles"
 
 
+@sweeping
 def list_triangles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A stored table with one row ``u < v < w`` per triangle, to join other data to."""
     return write_result(triangles.list_triangles(read_graph(spark, data_dir)), output, "triangles")
@@ -88,6 +90,7 @@ SELECT degree, count(*) AS n_vertices, count(*) FILTER (triangles = 0) AS n_with
 FROM vertices GROUP BY degree"""
 
 
+@sweeping
 def triangle_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's triangles against the number usual for its degree.
 
@@ -108,6 +111,7 @@ SELECT vertex, degree, triangles, exp(intercept + slope * x) AS fitted,
 FROM points, fit"""
 
 
+@sweeping
 def vertex_triangle_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -128,6 +132,7 @@ FROM (WITH {sql.graph(_ALL_EDGES)} FROM vertices) later
 LEFT JOIN (WITH {sql.GRAPH} FROM vertices) earlier USING (vertex)"""
 
 
+@sweeping
 def copurchase_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and triangles among the products of ``lineitem`` that share an order."""
     purchases = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")

@@ -59,7 +59,7 @@ def _has_ranked_lists(graph: Graph) -> bool:
     return not graph.is_small and graph.size >= _LONG_LIST * graph.degrees.size
 
 
-def _closed_edges(graph: Graph, forward: DataFrame) -> DataFrame:
+def closed_edges(graph: Graph, forward: DataFrame) -> DataFrame:
     """Directed edges ``a, b`` with ``apexes``, the third vertices of the triangles found on them."""
     outgoing = forward.where(F.size("heads") > 1).withColumnRenamed("vertex", "a")
     edges = outgoing.select("*", F.posexplode("heads").alias("position", "b"))
@@ -71,7 +71,7 @@ def _closed_edges(graph: Graph, forward: DataFrame) -> DataFrame:
 
 def triangle_corners(graph: Graph) -> DataFrame:
     """One row ``a, b, c`` per triangle, its vertices in no particular order."""
-    closed = _closed_edges(graph, forward_lists(graph))
+    closed = closed_edges(graph, forward_lists(graph))
     return closed.select(*graph.by, "a", "b", F.explode("apexes").alias("c"))
 
 
@@ -94,7 +94,7 @@ def labeled_triangles(graph: Graph, label: str, labeled_only: bool = False) -> D
     """
     entry = F.when(F.col(label).isNotNull(), F.struct("head", label))
     forward = forward_lists(graph, F.map_from_entries(F.collect_list(entry)).alias("labels"))
-    closed = _closed_edges(graph, forward)
+    closed = closed_edges(graph, forward)
     if labeled_only:
         closed = closed.where(F.size("labels") + F.size("b_labels") > 0)
     triangles = closed.withColumn("c", F.explode("apexes")).select(
@@ -109,7 +109,7 @@ def labeled_triangles(graph: Graph, label: str, labeled_only: bool = False) -> D
 
 def triangle_count(graph: Graph) -> DataFrame:
     """``triangles`` in one row, or per group of ``graph.by``, where one without any may be absent."""
-    closed = _closed_edges(graph, forward_lists(graph))
+    closed = closed_edges(graph, forward_lists(graph))
     return closed.groupBy(*graph.by).agg(total(F.size("apexes")).alias("triangles"))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED, hash_pairs
-from wedgework.operators.estimators import both_estimates, may_be_sampled, median_color_estimate
+from wedgework.operators.estimators import both_estimates, may_be_sampled, median_estimate
 from wedgework.operators.graph import Graph, ends_if
-from wedgework.operators.triangles import triangle_count
+from wedgework.operators.motifs import MOTIFS, four_vertex_motifs
+from wedgework.operators.triangles import triangle_corners, triangle_count
 from wedgework.plans.joins import lookup, sized
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import side_by_side
@@ -73,8 +74,8 @@ def triangle_report(
     if exact:
         counts = triangle_count(Graph(edges, by))
     else:
-        estimates = median_color_estimate(edges.rows, colors, pairs, by)
-        counts = estimates.withColumnRenamed("estimate", "triangles")
+        sampled = triangle_corners(Graph(edges, by))
+        counts = sampled.groupBy(by).agg(median_estimate(colors, pairs).alias("triangles"))
     return side_by_side(datasets, counts, on=by).select(
         *_heading(colors, repetitions),
         F.lit("exact" if exact else "approx").alias("method"),
@@ -82,6 +83,14 @@ def triangle_report(
     )
 
 
+def motif_report(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """``dataset`` and its exact counts of the six connected shapes on four vertices."""
+    datasets, edges = _load_datasets(read_edge_lines(spark, path, name), F.lit(True))
+    by = ["dataset"]
+    report = side_by_side(datasets, four_vertex_motifs(Graph(edges, by)), on=by)
+    return report.select("dataset", *map(_unless_failed, MOTIFS))
+
+
 def _load_datasets(lines: DataFrame, needed: Column) -> tuple[DataFrame, Sized]:
     """``dataset, n_edges, failed``, and the distinct ``needed`` edges of the sound datasets.
 
