@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.building import table
 from tests.comparing import rows
 from wedgework.jobs import all_jobs
+from wedgework.plans import scratch
 from wedgework.plans.joins import BROADCAST_ROWS, SHARD_ROWS, lookup
 from wedgework.plans.scratch import ScratchScope, Sized, materialize
-from wedgework.plans.shapes import count_up, top_k
-from wedgework.sources import files
+from wedgework.plans.shapes import count_up, running_totals, top_k
+from wedgework.sources import files, tables
 
 
 @pytest.fixture
@@ -86,6 +87,26 @@ def test_count_up_numbers_every_copy_across_chunks(spark, spread):
     assert rows(summary) == [(n, n, n, 0, n - 1) for n in sizes]
 
 
+def test_running_totals_carry_over_from_range_to_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = session.range(300).selectExpr("id", "if(id % 10 = 0, 1, null) AS g")
+    assert rows(running_totals(numbers, [F.desc("id")], ["g"], so_far=F.col("id")).drop("g")) == [
+        (n, sum(other for other in range(n, 300) if (other % 10 == 0) == (n % 10 == 0))) for n in range(300)
+    ]
+
+
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark, sample_tables):
+    @scratch.sweeping
+    def job():
+        return materialize(materialize(spark.range(3)).rows.where("id > 0")).rows.where("id < 2")
+
+    with ScratchScope() as scope:
+        all_jobs()["triangle_report_exact"](spark, sample_tables)
+        assert not scope.made
+        assert rows(job()) == [(1,)] and len(scope.made) == 1
+
+
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     outside = materialize(spark.range(1))
     with ScratchScope() as scope:
@@ -115,11 +136,21 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
         "range_reports",
         "sketch_join_size",
         "top_k_relative_error",
+        "sketch_accuracy_sweep",
+        "copurchase_triangle_count",
     ],
 )
-def test_plans_have_no_cross_join_and_no_python(spark, sample_tables, plan, name):
-    explained = plan(all_jobs()[name](spark, sample_tables))
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", explained)
+def test_no_step_has_a_cross_join_or_python(spark, sample_tables, plan, monkeypatch, name):
+    steps, write = [], scratch.save
+
+    def explain_and_write(step, *more, **metrics):
+        steps.append(plan(step))
+        return write(step, *more, **metrics)
+
+    for module in (scratch, tables):
+        monkeypatch.setattr(module, "save", explain_and_write)
+    steps.append(plan(all_jobs()[name](spark, sample_tables)))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", "".join(steps))
 
 
 def test_the_range_filter_and_the_column_list_reach_the_scan(spark, sample_tables, plan):
