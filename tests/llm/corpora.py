@@ -26,7 +26,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for results or for their own working columns.
-CLASHING_NAMES = ["key", "row", "id", "size", "count", "lines", "numbers", "offset", "_shard", "_shards", "a.b"]
+CLASHING_NAMES = [
+    "key", "row", "id", "size", "count", "lines", "numbers", "offset", "_shard", "_shards", "a.b"
+]
 
 
 def words(seed: int, n: int) -> list[str]:

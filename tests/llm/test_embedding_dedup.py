@@ -35,7 +35,9 @@ def test_crowds_copies_chains_and_odd_rows(either_spark):
     for _ in range(12):
         chain.append(turned(generator, chain[-1], 0.93))
     crowd = turned(generator, np.tile(loners[1], (90, 1)), 0.99)
-    matrix = np.vstack([loners, chain, crowd, [crowd[0]] * 40, [loners[2]] * 3, 5 * loners[3:4], -loners[4:5]])
+    matrix = np.vstack(
+        [loners, chain, crowd, [crowd[0]] * 40, [loners[2]] * 3, 5 * loners[3:4], -loners[4:5]]
+    )
     matrix = generator.permutation(matrix).astype("f4")
     table = embeddings(either_spark, [*matrix.tolist(), *unusable_vectors(48) * 2])
     nameless = table.limit(1).selectExpr("null", "embedding")
@@ -47,9 +49,13 @@ def test_crowds_copies_chains_and_odd_rows(either_spark):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     generator = np.random.default_rng(1)
     firsts = unit_vectors(generator, 2000)
-    matrix = np.vstack([firsts, turned(generator, firsts[:1000], 0.900001), turned(generator, firsts[1000:], 0.899999)])
+    matrix = np.vstack(
+        [firsts, turned(generator, firsts[:1000], 0.900001), turned(generator, firsts[1000:], 0.899999)]
+    )
 
-    n_links = [row[1] for row in rows(embedding_groups(embeddings(spark, (matrix * 1e200).tolist(), "double")))]
+    n_links = [
+        row[1] for row in rows(embedding_groups(embeddings(spark, (matrix * 1e200).tolist(), "double")))
+    ]
 
     assert sum(n_links[:1000]) >= 995 and sum(n_links[1000:2000]) == 0
 

@@ -31,11 +31,14 @@ def plain_cleaning(texts):
         common = sorted((votes[field] for field in fields if votes[field] >= 5), reverse=True)
         if not fields or len(common) < needed:
             return None
-        return frozenset(field for field in fields if votes[field] >= 5 and 2 * votes[field] > common[needed - 1])
+        return frozenset(
+            field for field in fields if votes[field] >= 5 and 2 * votes[field] > common[needed - 1]
+        )
 
     uses = Counter(each for lines in parsed.values() for each in set(map(template, lines)) - {None})
     return [
-        "\n".join(line for line in text.split("\n") if uses[template(plain_fields(line))] < 5) for text in texts
+        "\n".join(line for line in text.split("\n") if uses[template(plain_fields(line))] < 5)
+        for text in texts
     ]
 
 
@@ -51,7 +54,10 @@ def boilerplate(n):
 
 
 def test_lines_that_differ_only_in_their_variable_fields_go(either_spark):
-    own = [[f"Posted by {prose(100 + n, 8)}", "", f"{n} {n * n} 7", f"All rights {words(n, 1)[0]}"] for n in range(6)]
+    own = [
+        [f"Posted by {prose(100 + n, 8)}", "", f"{n} {n * n} 7", f"All rights {words(n, 1)[0]}"]
+        for n in range(6)
+    ]
     rare = ["Seen in just four texts"] * 4 + ["x", "y"]
     staying = [[*lines, rare[n]] for n, lines in enumerate(own)]
     texts = ["\n".join([*boilerplate(n)[:2], *staying[n], *boilerplate(n)]) for n in range(6)]
@@ -80,7 +86,9 @@ def test_the_first_of_many_near_copies_can_stay_whole(spark):
 def test_very_long_texts_and_lines(spark):
     endless = "x" * 500_000 + "1 " + prose(3, 50_000)
     texts = [f"Page {n}\nown {word}" for n, word in enumerate(words(4, 5))] + ["Page 7\n" * 50_000 + endless]
-    assert by_id(drop_template_lines(documents(spark, texts)), "text", "n_dropped_lines")[-1] == (endless, 50_000)
+    assert by_id(
+        drop_template_lines(documents(spark, texts)), "text", "n_dropped_lines"
+    )[-1] == (endless, 50_000)
 
 
 def test_the_sample_documents(spark, larger_tables):

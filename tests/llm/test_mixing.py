@@ -96,7 +96,9 @@ def test_the_sample_documents(spark, larger_tables):
 
 
 def test_every_stretch_has_the_named_proportions(spark):
-    docs = table(spark, [(n, 10, ["a", None, "b"][n % 3]) for n in range(900)], "doc_id long, n int, source string")
+    docs = table(
+        spark, [(n, 10, ["a", None, "b"][n % 3]) for n in range(900)], "doc_id long, n int, source string"
+    )
     mixed = [row.source for row in Mix(docs, {"a": 3, None: 1}, 0.4, size="n").documents().collect()]
 
     assert Counter(mixed) == {"a": 270, None: 90}
@@ -104,7 +106,9 @@ def test_every_stretch_has_the_named_proportions(spark):
 
 
 def test_repeated_and_missing_ids_and_a_budget_beyond_the_limits(spark):
-    docs = table(spark, [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (2, "d " * 300_000, "t")], SCHEMA)
+    docs = table(
+        spark, [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (2, "d " * 300_000, "t")], SCHEMA
+    )
     report = Mix(docs, [1], budget_share=9, max_epochs=3).report()
     assert rows(report.select("doc_id", "size", "copies")) == [(1, 2, 3), (2, 300_000, 3)]
 

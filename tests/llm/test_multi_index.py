@@ -16,7 +16,9 @@ def brute_force(matrix, query_ids, k):
     for query_id in query_ids:
         scores = (matrix.astype(float) * matrix[query_id].astype(float)).sum(axis=1)
         others = sorted(set(range(len(matrix))) - {query_id}, key=lambda n: (-scores[n], n))
-        nearest += [(query_id, rank, n, pytest.approx(scores[n], 1e-12)) for rank, n in enumerate(others[:k], 1)]
+        nearest += [
+            (query_id, rank, n, pytest.approx(scores[n], 1e-12)) for rank, n in enumerate(others[:k], 1)
+        ]
     return nearest
 
 
@@ -30,7 +32,9 @@ def test_recall_and_scores_on_the_sample_embeddings(spark):
     result = jobs.nearest_neighbors(spark, data_dir)
     found, exact = rows(result), brute_force(matrix, range(0, len(matrix), 20), 20)
 
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert result.dtypes == [
+        ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")
+    ]
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert all(score == pytest.approx(matrix[one] @ matrix[other], 1e-12) for one, _, other, score in found)
@@ -40,11 +44,15 @@ def test_recall_and_scores_on_the_sample_embeddings(spark):
 def test_clustered_vectors_of_any_length_are_found_in_few_cells(spark, caplog):
     generator = np.random.default_rng(0)
     centers = generator.normal(size=(40, 16))[generator.integers(40, size=6000)]
-    matrix = ((centers + generator.normal(0, 0.2, (6000, 16))) * generator.uniform(0.7, 1.3, (6000, 1))).astype("f4")
+    matrix = (
+        (centers + generator.normal(0, 0.2, (6000, 16))) * generator.uniform(0.7, 1.3, (6000, 1))
+    ).astype("f4")
     table = embeddings(spark, matrix.tolist())
 
     with caplog.at_level("INFO", multi_index.__name__):
-        found = rows(MultiIndex(table, shard_size=500).search(table.where("vec_id % 15 = 0"), 10, n_trials=100))
+        found = rows(
+            MultiIndex(table, shard_size=500).search(table.where("vec_id % 15 = 0"), 10, n_trials=100)
+        )
 
     assert recall(found, brute_force(matrix, range(0, 6000, 15), 10)) >= 0.9
     (depth,) = [record.args[0] for record in caplog.records if record.name == multi_index.__name__]

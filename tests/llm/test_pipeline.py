@@ -21,9 +21,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     own = [f"{prose(n, 30)}{' grumbuk' * (n % 4 == 3)}." for n in range(80)]
     texts = [f"{text}\nPrinted on page {n}" for n, text in enumerate(own)]
     texts += [texts[1], own[2].upper(), "Printed on page 9", None, "", prose(99, 30_000)]
-    listed = [(n, text, None, ["a", "b", None][n % 3], text and len(text) or None) for n, text in enumerate(texts)]
+    listed = [
+        (n, text, None, ["a", "b", None][n % 3], text and len(text) or None) for n, text in enumerate(texts)
+    ]
     listed += [listed[4], (None, "a row without an id", None, None, None)]
-    table(spark, [(n, int(n % 4 == 3)) for n in range(80)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    table(
+        spark, [(n, int(n % 4 == 3)) for n in range(80)], LABELS
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     results = [with_clashing_columns(table(spark, listed, DOCUMENTS), "doc", "score", "n_lines", "encoded")]
 
     for _, stage in corpus_pipeline.STAGES:

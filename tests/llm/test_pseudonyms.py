@@ -31,7 +31,8 @@ VALUES = [
     ("date", "29.02.2024"),
     ("email", "Jo.Doe+7@mail3.example.com"),
 ]
-LOOKALIKES = "4111111111111112 DE00370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 x4111111111111111"
+LOOKALIKES = "4111111111111112 DE00370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29"
+LOOKALIKES += " x4111111111111111"
 
 
 def pseudonym(text, key=KEY):
@@ -72,9 +73,13 @@ def test_pseudonyms_are_valid():
 
 def test_equal_values_stay_linked_however_they_are_written():
     assert pseudonym("4111 1111 1111 1111").replace(" ", "") == pseudonym("4111111111111111")
-    assert re.sub(r"\D", "", pseudonym("+1 (202) 555-0143")) == "1" + pseudonym("202-555-0143").replace("-", "")
+    assert re.sub(
+        r"\D", "", pseudonym("+1 (202) 555-0143")
+    ) == "1" + pseudonym("202-555-0143").replace("-", "")
     assert pseudonym("JO@EXAMPLE.COM").lower() == pseudonym("jo@example.com")
-    assert datetime.strptime(pseudonym("29.02.2024"), "%d.%m.%Y") == datetime.fromisoformat(pseudonym("2024-02-29"))
+    assert datetime.strptime(
+        pseudonym("29.02.2024"), "%d.%m.%Y"
+    ) == datetime.fromisoformat(pseudonym("2024-02-29"))
 
 
 def test_neighboring_values_are_told_apart():

@@ -19,7 +19,9 @@ HARMLESS = words(0, 300)
 
 
 def sentence(generator, *insults):
-    return " ".join([*generator.choices(HARMLESS, k=4), *insults, generator.choice(HARMLESS)]).capitalize() + "."
+    return " ".join(
+        [*generator.choices(HARMLESS, k=4), *insults, generator.choice(HARMLESS)]
+    ).capitalize() + "."
 
 
 def training_texts():
@@ -92,6 +94,8 @@ def test_held_out_accuracy_on_the_sample_documents(spark):
     scored = jobs.toxicity_scores(spark, data_dir).drop("offending").collect()
 
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
-    outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
+    outcomes = [
+        (labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels
+    ]
     n_caught, n_wrong = outcomes.count((1, 1)), outcomes.count((1, 0)) + outcomes.count((0, 1))
     assert 2 * n_caught / (2 * n_caught + n_wrong) >= 0.95

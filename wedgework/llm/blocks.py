@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from wedgework.plans.scratch import scratch_path
+from wedgework.sources import files
+
 _BLOCK_BYTES = 1 << 20
+_contexts_with_package = WeakSet()
 
 ColumnFunction = Callable[[Column | str], Column]
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once per application, so it need not be installed there."""
+    if spark.sparkContext in _contexts_with_package:
+        return
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for source in package.rglob("*.py"):
+            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_path(spark, 'code')}.zip"
+    files.publish(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _contexts_with_package.add(spark.sparkContext)
+
+
 def per_block(function: Callable[[pa.Array], pa.Array], returns: str) -> ColumnFunction:
     """Apply ``function`` to about a megabyte of values at a time, or to one value that is larger.
 
@@ -26,6 +48,7 @@ def per_block(function: Callable[[pa.Array], pa.Array], returns: str) -> ColumnF
         for batch in batches:
             yield from map(function, _blocks(batch))
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 

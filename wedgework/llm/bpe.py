@@ -48,8 +48,9 @@ class BacktrackingEncoder:
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""):
         self._shift = _WORD_END if word_end else 0
-        symbols = {vocabulary[chr(letter)]: chr(letter) for letter in byte_of_letter()}
-        symbols |= {vocabulary[chr(letter) + word_end]: chr(letter + self._shift) for letter in byte_of_letter()}
+        letters = [chr(letter) for letter in byte_of_letter()]
+        symbols = {vocabulary[letter]: letter for letter in letters}
+        symbols |= {vocabulary[letter + word_end]: chr(ord(letter) + self._shift) for letter in letters}
         self._n_ids = max(vocabulary.values()) + 1
         self._rank = [-1] * self._n_ids
         self._halves: dict[int, tuple[int, int]] = {}
@@ -121,8 +122,8 @@ class _TextEncoder:
         self._encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         # Normal forms and letter classes differ between Unicode versions, so the library that defines the
         # file format cuts the words. It gets no vocabulary.
-        empty = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
-        cutter = Tokenizer.from_str(json.dumps(definition | empty))
+        steps = {name: definition[name] for name in ("normalizer", "pre_tokenizer")}
+        cutter = Tokenizer.from_str(json.dumps(steps | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = cutter.normalizer, cutter.pre_tokenizer
         self._special = {token["content"]: _packed([token["id"]]) for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -131,7 +132,7 @@ class _TextEncoder:
         self._chunks = BoundedCache(self._encode_chunk)
         self._words = BoundedCache(self._encode_word, capacity=680_000)
         if self._encode_text(_PROBE) != b"".join(map(self._encode_word, self._cut(_PROBE))):
-            raise ValueError("only tokenizers whose words are runs of letters, cut at white space, are supported")
+            raise ValueError("only tokenizers whose words are whole runs of letters are supported")
 
     def _cut(self, text: str) -> list[str]:
         normal = self._normalizer.normalize_str(text) if self._normalizer is not None else text

@@ -37,6 +37,7 @@ _MIN_BITS = 4
 _SCREENING_LOSS = 1e-6
 
 _TILE = ["table", "bucket", "low_block", "high_block"]
+_MEMBER = [*_TILE, "block", "vertex"]
 
 
 class HyperplaneTables:
@@ -46,15 +47,9 @@ class HyperplaneTables:
         generator = np.random.default_rng(seed)
         self._planes = generator.standard_normal((dimensions, _PLANES))
         n_bits = max(math.ceil(math.log2(max(n_vectors, 1) / _VECTORS_PER_BUCKET)), _MIN_BITS)
-
-        # For each number of differing bits: its chance at the threshold, and that one table then misses.
-        flip = math.acos(threshold) / math.pi
-        distances = range(_PLANES + 1)
-        chances = np.array([math.comb(_PLANES, d) * flip**d * (1 - flip) ** (_PLANES - d) for d in distances])
-        misses = np.array([1 - math.comb(_PLANES - d, n_bits) / math.comb(_PLANES, n_bits) for d in distances])
-        self.max_distance = next(d for d, share in enumerate(accumulate(chances)) if share > 1 - _SCREENING_LOSS)
-        self.n_tables = next(n for n in count(1) if (chances * misses**n)[: self.max_distance + 1].sum() <= 1 - recall)
-        self._masks = _packed(np.array([generator.permutation(_PLANES) < n_bits for _ in range(self.n_tables)]))
+        self.max_distance, self.n_tables = _reach(threshold, recall, n_bits)
+        chosen = [generator.permutation(_PLANES) < n_bits for _ in range(self.n_tables)]
+        self._masks = _packed(np.array(chosen))
 
     def signatures(self, vectors: pa.Array) -> pa.Array:
         """The signs of each vector, as a list of 64-bit words."""
@@ -62,8 +57,8 @@ class HyperplaneTables:
 
     def buckets(self, signature: str) -> Column:
         """The bucket of a signature in each table."""
-        masked = [[f"{signature}[{n}] & {word}L" for n, word in enumerate(mask)] for mask in self._masks.tolist()]
-        return F.array(*[F.expr(f"hash({', '.join(words)})") for words in masked])
+        masked = "hash(" + ", ".join(f"{signature}[{n}] & {{}}L" for n in range(_WORDS)) + ")"
+        return F.array(*[F.expr(masked.format(*mask)) for mask in self._masks.tolist()])
 
     def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the pairs in a tile that are to be verified there, and nowhere else."""
@@ -84,6 +79,19 @@ class HyperplaneTables:
         return left, right
 
 
+def _reach(threshold: float, recall: float, n_bits: int) -> tuple[int, int]:
+    """In how many bits the signatures of a pair at the threshold may differ, and the tables that find it."""
+    flip, distances = math.acos(threshold) / math.pi, range(_PLANES + 1)
+    chances = [math.comb(_PLANES, d) * flip**d * (1 - flip) ** (_PLANES - d) for d in distances]
+    misses = [1 - math.comb(_PLANES - d, n_bits) / math.comb(_PLANES, n_bits) for d in distances]
+    farthest = next(d for d, share in enumerate(accumulate(chances)) if share > 1 - _SCREENING_LOSS)
+
+    def missed_by(n_tables: int) -> float:
+        return sum(chances[d] * misses[d] ** n_tables for d in range(farthest + 1))
+
+    return farthest, next(n_tables for n_tables in count(1) if missed_by(n_tables) <= 1 - recall)
+
+
 def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
@@ -125,12 +133,14 @@ def embedding_groups(
         groups = duplicate_groups(classes.rows, found.selectExpr("vertex AS src", "root AS dst"))
         partners = found.groupBy("vertex").agg(F.sum("n_partners").alias("n_partners"))
         described = classes.rows.join(groups.rows, "vertex").join(partners, "vertex", "left")
-        figures = described.selectExpr("content", "n_rows - 1 + ifnull(n_partners, 0) AS n_links", "component_id")
+        n_links = F.expr("n_rows - 1 + ifnull(n_partners, 0)").alias("n_links")
+        figures = described.select("content", n_links, "component_id")
         members = lookup(vectors.rows.select("id", _content()), Sized(figures, groups.size), ["content"])
         linked = materialize(members.drop("content"))
         scratch.sweep(linked)
     component_id = F.coalesce("component_id", "id")
-    return embeddings.select(F.col(id_column).cast("long").alias("id")).join(linked.rows, "id", "left").select(
+    ids = embeddings.select(F.col(id_column).cast("long").alias("id"))
+    return ids.join(linked.rows, "id", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -140,7 +150,7 @@ def embedding_groups(
 
 def _content() -> Column:
     """128 bits that stand for a vector."""
-    return F.struct(mixed_hash(0, "vector").alias("low"), mixed_hash(1, "vector").alias("high")).alias("content")
+    return F.struct(*[mixed_hash(half, "vector").alias(half) for half in ("high", "low")]).alias("content")
 
 
 def _equal_vectors(vectors: Vectors, tables: HyperplaneTables) -> Saved:
@@ -156,7 +166,7 @@ def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float,
     """``vertex, root, n_partners``: a vector's links in one tile, and a vertex that they connect it to."""
 
     def with_candidates(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*tables.candidates(tile))).select([*_TILE, "block", "vertex"])
+        return tile.take(np.union1d(*tables.candidates(tile))).select(_MEMBER)
 
     def verify(tile: pa.Table) -> pa.Table:
         left, right = tables.candidates(tile)
@@ -167,11 +177,12 @@ def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float,
         vertices, n_rows, roots = tile["vertex"].to_numpy(), tile["n_rows"].to_numpy(), np.arange(len(matrix))
         unite(roots, left, right)
         n_partners = np.bincount(np.r_[left, right], n_rows[np.r_[right, left]], len(matrix)).astype(np.int64)
-        return pa.table({"vertex": vertices, "root": vertices[roots], "n_partners": n_partners}).filter(n_partners > 0)
+        found = pa.table({"vertex": vertices, "root": vertices[roots], "n_partners": n_partners})
+        return found.filter(n_partners > 0)
 
     n_tasks = shuffle_partitions(classes.rows.sparkSession)
     tiles = _tiles(classes.rows, tables, block_size).repartition(n_tasks, *_TILE)
-    wanted = tiles.groupBy(_TILE).applyInArrow(with_candidates, tiles.select(*_TILE, "block", "vertex").schema)
+    wanted = tiles.groupBy(_TILE).applyInArrow(with_candidates, tiles.select(_MEMBER).schema)
     loaded = wanted.join(classes.rows.select("vertex", "n_rows", "signature", "vector"), "vertex")
     grouped = loaded.repartition(n_tasks, *_TILE).groupBy(_TILE)
     return grouped.applyInArrow(verify, "vertex long, root long, n_partners long")
@@ -179,11 +190,12 @@ def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float,
 
 def _tiles(classes: DataFrame, tables: HyperplaneTables, block_size: int) -> DataFrame:
     """Each signature in every tile that it belongs to. A tile is two blocks, or the only one, of a bucket."""
-    hashed = classes.select("vertex", "signature", F.posexplode(tables.buckets("signature")).alias("table", "bucket"))
+    buckets = F.posexplode(tables.buckets("signature")).alias("table", "bucket")
+    hashed = classes.select("vertex", "signature", buckets)
     n_blocks = F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks")
     crowded = materialize(hashed.groupBy("table", "bucket").agg(n_blocks).where("n_blocks > 1"))
     counted = lookup(hashed, crowded, ["table", "bucket"], "left").fillna({"n_blocks": 1})
     placed = counted.withColumn("block", F.pmod(F.hash("vertex"), "n_blocks"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return paired.withColumns(ends).select(*_TILE, "block", "vertex", "signature")
+    return paired.withColumns(ends).select(*_MEMBER, "signature")

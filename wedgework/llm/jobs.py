@@ -6,7 +6,7 @@ import hashlib
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.literals import literal_table
@@ -82,15 +82,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity_model(docs, data_dir).score(docs, TOXICITY_THRESHOLD)
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", F.expr(_HELD_OUT).alias("held_out"), "score", predicted, "offending")
-
-
-_HELD_OUT = f"crc32(CAST(CAST(doc_id AS string) AS binary)) % {N_FOLDS} = {HELD_OUT_FOLD}"
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "offending")
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of ``labels.toxic`` for which a quarter of the documents is held out."""
-    return ToxicityModel.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({_HELD_OUT})"))
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return ToxicityModel.fit(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS == HELD_OUT_FOLD
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +143,8 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document encoded and decoded again, as checksums to compare with another tokenizer's output."""
     codec = BpeCodec(spark, tokenizer_file(BPE_TOKENIZER, tokenizer_dir))
     digests = per_block(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", digests(codec.round_trip("text")).alias("digests")).select("doc_id", "digests.*")
+    docs = read_table(spark, data_dir, "documents").withColumn("digests", digests(codec.round_trip("text")))
+    return docs.select("doc_id", "digests.*")
 
 
 def _digests(round_trips: pa.StructArray) -> pa.StructArray:

@@ -64,7 +64,8 @@ def drop_template_lines(
         uses = matched.rows.groupBy("template").agg(
             F.count("*").alias("n_texts"), F.min(F.struct("place", "key"))["key"].alias("first_key")
         )
-        doomed = lookup(matched.rows, materialize(uses.where(F.col("n_texts") >= min_documents)), ["template"])
+        recurring = materialize(uses.where(F.col("n_texts") >= min_documents))
+        doomed = lookup(matched.rows, recurring, ["template"])
         if keep_first is not None:
             doomed = doomed.where("key <> first_key")
         per_text = doomed.groupBy("key").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
@@ -104,7 +105,7 @@ def _match_templates(texts: DataFrame, min_documents: int, similarity: float, le
     # The leaf stands for all the leading tokens.
     may_vary = F.floor((F.size("fields") - 1 + leading_tokens) * (1 - similarity) + 1e-9)
     needed = F.greatest(F.size("fields") - may_vary, F.lit(1)).cast("int")
-    fields = lines.select("key", "place", "number", needed.alias("needed"), F.explode("fields").alias("field"))
+    fields = lines.withColumn("needed", needed).withColumn("field", F.explode("fields")).drop("fields")
     by_votes = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False).alias("by_votes")
     voted = lookup(fields, common, ["field"]).groupBy("key", "place", "number", "needed").agg(by_votes)
 

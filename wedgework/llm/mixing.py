@@ -134,8 +134,8 @@ def _share_out(sources: DataFrame, budget: float, max_epochs: float) -> Saved:
 
 def _schedule(docs: DataFrame, budget: float, seed: int) -> Saved:
     """``key, offset`` for every copy that the mix takes; the offset is the size of all that precedes it."""
-    n_epochs = F.ceil(F.col("target") / F.col("source_size"))
-    copies = docs.where("size > 0 AND target > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), n_epochs)))
+    epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")))
+    copies = docs.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
     shuffled = ["epoch", mixed_hash(f"mix:{seed}", "epoch", "key"), "key"]
     queued = running_totals(copies, shuffled, by=["queue"], served=F.col("size"))
     # A queue closes with the document that reaches its target, so none fills in for another's shortfall.

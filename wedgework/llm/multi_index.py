@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
@@ -40,7 +40,10 @@ _ENTRIES_PER_CELL = 48
 _MAX_CENTROIDS = 1024
 _LLOYD_STEPS = 12
 _QUERIES_PER_TILE = 4096
-_ROWS_AT_ONCE = 256
+_QUERIES_AT_ONCE = 256
+
+_PROBES = "array<struct<shard: long, cells: array<long>>>"
+_NEIGHBORS = "query_id long, id long, cell long, score double"
 
 
 class _Cells:
@@ -57,7 +60,7 @@ class _Cells:
 
     def nearest_first(self, query: list[float]) -> Iterator[tuple[int, int]]:
         """The cells that have entries, with their sizes, by rising summed distance from ``query``."""
-        distances = [-(centroids @ half) for centroids, half in zip(self.centroids, _halves(query), strict=True)]
+        distances = [-products for products in map(np.dot, self.centroids, _halves(query))]
         rows, columns = (np.argsort(half, kind="stable").tolist() for half in distances)
         down, across = (np.sort(half).tolist() for half in distances)
         heap = [(down[0] + across[0], 0, 0)]
@@ -111,6 +114,7 @@ class MultiIndex:
         seed: int = 0,
     ):
         require_positive(sample_size=sample_size, shard_size=shard_size)
+        spark = embeddings.sparkSession
         self._id_column, self._vector, self._seed = id_column, vector, seed
         vectors = comparable_vectors(one_row_per_id(embeddings, id_column), id_column, vector)
         self.size, self._dimensions = vectors.size, vectors.dimensions
@@ -126,9 +130,10 @@ class MultiIndex:
             counted = quantized.groupBy("cell").count().toArrow()
             sizes = np.zeros(n_centroids**2, np.int64)
             sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-            cells = self._cells = embeddings.sparkSession.sparkContext.broadcast(_Cells(centroids, sizes, shard_size))
-            shard = per_block(lambda entries: cells.value.shards(entries), "long")
-            self._entries = materialize(quantized.withColumn("shard", shard(F.struct("cell", mixed_hash(seed, "id")))))
+            cells = self._cells = spark.sparkContext.broadcast(_Cells(centroids, sizes, shard_size))
+            shard_of = per_block(lambda entries: cells.value.shards(entries), "long")
+            shard = shard_of(F.struct("cell", mixed_hash(seed, "id")))
+            self._entries = materialize(quantized.withColumn("shard", shard))
             scratch.sweep(self._entries)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, n_trials: int = 200) -> DataFrame:
@@ -145,7 +150,7 @@ class MultiIndex:
         asked, cells = materialize(self._usable(queries)), self._cells
         depth = max(self._depth_for(bounded_sample(asked, "id", n_trials, self._seed), k, recall), k + 1)
         log.info("Visiting %s of %s entries per query for a recall of %s", depth, self.size, recall)
-        route = per_value(lambda query: cells.value.probes(query, depth), "array<struct<shard: long, cells: array<long>>>")
+        route = per_value(lambda query: cells.value.probes(query, depth), _PROBES)
         return self._result(self._rerank(asked.rows.select("*", F.inline(route("vector"))), k))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
@@ -167,8 +172,9 @@ class MultiIndex:
         neighbors = self._rerank(self._to_every_shard(trials), k)
         targets = neighbors.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("cell").alias("cells"))
         cells = self._cells
-        depths = per_value(lambda trial: cells.value.depths(**trial), "array<long>")(F.struct("vector", "cells"))
-        needed = sorted(row.col for row in trials.join(targets, "id").select(F.explode(depths)).collect())
+        depths_of = per_value(lambda trial: cells.value.depths(**trial), "array<long>")
+        depths = trials.join(targets, "id").select(F.explode(depths_of(F.struct("vector", "cells"))))
+        needed = sorted(depth for (depth,) in depths.collect())
         return needed[math.ceil(recall * len(needed)) - 1] if needed else 0
 
     def _rerank(self, probes: DataFrame, k: int) -> DataFrame:
@@ -176,18 +182,18 @@ class MultiIndex:
 
         A shard that many queries probe is copied, so that a task gets one shard and one tile of queries.
         """
-        probes = materialize(probes).rows
+        probes, n_tasks = materialize(probes).rows, shuffle_partitions(probes.sparkSession)
         n_tiles = F.ceil(F.count("*") / _QUERIES_PER_TILE).alias("n_tiles")
         demand = Sized(probes.groupBy("shard").agg(n_tiles), self._n_shards)
 
-        def tiled(rows: DataFrame, tile: Column):
+        def tiled(rows: DataFrame, tile: Column) -> GroupedData:
             placed = lookup(rows, demand, ["shard"]).withColumn("tile", tile).drop("n_tiles")
-            return placed.repartition(shuffle_partitions(rows.sparkSession), "shard", "tile").groupBy("shard", "tile")
+            return placed.repartition(n_tasks, "shard", "tile").groupBy("shard", "tile")
 
         askers = tiled(probes, F.pmod(mixed_hash("tile", "id"), "n_tiles"))
         entries = tiled(self._entries.rows, F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         best = askers.cogroup(entries).applyInArrow(
-            lambda asking, held: _best_entries(asking, held, k), "query_id long, id long, cell long, score double"
+            lambda one, other: _best_entries(one, other, k), _NEIGHBORS
         )
         return top_k(best, k, [F.desc("score"), F.asc("id")], by=["query_id"])
 
@@ -223,23 +229,31 @@ def _best_entries(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
     if probes.num_rows and entries.num_rows:
         entries = entries.sort_by("cell")
-        ids, cells, vectors = entries["id"].to_numpy(), entries["cell"].to_numpy(), as_matrix(entries["vector"])
+        ids, cells = entries["id"].to_numpy(), entries["cell"].to_numpy()
+        vectors = as_matrix(entries["vector"])
         rounding = 1e-12 * np.abs(vectors).max()
-        for block in probes.combine_chunks().to_batches(_ROWS_AT_ONCE):
+        for block in probes.combine_chunks().to_batches(_QUERIES_AT_ONCE):
             queries = as_matrix(block["vector"])
             scores = _scores_in_cells(queries, block["cells"], vectors, cells)
             for query_id, query, rough in zip(block["id"].to_numpy(), queries, scores, strict=True):
                 rough[ids == query_id] = -np.inf
                 # A matrix product may round equal vectors differently, so the contenders are scored again.
-                floor = np.partition(rough, -min(k, len(rough)))[-min(k, len(rough))]
-                near = np.flatnonzero(rough > np.nextafter(floor - rounding * np.abs(query).sum(), -np.inf))
+                near = _contenders(rough, k, margin=rounding * np.abs(query).sum())
                 exact = (vectors[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -exact))[:k]
                 found.append((np.full(len(best), query_id), ids[near[best]], cells[near[best]], exact[best]))
     return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "id", "cell", "score"])
 
 
-def _scores_in_cells(queries: np.ndarray, visits: pa.ListArray, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _contenders(scores: np.ndarray, k: int, margin: float) -> np.ndarray:
+    """The positions of the finite scores that are at most ``margin`` below the ``k``-th best."""
+    place = max(len(scores) - k, 0)
+    return np.flatnonzero((scores >= np.partition(scores, place)[place] - margin) & (scores > -np.inf))
+
+
+def _scores_in_cells(
+    queries: np.ndarray, visits: pa.ListArray, vectors: np.ndarray, cells: np.ndarray
+) -> np.ndarray:
     """Inner products with entries that are sorted by cell; minus infinity outside the cells visited."""
     if visits.null_count:
         return queries @ vectors.T

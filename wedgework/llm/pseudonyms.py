@@ -151,7 +151,9 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
 _RESULT = "text string, pseudonyms array<struct<kind: string, start: int, end: int>>"
 
 
-def pseudonymize(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS), text: str = "text") -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS), text: str = "text"
+) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and the column ``pseudonyms``, which replaces one of that name.
 
     That column lists the ``kind`` of each, and its ``start`` and exclusive ``end`` in characters from 0. A
@@ -167,7 +169,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS
     return docs.withColumns({text: F.coalesce(result["text"], text), "pseudonyms": found})
 
 
-def restore(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS), text: str = "text") -> DataFrame:
+def restore(
+    docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(KINDS), text: str = "text"
+) -> DataFrame:
     """Undo :func:`pseudonymize` with the same key and kinds.
 
     This is exact unless a pseudonym happens to form another valid value with the digits next to it.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.literals import literal_table
-from wedgework.llm.blocks import per_value
+from wedgework.llm.blocks import per_value, ship_package
 from wedgework.llm.linking import duplicate_groups, unite
 from wedgework.llm.rows import attach, one_row_per_id, unpack
 from wedgework.llm.text import or_empty
@@ -134,11 +134,12 @@ def trie_links(leaves: Sized, max_distance: int) -> DataFrame:
         unfinished = pairs.rows.where(too_large)
         open_nodes = unfinished.select(F.explode(F.array("host", "guest")).alias("node")).distinct()
         below = materialize(below.join(build_side(Sized(open_nodes, nodes.size)), "node", "semi")).rows
+    ship_package(spark)
     return stack(tasks).mapInArrow(partial(_link_subtries, max_distance=max_distance), "src long, dst long")
 
 
 def _child_pairs(pairs: DataFrame, nodes: Saved, max_distance: int) -> DataFrame:
-    """``host, host_size, guest``: the pairs of ``nodes`` below ``pairs`` that are still within the distance."""
+    """``host, host_size, guest``: the pairs of ``nodes`` below ``pairs`` that are still close enough."""
     for side in ("host", "guest"):
         parent = F.shiftrightunsigned("node", _BITS_PER_PASS).alias(side)
         children = nodes.rows.select(parent, F.struct("size", "node").alias(f"{side}_child"))
@@ -186,7 +187,8 @@ def close_pairs(
         guest_cuts = guest_from, _first_with_bit(guests, guest_from, bit), guest_to
         children = []
         for left, right in ((0, 0), (0, 1), (1, 0), (1, 1)):
-            child = np.array([*host_cuts[left : left + 2], *guest_cuts[right : right + 2], errors + (left ^ right)])
+            ranges = *host_cuts[left : left + 2], *guest_cuts[right : right + 2]
+            child = np.array([*ranges, errors + (left ^ right)])
             alive = (child[0] < child[1]) & (child[2] < child[3]) & (child[4] <= max_distance)
             children.append(child.compress(alive & (child[0] <= child[2]) if same else alive, axis=1))
         pairs = np.hstack(children)

@@ -5,8 +5,8 @@ are words and their beginnings and endings. The document's score is the noisy-or
 the chance that every sentence is harmless (Viola, Platt and Zhang 2005). Training sees only the labels of
 documents, yet a single insult in a long text is found and pointed at.
 
-A cue that has harmless uses too means more among others, and less in a text long enough to hold one by chance.
-The logit of a sentence therefore adds these two figures of its context to the weights of its cues.
+A cue that has harmless uses too means more among others, and less in a text long enough to hold one by
+chance. The logit of a sentence therefore adds these two figures of its context to the weights of its cues.
 
 Spark picks the cues and extracts the bags from a bounded sample of labelled documents, on which the weights
 are then fitted. Scoring is a projection over whole texts: nothing is shuffled.
@@ -134,22 +134,17 @@ class ToxicityModel:
         penalty: float = 1.0,
         seed: int = 0,
     ) -> ToxicityModel:
-        """Learn from a random sample of at most ``max_documents`` labelled documents and ``max_bytes`` of text.
+        """Learn from a random sample of at most ``max_documents`` documents and ``max_bytes`` of text.
 
-        ``penalty`` draws each weight towards the lift of its cue. Null labels and ids are ignored, repeated ids
-        and texts count once, and a document is toxic if any of its labels is not 0.
-        Without toxic examples, or without any, the model finds everything harmless.
+        ``penalty`` draws each weight towards the lift of its cue. Null labels and ids are ignored, repeated
+        ids and texts count once, and a document is toxic if any of its labels is not 0. Without toxic
+        examples, or without any, the model finds everything harmless.
         """
         require_positive(max_documents=max_documents, max_bytes=max_bytes, max_cues=max_cues)
-        known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("boolean").alias("toxic")).dropna()
-        texts = docs.select(F.col(id_column).alias("id"), readable(text).alias("text"))
+        known = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "toxic").dropna()
+        texts = docs.select(id_column, readable(text)).toDF("id", "text")
         with ScratchScope() as scratch:
-            chosen = materialize(known.groupBy("id").agg(F.max("toxic").alias("toxic")))
-            chosen = F.broadcast(bounded_sample(chosen, "id", max_documents, seed))
-            joined = texts.join(chosen, "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
-            examples = materialize(joined.groupBy("text").agg(F.max("toxic").alias("toxic"))).rows
-            counted = running_totals(examples, [mixed_hash(seed, "text")], n_bytes=F.octet_length("text") + 1)
-            sample = materialize(counted.where(F.col("n_bytes") <= max_bytes)).rows
+            sample = _training_sample(texts, known, max_documents, max_bytes, seed)
             cues = _choose_cues(sample, max_cues)
             bags = _bags(sample, cues)
             scratch.sweep()
@@ -187,8 +182,9 @@ class ToxicityModel:
         score = _chance(_hazard(self.leak) + sum(hazards.values()))
         if score < threshold or not hazards:
             return score, []
-        worst = [each for each in hazards if _chance(hazards[each]) >= threshold] or [max(hazards, key=hazards.get)]
-        return score, [(*sentence.span(), _chance(hazards[sentence]), sentence[0]) for sentence in worst]
+        offending = [sentence for sentence, hazard in hazards.items() if _chance(hazard) >= threshold]
+        offending = offending or [max(hazards, key=hazards.get)]
+        return score, [(*sentence.span(), _chance(hazards[sentence]), sentence[0]) for sentence in offending]
 
 
 def _hazard(logit: float) -> float:
@@ -200,6 +196,16 @@ def _chance(hazard: float) -> float:
     return -math.expm1(-hazard)
 
 
+def _training_sample(texts: DataFrame, labels: DataFrame, n_texts: int, n_bytes: int, seed: int) -> DataFrame:
+    """``text, toxic, n_bytes`` for distinct labelled texts, with the running sum of their sizes."""
+    labelled = materialize(labels.groupBy("id").agg(F.max("toxic").alias("toxic")))
+    chosen = texts.join(F.broadcast(bounded_sample(labelled, "id", n_texts, seed)), "id")
+    one_per_id = chosen.groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    examples = materialize(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))).rows
+    counted = running_totals(examples, [mixed_hash(seed, "text")], n_bytes=F.octet_length("text") + 1)
+    return materialize(counted.where(F.col("n_bytes") <= n_bytes)).rows
+
+
 def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
     """The words, beginnings and endings that are the most clearly over-represented in toxic documents."""
     distinct_words = per_value(lambda text: list(set(_plain(text).split())), "array<string>")
@@ -210,7 +216,8 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
 
     affixes = [f"{end}(' ' || word || ' ', {n + 1})" for end in ("left", "right") for n in _AFFIX_LETTERS]
     cue = F.explode(F.array_distinct(F.array(*map(F.expr, ["' ' || word || ' '", *affixes]))))
-    cues = words.rows.withColumn("cue", cue).groupBy("cue").sum("n_toxic", "n_clean").toDF("cue", "toxic", "clean")
+    by_cue = words.rows.withColumn("cue", cue).groupBy("cue")
+    cues = by_cue.agg(F.sum("n_toxic").alias("toxic"), F.sum("n_clean").alias("clean"))
 
     def surprise(side: str, expected_share: float) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * expected_share
@@ -224,13 +231,13 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
 
 
 def _bags(sample: DataFrame, cues: Sequence[Cue]) -> pa.Table:
-    """``toxic, sentences`` per document, with the ``cues`` and the ``context`` of each sentence that has cues."""
+    """``toxic, sentences`` per document, with ``cues, context`` for each sentence that has cues."""
     finder = _CueFinder(cues)
     sentences = per_value(
         lambda text: [instance[1:] for instance in finder.instances(text)],
         "array<struct<cues: array<int>, context: array<double>>>",
     )
-    return sample.select("n_bytes", "toxic", sentences("text").alias("sentences")).toArrow().sort_by("n_bytes")
+    return sample.withColumn("sentences", sentences("text")).drop("text").toArrow().sort_by("n_bytes")
 
 
 def _fit_noisy_or(bags: pa.Table, lifts: list[float], penalty: float) -> np.ndarray:
@@ -238,7 +245,8 @@ def _fit_noisy_or(bags: pa.Table, lifts: list[float], penalty: float) -> np.ndar
     toxic, documents, n_cues = bags["toxic"].to_numpy(), bags["sentences"].combine_chunks(), len(lifts)
     cues, contexts = documents.flatten().flatten()
     document_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (documents, cues))
-    cue_of, context = cues.flatten().to_numpy(), contexts.flatten().to_numpy().reshape(-1, len(_CONTEXT_PRIOR))
+    cue_of = cues.flatten().to_numpy()
+    context = contexts.flatten().to_numpy().reshape(-1, len(_CONTEXT_PRIOR))
     prior = np.r_[lifts, _CONTEXT_PRIOR, _LEAK_PRIOR]
     pull = np.r_[np.full(n_cues, penalty), np.full(len(prior) - n_cues, _WEAK_PENALTY)]
 

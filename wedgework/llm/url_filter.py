@@ -73,9 +73,9 @@ class BlockedBloomFilter:
 
     def possible_hits(self, probes: DataFrame) -> DataFrame:
         """The probes whose ``host, path`` may be a key. Nothing is shuffled."""
-        all_set = reduce(operator.and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items()])
+        are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items()]
         joined = probes.withColumn("block", self._block()).join(F.broadcast(self._blocks), "block")
-        return joined.where(all_set).select(probes.columns)
+        return joined.where(reduce(operator.and_, are_set)).select(probes.columns)
 
 
 def judge_urls(
@@ -102,8 +102,9 @@ def judge_urls(
             raise ValueError(f"every verdict must be one of {VERDICTS}")
         probes = _prefixes(pages, url, listed.metrics["label_counts"], listed.metrics["path_lengths"])
         passed = BlockedBloomFilter(listed, bits_per_rule, max_blocks).possible_hits(probes)
-        hits = lookup(passed, _by_bytes(listed), ["host", "path"]).withColumn("rule", F.concat("host", "path"))
-        best = F.max(F.struct(F.length("rule"), F.length("host"), "verdict", "rule")).alias("best")
+        hits = lookup(passed, _by_bytes(listed), ["host", "path"])
+        rule = F.concat("host", "path")
+        best = F.max(F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))).alias("best")
         decided = hits.groupBy("key").agg(best).select("key", "best.rule", "best.verdict")
         winners = materialize(decided, n_bytes=total(F.octet_length("rule")))
         scratch.sweep(winners)
@@ -144,7 +145,9 @@ def _prefixes(pages: DataFrame, url: str, label_counts: list[int], path_lengths:
     def up_to(listed: list[int], most: Column) -> Column:
         return F.explode(F.filter(F.lit(sorted(listed)).cast("array<int>"), lambda value: value <= most))
 
-    urls = pages.select(_canonical_key(url).alias("key"), url_host(url).alias("host"), url_path(url).alias("path"))
+    urls = pages.select(_canonical_key(url), url_host(url), url_path(url)).toDF("key", "host", "path")
     shapes = urls.withColumn("n_labels", up_to(label_counts, F.size(F.split("host", r"\."))))
     shapes = shapes.withColumn("length", up_to(path_lengths, F.length("path")))
-    return shapes.selectExpr("key", "substring_index(host, '.', -n_labels) AS host", "left(path, length) AS path")
+    return shapes.selectExpr(
+        "key", "substring_index(host, '.', -n_labels) AS host", "left(path, length) AS path"
+    )
