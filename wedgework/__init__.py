@@ -5,13 +5,14 @@ from wedgework.operators.coloring import Coloring
 from wedgework.operators.graph import Graph
 from wedgework.operators.sketch import CountSketch, SketchSpec
 from wedgework.plans.scratch import ScratchScope
-from wedgework.validation import SettingsMismatch
+from wedgework.validation import InputChanged, SettingsMismatch
 
 __all__ = [
     "Coloring",
     "CountSketch",
     "Graph",
     "HashPair",
+    "InputChanged",
     "ScratchScope",
     "SettingsMismatch",
     "SketchSpec",
