@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wedgework.llm import jobs
 from wedgework.llm.bpe import BpeCodec
 from wedgework.llm.line_templates import drop_template_lines
+from wedgework.llm.rows import unpack
 from wedgework.llm.simhash import drop_near_duplicates
 from wedgework.llm.text import WORD
 from wedgework.llm.vocabularies import tokenizer_file
@@ -27,15 +28,16 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but their first text, and the documents that had no others.
 
-    A column ``n_chars`` is brought up to date where lines went. Null and empty texts pass unchanged.
+    ``n_chars`` is brought up to date where lines went. Null and empty texts pass unchanged.
     """
-    cleaned = drop_template_lines(docs.select("text", F.struct("*").alias("doc")), keep_first="doc.doc_id")
-    shortened = F.col("doc").withField("text", F.col("text"))
+    # The other columns travel in a struct, where the operator's counts cannot replace any of them.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = drop_template_lines(docs.select("text", others), keep_first="row.doc_id")
+    text, untouched = F.col("text"), F.col("n_dropped_lines") == 0
+    changes = {"text": text}
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    untouched = F.col("n_dropped_lines") == 0
-    left = cleaned.where(untouched | F.col("text").rlike(WORD))
-    return left.select(F.when(untouched, F.col("doc")).otherwise(shortened).alias("doc")).select("doc.*")
+        changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length(text))
+    return unpack(cleaned.where(untouched | text.rlike(WORD)), changes)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
