@@ -22,6 +22,7 @@ from wedgework.llm.token_counts import count_tokens
 from wedgework.llm.toxicity import ToxicityModel
 from wedgework.llm.url_filter import judge_urls
 from wedgework.llm.vocabularies import read_word_pieces, tokenizer_file
+from wedgework.plans.scratch import sweeping
 from wedgework.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,7 @@ PSEUDONYM_KEY_SETTING = "spark.wedgework.pseudonymSecret"
 _TRIAL_KEY = "for trials only"
 
 
+@sweeping
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     return standard_mix(read_table(spark, data_dir, "documents")).report()
@@ -128,12 +130,14 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
 
+@sweeping
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings of largest inner product for each one whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return MultiIndex(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), N_NEIGHBORS)
 
 
+@sweeping
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's group of near duplicates by cosine, and whether it is the one to keep."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
@@ -155,3 +159,17 @@ def _digests(round_trips: pa.StructArray) -> pa.StructArray:
         "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded],
     }
     return pa.record_batch(columns).to_struct_array()
+
+
+JOBS = (
+    source_mix,
+    word_piece_counts,
+    pseudonymized_documents,
+    toxicity_scores,
+    simhash_groups,
+    template_free_documents,
+    url_verdicts,
+    nearest_neighbors,
+    embedding_duplicates,
+    bpe_digests,
+)
