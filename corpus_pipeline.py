@@ -2,10 +2,17 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Its result
 is written as Parquet and read again as the next stage's ``docs``.
+
+All stages read whole texts of any length, treat a null text like an empty one, and turn an empty table into
+an empty one. All but the last pass every other column through, whatever its name, type or nulls.
+
+Usage: ``spark-submit corpus_pipeline.py <tables> <new folder for the result>``
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +28,18 @@ from wedgework.sources.tables import read_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the table ``labels`` and drop the documents that the model rejects."""
+    """Learn toxicity from the table ``labels`` and drop the documents that the model rejects.
+
+    Each row is judged by its text alone, so rows without an id or label, and repeated ones, are too.
+    """
     return jobs.toxicity_model(docs, sf_dir).drop_toxic(docs, jobs.TOXICITY_THRESHOLD)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but their first text, and the documents that had no others.
 
-    ``n_chars`` is brought up to date where lines went. Null and empty texts pass unchanged.
+    ``n_chars`` is brought up to date where lines went. Null and empty texts pass unchanged, and equal
+    texts count once and are treated alike.
     """
     # The other columns travel in a struct, where the operator's counts cannot replace any of them.
     others = F.struct("*").withField("text", F.lit("")).alias("row")
@@ -41,17 +52,27 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Rows without an id go, and of repeated ids one stays."""
+    """Keep the document with the smallest id of each SimHash group; all texts without words are one group.
+
+    Rows without an id go, and of the rows that share an id one stays.
+    """
     return drop_near_duplicates(docs, jobs.MAX_BIT_DISTANCE, jobs.SHINGLE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it; those without words never."""
+    """The documents in training order, each as often as the mix takes it, under its own id.
+
+    Those without words or without an id are never taken. A null source is a source of its own, rows that
+    share an id count once, and ties go to the smaller id.
+    """
     return jobs.standard_mix(docs).documents()
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, source, n_tokens, token_ids`` for each row, and the text that its ids are ``decoded`` to."""
+    """``doc_id, source, n_tokens, token_ids`` for each row, and the text that its ids are ``decoded`` to.
+
+    A text without words has no ids and decodes to the empty string. Repeated rows stay repeated.
+    """
     encoded = BpeCodec(spark, tokenizer_file(jobs.BPE_TOKENIZER)).round_trip("text")
     n_tokens = F.size("encoded.token_ids").cast("long").alias("n_tokens")
     return docs.withColumn("encoded", encoded).select("doc_id", "source", n_tokens, "encoded.*")
@@ -75,3 +96,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.sweep(written)
             docs = written.rows
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), tables).write.parquet(output)
