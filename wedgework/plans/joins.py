@@ -3,6 +3,8 @@
 A table is broadcast only if a proven bound on its size is small enough. Beyond that the join
 shuffles, and the rows of each hot key are spread over several tasks by salting. A shuffled join
 hashes while each task's share of the table is small too, and else sorts, which can spill.
+The salt is a hash of the row, so that a repeated task sends it to the same place; rows that are equal
+throughout share a shard, and are left to Spark's own splitting of skewed joins.
 
 Two session settings tune this:
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 import logging
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.functions.literals import literal_table
 from wedgework.functions.parsing import has_text, parse_edge
 from wedgework.plans.joins import lookup
 from wedgework.plans.scratch import Sized, materialize
@@ -69,7 +69,8 @@ def read_edge_lines(spark: SparkSession, path: str, name: str | None = None) ->
     else:
         dataset, names = F.lit(name), {name}
     # An empty file yields no row, so one blank line per dataset keeps it from going unreported.
-    blanks = literal_table(spark, [(each, "") for each in names], "dataset string, line string")
+    listed = spark.createDataFrame(pa.table({"dataset": pa.array(names, pa.string())}))
+    blanks = listed.withColumn("line", F.lit(""))
     return text.select(dataset.alias("dataset"), F.col("value").alias("line")).unionByName(blanks)
 
 
