@@ -46,9 +46,12 @@ def test_job_equals_its_sql(results, folders, name, tables):
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_job_without_sql_accepts_empty_input(results, name, tables):
-    one_row = {
+def test_job_without_sql_accepts_empty_input(results, folders, name, tables):
+    ranges = run_sql("SELECT range_id FROM item_ranges WHERE range_left <= range_right", folders[tables])
+    expected = {
+        "stream_range_estimates": [row | {"n_total": 0, "est_in_range": 0.0} for row in ranges.to_pylist()],
         "approx_triangle_count": [{"estimate": 0.0}],
         "approx_average_clustering": [{"n_vertices": 0, "est_avg_clustering": None}],
     }
-    assert results[name, tables].result().to_pylist() == one_row.get(name, [])
+    returned = results[name, tables].result().to_pylist()
+    assert sorted(returned, key=str) == sorted(expected.get(name, []), key=str)

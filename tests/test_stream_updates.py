@@ -16,6 +16,7 @@ from tests.building import HIGHEST, LOWEST, arrow_table, at, clique, table
 from tests.comparing import rows
 from wedgework.maintenance.growing_graph import GrowingGraph
 from wedgework.operators.sketch import SketchSpec
+from wedgework.plans import scratch
 from wedgework.sources.store import Store
 from wedgework.streaming.admission import CountsUntilThreshold, StreamLength
 from wedgework.streaming.frequencies import RecordDeduplicator, RunningHistogram
@@ -120,51 +121,67 @@ def test_the_number_of_state_partitions_is_saved(spark, path):
         RunningHistogram(spark, path, 1, 5, state_partitions=5)
 
 
-def rows_read_by(spark, action) -> int:
-    """The rows that Spark's scans deliver while ``action`` runs."""
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", group := f"measured-{random.random()}")
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(
-        history.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage)
-    )
+def rows_scanned(step: DataFrame) -> int:
+    """Run a plan without adaptive execution, and count the rows that its scans deliver."""
+    step.collect()
+    leaves = step._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.fixture
+def static_spark(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def watch_scans(monkeypatch) -> list[int]:
+    """A list that from now on gets the rows scanned for each table that is written."""
+    scanned, write = [], scratch.save
 
+    def count_and_write(step, *more, **metrics):
+        scanned.append(rows_scanned(step))
+        return write(step, *more, **metrics)
 
-def test_new_edges_read_only_their_own_vertices_and_graphs(spark, path):
-    store = Store(spark, path, {})
+    monkeypatch.setattr(scratch, "save", count_and_write)
+    monkeypatch.setattr("wedgework.sources.store.save", count_and_write)
+    return scanned
+
+
+def test_new_edges_read_only_their_own_vertices_and_graphs(static_spark, path, monkeypatch):
+    store = Store(static_spark, path, {})
     graphs = GrowingGraph(store, {"day": "int"})
 
-    def add(edges):
+    def add(day, n_edges, step):
+        numbers = static_spark.range(n_edges, numPartitions=1)
+        edges = numbers.selectExpr(f"{day} AS day", "id AS u", f"id + {step} AS v", "0 AS at")
         with store.commit() as commit:
             return graphs.add(edges, commit)[1]
 
-    def closes(edges, n_triangles):
-        assert add(edges).count() == n_triangles
+    add(day=1, n_edges=400_000, step=1)
+    scanned = watch_scans(monkeypatch)
 
-    add(spark.range(400_000, numPartitions=1).selectExpr("1 AS day", "id AS u", "id + 1 AS v", "0 AS at"))
-    one_edge = table(spark, [(1, 500, 502, 1)], "day int, u long, v long, at long")
-    other_day = spark.range(5000).selectExpr("2 AS day", "id AS u", "id + 2 AS v", "1 AS at")
+    # Four whole scans of the 800,000 stored directions and the degrees would be almost three million rows.
+    closed = add(day=1, n_edges=1, step=2)
+    assert 0 < sum(scanned) + rows_scanned(closed) < 300_000 and closed.count() == 1
+    scanned.clear()
+    closed = add(day=2, n_edges=5000, step=2)
+    assert 0 < sum(scanned) + rows_scanned(closed) < 100_000 and closed.count() == 0
 
-    # Four scans of the 800,000 stored directions and degrees would be about three million rows.
-    assert 0 < rows_read_by(spark, lambda: closes(one_edge, 1)) < 300_000
-    assert 0 < rows_read_by(spark, lambda: closes(other_day, 0)) < 100_000
 
-
-def test_an_old_resend_does_not_read_the_records_in_between(spark, path):
-    job = RecordDeduplicator(spark, path)
+def test_an_old_resend_does_not_read_the_records_in_between(static_spark, path, monkeypatch):
+    job = RecordDeduplicator(static_spark, path)
 
     def deliver(records):
         with job.store.commit() as commit:
             job.process(records.selectExpr("id AS record_id", "7L AS item"), commit)
 
-    deliver(spark.range(600_000))
-    assert 0 < rows_read_by(spark, lambda: deliver(table(spark, [(3,), (600_001,)], "id long"))) < 100_000
+    deliver(static_spark.range(600_000))
+    scanned = watch_scans(monkeypatch)
+    deliver(table(static_spark, [(3,), (600_001,)], "id long"))
+
+    assert 0 < sum(scanned) < 100_000
     assert rows(job.frequencies()) == [(7, 600_001, 1)]
 
 
