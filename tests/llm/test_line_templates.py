@@ -84,11 +84,10 @@ def test_the_first_of_many_near_copies_can_stay_whole(spark):
 
 
 def test_very_long_texts_and_lines(spark):
-    endless = "x" * 500_000 + "1 " + prose(3, 50_000)
-    texts = [f"Page {n}\nown {word}" for n, word in enumerate(words(4, 5))] + ["Page 7\n" * 50_000 + endless]
-    assert by_id(
-        drop_template_lines(documents(spark, texts)), "text", "n_dropped_lines"
-    )[-1] == (endless, 50_000)
+    long_text = "x" * 500_000 + "1 " + prose(3, 50_000) + "\nits own line" * 50_000
+    texts = [f"Page {n}\nown {word}" for n, word in enumerate(words(4, 5))] + ["Page 7\n" * 50_000 + long_text]
+    cleaned = drop_template_lines(documents(spark, texts)).where("length(text) > 100")
+    assert by_id(cleaned, "text", "n_dropped_lines") == [(long_text, 50_000)]
 
 
 def test_the_sample_documents(spark, larger_tables):

@@ -120,12 +120,17 @@ def _match_templates(texts: DataFrame, min_documents: int, similarity: float, le
 def _cut_lines(docs: DataFrame, text: str, cuts: Saved) -> DataFrame:
     table = sized_lists(cuts.rows, cuts.size, cuts.metrics["n_lines"])
     original = F.col("row")[text]
-    joined = attach(docs, content_key(text), table, "left").withColumn("lines", F.split(original, "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
-    cleaned = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    # As the argument of a lambda the lines are split once, even inside a filter that Spark pushes down.
+    split = F.split(original, "\n")
+    cleaned = F.transform(F.array(split), rejoined)[0]
     results = {
         text: F.when(F.isnull("numbers"), original).otherwise(cleaned),
-        "n_lines": F.when(original != "", F.size("lines")).otherwise(0).cast("long"),
+        "n_lines": F.when(original != "", F.size(split)).otherwise(0).cast("long"),
         "n_dropped_lines": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"),
     }
-    return unpack(joined, results)
+    return unpack(attach(docs, content_key(text), table, "left"), results)

@@ -136,9 +136,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from a random sample of at most ``max_documents`` documents and ``max_bytes`` of text.
 
-        ``penalty`` draws each weight towards the lift of its cue. Null labels and ids are ignored, repeated
-        ids and texts count once, and a document is toxic if any of its labels is not 0. Without toxic
-        examples, or without any, the model finds everything harmless.
+        The model has at most ``max_cues`` cues, and ``penalty`` draws each one's weight towards its lift.
+        Null labels and ids are ignored, repeated ids and texts count once, and a document is toxic if any of
+        its labels is not 0. Without toxic examples, or without any, the model finds everything harmless.
         """
         require_positive(max_documents=max_documents, max_bytes=max_bytes, max_cues=max_cues)
         known = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "toxic").dropna()
