@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_same_table, run_sql, sql_for
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from wedgework.jobs import all_jobs
+from wedgework.plans.scratch import ScratchScope
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if sql_for(job)]
@@ -29,7 +30,12 @@ def results(request, spark, folders):
     """The selected jobs, run a few at a time because each alone leaves most cores idle."""
 
     def run(name, tables):
-        return JOBS[name](spark, folders[tables]).toArrow()
+        with ScratchScope() as scratch:
+            result = JOBS[name](spark, folders[tables])
+            left_behind = set(scratch.made)
+            scratch.sweep(result)
+        assert tables == "empty" or set(scratch.made) == left_behind, "a scratch table is left unread"
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

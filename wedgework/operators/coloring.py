@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import (
@@ -28,7 +28,7 @@ from wedgework.functions.numeric import total
 from wedgework.operators.graph import Graph, edge_ends
 from wedgework.operators.triangles import edges_and_triangles, triangle_corners
 from wedgework.plans.scratch import Saved, materialize
-from wedgework.plans.shapes import running_totals, stack
+from wedgework.plans.shapes import stack
 from wedgework.validation import require_positive
 
 TRIPLE = ("c1", "c2", "c3")
@@ -51,7 +51,7 @@ class Coloring:
 def numbered_pairs(pairs: DataFrame, prime: int = DEFAULT_PRIME) -> Saved:
     """Hash parameters ``j, a, b``, reduced modulo ``prime`` and numbered ``run`` from 0 by ``j``."""
     reduced = pairs.select("j", *[F.pmod(name, F.lit(prime)).alias(name) for name in "ab"])
-    return materialize(running_totals(reduced, ["j"], run=F.lit(1)).withColumn("run", F.col("run") - 1))
+    return materialize(reduced.withColumn("run", F.row_number().over(Window.orderBy("j")).cast("long") - 1))
 
 
 def all_equal(first: Column, *others: Column) -> Column:
