@@ -67,6 +67,10 @@ def test_one_insult_is_located_at_the_end_of_a_very_long_text(spark, model):
         assert score > 0.8 and text[found.start : found.end] == found.sentence == insult
 
 
+def test_a_word_that_merely_begins_like_an_insult_is_harmless(model):
+    assert model.judge("A grumpy grumbler.", threshold=0.3) == model.judge("", threshold=0.3)
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "grumbuk", "grumbuk"]), "score")
     scores = by_id(model.score(docs), "score")

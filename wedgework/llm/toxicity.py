@@ -44,6 +44,8 @@ from wedgework.validation import require_positive
 _SENTENCE = re.compile(r"\S(?:[^.!?\n。！？]+|[.!?](?=\S))*[.!?。！？]?")
 _PUNCTUATION = re.compile(r"[^\w ]")
 _AFFIX_LETTERS = range(3, 9)
+# A beginning or ending that owes more of its uses to one word than this says nothing about other words.
+_MAX_SHARE_OF_ONE_WORD = 0.6
 
 # A cue must be this many times as frequent in toxic documents as in clean ones, and this significant by
 # its log-likelihood ratio.
@@ -217,7 +219,9 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
     affixes = [f"{end}(' ' || word || ' ', {n + 1})" for end in ("left", "right") for n in _AFFIX_LETTERS]
     cue = F.explode(F.array_distinct(F.array(*map(F.expr, ["' ' || word || ' '", *affixes]))))
     by_cue = words.rows.withColumn("cue", cue).groupBy("cue")
-    cues = by_cue.agg(F.sum("n_toxic").alias("toxic"), F.sum("n_clean").alias("clean"))
+    is_shared = (F.max("n_toxic") <= _MAX_SHARE_OF_ONE_WORD * F.sum("n_toxic")).alias("is_shared")
+    cues = by_cue.agg(F.sum("n_toxic").alias("toxic"), F.sum("n_clean").alias("clean"), is_shared)
+    cues = cues.where("is_shared OR cue LIKE ' % '")
 
     def surprise(side: str, expected_share: float) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * expected_share
