@@ -51,7 +51,7 @@ def test_clustered_vectors_of_any_length_are_found_in_few_cells(spark, caplog):
 
     with caplog.at_level("INFO", multi_index.__name__):
         found = rows(
-            MultiIndex(table, shard_size=500).search(table.where("vec_id % 15 = 0"), 10, n_trials=100)
+            MultiIndex(table, max_shard_size=500).search(table.where("vec_id % 15 = 0"), 10, n_trials=100)
         )
 
     assert recall(found, brute_force(matrix, range(0, 6000, 15), 10)) >= 0.9
@@ -66,7 +66,7 @@ def test_a_crowded_cell_ties_and_odd_rows(salting_spark, monkeypatch):
     table = embeddings(salting_spark, [*matrix.tolist(), *unusable_vectors(7)])
     nameless = table.limit(1).selectExpr("null", "embedding")
     table = with_clashing_columns(table.union(table.limit(5)).union(nameless), "vector", "cell")
-    index = MultiIndex(table, shard_size=32)
+    index = MultiIndex(table, max_shard_size=32)
     queries = table.where("vec_id % 4 = 0 OR vec_id >= 300")
 
     exact = brute_force(matrix, range(0, 300, 4), 5)

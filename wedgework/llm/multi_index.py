@@ -26,19 +26,21 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
+from wedgework.functions.numeric import floor_divide
 from wedgework.llm.blocks import per_block, per_value
 from wedgework.llm.rows import bounded_sample, one_row_per_id
 from wedgework.llm.vectors import as_matrix, comparable_vectors, usable_vectors
 from wedgework.plans.joins import lookup, shuffle_partitions
-from wedgework.plans.scratch import ScratchScope, Sized, materialize
+from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import top_k
 from wedgework.validation import require_positive
 
 log = logging.getLogger(__name__)
 
 _ENTRIES_PER_CELL = 48
-_MAX_CENTROIDS = 1024
+_MAX_CENTROIDS = 1000
 _LLOYD_STEPS = 12
+_MIN_SHARD_SIZE = 1024
 _QUERIES_PER_TILE = 4096
 _QUERIES_AT_ONCE = 256
 
@@ -53,10 +55,12 @@ class _Cells:
         self.centroids, self.sizes, self.shard_size = centroids, sizes, shard_size
         self.starts = np.cumsum(sizes) - sizes
 
-    def shards(self, entries: pa.StructArray) -> pa.Array:
-        """The shard of each ``cell, salt``; the salt picks a place within the cell."""
-        cells, salts = (field.to_numpy() for field in entries.flatten())
-        return pa.array((self.starts[cells] + salts % self.sizes[cells]) // self.shard_size)
+    def with_shards(self, entries: DataFrame) -> DataFrame:
+        """Add the ``shard`` of each entry, whose id picks a place within its ``cell``."""
+        layout = pa.table({"cell": np.arange(len(self.sizes)), "start": self.starts, "size": self.sizes})
+        placed = lookup(entries, Sized(entries.sparkSession.createDataFrame(layout), len(layout)), ["cell"])
+        place = F.col("start") + F.pmod(mixed_hash("place", "id"), "size")
+        return placed.select(*entries.columns, floor_divide(place, self.shard_size).alias("shard"))
 
     def nearest_first(self, query: list[float]) -> Iterator[tuple[int, int]]:
         """The cells that have entries, with their sizes, by rising summed distance from ``query``."""
@@ -110,31 +114,29 @@ class MultiIndex:
         id_column: str = "vec_id",
         vector: str = "embedding",
         sample_size: int = 32_768,
-        shard_size: int = 8192,
+        max_shard_size: int = 8192,
         seed: int = 0,
     ):
-        require_positive(sample_size=sample_size, shard_size=shard_size)
+        require_positive(sample_size=sample_size, max_shard_size=max_shard_size)
         spark = embeddings.sparkSession
         self._id_column, self._vector, self._seed = id_column, vector, seed
         vectors = comparable_vectors(one_row_per_id(embeddings, id_column), id_column, vector)
         self.size, self._dimensions = vectors.size, vectors.dimensions
+        per_task = math.ceil(self.size / shuffle_partitions(spark))
+        shard_size = min(max(per_task, _MIN_SHARD_SIZE), max_shard_size)
         self._n_shards = max(math.ceil(self.size / shard_size), 1)
 
         n_centroids = min(math.isqrt(self.size // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS, sample_size)
         sample = bounded_sample(vectors, "id", min(sample_size, 256 * n_centroids), seed).toArrow()
         points = as_matrix(sample["vector"]) if self.size else np.zeros((1, self._dimensions))
         centroids = [_k_means(half, n_centroids) for half in _halves(points)]
-        with ScratchScope() as scratch:
-            cell = per_block(partial(_quantize, centroids=centroids), "long")("vector")
-            quantized = materialize(vectors.rows.withColumn("cell", cell)).rows
-            counted = quantized.groupBy("cell").count().toArrow()
-            sizes = np.zeros(n_centroids**2, np.int64)
-            sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-            cells = self._cells = spark.sparkContext.broadcast(_Cells(centroids, sizes, shard_size))
-            shard_of = per_block(lambda entries: cells.value.shards(entries), "long")
-            shard = shard_of(F.struct("cell", mixed_hash(seed, "id")))
-            self._entries = materialize(quantized.withColumn("shard", shard))
-            scratch.sweep(self._entries)
+        cell = per_block(partial(_quantize, centroids=centroids), "long")("vector")
+        quantized = materialize(vectors.rows.withColumn("cell", cell)).rows
+        counted = quantized.groupBy("cell").count().toArrow()
+        sizes = np.zeros(n_centroids**2, np.int64)
+        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        cells = _Cells(centroids, sizes, shard_size)
+        self._entries, self._cells = cells.with_shards(quantized), spark.sparkContext.broadcast(cells)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, n_trials: int = 200) -> DataFrame:
         """``query_id, rank``, the neighbor's id and ``score`` for the ``k`` nearest found for each query.
@@ -191,7 +193,7 @@ class MultiIndex:
             return placed.repartition(n_tasks, "shard", "tile").groupBy("shard", "tile")
 
         askers = tiled(probes, F.pmod(mixed_hash("tile", "id"), "n_tiles"))
-        entries = tiled(self._entries.rows, F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        entries = tiled(self._entries, F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         best = askers.cogroup(entries).applyInArrow(
             lambda one, other: _best_entries(one, other, k), _NEIGHBORS
         )
