@@ -34,7 +34,10 @@ def test_crowds_copies_chains_and_odd_rows(either_spark):
     chain = [loners[0]]
     for _ in range(12):
         chain.append(turned(generator, chain[-1], 0.93))
-    crowd = turned(generator, np.tile(loners[1], (90, 1)), 0.99)
+    # Its outer members are linked to only some of the others.
+    crowd = turned(
+        generator, np.tile(loners[1], (100, 1)), np.repeat([[0.99], [0.97], [0.94]], [60, 35, 5], 0)
+    )
     matrix = np.vstack(
         [loners, chain, crowd, [crowd[0]] * 40, [loners[2]] * 3, 5 * loners[3:4], -loners[4:5]]
     )
@@ -43,7 +46,7 @@ def test_crowds_copies_chains_and_odd_rows(either_spark):
     nameless = table.limit(1).selectExpr("null", "embedding")
     table = with_clashing_columns(table.union(table.limit(5)).union(nameless), "vector", "kept")
 
-    assert rows(embedding_groups(table, block_size=40)) == brute_force(matrix, n_unusable=16)
+    assert rows(embedding_groups(table, recall=0.99999, block_size=30)) == brute_force(matrix, n_unusable=16)
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
@@ -60,6 +63,13 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert sum(n_links[:1000]) >= 995 and sum(n_links[1000:2000]) == 0
 
 
+def test_a_huge_crowd_is_not_compared_pair_by_pair(spark):
+    n = 60_000
+    noise = "transform(sequence(1, 8), i -> 1 + hash(id, i) / 5e10)"
+    groups = embedding_groups(spark.range(n).selectExpr("id AS vec_id", f"{noise} AS embedding"))
+    assert rows(groups.groupBy("n_links", "component_id").count()) == [(n - 1, 0, n)]
+
+
 def test_the_sample_embeddings(spark, sample_tables):
     matrix = np.array(run_sql("FROM embeddings ORDER BY vec_id", sample_tables)["embedding"].to_pylist())
     result = jobs.embedding_duplicates(spark, sample_tables)

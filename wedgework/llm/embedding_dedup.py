@@ -6,8 +6,9 @@ some of these bits. A pair is a candidate in the first table in which it shares
 signatures are far apart, and is linked if its exact cosine reaches the threshold.
 
 Equal vectors are hashed once. Only signatures are copied to every table, and a vector follows just to the
-buckets in which it has a candidate. A crowded bucket is cut into blocks, every two of which meet in a task.
-Pairs never become rows: a task returns a count and a spanning link per vector.
+buckets in which it has a candidate. A large bucket is cut into blocks, every two of which meet in a task,
+except those of one crowd (:mod:`.crowds`), whose links are counted by formula. Pairs never become rows: a
+task returns a count and a spanning link per vector.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
 from wedgework.llm.blocks import per_block
+from wedgework.llm.crowds import Crowds
 from wedgework.llm.linking import duplicate_groups, unite
 from wedgework.llm.rows import one_row_per_id
-from wedgework.llm.vectors import Vectors, as_lists, as_matrix, comparable_vectors
+from wedgework.llm.vectors import Vectors, as_lists, as_matrix, comparable_vectors, rescaled
 from wedgework.plans.joins import lookup, shuffle_partitions
 from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
 from wedgework.validation import require_positive
@@ -53,7 +55,7 @@ class HyperplaneTables:
 
     def signatures(self, vectors: pa.Array) -> pa.Array:
         """The signs of each vector, as a list of 64-bit words."""
-        return as_lists(_packed(_rescaled(vectors) @ self._planes > 0))
+        return as_lists(_packed(rescaled(vectors) @ self._planes > 0))
 
     def buckets(self, signature: str) -> Column:
         """The bucket of a signature in each table."""
@@ -68,7 +70,9 @@ class HyperplaneTables:
         distances = np.zeros((len(lows), len(highs)), np.uint16)
         for word in words:
             distances += np.bitwise_count(word[lows, None] ^ word[highs])
-        left, right = np.nonzero(distances <= self.max_distance)
+        crowds = tile["crowd"].fill_null(-1).to_numpy()
+        in_one_crowd = (crowds[lows, None] == crowds[highs]) & (crowds[highs] >= 0)
+        left, right = np.nonzero((distances <= self.max_distance) & ~in_one_crowd)
         distinct = (left < right) | (low != high)
         left, right = lows[left[distinct]], highs[right[distinct]]
         for mask in self._masks[:table].view(np.uint64):
@@ -96,12 +100,6 @@ def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Each vector over a power of two near its largest component: no cosine changes, and none overflows."""
-    matrix = as_matrix(vectors)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -109,27 +107,31 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector: str = "embedding",
     block_size: int = 768,
+    sample_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """One row per vector: its integer id, ``n_links``, ``component_id`` and ``kept``.
 
     A pair whose cosine is just ``threshold`` is found with the chance ``recall``, a closer one with more, and
     equal vectors always; no pair below it is linked. ``n_links`` counts the other vectors linked directly,
-    ``component_id`` is the smallest id that links reach, and the vector with that id is ``kept``.
+    ``component_id`` is the smallest id that links reach, and the vector with that id is ``kept``. A task
+    compares two blocks of about ``block_size`` vectors, and crowds are looked for among ``sample_size``.
 
     Vectors that are null or zero, hold null or non-finite components, or differ from the most common length
     link with nothing. Rows without an id are left out, rows that share an id count once, and other columns
     are ignored. An empty table gives no rows.
     """
-    require_positive(block_size=block_size)
+    require_positive(block_size=block_size, sample_size=sample_size)
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError(f"need 0 < threshold <= 1 and 0 < recall < 1, got {threshold} and {recall}")
     embeddings = one_row_per_id(embeddings, id_column)
     vectors = comparable_vectors(embeddings, id_column, vector)
     tables = HyperplaneTables(vectors.size, vectors.dimensions, threshold, recall, seed)
+    crowds = Crowds(vectors, threshold, sample_size, seed)
     with ScratchScope() as scratch:
-        classes = _equal_vectors(vectors, tables)
-        found = materialize(_verified_links(classes, tables, threshold, block_size)).rows
+        classes = _equal_vectors(vectors, tables, crowds)
+        compared = _verified_links(classes, tables, threshold, block_size)
+        found = materialize(compared.union(_links_within_crowds(classes.rows, crowds))).rows
         groups = duplicate_groups(classes.rows, found.selectExpr("vertex AS src", "root AS dst"))
         partners = found.groupBy("vertex").agg(F.sum("n_partners").alias("n_partners"))
         described = classes.rows.join(groups.rows, "vertex").join(partners, "vertex", "left")
@@ -153,13 +155,24 @@ def _content() -> Column:
     return F.struct(*[mixed_hash(half, "vector").alias(half) for half in ("high", "low")]).alias("content")
 
 
-def _equal_vectors(vectors: Vectors, tables: HyperplaneTables) -> Saved:
+def _equal_vectors(vectors: Vectors, tables: HyperplaneTables, crowds: Crowds) -> Saved:
     """One row per distinct vector, named ``vertex`` after the smallest id that has it."""
     classes = vectors.rows.groupBy(_content()).agg(
         F.min("id").alias("first_id"), F.count("*").alias("n_rows"), F.first("vector").alias("vector")
     )
-    signature = per_block(tables.signatures, "array<long>")("vector")
-    return materialize(classes.withColumns({"vertex": F.col("first_id"), "signature": signature}))
+    figures = {
+        "vertex": F.col("first_id"),
+        "signature": per_block(tables.signatures, "array<long>")("vector"),
+        "crowd": per_block(crowds.of, "int")("vector"),
+    }
+    return materialize(classes.withColumns(figures))
+
+
+def _links_within_crowds(classes: DataFrame, crowds: Crowds) -> DataFrame:
+    """``vertex, root, n_partners``: each member of a crowd is linked to all the others."""
+    totals = classes.groupBy("crowd").agg(F.min("vertex").alias("root"), F.sum("n_rows").alias("n_members"))
+    members = lookup(classes, Sized(totals, len(crowds.centers) + 1), ["crowd"])
+    return members.selectExpr("vertex", "root", "n_members - n_rows AS n_partners")
 
 
 def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float, block_size: int) -> DataFrame:
@@ -170,7 +183,7 @@ def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float,
 
     def verify(tile: pa.Table) -> pa.Table:
         left, right = tables.candidates(tile)
-        matrix = _rescaled(tile["vector"])
+        matrix = rescaled(tile["vector"])
         lengths = np.linalg.norm(matrix, axis=1)
         close = (matrix @ matrix.T)[left, right] / (lengths[left] * lengths[right]) >= threshold
         left, right = left[close], right[close]
@@ -183,7 +196,7 @@ def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float,
     n_tasks = shuffle_partitions(classes.rows.sparkSession)
     tiles = _tiles(classes.rows, tables, block_size).repartition(n_tasks, *_TILE)
     wanted = tiles.groupBy(_TILE).applyInArrow(with_candidates, tiles.select(_MEMBER).schema)
-    loaded = wanted.join(classes.rows.select("vertex", "n_rows", "signature", "vector"), "vertex")
+    loaded = wanted.join(classes.rows.drop("content", "first_id"), "vertex")
     grouped = loaded.repartition(n_tasks, *_TILE).groupBy(_TILE)
     return grouped.applyInArrow(verify, "vertex long, root long, n_partners long")
 
@@ -191,11 +204,28 @@ def _verified_links(classes: Saved, tables: HyperplaneTables, threshold: float,
 def _tiles(classes: DataFrame, tables: HyperplaneTables, block_size: int) -> DataFrame:
     """Each signature in every tile that it belongs to. A tile is two blocks, or the only one, of a bucket."""
     buckets = F.posexplode(tables.buckets("signature")).alias("table", "bucket")
-    hashed = classes.select("vertex", "signature", buckets)
-    n_blocks = F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks")
-    crowded = materialize(hashed.groupBy("table", "bucket").agg(n_blocks).where("n_blocks > 1"))
-    counted = lookup(hashed, crowded, ["table", "bucket"], "left").fillna({"n_blocks": 1})
-    placed = counted.withColumn("block", F.pmod(F.hash("vertex"), "n_blocks"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    hashed = classes.select("vertex", "signature", "crowd", buckets)
+    sized = lookup(hashed, _large_buckets(hashed, block_size), ["table", "bucket"], "left")
+    n_mixed, n_blocks = (F.coalesce(name, F.lit(1)) for name in ("n_mixed", "n_blocks"))
+    in_crowd, salt = F.col("crowd") == F.col("largest_crowd"), F.hash("vertex")
+    block = F.when(in_crowd, n_mixed + F.pmod(salt, n_blocks - n_mixed)).otherwise(F.pmod(salt, n_mixed))
+    n_met = F.when(in_crowd, n_mixed).otherwise(n_blocks)
+    placed = sized.where(n_met > 0).withColumn("block", block)
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return paired.withColumns(ends).select(*_MEMBER, "signature")
+    return paired.withColumns(ends).select(*_MEMBER, "signature", "crowd")
+
+
+def _large_buckets(hashed: DataFrame, block_size: int) -> Saved:
+    """The buckets of ``n_blocks`` > 1, whose blocks from ``n_mixed`` on hold their ``largest_crowd``."""
+    sizes = hashed.groupBy("table", "bucket", "crowd").count().groupBy("table", "bucket")
+    largest = F.max(F.when(F.isnotnull("crowd"), F.struct("count", "crowd")))
+    n_crowded = F.coalesce(largest["count"], F.lit(0))
+    n_mixed = F.ceil((F.sum("count") - n_crowded) / block_size)
+    buckets = sizes.agg(
+        F.sum("count").alias("size"),
+        largest["crowd"].alias("largest_crowd"),
+        n_mixed.cast("int").alias("n_mixed"),
+        (n_mixed + F.ceil(n_crowded / block_size)).cast("int").alias("n_blocks"),
+    )
+    return materialize(buckets.where(F.col("size") > block_size).drop("size"))

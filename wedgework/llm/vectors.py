@@ -40,6 +40,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).astype(kind)
 
 
+def rescaled(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Each vector over a power of two near its largest component: no cosine changes, and none overflows."""
+    matrix = as_matrix(lists)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
