@@ -25,6 +25,8 @@ from wedgework.validation import require_positive
 _VARIABLE_SIGN = r"[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VARIABLE_SIGN}))\S+"
 _WILDCARD = "<*>"
+# A line without these characters has no variable token and no white space but blanks.
+_NOT_PLAIN = r"[0-9@:\x09-\x0D]"
 
 
 def drop_template_lines(
@@ -77,7 +79,8 @@ def drop_template_lines(
 def _tokens(line: Column) -> Column:
     masked = F.regexp_replace(line, _VARIABLE_TOKEN, _WILDCARD)
     use_mask = line.rlike(_VARIABLE_SIGN) & masked.rlike(r"\p{L}")
-    return F.regexp_extract_all(F.when(use_mask, masked).otherwise(line), F.lit(WORD), 0)
+    by_pattern = F.regexp_extract_all(F.when(use_mask, masked).otherwise(line), F.lit(WORD), 0)
+    return F.when(line.rlike(_NOT_PLAIN), by_pattern).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
 def _fields(tokens: Column, leading_tokens: int, max_fields: int) -> Column:
