@@ -31,9 +31,7 @@ def plain_cleaning(texts):
         common = sorted((votes[field] for field in fields if votes[field] >= 5), reverse=True)
         if not fields or len(common) < needed:
             return None
-        return frozenset(
-            field for field in fields if votes[field] >= 5 and 2 * votes[field] > common[needed - 1]
-        )
+        return frozenset(field for field in fields if votes[field] >= common[needed - 1])
 
     uses = Counter(each for lines in parsed.values() for each in set(map(template, lines)) - {None})
     return [
@@ -71,6 +69,12 @@ def test_lines_that_differ_only_in_their_variable_fields_go(either_spark):
     assert [text for text, *_ in result[6:]] == ODD_TEXTS
 
 
+def test_a_field_is_variable_even_if_one_value_prevails(spark):
+    own = [prose(n, 5) for n in range(7)]
+    texts = [f"Edited by {'bob' if n == 6 else 'alice'} today\n{own[n]}" for n in range(7)]
+    assert by_id(drop_template_lines(documents(spark, texts)), "text") == own
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_template(spark):
     listed = [(None, "the same text")] * 9 + [(1, "once more\n" * 9)] * 2
     cleaned = drop_template_lines(table(spark, listed, "doc_id long, text string"))
@@ -85,7 +89,9 @@ def test_the_first_of_many_near_copies_can_stay_whole(spark):
 
 def test_very_long_texts_and_lines(spark):
     long_text = "x" * 500_000 + "1 " + prose(3, 50_000) + "\nits own line" * 50_000
-    texts = [f"Page {n}\nown {word}" for n, word in enumerate(words(4, 5))] + ["Page 7\n" * 50_000 + long_text]
+    texts = [
+        f"Page {n}\nown {word}" for n, word in enumerate(words(4, 5))
+    ] + ["Page 7\n" * 50_000 + long_text]
     cleaned = drop_template_lines(documents(spark, texts)).where("length(text) > 100")
     assert by_id(cleaned, "text", "n_dropped_lines") == [(long_text, 50_000)]
 

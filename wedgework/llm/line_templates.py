@@ -6,7 +6,7 @@ fields on which many documents agree are constant and the others are generalized
 of a line is its template, so "Posted by Ann on 3 May" and "Posted by Bo on 17 May" share one.
 
 The fields are put to a vote instead of merging the lines one by one. The result thus does not depend on the
-order of the rows, and a leaf that holds much of the corpus is only a large count. Only hashes are shuffled.
+order of the rows, and a leaf that holds much of the corpus is only a large count of hashes.
 """
 
 from __future__ import annotations
@@ -112,9 +112,9 @@ def _match_templates(texts: DataFrame, min_documents: int, similarity: float, le
     by_votes = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False).alias("by_votes")
     voted = lookup(fields, common, ["field"]).groupBy("key", "place", "number", "needed").agg(by_votes)
 
-    # A value of a variable field may be common too, but it has far fewer votes than the constant fields.
+    # A value of a variable field may be common too, but it has fewer votes than the constant fields.
     support = F.element_at("by_votes", F.col("needed"))["count"]
-    constants = F.filter("by_votes", lambda field: 2 * field["count"] > support)
+    constants = F.filter("by_votes", lambda field: field["count"] >= support)
     template = F.xxhash64(constants["field"]).alias("template")
     matched = voted.where("size(by_votes) >= needed").groupBy("key", "place", template)
     return materialize(matched.agg(F.collect_list("number").alias("numbers")))
