@@ -29,6 +29,8 @@ VALUES = [
     ("date", "2024-02-29"),
     ("date", "02/29/2024"),
     ("date", "29.02.2024"),
+    ("date", "25/12/1999"),
+    ("date", "3/7/1985"),
     ("email", "Jo.Doe+7@mail3.example.com"),
 ]
 LOOKALIKES = "4111111111111112 DE00370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29"

@@ -28,7 +28,7 @@ from wedgework.llm.feistel import Permutation
 _SIGN = re.compile("[0-9@]")
 _LINE = re.compile(".+")
 _ALPHANUMERIC = re.compile("[0-9A-Za-z]")
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 # The values that a part of an IPv4 address may have, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -116,14 +116,25 @@ def _ipv4(value: str, permute: Permutation) -> str | None:
 
 
 def _date(value: str, permute: Permutation) -> str | None:
-    order = "Ymd" if value[:4].isdigit() else "mdY" if "/" in value else "dmY"
-    parts = dict(zip(order, map(int, re.split("[-/.]", value)), strict=True))
+    order = _date_order(value)
+    written = dict(zip(order, re.split("[-/.]", value), strict=True))
     try:
-        day = date(parts["Y"], parts["m"], parts["d"]).toordinal()
+        day = date(**{name: int(digits) for name, digits in written.items()})
     except ValueError:
         return None
-    (day,) = _permute_parts([day], [range(_FIRST_DAY, _LAST_DAY + 1)], permute, "date")
-    return _laid_out_like(value, date.fromordinal(day).strftime("%" + "%".join(order)))
+    # Move on until a date can be written with as many digits, and is then read in the same order.
+    while True:
+        day = date.fromordinal(_permute_parts([day.toordinal()], [_DAYS], permute, "date")[0])
+        digits = "".join(str(getattr(day, name)).zfill(len(written[name])) for name in order)
+        if len(digits) == len(_compact(value)) and _date_order(_laid_out_like(value, digits)) == order:
+            return _laid_out_like(value, digits)
+
+
+def _date_order(value: str) -> tuple[str, str, str]:
+    first = int(re.split("[-/.]", value)[0])
+    if first > 99:
+        return "year", "month", "day"
+    return ("month", "day", "year") if "/" in value and first <= 12 else ("day", "month", "year")
 
 
 def _email(value: str, permute: Permutation) -> str | None:
@@ -140,7 +151,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "date": (rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR}|\d\d\.\d\d\.{_YEAR}", _date),
+    "date": (rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d?/\d\d?/{_YEAR}|\d\d?\.\d\d?\.{_YEAR}", _date),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}(?![-/]\d)",
@@ -159,7 +170,7 @@ def pseudonymize(
     That column lists the ``kind`` of each, and its ``start`` and exclusive ``end`` in characters from 0. A
     value that fails its validation stays. A card keeps its first digit, an IBAN its country and a mail
     address its top-level domain. Dates lie in 1900 to 2099 and read as year-month-day, year/month/day,
-    month/day/year or day.month.year.
+    day.month.year or month/day/year; the last as day/month/year if it begins with more than 12.
 
     A null text stays null and, like an empty one, has no pseudonyms. Texts may have any length. Every row is
     treated on its own, so repeated rows stay and an empty table stays empty.
