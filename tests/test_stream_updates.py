@@ -12,11 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import HIGHEST, LOWEST, arrow_table, at, clique, table
+from tests.building import HIGHEST, LOWEST, arrow_table, at, clique, star, table
 from tests.comparing import rows
 from wedgework.maintenance.growing_graph import GrowingGraph
 from wedgework.operators.sketch import SketchSpec
 from wedgework.plans import scratch
+from wedgework.plans.joins import BROADCAST_ROWS
 from wedgework.sources.store import Store
 from wedgework.streaming.admission import CountsUntilThreshold, StreamLength
 from wedgework.streaming.frequencies import RecordDeduplicator, RunningHistogram
@@ -170,6 +171,17 @@ def test_new_edges_read_only_their_own_vertices_and_graphs(static_spark, path, m
     assert 0 < sum(scanned) + rows_scanned(closed) < 100_000 and closed.count() == 0
 
 
+def test_a_new_edge_between_hubs_has_more_wedges_than_can_be_broadcast(spark, path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS, 500)
+    store = Store(session, path, {})
+    for edges in ([*star(-2, range(600)), *star(-1, range(300, 900))], [(-2, -1)]):
+        with store.commit() as commit:
+            arrivals = table(session, edges, "u long, v long").selectExpr("*", "0 AS at")
+            _, closed = GrowingGraph(store).add(arrivals, commit)
+    assert rows(closed.select("c")) == [(n,) for n in range(300, 600)]
+
+
 def test_an_old_resend_does_not_read_the_records_in_between(static_spark, path, monkeypatch):
     job = RecordDeduplicator(static_spark, path)
 

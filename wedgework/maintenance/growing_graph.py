@@ -2,7 +2,7 @@
 
 Edges are stored in both directions and sorted by a bucket of their first vertex, beside the degrees of the
 vertices. An update reads only the buckets of its own vertices, and lists the neighbors of just the end of
-lower degree of each new edge. A hub's list is at most filtered while it is read, and is never moved.
+lower degree of each new edge. While the new edges can be broadcast, all else is filtered out on reading.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import total
 from wedgework.operators.graph import arcs, degrees, edge_ends, lookup_vertices, ordered_ends
-from wedgework.plans.joins import build_side, lookup, not_yet_stored, sized, stored_rows_for
+from wedgework.plans.joins import build_side, fits_broadcast, lookup, not_yet_stored, sized, stored_rows_for
 from wedgework.plans.pruning import bucket_of, in_buckets
 from wedgework.plans.scratch import Saved, Sized, materialize
 from wedgework.plans.shapes import stack
@@ -42,7 +42,7 @@ class GrowingGraph:
 
         Each new triangle ``a, b, c`` is returned once, with the greatest ``at`` of its new edges.
         """
-        by = self._by
+        by, spark = self._by, edges.sparkSession
         arrivals = materialize(
             edges,
             graphs=F.collect_set(bucket_of(*by)),
@@ -69,6 +69,8 @@ class GrowingGraph:
         sides = self._named(stack([at_low_ends, new_arcs]), "a", "c", "at AS ac")
         wedges = Sized(lookup(sides, new, [*by, "a"]).where("b <> c"), directed.metrics["n_wedges"])
         closing = self._named(stack([at_high_ends, new_arcs]), "b", "c", "at AS bc")
+        if fits_broadcast(spark, new.size) and not fits_broadcast(spark, wedges.size):
+            closing = stored_rows_for(closing, new, [*by, "b"])
         triangles = closing.join(build_side(wedges), [*by, "b", "c"])
         return new_edges, triangles.where(_came_earlier("ac") & _came_earlier("bc")).select(*by, *"abc", "at")
 
