@@ -3,13 +3,14 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import table
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, rows, run_sql
 from tests.llm.corpora import by_id, with_clashing_columns
-from wedgework.llm import jobs
+from wedgework.llm import jobs, url_filter
 from wedgework.llm.url_filter import BlockedBloomFilter, judge_urls
-from wedgework.plans.scratch import Sized
+from wedgework.plans.scratch import Sized, sweeping
 
 RULES = "host string, path string, verdict string"
 JUDGED = {
@@ -65,11 +66,31 @@ def test_many_rules_against_trying_each(spark, max_blocks):
 
 def test_the_filter_passes_every_key_and_few_others(spark):
     probes = spark.range(220_000).selectExpr("id", "concat('host', id) AS host", "'/' AS path")
-    passed = BlockedBloomFilter(Sized(probes.where("id < 20000"), 20_000)).possible_hits(probes)
+    bloom = BlockedBloomFilter(Sized(probes.where("id < 20000"), 20_000))
+    passed = bloom.with_possible_hits(probes, F.array(F.struct("host", "path"))).where("size(hits) = 1")
     assert passed.where("id < 20000").count() == 20_000
     assert 0 < passed.where("id >= 20000").count() < 400
 
 
+def test_only_suspects_are_joined_and_they_share_their_decision(salting_spark, monkeypatch):
+    joins, join = [], url_filter.lookup
+    monkeypatch.setattr(url_filter, "lookup", lambda *sides: joins.append(sides) or join(*sides))
+    url = "concat('http://site', id, if(id % 3 = 0, '.net/', '.info/'), id) AS url"
+    rules = table(salting_spark, [("net", "/", "block")], RULES)
+
+    judged = sweeping(judge_urls)(salting_spark.range(3000).selectExpr(url), rules)
+
+    suspects, decisions, *_ = joins[-1]
+    assert (suspects.count(), decisions.rows.count()) == (1000, 1)
+    assert rows(judged.groupBy("verdict").count()) == [("allow", 2000), ("block", 1000)]
+
+
+def test_the_filter_is_not_copied_into_the_rows(either_spark, capsys):
+    judge_urls(pages(either_spark, ["http://a.org/"]), table(either_spark, jobs.URL_RULES, RULES)).explain()
+    plan = capsys.readouterr().out
+    assert "Subquery" in plan and "_blocks#" not in plan
+
+
 def test_odd_rules_and_empty_tables(spark):
     urls = pages(spark, ["http://a.net", None])
     rules = table(spark, [(None, "/", "block"), ("", "", "block"), *[("NET", None, "block")] * 2], RULES)

@@ -1,37 +1,38 @@
 """Judging URLs by a list of rules, behind a blocked Bloom filter, in DataFrame functions alone.
 
-A rule is a canonical URL prefix: a host and the start of a path. Each URL is expanded to those of its own
-prefixes that a rule could be. They are tested against a Bloom filter of the rules, in which all bits of a
-key lie in one block, so a test is a single lookup (Putze, Sanders and Singler 2007). Only the few that pass
-reach the exact hash join with the list, which removes the false positives.
-
-The filter has a fixed greatest size and is broadcast. The list may have any size.
+A rule is a canonical URL prefix: a host and the start of a path. Each URL is expanded, within its row, to
+those of its own prefixes that a rule could be. They are tested against a Bloom filter of the rules, in which
+all bits of a key lie in one block, so a test is a single lookup (Putze, Sanders and Singler 2007). Only the
+few that pass reach the exact hash join with the list, which removes the false positives.
+
+Pages with the same possible hits share one decision, so a rule that fits a third of the web is joined once.
+A page without a possible hit is never shuffled. The filter has a fixed greatest size and goes to every task;
+the list may have any size.
 """
 
 from __future__ import annotations
 
 import math
-import operator
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
+from wedgework.functions.literals import literal_structs
 from wedgework.functions.numeric import power_of_two, total
-from wedgework.llm.rows import attach, unpack
+from wedgework.llm.rows import unpack
 from wedgework.llm.text import content_key, or_empty
-from wedgework.plans.joins import lookup
-from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
+from wedgework.plans.joins import fits_broadcast, lookup
+from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize, save, scratch_path
+from wedgework.plans.shapes import stack
 from wedgework.validation import require_positive
 
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A block is eight 64-bit words, and a key sets one bit in each.
-_WORDS = [f"word_{number}" for number in range(8)]
-_BLOCK_BITS = 64 * len(_WORDS)
+_WORDS = 8
 _BYTES_PER_PLAIN_ROW = 32
 
 
@@ -50,7 +51,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 class BlockedBloomFilter:
-    """A Bloom filter of rows ``host, path``, as a table of at most ``max_blocks`` blocks of 64 bytes.
+    """A Bloom filter of rows ``host, path``, in at most ``max_blocks`` blocks of 64 bytes.
 
     At 16 bits per key about one absent key in 1,000 passes. More keys than the blocks have room for only
     raise that share.
@@ -58,24 +59,38 @@ class BlockedBloomFilter:
 
     def __init__(self, keys: Sized, bits_per_key: int = 16, max_blocks: int = 1 << 19):
         require_positive(bits_per_key=bits_per_key, max_blocks=max_blocks)
-        self.n_blocks = min(max(math.ceil(keys.size * bits_per_key / _BLOCK_BITS), 1), max_blocks)
-        words = [F.bit_or(bit).alias(word) for word, bit in self._bits().items()]
-        self._blocks = keys.rows.groupBy(self._block().alias("block")).agg(*words)
+        spark = keys.rows.sparkSession
+        self.n_blocks = min(max(math.ceil(keys.size * bits_per_key / (64 * _WORDS)), 1), max_blocks)
+        hashed = keys.rows.select(self._hash(F.struct("host", "path")).alias("hash"))
+        placed = hashed.withColumn("block", self._block(F.col("hash")))
+        bits = [power_of_two(self._bit(F.col("hash"), F.lit(number))) for number in range(_WORDS)]
+        words = F.array(*[F.coalesce(F.bit_or(bit), F.lit(0)) for bit in bits]).alias("words")
+        blocks = stack([placed, spark.range(self.n_blocks).toDF("block")]).groupBy("block").agg(words)
+        # Only a subquery reads this table. A sweep would not see that, so it is not offered to one.
+        saved = save(blocks, scratch_path(spark, "bloom-filter")).rows
+        self._blocks = saved.agg(F.sort_array(F.collect_list(F.struct("block", "words")))["words"])
+
+    @staticmethod
+    def _hash(key: Column) -> Column:
+        return mixed_hash("bits", key["host"], key["path"])
 
-    def _block(self) -> Column:
-        return F.pmod(mixed_hash("block", "host", "path"), F.lit(self.n_blocks))
+    def _block(self, hashed: Column) -> Column:
+        return F.pmod(mixed_hash("block", hashed), F.lit(self.n_blocks)).cast("int")
 
     @staticmethod
-    def _bits() -> dict[str, Column]:
-        hashed = mixed_hash("bits", "host", "path")
-        places = [F.shiftrightunsigned(hashed, 6 * number).bitwiseAND(63) for number in range(len(_WORDS))]
-        return {word: power_of_two(place) for word, place in zip(_WORDS, places, strict=True)}
+    def _bit(hashed: Column, word_number: Column) -> Column:
+        return F.call_function("shiftrightunsigned", hashed, 6 * word_number).bitwiseAND(63).cast("int")
+
+    def with_possible_hits(self, rows: DataFrame, probes: Column) -> DataFrame:
+        """Add ``hits``: those of an array of structs ``host, path`` that may be keys. Nothing is shuffled."""
+
+        def all_bits_set(hashed: Column) -> Column:
+            # The blocks are named just once, so Spark reads them in place and copies them into no row.
+            block = F.get("_blocks", self._block(hashed))
+            return F.array_min(F.transform(block, lambda word, n: F.bit_get(word, self._bit(hashed, n)))) == 1
 
-    def possible_hits(self, probes: DataFrame) -> DataFrame:
-        """The probes whose ``host, path`` may be a key. Nothing is shuffled."""
-        are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items()]
-        joined = probes.withColumn("block", self._block()).join(F.broadcast(self._blocks), "block")
-        return joined.where(reduce(operator.and_, are_set)).select(probes.columns)
+        hits = F.filter(probes, lambda probe: F.exists(F.array(self._hash(probe)), all_bits_set))
+        return rows.withColumn("_blocks", self._blocks.scalar()).withColumn("hits", hits).drop("_blocks")
 
 
 def judge_urls(
@@ -100,26 +115,18 @@ def judge_urls(
         listed = _canonical_rules(rules)
         if unlisted not in VERDICTS or listed.metrics["n_invalid"]:
             raise ValueError(f"every verdict must be one of {VERDICTS}")
-        probes = _prefixes(pages, url, listed.metrics["label_counts"], listed.metrics["path_lengths"])
-        passed = BlockedBloomFilter(listed, bits_per_rule, max_blocks).possible_hits(probes)
-        hits = lookup(passed, _by_bytes(listed), ["host", "path"])
-        rule = F.concat("host", "path")
-        best = F.max(F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))).alias("best")
-        decided = hits.groupBy("key").agg(best).select("key", "best.rule", "best.verdict")
-        winners = materialize(decided, n_bytes=total(F.octet_length("rule")))
-        scratch.sweep(winners)
-    address = F.col("row")[url]
+        packed = pages.select(F.struct("*").alias("row"), F.col(url).alias("url"))
+        bloom = BlockedBloomFilter(listed, bits_per_rule, max_blocks)
+        screened = bloom.with_possible_hits(packed, _prefixes("url", listed.metrics["shapes"]))
+        decisions = _best_rules(screened.select("hits").distinct(), listed)
+        scratch.sweep(decisions)
     results = {
-        "host": url_host(address),
-        "path": url_path(address),
+        "host": url_host("url"),
+        "path": url_path("url"),
         "rule": F.col("rule"),
         "verdict": F.coalesce("verdict", F.lit(unlisted)),
     }
-    return unpack(attach(pages, _canonical_key(url), _by_bytes(winners), "left"), results)
-
-
-def _canonical_key(url: str) -> Column:
-    return content_key(F.concat(url_host(url), url_path(url)))
+    return unpack(_with_decisions(screened, _by_bytes(decisions)), results)
 
 
 def _by_bytes(table: Saved) -> Sized:
@@ -127,27 +134,62 @@ def _by_bytes(table: Saved) -> Sized:
     return Sized(table.rows, table.size + table.metrics["n_bytes"] // _BYTES_PER_PLAIN_ROW)
 
 
+def _shape(host: Column, path: Column) -> Column:
+    return F.struct(F.size(F.split(host, r"\.")).alias("n_labels"), F.length(path).alias("length"))
+
+
 def _canonical_rules(rules: DataFrame) -> Saved:
-    """The distinct rules, with the shapes that occur among them; n bytes of rules have about sqrt(2n)."""
+    """The distinct rules, with the few ``shapes`` that occur among them: host labels and length of path."""
     canonical = [_lower_ascii(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict"]
     return materialize(
         rules.where("host <> ''").select(canonical).distinct(),
         n_invalid=F.count_if(~or_empty("verdict").isin(*VERDICTS)),
         n_bytes=total(F.octet_length(F.concat("host", "path"))),
-        label_counts=F.collect_set(F.size(F.split("host", r"\."))),
-        path_lengths=F.collect_set(F.length("path")),
+        shapes=F.collect_set(_shape(F.col("host"), F.col("path"))),
     )
 
 
-def _prefixes(pages: DataFrame, url: str, label_counts: list[int], path_lengths: list[int]) -> DataFrame:
-    """``key, host, path``: each URL cut down to every listed number of host labels and length of path."""
+def _prefixes(url: str, shapes: list[tuple[int, int]]) -> Column:
+    """An array of ``host, path``: the URL cut down to each of the ``shapes`` that it is long enough for."""
+    listed = literal_structs(sorted(shapes), "n_labels int, length int")
 
-    def up_to(listed: list[int], most: Column) -> Column:
-        return F.explode(F.filter(F.lit(sorted(listed)).cast("array<int>"), lambda value: value <= most))
+    def cut_down(whole: Column) -> Column:
+        def fits(shape: Column) -> Column:
+            return (shape.n_labels <= whole.shape.n_labels) & (shape.length <= whole.shape.length)
 
-    urls = pages.select(_canonical_key(url), url_host(url), url_path(url)).toDF("key", "host", "path")
-    shapes = urls.withColumn("n_labels", up_to(label_counts, F.size(F.split("host", r"\."))))
-    shapes = shapes.withColumn("length", up_to(path_lengths, F.length("path")))
-    return shapes.selectExpr(
-        "key", "substring_index(host, '.', -n_labels) AS host", "left(path, length) AS path"
-    )
+        def prefix(shape: Column) -> Column:
+            domain = F.call_function("substring_index", whole.host, F.lit("."), -shape.n_labels)
+            return F.struct(domain.alias("host"), F.left(whole.path, shape.length).alias("path"))
+
+        return F.transform(F.filter(listed, fits), prefix)
+
+    # As the argument of a lambda the URL is parsed once, however many shapes there are.
+    host, path = url_host(url), url_path(url)
+    parsed = F.struct(host.alias("host"), path.alias("path"), _shape(host, path).alias("shape"))
+    return F.flatten(F.transform(F.array(parsed), cut_down))
+
+
+def _key_of_hits() -> Column:
+    return content_key(F.to_json("hits")).alias("key")
+
+
+def _best_rules(suspicions: DataFrame, listed: Saved) -> Saved:
+    """``key, rule, verdict`` for each array of possible ``hits`` among which there is a true one."""
+    probes = suspicions.select(_key_of_hits(), F.inline_outer("hits"))
+    hits = lookup(probes, _by_bytes(listed), ["host", "path"])
+    rule = F.concat("host", "path")
+    best = F.max(F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))).alias("best")
+    decided = hits.groupBy("key").agg(best).select("key", "best.rule", "best.verdict")
+    return materialize(decided, n_bytes=total(F.octet_length("rule")))
+
+
+def _with_decisions(screened: DataFrame, decisions: Sized) -> DataFrame:
+    """``row, url, rule, verdict``. If the decisions are too many to broadcast, only suspects are shuffled."""
+
+    def decided(pages: DataFrame) -> DataFrame:
+        return lookup(pages.select(_key_of_hits(), "row", "url"), decisions, ["key"], "left").drop("key")
+
+    if fits_broadcast(screened.sparkSession, decisions.size):
+        return decided(screened)
+    cleared = screened.where("size(hits) = 0").selectExpr("row", "url", "null AS rule", "null AS verdict")
+    return decided(screened.where("size(hits) > 0")).unionByName(cleared)
