@@ -71,6 +71,17 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark):
     assert len(per_task) == 3 and max(count for _, count in per_task) < 150
 
 
+def test_lookup_spreads_rows_that_are_equal_throughout(spark):
+    session = session_with_limit(spark, 0)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies, (_, values) = session.range(900, numPartitions=30).selectExpr("id % 1 AS key"), skewed(session)
+
+    joined = lookup(copies, Sized(values, 450), ["key"]).withColumn("task", F.spark_partition_id())
+
+    counts = [count for _, count in rows(joined.groupBy("task").count())]
+    assert sum(counts) == 900 and max(counts) <= 450
+
+
 @pytest.mark.parametrize("k", [2, 1001])
 def test_top_k_per_group(spark, k):
     numbers = spark.range(4000).withColumn("g", F.col("id") % 2)

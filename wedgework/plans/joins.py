@@ -3,8 +3,8 @@
 A table is broadcast only if a proven bound on its size is small enough. Beyond that the join
 shuffles, and the rows of each hot key are spread over several tasks by salting. A shuffled join
 hashes while each task's share of the table is small too, and else sorts, which can spill.
-The salt is a hash of the row, so that a repeated task sends it to the same place; rows that are equal
-throughout share a shard, and are left to Spark's own splitting of skewed joins.
+The salt is a hash of the row and of the partition that it comes from. Even rows that are equal throughout are
+thus spread, and a repeated task sends each row to the same place in whatever order it reads them.
 
 Two session settings tune this:
 
@@ -181,7 +181,7 @@ def _salted_join(
     rows: DataFrame, table: Sized, on: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
     shards = F.coalesce("_shards", F.lit(1))
-    one_shard = F.pmod(row_hash(rows), shards).alias("_shard")
+    one_shard = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), shards).alias("_shard")
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     spread = rows.join(hot, on, "left").select(*rows.columns, one_shard)
     copies = table.rows.join(hot, on, "left").select(*table.rows.columns, every_shard)
