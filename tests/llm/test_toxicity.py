@@ -86,6 +86,13 @@ def test_the_model_depends_on_neither_layout_nor_repeats(spark, model):
     assert ToxicityModel.fit(docs.union(docs).repartition(7), training_labels(spark)) == model
 
 
+def test_neither_foreign_labels_nor_a_giant_text_crowd_out_the_examples(spark, model):
+    giants = spark.range(302, 310).selectExpr("id", "repeat(concat(id, ' '), 50000)")
+    labels = training_labels(spark).union(spark.range(1000, 50_000).selectExpr("id", "0"))
+    docs = documents(spark, training_texts()).union(giants)
+    assert ToxicityModel.fit(docs, labels, max_documents=310, max_bytes=150_000) == model
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]], ids=["no labels", "no toxic ones"])
 def test_without_toxic_examples_everything_is_harmless(spark, labels):
     docs = documents(spark, training_texts())

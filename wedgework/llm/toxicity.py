@@ -36,6 +36,7 @@ from wedgework.functions.numeric import total
 from wedgework.llm.blocks import per_value
 from wedgework.llm.rows import bounded_sample
 from wedgework.llm.text import readable
+from wedgework.plans.joins import lookup
 from wedgework.plans.scratch import ScratchScope, materialize
 from wedgework.plans.shapes import running_totals
 from wedgework.validation import require_positive
@@ -140,7 +141,8 @@ class ToxicityModel:
 
         The model has at most ``max_cues`` cues, and ``penalty`` draws each one's weight towards its lift.
         Null labels and ids are ignored, repeated ids and texts count once, and a document is toxic if any of
-        its labels is not 0. Without toxic examples, or without any, the model finds everything harmless.
+        its labels is not 0. Labels without a document, and a text that alone exceeds ``max_bytes``, take no
+        room in the sample. Without toxic examples, or without any, the model finds everything harmless.
         """
         require_positive(max_documents=max_documents, max_bytes=max_bytes, max_cues=max_cues)
         known = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "toxic").dropna()
@@ -201,8 +203,10 @@ def _chance(hazard: float) -> float:
 def _training_sample(texts: DataFrame, labels: DataFrame, n_texts: int, n_bytes: int, seed: int) -> DataFrame:
     """``text, toxic, n_bytes`` for distinct labelled texts, with the running sum of their sizes."""
     labelled = materialize(labels.groupBy("id").agg(F.max("toxic").alias("toxic")))
-    chosen = texts.join(F.broadcast(bounded_sample(labelled, "id", n_texts, seed)), "id")
-    one_per_id = chosen.groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    present = materialize(lookup(texts.select("id"), labelled, ["id"]).distinct())
+    chosen = texts.join(F.broadcast(bounded_sample(present, "id", n_texts, seed)), "id")
+    affordable = chosen.where(F.octet_length("text") < n_bytes)
+    one_per_id = affordable.groupBy("id", "toxic").agg(F.min("text").alias("text"))
     examples = materialize(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))).rows
     counted = running_totals(examples, [mixed_hash(seed, "text")], n_bytes=F.octet_length("text") + 1)
     return materialize(counted.where(F.col("n_bytes") <= n_bytes)).rows
