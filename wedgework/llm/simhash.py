@@ -76,20 +76,9 @@ def near_duplicate_groups(
     Rows without an id are left out, rows that share an id count once, and other columns are ignored. An
     empty table gives no rows.
     """
-    if not 0 <= max_distance < _BITS:
-        raise ValueError(f"max_distance must be from 0 to {_BITS - 1}, got {max_distance}")
-    with ScratchScope() as scratch:
-        hashed = [F.col(id_column).alias("id"), fingerprint(text, shingle_words).alias("vertex")]
-        prints = materialize(one_row_per_id(docs, id_column).select(hashed))
-        sizes = [F.min("id").alias("first_id"), F.count("*").alias("n_rows")]
-        leaves = materialize(prints.rows.groupBy("vertex").agg(*sizes))
-        groups = duplicate_groups(leaves.rows, trie_links(leaves, max_distance))
-        scratch.sweep(prints, groups)
-    return lookup(prints.rows, groups, ["vertex"], "left").select(
-        F.col("id").alias(id_column),
-        F.lower(F.lpad(F.hex("vertex"), 16, "0")).alias("fingerprint"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
+    hashed = one_row_per_id(docs, id_column).select(id_column, fingerprint(text, shingle_words))
+    in_hex = F.lower(F.lpad(F.hex("vertex"), 16, "0")).alias("fingerprint")
+    return _grouped(hashed, max_distance).select(F.col("id").alias(id_column), in_hex, "component_id")
 
 
 def drop_near_duplicates(
@@ -101,14 +90,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each of the :func:`near_duplicate_groups`, with all its columns."""
     docs = one_row_per_id(docs, id_column)
-    texts = docs.select(F.col(id_column).alias("key"), or_empty(text).alias("text"))
     with ScratchScope() as scratch:
-        groups = near_duplicate_groups(texts, max_distance, shingle_words, id_column="key")
-        surplus = materialize(groups.where("key <> component_id").select("key"))
+        groups = _grouped(docs.select(id_column, fingerprint(text, shingle_words)), max_distance)
+        surplus = materialize(groups.where("id <> component_id").selectExpr("id AS key"))
         scratch.sweep(surplus)
     return unpack(attach(docs, id_column, surplus, "anti"))
 
 
+def _grouped(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """``id, vertex, component_id`` for rows of a unique id and a fingerprint."""
+    if not 0 <= max_distance < _BITS:
+        raise ValueError(f"max_distance must be from 0 to {_BITS - 1}, got {max_distance}")
+    with ScratchScope() as scratch:
+        prints = materialize(hashed.toDF("id", "vertex"))
+        sizes = [F.min("id").alias("first_id"), F.count("*").alias("n_rows")]
+        leaves = materialize(prints.rows.groupBy("vertex").agg(*sizes))
+        groups = duplicate_groups(leaves.rows, trie_links(leaves, max_distance))
+        scratch.sweep(prints, groups)
+    grouped = lookup(prints.rows, groups, ["vertex"], "left")
+    return grouped.withColumn("component_id", F.coalesce("component_id", "id"))
+
+
 def trie_links(leaves: Sized, max_distance: int) -> DataFrame:
     """Rows ``src, dst`` that connect the distinct fingerprints ``vertex`` just as all close pairs do."""
     spark = leaves.rows.sparkSession
