@@ -93,6 +93,18 @@ def test_neither_foreign_labels_nor_a_giant_text_crowd_out_the_examples(spark, m
     assert ToxicityModel.fit(docs, labels, max_documents=310, max_bytes=150_000) == model
 
 
+def test_rare_toxicity_is_learned_from_a_small_sample_at_its_true_rate(spark):
+    generator = random.Random(3)
+    # One text in 500 is toxic, and half of those for no visible reason.
+    texts = [sentence(generator, *["grumbuk"] * (n % 1000 == 0)) for n in range(20_000)]
+    labels = table(spark, [(n, int(n % 500 == 0)) for n in range(20_000)], LABELS)
+
+    fitted = ToxicityModel.fit(documents(spark, texts), labels, max_documents=400)
+
+    assert fitted.judge(sentence(generator, "grumbuk"), threshold=0.3)[0] > 0.8
+    assert fitted.judge(sentence(generator), threshold=0.3)[0] == pytest.approx(0.001, rel=0.2)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]], ids=["no labels", "no toxic ones"])
 def test_without_toxic_examples_everything_is_harmless(spark, labels):
     docs = documents(spark, training_texts())

@@ -37,7 +37,7 @@ from wedgework.llm.blocks import per_value
 from wedgework.llm.rows import bounded_sample
 from wedgework.llm.text import readable
 from wedgework.plans.joins import lookup
-from wedgework.plans.scratch import ScratchScope, materialize
+from wedgework.plans.scratch import ScratchScope, Sized, materialize
 from wedgework.plans.shapes import running_totals
 from wedgework.validation import require_positive
 
@@ -63,6 +63,8 @@ _CONTEXT_PRIOR = (-3.0, 0.0, 0.0)
 _LEAK_PRIOR = -7.0
 _WEAK_PENALTY = 0.3
 _STEPS = 300
+# However rare toxic documents are, they may fill this share of the training sample.
+_TOXIC_QUOTA = 0.1
 
 _VERDICT = "score double, offending array<struct<start: int, end: int, score: double, sentence: string>>"
 
@@ -139,6 +141,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from a random sample of at most ``max_documents`` documents and ``max_bytes`` of text.
 
+        Rare toxic documents get a tenth of the sample, and the clean ones then weigh that much more.
         The model has at most ``max_cues`` cues, and ``penalty`` draws each one's weight towards its lift.
         Null labels and ids are ignored, repeated ids and texts count once, and a document is toxic if any of
         its labels is not 0. Labels without a document, and a text that alone exceeds ``max_bytes``, take no
@@ -201,17 +204,33 @@ def _chance(hazard: float) -> float:
 
 
 def _training_sample(texts: DataFrame, labels: DataFrame, n_texts: int, n_bytes: int, seed: int) -> DataFrame:
-    """``text, toxic, n_bytes`` for distinct labelled texts, with the running sum of their sizes."""
+    """``text, toxic, weight, n_bytes`` for distinct labelled texts, with the running sum of their sizes."""
     labelled = materialize(labels.groupBy("id").agg(F.max("toxic").alias("toxic")))
-    present = materialize(lookup(texts.select("id"), labelled, ["id"]).distinct())
-    chosen = texts.join(F.broadcast(bounded_sample(present, "id", n_texts, seed)), "id")
+    present = lookup(texts.select("id"), labelled, ["id"]).distinct()
+    chosen = texts.join(F.broadcast(_draw_by_class(present, n_texts, seed)), "id")
     affordable = chosen.where(F.octet_length("text") < n_bytes)
-    one_per_id = affordable.groupBy("id", "toxic").agg(F.min("text").alias("text"))
-    examples = materialize(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))).rows
+    one_per_id = affordable.groupBy("id", "label").agg(F.min("text").alias("text"))
+    one_per_text = one_per_id.groupBy("text").agg(F.max("label").alias("label"))
+    examples = materialize(one_per_text.select("text", "label.*")).rows
     counted = running_totals(examples, [mixed_hash(seed, "text")], n_bytes=F.octet_length("text") + 1)
     return materialize(counted.where(F.col("n_bytes") <= n_bytes)).rows
 
 
+def _draw_by_class(labels: DataFrame, at_most: int, seed: int) -> DataFrame:
+    """``id, label`` for a sample of ``labels``; a label's ``weight`` restores the share of its class."""
+    known = materialize(labels, n_toxic=F.count_if("toxic"))
+    n_toxic, n_clean = known.metrics["n_toxic"], known.size - known.metrics["n_toxic"]
+    toxic_drawn = min(n_toxic, math.ceil(at_most * max(n_toxic / max(known.size, 1), _TOXIC_QUOTA)))
+    clean_drawn = min(n_clean, at_most - toxic_drawn)
+    clean_weight = n_clean * toxic_drawn / (n_toxic * clean_drawn) if n_toxic and clean_drawn else 1.0
+
+    def draw(toxic: bool, size: int, n_drawn: int, weight: float) -> DataFrame:
+        drawn = bounded_sample(Sized(known.rows.where(F.col("toxic") == toxic), size), "id", n_drawn, seed)
+        return drawn.select("id", F.struct("toxic", F.lit(weight).alias("weight")).alias("label"))
+
+    return draw(True, n_toxic, toxic_drawn, 1.0).union(draw(False, n_clean, clean_drawn, clean_weight))
+
+
 def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
     """The words, beginnings and endings that are the most clearly over-represented in toxic documents."""
     distinct_words = per_value(lambda text: list(set(_plain(text).split())), "array<string>")
@@ -239,7 +258,7 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> list[Cue]:
 
 
 def _bags(sample: DataFrame, cues: Sequence[Cue]) -> pa.Table:
-    """``toxic, sentences`` per document, with ``cues, context`` for each sentence that has cues."""
+    """``toxic, weight, sentences`` per document, with ``cues, context`` for each sentence that has cues."""
     finder = _CueFinder(cues)
     sentences = per_value(
         lambda text: [instance[1:] for instance in finder.instances(text)],
@@ -253,7 +272,7 @@ def _fit_noisy_or(bags: pa.Table, lifts: list[float], penalty: float) -> np.ndar
     toxic, documents, n_cues = bags["toxic"].to_numpy(), bags["sentences"].combine_chunks(), len(lifts)
     cues, contexts = documents.flatten().flatten()
     document_of, sentence_of = (pc.list_parent_indices(lists).to_numpy() for lists in (documents, cues))
-    cue_of = cues.flatten().to_numpy()
+    cue_of, importance = cues.flatten().to_numpy(), bags["weight"].to_numpy()
     context = contexts.flatten().to_numpy().reshape(-1, len(_CONTEXT_PRIOR))
     prior = np.r_[lifts, _CONTEXT_PRIOR, _LEAK_PRIOR]
     pull = np.r_[np.full(n_cues, penalty), np.full(len(prior) - n_cues, _WEAK_PENALTY)]
@@ -262,7 +281,8 @@ def _fit_noisy_or(bags: pa.Table, lifts: list[float], penalty: float) -> np.ndar
         logits = np.r_[np.bincount(sentence_of, weights[cue_of]) + context @ weights[n_cues:-1], weights[-1]]
         hazards = np.logaddexp(0, logits)
         chances = -np.expm1(-hazards)
-        blame = 1 + toxic / np.expm1(-np.bincount(document_of, hazards[:-1], len(toxic)) - hazards[-1])
+        of_document = np.bincount(document_of, hazards[:-1], len(toxic)) + hazards[-1]
+        blame = importance * (1 + toxic / np.expm1(-of_document))
         of_sentence = blame[document_of] * chances[:-1]
         of_cue = np.bincount(cue_of, of_sentence[sentence_of], n_cues)
         return np.r_[of_cue, of_sentence @ context, chances[-1] * blame.sum()] + pull * (weights - prior)
