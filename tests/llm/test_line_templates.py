@@ -16,10 +16,8 @@ def plain_fields(line):
     tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
     masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
     tokens = masked if any(letter.isalpha() for letter in "".join(masked)) else tokens
-    leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
-    n = min(len(rest), 8)
-    runs = [(leaf, k, *rest[k * len(rest) // n : (k + 1) * len(rest) // n]) for k in range(n)]
-    return [leaf, *runs] if tokens else []
+    leaf = (len(tokens), *tokens[:2])
+    return [(leaf, position, token) for position, token in enumerate(tokens)]
 
 
 def plain_cleaning(texts):
@@ -27,7 +25,7 @@ def plain_cleaning(texts):
     votes = Counter(field for lines in parsed.values() for field in set().union(*lines))
 
     def template(fields):
-        needed = len(fields) - 3 * (len(fields) + 1) // 10
+        needed = len(fields) - 3 * len(fields) // 10
         common = sorted((votes[field] for field in fields if votes[field] >= 5), reverse=True)
         if not fields or len(common) < needed:
             return None
@@ -51,6 +49,11 @@ def boilerplate(n):
     ]
 
 
+def filled_in(seed, n_tokens, positions, n):
+    """Line ``n`` of a template whose words at ``positions`` differ from line to line."""
+    return " ".join(word + "X" * n * (k in positions) for k, word in enumerate(words(seed, n_tokens)))
+
+
 def test_lines_that_differ_only_in_their_variable_fields_go(either_spark):
     own = [
         [f"Posted by {prose(100 + n, 8)}", "", f"{n} {n * n} 7", f"All rights {words(n, 1)[0]}"]
@@ -69,6 +72,17 @@ def test_lines_that_differ_only_in_their_variable_fields_go(either_spark):
     assert [text for text, *_ in result[6:]] == ODD_TEXTS
 
 
+def test_similarity_is_a_share_of_the_tokens_wherever_they_vary(either_spark):
+    going = [(1, 20, {5, 7, 12, 15}), (2, 100, {10, 35, 60, 85}), (3, 100, range(10, 100, 3))]
+    staying = [(4, 100, range(7, 100, 3)), (5, 100, range(69, 100))]
+
+    def texts(templates):
+        return ["\n".join(filled_in(*template, n) for template in templates) for n in range(6)]
+
+    cleaned = drop_template_lines(documents(either_spark, texts(going + staying)))
+    assert by_id(cleaned, "text") == texts(staying)
+
+
 def test_a_field_is_variable_even_if_one_value_prevails(spark):
     own = [prose(n, 5) for n in range(7)]
     texts = [f"Edited by {'bob' if n == 6 else 'alice'} today\n{own[n]}" for n in range(7)]

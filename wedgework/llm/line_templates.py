@@ -1,9 +1,10 @@
 """Dropping boilerplate lines, found with a log-template tree, in DataFrame functions alone.
 
 As in log parsing (He et al. 2017, "Drain"), tokens that are plainly variable are masked, and a tree of
-fixed depth sends each line to a leaf by its number of tokens and its leading tokens. Within a leaf, the
-fields on which many documents agree are constant and the others are generalized to wildcards. What is left
-of a line is its template, so "Posted by Ann on 3 May" and "Posted by Bo on 17 May" share one.
+fixed depth sends each line to a leaf by its number of tokens and its leading tokens. A field is a token
+at its position in a leaf. Those on which documents agree are constant and the others are generalized to
+wildcards. What is left of a line is its template, so "Posted by Ann on 3 May" and "Posted by Bo on 17 May"
+share one.
 
 The fields are put to a vote instead of merging the lines one by one. The result thus does not depend on the
 order of the rows, and a leaf that holds much of the corpus is only a large count of hashes.
@@ -11,14 +12,14 @@ order of the rows, and a leaf that holds much of the corpus is only a large coun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.numeric import floor_divide, total
+from wedgework.functions.numeric import total
 from wedgework.llm.rows import attach, unpack
 from wedgework.llm.text import WORD, content_key, or_empty
-from wedgework.plans.joins import lookup, sized_lists
-from wedgework.plans.scratch import Saved, ScratchScope, materialize
+from wedgework.plans.joins import lookup, shard_rows, shuffle_partitions, sized_lists
+from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
 from wedgework.validation import require_positive
 
 # Tokens with a digit, mail addresses and URLs are variable wherever they stand.
@@ -28,22 +29,22 @@ _WILDCARD = "<*>"
 # A line without these characters has no variable token and no white space but blanks.
 _NOT_PLAIN = r"[0-9@:\x09-\x0D]"
 
+_LINE = ["leaf", "n_tokens", "key", "place", "number"]
+
 
 def drop_template_lines(
     docs: DataFrame,
     min_documents: int = 5,
     similarity: float = 0.7,
     leading_tokens: int = 2,
-    max_fields: int = 8,
     keep_first: Column | str | None = None,
     text: str = "text",
 ) -> DataFrame:
     """``docs`` without the lines whose template occurs in at least ``min_documents`` different texts.
 
-    Each of the ``leading_tokens`` is a field. So is each further token, or in a longer line each of
-    ``max_fields`` equal runs of tokens. A line has a template only if the share ``similarity`` of its fields
-    is constant. With ``keep_first``, usually the id, a template stays in the text with the least such value,
-    so that of many near copies one remains whole.
+    Lines of equal length and with the same ``leading_tokens`` are compared token by token. A line has a
+    template only if the share ``similarity`` of its tokens is constant. With ``keep_first``, usually the id,
+    a template stays in the text with the least such value, so that of many near copies one remains whole.
 
     Every row is returned with ``n_lines`` and ``n_dropped_lines``, which replace any columns of those names.
     Lines end at a line feed, and those that stay are unchanged. Blank lines always stay, and lines without
@@ -51,18 +52,20 @@ def drop_template_lines(
     as one and get the same result, as do repeated rows. A null text stays null and has no lines, like an
     empty one. An empty table stays empty.
     """
-    require_positive(min_documents=min_documents, leading_tokens=leading_tokens, max_fields=max_fields)
+    require_positive(min_documents=min_documents, leading_tokens=leading_tokens)
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, got {similarity}")
     lines = F.transform(F.split(or_empty(text), "\n"), _tokens)
     parsed = docs.select(
         content_key(text).alias("key"),
         F.struct(F.lit(0) if keep_first is None else keep_first).alias("place"),
-        F.transform(lines, lambda tokens: _fields(tokens, leading_tokens, max_fields)).alias("lines"),
+        F.transform(lines, lambda tokens: _leaf(tokens, leading_tokens)).alias("lines"),
     )
     with ScratchScope() as scratch:
         distinct = parsed.groupBy("key").agg(F.min("place").alias("place"), F.first("lines").alias("lines"))
-        matched = _match_templates(materialize(distinct).rows, min_documents, similarity, leading_tokens)
+        shared = _in_shared_leaves(materialize(distinct).rows, min_documents)
+        voted = _common_fields(_read_lines(docs, text, shared).rows, min_documents)
+        matched = _match_templates(voted, similarity)
         uses = matched.rows.groupBy("template").agg(
             F.count("*").alias("n_texts"), F.min(F.struct("place", "key"))["key"].alias("first_key")
         )
@@ -83,40 +86,73 @@ def _tokens(line: Column) -> Column:
     return F.when(line.rlike(_NOT_PLAIN), by_pattern).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
-def _fields(tokens: Column, leading_tokens: int, max_fields: int) -> Column:
-    """The hash of a line's leaf, then one for each further field in its leaf and position; null if blank."""
+def _leaf(tokens: Column, leading_tokens: int) -> Column:
     n_tokens = F.size(tokens)
     leaf = F.xxhash64(n_tokens, F.slice(tokens, 1, leading_tokens))
-    n_further = (n_tokens - leading_tokens).cast("long")
-    n_fields = F.least(n_further, F.lit(max_fields))
+    return F.struct(leaf.alias("leaf"), n_tokens.alias("n_tokens"))
+
 
-    def field(number: Column) -> Column:
-        start, end = (floor_divide(bound * n_further, n_fields).cast("int") for bound in (number - 1, number))
-        return F.xxhash64(leaf, number, F.slice(tokens, leading_tokens + start + 1, end - start))
+def _in_shared_leaves(texts: DataFrame, min_documents: int) -> Saved:
+    """``key, place, lines``: those lines of each text whose leaf has enough texts for a template to recur."""
+    numbered = texts.select("key", "place", F.posexplode("lines").alias("number", "line"))
+    lines = numbered.select("key", "place", "number", "line.*").where("n_tokens > 0")
+    leaves = lines.groupBy("leaf", "n_tokens").agg(
+        F.count_distinct("key").alias("n_texts"),
+        (F.sum("n_tokens") > shard_rows(texts.sparkSession)).alias("hot"),
+    )
+    shared = materialize(leaves.where(F.col("n_texts") >= min_documents).select("leaf", "hot"))
+    listed = F.collect_list(F.struct("number", "leaf", "n_tokens", "hot")).alias("lines")
+    per_text = lookup(lines, shared, ["leaf"]).groupBy("key", "place").agg(listed)
+    return materialize(per_text, n_lines=total(F.size("lines")))
 
-    further = F.transform(F.sequence(F.lit(1), n_fields), field)
-    return F.when(n_further > 0, F.concat(F.array(leaf), further)).when(n_tokens > 0, F.array(leaf))
 
+def _read_lines(docs: DataFrame, text: str, wanted: Saved) -> Saved:
+    """One row for each ``wanted`` line, with its wording as ``line``."""
+    table = Sized(wanted.rows, wanted.size + wanted.metrics["n_lines"])
+
+    def worded(lines: Column) -> Column:
+        return F.transform("lines", lambda line: line.withField("line", F.get(lines, line["number"])))
+
+    lines = F.transform(F.array(F.split(F.col("row")[text], "\n")), worded)[0].alias("lines")
+    texts = attach(docs.select(text), content_key(text), table, "inner").select("key", "place", lines)
+    return materialize(texts.dropDuplicates(["key"]).select("key", "place", F.inline("lines")))
+
+
+def _common_fields(lines: DataFrame, min_votes: int) -> DataFrame:
+    """Each line with ``by_votes``: its fields that ``min_votes`` or more texts have, by falling ``count``.
+
+    A leaf is counted within one task, so that its lines are shuffled and not their tokens. Only a hot leaf
+    is spread over all tasks, field by field.
+    """
+
+    def fields(some: DataFrame) -> DataFrame:
+        tokens = some.select(*_LINE, F.posexplode(_tokens(F.col("line"))).alias("position", "token"))
+        return tokens.select(*_LINE, F.xxhash64("leaf", "position", "token").alias("field"))
+
+    is_common, same_field = F.col("count") >= min_votes, Window.partitionBy("leaf", "field")
+    gathered = fields(lines.where("NOT hot").repartition(shuffle_partitions(lines.sparkSession), "leaf"))
+    ranked = gathered.withColumn("count", F.dense_rank().over(same_field.orderBy("key")).cast("long"))
+    counted = ranked.withColumn("count", F.max("count").over(same_field))
+
+    spread = fields(lines.where("hot"))
+    votes = spread.groupBy("field").agg(F.count_distinct("key").alias("count"))
+    looked_up = lookup(spread, materialize(votes.where(is_common)), ["field"])
 
-def _match_templates(texts: DataFrame, min_documents: int, similarity: float, leading_tokens: int) -> Saved:
-    """``key, place, template, numbers``: which lines of each text have which template."""
-    every_field = F.flatten(F.filter("lines", F.isnotnull))
-    votes = texts.select(F.explode(F.array_distinct(every_field)).alias("field")).groupBy("field").count()
-    common = materialize(votes.where(F.col("count") >= min_documents))
-
-    lines = texts.select("key", "place", F.posexplode("lines").alias("number", "fields"))
-    # The leaf stands for all the leading tokens.
-    may_vary = F.floor((F.size("fields") - 1 + leading_tokens) * (1 - similarity) + 1e-9)
-    needed = F.greatest(F.size("fields") - may_vary, F.lit(1)).cast("int")
-    fields = lines.withColumn("needed", needed).withColumn("field", F.explode("fields")).drop("fields")
     by_votes = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False).alias("by_votes")
-    voted = lookup(fields, common, ["field"]).groupBy("key", "place", "number", "needed").agg(by_votes)
+    ordinary, hot = (part.groupBy(_LINE).agg(by_votes) for part in (counted.where(is_common), looked_up))
+    return ordinary.union(hot)
+
+
+def _match_templates(voted: DataFrame, similarity: float) -> Saved:
+    """``key, place, template, numbers``: which lines of each text have which template."""
+    may_vary = F.floor(F.col("n_tokens") * (1 - similarity) + 1e-9)
+    needed = F.greatest(F.col("n_tokens") - may_vary, F.lit(1)).cast("int")
 
     # A value of a variable field may be common too, but it has fewer votes than the constant fields.
-    support = F.element_at("by_votes", F.col("needed"))["count"]
+    support = F.element_at("by_votes", needed)["count"]
     constants = F.filter("by_votes", lambda field: field["count"] >= support)
     template = F.xxhash64(constants["field"]).alias("template")
-    matched = voted.where("size(by_votes) >= needed").groupBy("key", "place", template)
+    matched = voted.where(F.size("by_votes") >= needed).groupBy("key", "place", template)
     return materialize(matched.agg(F.collect_list("number").alias("numbers")))
 
 
