@@ -24,16 +24,22 @@ def plain_cleaning(texts):
     parsed = {text: [plain_fields(line) for line in text.split("\n")] for text in texts}
     votes = Counter(field for lines in parsed.values() for field in set().union(*lines))
 
-    def template(fields):
+    def literal(fields):
+        return [field for field in fields if field[-1] != "<*>"]
+
+    def templates(fields):
         needed = len(fields) - 3 * len(fields) // 10
-        common = sorted((votes[field] for field in fields if votes[field] >= 5), reverse=True)
+        common = sorted((field for field in fields if votes[field] >= 2), key=votes.get, reverse=True)
         if not fields or len(common) < needed:
-            return None
-        return frozenset(field for field in fields if votes[field] >= common[needed - 1])
+            return set()
+        widest = votes[common[needed - 1]]
+        supports = {widest, *(min(widest, votes[field]) for field in literal(common)[7:8])}
+        return {frozenset(field for field in fields if votes[field] >= support) for support in supports}
 
-    uses = Counter(each for lines in parsed.values() for each in set(map(template, lines)) - {None})
+    uses = Counter(each for lines in parsed.values() for each in set().union(*map(templates, lines)))
+    recurring = {each for each, n_texts in uses.items() if n_texts >= (2 if len(literal(each)) >= 8 else 5)}
     return [
-        "\n".join(line for line in text.split("\n") if uses[template(plain_fields(line))] < 5)
+        "\n".join(line for line in text.split("\n") if not templates(plain_fields(line)) & recurring)
         for text in texts
     ]
 
@@ -83,6 +89,20 @@ def test_similarity_is_a_share_of_the_tokens_wherever_they_vary(either_spark):
     assert by_id(cleaned, "text") == texts(staying)
 
 
+def test_two_texts_are_enough_for_a_distinctive_template(either_spark):
+    in_two, in_three = prose(1, 60), prose(2, 60)
+    going = [[in_two, in_three, prose(3, 8), filled_in(4, 20, {9}, n), prose(5, 10)] for n in range(2)]
+    going.append([in_three])
+    staying = [[prose(10 + n, 60), prose(6, 7), "Sales by month" + f" {n}" * 12] for n in range(2)]
+    # Seven tokens that a third text has too must not hide that two texts share all ten.
+    staying.append([filled_in(5, 10, {7, 8, 9}, 1)])
+    texts = ["\n".join(one + other) for one, other in zip(going, staying, strict=True)]
+
+    cleaned = drop_template_lines(documents(either_spark, texts))
+
+    assert by_id(cleaned, "text") == ["\n".join(lines) for lines in staying]
+
+
 def test_a_field_is_variable_even_if_one_value_prevails(spark):
     own = [prose(n, 5) for n in range(7)]
     texts = [f"Edited by {'bob' if n == 6 else 'alice'} today\n{own[n]}" for n in range(7)]

@@ -12,6 +12,8 @@ order of the rows, and a leaf that holds much of the corpus is only a large coun
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,6 @@ _WILDCARD = "<*>"
 # A line without these characters has no variable token and no white space but blanks.
 _NOT_PLAIN = r"[0-9@:\x09-\x0D]"
 
-_LINE = ["leaf", "n_tokens", "key", "place", "number"]
-
 
 def drop_template_lines(
     docs: DataFrame,
@@ -39,9 +39,13 @@ def drop_template_lines(
     leading_tokens: int = 2,
     keep_first: Column | str | None = None,
     text: str = "text",
+    distinctive_tokens: int = 8,
 ) -> DataFrame:
     """``docs`` without the lines whose template occurs in at least ``min_documents`` different texts.
 
+    Two different texts are enough for a template with ``distinctive_tokens`` or more constant tokens, which
+    they do not share by chance. Masked tokens do not count toward that number.
+
     Lines of equal length and with the same ``leading_tokens`` are compared token by token. A line has a
     template only if the share ``similarity`` of its tokens is constant. With ``keep_first``, usually the id,
     a template stays in the text with the least such value, so that of many near copies one remains whole.
@@ -52,9 +56,17 @@ def drop_template_lines(
     as one and get the same result, as do repeated rows. A null text stays null and has no lines, like an
     empty one. An empty table stays empty.
     """
-    require_positive(min_documents=min_documents, leading_tokens=leading_tokens)
+    require_positive(
+        min_documents=min_documents, leading_tokens=leading_tokens, distinctive_tokens=distinctive_tokens
+    )
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, got {similarity}")
+    min_votes = min(min_documents, 2)
+
+    def recurs(n_constants: str) -> Column:
+        distinctive = F.col(n_constants) >= distinctive_tokens
+        return F.col("n_texts") >= F.when(distinctive, min_votes).otherwise(min_documents)
+
     lines = F.transform(F.split(or_empty(text), "\n"), _tokens)
     parsed = docs.select(
         content_key(text).alias("key"),
@@ -63,17 +75,18 @@ def drop_template_lines(
     )
     with ScratchScope() as scratch:
         distinct = parsed.groupBy("key").agg(F.min("place").alias("place"), F.first("lines").alias("lines"))
-        shared = _in_shared_leaves(materialize(distinct).rows, min_documents)
-        voted = _common_fields(_read_lines(docs, text, shared).rows, min_documents)
-        matched = _match_templates(voted, similarity)
-        uses = matched.rows.groupBy("template").agg(
+        shared = _in_shared_leaves(materialize(distinct).rows, recurs)
+        candidates = _read_lines(docs, text, shared).rows
+        matched = _match_templates(candidates, min_votes, similarity, distinctive_tokens)
+        uses = matched.rows.groupBy("template", "n_constants").agg(
             F.count("*").alias("n_texts"), F.min(F.struct("place", "key"))["key"].alias("first_key")
         )
-        recurring = materialize(uses.where(F.col("n_texts") >= min_documents))
+        recurring = materialize(uses.where(recurs("n_constants")).select("template", "first_key"))
         doomed = lookup(matched.rows, recurring, ["template"])
         if keep_first is not None:
             doomed = doomed.where("key <> first_key")
-        per_text = doomed.groupBy("key").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+        numbers = F.array_distinct(F.flatten(F.collect_list("numbers")))
+        per_text = doomed.groupBy("key").agg(numbers.alias("numbers"))
         cuts = materialize(per_text, n_lines=total(F.size("numbers")))
         scratch.sweep(cuts)
     return _cut_lines(docs, text, cuts)
@@ -92,7 +105,7 @@ def _leaf(tokens: Column, leading_tokens: int) -> Column:
     return F.struct(leaf.alias("leaf"), n_tokens.alias("n_tokens"))
 
 
-def _in_shared_leaves(texts: DataFrame, min_documents: int) -> Saved:
+def _in_shared_leaves(texts: DataFrame, recurs: Callable[[str], Column]) -> Saved:
     """``key, place, lines``: those lines of each text whose leaf has enough texts for a template to recur."""
     numbered = texts.select("key", "place", F.posexplode("lines").alias("number", "line"))
     lines = numbered.select("key", "place", "number", "line.*").where("n_tokens > 0")
@@ -100,7 +113,7 @@ def _in_shared_leaves(texts: DataFrame, min_documents: int) -> Saved:
         F.count_distinct("key").alias("n_texts"),
         (F.sum("n_tokens") > shard_rows(texts.sparkSession)).alias("hot"),
     )
-    shared = materialize(leaves.where(F.col("n_texts") >= min_documents).select("leaf", "hot"))
+    shared = materialize(leaves.where(recurs("n_tokens")).select("leaf", "hot"))
     listed = F.collect_list(F.struct("number", "leaf", "n_tokens", "hot")).alias("lines")
     per_text = lookup(lines, shared, ["leaf"]).groupBy("key", "place").agg(listed)
     return materialize(per_text, n_lines=total(F.size("lines")))
@@ -118,42 +131,58 @@ def _read_lines(docs: DataFrame, text: str, wanted: Saved) -> Saved:
     return materialize(texts.dropDuplicates(["key"]).select("key", "place", F.inline("lines")))
 
 
-def _common_fields(lines: DataFrame, min_votes: int) -> DataFrame:
-    """Each line with ``by_votes``: its fields that ``min_votes`` or more texts have, by falling ``count``.
+def _match_templates(lines: DataFrame, min_votes: int, similarity: float, distinctive_tokens: int) -> Saved:
+    """``key, place, template, n_constants, numbers``: which lines of each text have which template.
 
     A leaf is counted within one task, so that its lines are shuffled and not their tokens. Only a hot leaf
-    is spread over all tasks, field by field.
+    is spread over all tasks, field by field, and each of its wordings is matched once.
     """
-
-    def fields(some: DataFrame) -> DataFrame:
-        tokens = some.select(*_LINE, F.posexplode(_tokens(F.col("line"))).alias("position", "token"))
-        return tokens.select(*_LINE, F.xxhash64("leaf", "position", "token").alias("field"))
-
+    line, tokens = ["key", "place", "number"], _tokens(F.col("line"))
     is_common, same_field = F.col("count") >= min_votes, Window.partitionBy("leaf", "field")
-    gathered = fields(lines.where("NOT hot").repartition(shuffle_partitions(lines.sparkSession), "leaf"))
-    ranked = gathered.withColumn("count", F.dense_rank().over(same_field.orderBy("key")).cast("long"))
-    counted = ranked.withColumn("count", F.max("count").over(same_field))
-
-    spread = fields(lines.where("hot"))
-    votes = spread.groupBy("field").agg(F.count_distinct("key").alias("count"))
-    looked_up = lookup(spread, materialize(votes.where(is_common)), ["field"])
 
-    by_votes = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False).alias("by_votes")
-    ordinary, hot = (part.groupBy(_LINE).agg(by_votes) for part in (counted.where(is_common), looked_up))
-    return ordinary.union(hot)
+    def fields(some: DataFrame, names: list[str]) -> DataFrame:
+        placed = some.select("leaf", "n_tokens", *names, F.posexplode(tokens).alias("position", "token"))
+        figures = {"field": F.xxhash64("leaf", "position", "token"), "literal": F.col("token") != _WILDCARD}
+        return placed.withColumns(figures).drop("position", "token")
+
+    def templates(common: DataFrame, names: list[str]) -> DataFrame:
+        by_votes = F.sort_array(F.collect_list(F.struct("count", "field", "literal")), asc=False)
+        voted = common.groupBy("leaf", "n_tokens", *names).agg(by_votes.alias("by_votes"))
+        found = _with_templates(voted, similarity, distinctive_tokens)
+        return found.select(*names, "template", "n_constants")
+
+    n_tasks = shuffle_partitions(lines.sparkSession)
+    gathered = fields(lines.where("NOT hot").repartition(n_tasks, "leaf"), line)
+    ranked = gathered.withColumn("count", F.dense_rank().over(same_field.orderBy("key")))
+    ordinary = templates(ranked.withColumn("count", F.max("count").over(same_field)).where(is_common), line)
+
+    hot = lines.where("hot").withColumn("wording", F.xxhash64(tokens))
+    votes = fields(hot, ["key"]).groupBy("field").agg(F.count_distinct("key").alias("count"))
+    distinct = fields(hot.dropDuplicates(["wording"]), ["wording"])
+    known = templates(lookup(distinct, materialize(votes.where(is_common)), ["field"]), ["wording"])
+    spread = lookup(hot.select(*line, "wording"), materialize(known), ["wording"]).drop("wording")
+
+    matched = ordinary.unionByName(spread).groupBy("key", "place", "template", "n_constants")
+    return materialize(matched.agg(F.collect_list("number").alias("numbers")))
 
 
-def _match_templates(voted: DataFrame, similarity: float) -> Saved:
-    """``key, place, template, numbers``: which lines of each text have which template."""
+def _with_templates(voted: DataFrame, similarity: float, distinctive_tokens: int) -> DataFrame:
+    """Add each ``template`` of a line and its ``n_constants``, from the line's common fields ``by_votes``."""
     may_vary = F.floor(F.col("n_tokens") * (1 - similarity) + 1e-9)
     needed = F.greatest(F.col("n_tokens") - may_vary, F.lit(1)).cast("int")
 
+    def literal(fields: str) -> Column:
+        return F.filter(fields, lambda field: field["literal"])
+
     # A value of a variable field may be common too, but it has fewer votes than the constant fields.
-    support = F.element_at("by_votes", needed)["count"]
-    constants = F.filter("by_votes", lambda field: field["count"] >= support)
-    template = F.xxhash64(constants["field"]).alias("template")
-    matched = voted.where(F.size("by_votes") >= needed).groupBy("key", "place", template)
-    return materialize(matched.agg(F.collect_list("number").alias("numbers")))
+    widest = F.element_at("by_votes", needed)["count"]
+    # Where that leaves too few constants to be distinctive, the line also has a narrower template.
+    distinctive = F.least(widest, F.get(literal("by_votes"), distinctive_tokens - 1)["count"])
+    supports = F.array_distinct(F.array(widest, distinctive))
+    supported = voted.where(F.size("by_votes") >= needed).withColumn("support", F.explode(supports))
+    constants = F.filter("by_votes", lambda field: field["count"] >= F.col("support"))
+    figures = {"template": F.xxhash64("constants.field"), "n_constants": F.size(literal("constants"))}
+    return supported.withColumn("constants", constants).withColumns(figures)
 
 
 def _cut_lines(docs: DataFrame, text: str, cuts: Saved) -> DataFrame:
