@@ -50,7 +50,7 @@ def embeddings(spark: SparkSession, vectors: Iterable[list | None], kind: str =
 
 def unusable_vectors(n: int) -> list[list | None]:
     ones = [1.0] * (n - 1)
-    return [None, [], [0.0] * n, [-0.0] * n, [*ones, None], [*ones, NAN], [*ones, -INFINITY], ones]
+    return [None, [], [0.0] * n, [-0.0] * n, [*ones, None], [*ones, NAN], [*ones, -INFINITY]]
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:

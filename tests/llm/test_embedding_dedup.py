@@ -42,11 +42,24 @@ def test_crowds_copies_chains_and_odd_rows(either_spark):
         [loners, chain, crowd, [crowd[0]] * 40, [loners[2]] * 3, 5 * loners[3:4], -loners[4:5]]
     )
     matrix = generator.permutation(matrix).astype("f4")
-    table = embeddings(either_spark, [*matrix.tolist(), *unusable_vectors(48) * 2])
+    table = embeddings(either_spark, [*matrix.tolist(), *unusable_vectors(48) * 2, *[[1.0] * 47] * 2])
     nameless = table.limit(1).selectExpr("null", "embedding")
     table = with_clashing_columns(table.union(table.limit(5)).union(nameless), "vector", "kept")
 
-    assert rows(embedding_groups(table, recall=0.99999, block_size=30)) == brute_force(matrix, n_unusable=16)
+    expected = brute_force(matrix, n_unusable=14)
+    shorter = len(expected)
+    expected += [(shorter, 1, shorter, True), (shorter + 1, 1, shorter, False)]
+    assert rows(embedding_groups(table, recall=0.99999, block_size=30)) == expected
+
+
+def test_vectors_are_linked_within_each_length(spark):
+    common = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    rare = [[1.0, 0.0], [1.0, 0.0], [1.0, 0.01]]
+
+    groups = rows(embedding_groups(embeddings(spark, common + rare)))
+
+    assert groups[:4] == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert groups[4:] == [(4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False)]
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):

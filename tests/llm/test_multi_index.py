@@ -63,7 +63,7 @@ def test_a_crowded_cell_ties_and_odd_rows(salting_spark, monkeypatch):
     monkeypatch.setattr(multi_index, "_QUERIES_PER_TILE", 16)
     matrix = np.random.default_rng(1).normal(size=(300, 7)).astype("f4")
     matrix[::3] = 3 * matrix[0]
-    table = embeddings(salting_spark, [*matrix.tolist(), *unusable_vectors(7)])
+    table = embeddings(salting_spark, [*matrix.tolist(), *unusable_vectors(7), [1.0] * 6])
     nameless = table.limit(1).selectExpr("null", "embedding")
     table = with_clashing_columns(table.union(table.limit(5)).union(nameless), "vector", "cell")
     index = MultiIndex(table, max_shard_size=32)
@@ -74,6 +74,18 @@ def test_a_crowded_cell_ties_and_odd_rows(salting_spark, monkeypatch):
     assert rows(index.search(queries, 5, recall=1)) == exact
 
 
+def test_each_query_finds_the_neighbors_of_its_own_length(spark):
+    generator = np.random.default_rng(2)
+    common, rare = (generator.normal(size=shape).astype("f4") for shape in [(6, 4), (4, 3)])
+    table = embeddings(spark, [*common.tolist(), *rare.tolist()])
+    index = MultiIndex(table)
+
+    exact = brute_force(common, range(6), 2)
+    exact += [(one + 6, rank, other + 6, score) for one, rank, other, score in brute_force(rare, range(4), 2)]
+    assert rows(index.exact_search(table, 2)) == exact
+    assert rows(index.search(table, 2)) == exact
+
+
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_fewer_entries_than_neighbors(spark, n):
     matrix = np.array([[1.0], [-2.0], [0.5]])[:n]

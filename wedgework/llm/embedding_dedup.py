@@ -14,6 +14,7 @@ task returns a count and a spanning link per vector.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import accumulate, count
 
 import numpy as np
@@ -26,7 +27,7 @@ from wedgework.llm.blocks import per_block
 from wedgework.llm.crowds import Crowds
 from wedgework.llm.linking import duplicate_groups, unite
 from wedgework.llm.rows import one_row_per_id
-from wedgework.llm.vectors import Vectors, as_lists, as_matrix, comparable_vectors, rescaled
+from wedgework.llm.vectors import Vectors, as_lists, as_matrix, rescaled, vectors_by_length
 from wedgework.plans.joins import lookup, shuffle_partitions
 from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
 from wedgework.validation import require_positive
@@ -117,15 +118,32 @@ def embedding_groups(
     ``component_id`` is the smallest id that links reach, and the vector with that id is ``kept``. A task
     compares two blocks of about ``block_size`` vectors, and crowds are looked for among ``sample_size``.
 
-    Vectors that are null or zero, hold null or non-finite components, or differ from the most common length
-    link with nothing. Rows without an id are left out, rows that share an id count once, and other columns
-    are ignored. An empty table gives no rows.
+    A vector is compared with those of its own length. Vectors that are null or zero, or hold null or
+    non-finite components, link with nothing. Rows without an id are left out, rows that share an id count
+    once, and other columns are ignored. An empty table gives no rows.
     """
     require_positive(block_size=block_size, sample_size=sample_size)
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError(f"need 0 < threshold <= 1 and 0 < recall < 1, got {threshold} and {recall}")
     embeddings = one_row_per_id(embeddings, id_column)
-    vectors = comparable_vectors(embeddings, id_column, vector)
+    per_length = [
+        _linked_vectors(vectors, threshold, recall, block_size, sample_size, seed).rows
+        for vectors in vectors_by_length(embeddings, id_column, vector)
+    ]
+    component_id = F.coalesce("component_id", "id")
+    ids = embeddings.select(F.col(id_column).cast("long").alias("id"))
+    return ids.join(reduce(DataFrame.unionByName, per_length), "id", "left").select(
+        F.col("id").alias(id_column),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        (component_id == F.col("id")).alias("kept"),
+    )
+
+
+def _linked_vectors(
+    vectors: Vectors, threshold: float, recall: float, block_size: int, sample_size: int, seed: int
+) -> Saved:
+    """``id, n_links, component_id`` for each of ``vectors`` that has a link."""
     tables = HyperplaneTables(vectors.size, vectors.dimensions, threshold, recall, seed)
     crowds = Crowds(vectors, threshold, sample_size, seed)
     with ScratchScope() as scratch:
@@ -140,14 +158,7 @@ def embedding_groups(
         members = lookup(vectors.rows.select("id", _content()), Sized(figures, groups.size), ["content"])
         linked = materialize(members.drop("content"))
         scratch.sweep(linked)
-    component_id = F.coalesce("component_id", "id")
-    ids = embeddings.select(F.col(id_column).cast("long").alias("id"))
-    return ids.join(linked.rows, "id", "left").select(
-        F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component_id.alias("component_id"),
-        (component_id == F.col("id")).alias("kept"),
-    )
+    return linked
 
 
 def _content() -> Column:

@@ -16,8 +16,8 @@ import heapq
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from wedgework.functions.hashing import mixed_hash
 from wedgework.functions.numeric import floor_divide
 from wedgework.llm.blocks import per_block, per_value
 from wedgework.llm.rows import bounded_sample, one_row_per_id
-from wedgework.llm.vectors import as_matrix, comparable_vectors, usable_vectors
+from wedgework.llm.vectors import Vectors, as_matrix, usable_vectors, vectors_by_length
 from wedgework.plans.joins import lookup, shuffle_partitions
 from wedgework.plans.scratch import Sized, materialize
 from wedgework.plans.shapes import top_k
@@ -103,9 +103,10 @@ class _Cells:
 class MultiIndex:
     """An index of all rows of a table of embeddings with integer ids.
 
-    The centroids are fitted on at most ``sample_size`` rows. Vectors that are null or zero, hold null or
-    non-finite components, or differ from the most common length take no part, as entries or as queries.
-    Neither do rows without an id, and rows that share an id count once. Other columns are ignored.
+    The vectors of each length are indexed apart, with centroids fitted on at most ``sample_size`` of them,
+    and a query is compared with those of its own length. Vectors that are null or zero, or hold null or
+    non-finite components, take no part, as entries or as queries. Neither do rows without an id, and rows
+    that share an id count once. Other columns are ignored.
     """
 
     def __init__(
@@ -118,17 +119,50 @@ class MultiIndex:
         seed: int = 0,
     ):
         require_positive(sample_size=sample_size, max_shard_size=max_shard_size)
-        spark = embeddings.sparkSession
-        self._id_column, self._vector, self._seed = id_column, vector, seed
-        vectors = comparable_vectors(one_row_per_id(embeddings, id_column), id_column, vector)
-        self.size, self._dimensions = vectors.size, vectors.dimensions
+        self._id_column, self._vector = id_column, vector
+        by_length = vectors_by_length(one_row_per_id(embeddings, id_column), id_column, vector)
+        self._parts = [_LengthIndex(vectors, sample_size, max_shard_size, seed) for vectors in by_length]
+        self.size = sum(part.size for part in self._parts)
+
+    def search(self, queries: DataFrame, k: int, recall: float = 0.96, n_trials: int = 200) -> DataFrame:
+        """``query_id, rank``, the neighbor's id and ``score`` for the ``k`` nearest found for each query.
+
+        ``queries`` has the same id and vector columns as the index, and none is its own neighbor. Every
+        query goes as deep as it takes for ``n_trials`` of them to find the share ``recall`` of their true
+        neighbors. Scores are exact, in double precision, and ties go to the smaller id. A query gets all
+        entries if there are fewer than ``k``, and an empty index or no queries give no rows.
+        """
+        require_positive(k=k, n_trials=n_trials)
+        if not 0 < recall <= 1:
+            raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
+        return self._ask_each_part(queries, lambda part, asked: part.search(asked, k, recall, n_trials))
+
+    def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
+        """What :meth:`search` approximates: blocks of queries against all entries."""
+        return self._ask_each_part(queries, lambda part, asked: part.exact_search(asked, k))
+
+    def _ask_each_part(
+        self, queries: DataFrame, ask: Callable[[_LengthIndex, DataFrame], DataFrame]
+    ) -> DataFrame:
+        usable = usable_vectors(one_row_per_id(queries, self._id_column), self._id_column, self._vector)
+        found = [ask(part, usable.where(F.size("vector") == part.dimensions)) for part in self._parts]
+        ranked = reduce(DataFrame.unionByName, found)
+        return ranked.select("query_id", "rank", F.col("id").alias(self._id_column), "score")
+
+
+class _LengthIndex:
+    """The index of the vectors of one length, for queries ``id, vector`` of that length."""
+
+    def __init__(self, vectors: Vectors, sample_size: int, max_shard_size: int, seed: int):
+        spark = vectors.rows.sparkSession
+        self.size, self.dimensions, self._seed = vectors.size, vectors.dimensions, seed
         per_task = math.ceil(self.size / shuffle_partitions(spark))
         shard_size = min(max(per_task, _MIN_SHARD_SIZE), max_shard_size)
         self._n_shards = max(math.ceil(self.size / shard_size), 1)
 
         n_centroids = min(math.isqrt(self.size // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS, sample_size)
         sample = bounded_sample(vectors, "id", min(sample_size, 256 * n_centroids), seed).toArrow()
-        points = as_matrix(sample["vector"]) if self.size else np.zeros((1, self._dimensions))
+        points = as_matrix(sample["vector"]) if self.size else np.zeros((1, self.dimensions))
         centroids = [_k_means(half, n_centroids) for half in _halves(points)]
         cell = per_block(partial(_quantize, centroids=centroids), "long")("vector")
         quantized = materialize(vectors.rows.withColumn("cell", cell)).rows
@@ -138,33 +172,15 @@ class MultiIndex:
         cells = _Cells(centroids, sizes, shard_size)
         self._entries, self._cells = cells.with_shards(quantized), spark.sparkContext.broadcast(cells)
 
-    def search(self, queries: DataFrame, k: int, recall: float = 0.96, n_trials: int = 200) -> DataFrame:
-        """``query_id, rank``, the neighbor's id and ``score`` for the ``k`` nearest found for each query.
-
-        ``queries`` has the same id and vector columns as the index, and none is its own neighbor. Every
-        query goes as deep as it takes for ``n_trials`` of them to find the share ``recall`` of their true
-        neighbors. Scores are exact, in double precision, and ties go to the smaller id. A query gets all
-        entries if there are fewer than ``k``, and an empty index or no queries give no rows.
-        """
-        require_positive(k=k, n_trials=n_trials)
-        if not 0 < recall <= 1:
-            raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-        asked, cells = materialize(self._usable(queries)), self._cells
+    def search(self, queries: DataFrame, k: int, recall: float, n_trials: int) -> DataFrame:
+        asked, cells = materialize(queries), self._cells
         depth = max(self._depth_for(bounded_sample(asked, "id", n_trials, self._seed), k, recall), k + 1)
         log.info("Visiting %s of %s entries per query for a recall of %s", depth, self.size, recall)
         route = per_value(lambda query: cells.value.probes(query, depth), _PROBES)
-        return self._result(self._rerank(asked.rows.select("*", F.inline(route("vector"))), k))
+        return self._rerank(asked.rows.select("*", F.inline(route("vector"))), k)
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
-        """What :meth:`search` approximates: blocks of queries against all entries."""
-        return self._result(self._rerank(self._to_every_shard(self._usable(queries)), k))
-
-    def _usable(self, queries: DataFrame) -> DataFrame:
-        usable = usable_vectors(one_row_per_id(queries, self._id_column), self._id_column, self._vector)
-        return usable.where(F.size("vector") == self._dimensions)
-
-    def _result(self, ranked: DataFrame) -> DataFrame:
-        return ranked.select("query_id", "rank", F.col("id").alias(self._id_column), "score")
+        return self._rerank(self._to_every_shard(queries), k)
 
     def _to_every_shard(self, queries: DataFrame) -> DataFrame:
         shard = F.explode(F.sequence(F.lit(0), F.lit(self._n_shards - 1).cast("long")))

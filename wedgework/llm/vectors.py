@@ -20,12 +20,11 @@ class Vectors(Sized):
     dimensions: int
 
 
-def comparable_vectors(rows: DataFrame, id_column: str, vector: str) -> Vectors:
-    """The vectors that are finite, not zero, free of nulls, and of the most common (then greatest) length."""
+def vectors_by_length(rows: DataFrame, id_column: str, vector: str) -> list[Vectors]:
+    """The :func:`usable_vectors` as one table for each length, or as one empty table if there are none."""
     usable = usable_vectors(rows, id_column, vector)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, n_rows = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0)
-    return Vectors(usable.where(F.size("vector") == dimensions), n_rows, dimensions)
+    lengths = sorted(usable.groupBy(F.size("vector")).count().collect()) or [(1, 0)]
+    return [Vectors(usable.where(F.size("vector") == length), n_rows, length) for length, n_rows in lengths]
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
