@@ -25,6 +25,15 @@ def salting_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which a few thousand rows are too many to broadcast, though no key is hot."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(params=["spark", "salting_spark"])
 def either_spark(request):
     """Runs a test once with the plans for small inputs and once with those for large ones."""

@@ -9,7 +9,9 @@ from pyspark.errors import ArithmeticException
 from tests import brute_force
 from tests.building import clique, table
 from tests.comparing import rows
+from tests.traffic import with_traffic
 from wedgework.operators.baskets import _within_large_baskets, cooccurrence_triangles
+from wedgework.plans.joins import BROADCAST_ROWS
 from wedgework.plans.scratch import materialize
 
 
@@ -74,3 +76,17 @@ def test_a_count_beyond_64_bits_raises(spark):
     overlaps = materialize(table(spark, [], "u long, u_size long, v long, v_size long"))
     with pytest.raises(ArithmeticException):
         _within_large_baskets(classes, overlaps)[0].collect()
+
+
+def test_long_neighbor_lists_are_not_copied_for_every_edge(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(BROADCAST_ROWS, 1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    generator = random.Random(1)
+    items = generator.sample(range(-(2**40), 2**40), 300)
+    baskets = [generator.sample(items, 8) for _ in range(1200)]
+    bought = purchases(spark, baskets)
+    counts, n_bytes = with_traffic(spark, tmp_path, lambda: rows(cooccurrence_triangles(bought)))
+    assert counts == expected(baskets)
+    assert n_bytes / counts[0][0] < 67

@@ -50,6 +50,23 @@ def test_listing_of_a_large_dense_graph(salting_spark):
     assert rows(triangles.list_triangles(graph)) == sorted(brute_force.triangles(edges))
 
 
+@pytest.mark.parametrize("n_colors", [2, 8, 11])
+def test_tiles_find_each_triangle_of_each_group_once(spark, monkeypatch, n_colors):
+    monkeypatch.setattr(triangles, "_tile_colors", lambda graph: n_colors)
+    graphs = {"a": messy_graph(1), "b": clique(range(-15, 15))}
+    named = [(name, *edge) for name, edges in graphs.items() for edge in edges]
+    graph = Graph.from_edge_list(table(spark, named, "g string, src long, dst long"), ["g"])
+    assert rows(triangles.list_triangles(graph)) == sorted(
+        (name, *triangle) for name, edges in graphs.items() for triangle in brute_force.triangles(edges)
+    )
+
+
+def test_a_hub_gets_no_long_list_where_only_high_degrees_are_broadcast(shuffling_spark):
+    graph = graph_of(shuffling_spark, ring(range(1, 2001)) + star(0, range(1, 2001)))
+    assert triangles.forward_lists(graph).agg(F.max(F.size("heads"))).first()[0] == 3
+    assert rows(triangles.triangle_count(graph)) == [(2000,)]
+
+
 def test_groups_are_separate_graphs(either_spark):
     graphs = {"a": messy_graph(1), "b": messy_graph(2), "open": [(1, 2), (2, 3)], "rest": [(1, 3)]}
     named = [(name, *edge) for name, edges in graphs.items() for edge in edges]
