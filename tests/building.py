@@ -66,6 +66,12 @@ def star(hub: int, leaves: Iterable[int]) -> Edges:
     return [(hub, leaf) for leaf in leaves]
 
 
+def scattered_cliques(n_cliques: int, size: int) -> Edges:
+    """Separate cliques, one after another, whose ids do not compress."""
+    ids = random.Random(0).sample(range(-(2**40), 2**40), n_cliques * size)
+    return [edge for start in range(0, len(ids), size) for edge in clique(sorted(ids[start : start + size]))]
+
+
 def messy_graph(seed: int, n: int = 60) -> Edges:
     """Overlapping circles, three hubs, extreme ids, a tail, repeats, loops and null ends."""
     generator = random.Random(seed)

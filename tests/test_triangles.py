@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.building import chain, clique, graph_of, messy_graph, ring, star, table
+from tests.building import chain, clique, graph_of, messy_graph, ring, scattered_cliques, star, table
 from tests.comparing import rows
+from tests.traffic import with_traffic
 from wedgework.operators import triangles
 from wedgework.operators.clustering import triangle_outliers
 from wedgework.operators.graph import Graph, adjacency_blocks
@@ -110,6 +111,17 @@ def test_new_triangles_are_found_once_with_their_last_arrival(either_spark):
     )
 
 
+def test_new_triangles_do_not_cost_a_search_of_the_known_graph(shuffling_spark, tmp_path):
+    edges, stride = scattered_cliques(600, 10), comb(10, 2)
+    known = table(shuffling_spark, [edge for n, edge in enumerate(edges) if n % stride], "u long, v long")
+    new = Sized(table(shuffling_spark, edges[::stride], "u long, v long"), 600)
+
+    found, n_bytes = with_traffic(shuffling_spark, tmp_path, lambda: rows(new_triangles(known, new)))
+
+    assert len(found) == len({frozenset(row[:3]) for row in found}) == 600 * 8
+    assert n_bytes / len(edges) < 35
+
+
 def test_outlier_fit_is_flat_when_all_degrees_are_equal(spark):
     scored = triangle_outliers(graph_of(spark, ring([1, 2, 3]) + ring(range(4, 10)))).collect()
     assert [row.fitted for row in scored] == pytest.approx([2 ** (1 / 3)] * 9)

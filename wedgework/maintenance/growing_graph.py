@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.numeric import total
 from wedgework.operators.graph import arcs, degrees, edge_ends, lookup_vertices, ordered_ends
+from wedgework.operators.increments import came_earlier
 from wedgework.plans.joins import build_side, fits_broadcast, lookup, not_yet_stored, sized, stored_rows_for
 from wedgework.plans.pruning import bucket_of, in_buckets
 from wedgework.plans.scratch import Saved, Sized, materialize
@@ -72,7 +73,7 @@ class GrowingGraph:
         if fits_broadcast(spark, new.size) and not fits_broadcast(spark, wedges.size):
             closing = stored_rows_for(closing, new, [*by, "b"])
         triangles = closing.join(build_side(wedges), [*by, "b", "c"])
-        return new_edges, triangles.where(_came_earlier("ac") & _came_earlier("bc")).select(*by, *"abc", "at")
+        return new_edges, triangles.where(came_earlier("ac") & came_earlier("bc")).select(*by, *"abc", "at")
 
     def _from_lower_degree(self, arrivals: Saved, degree_gains: DataFrame) -> Saved:
         """The arrivals as ``a, b``, where ``a`` will have no more neighbors than ``b``, repeats aside."""
@@ -94,9 +95,3 @@ class GrowingGraph:
 
     def _named(self, directed: DataFrame, vertex: str, neighbor: str, *more: str) -> DataFrame:
         return directed.selectExpr(*self._by, f"vertex AS {vertex}", f"neighbor AS {neighbor}", *more)
-
-
-def _came_earlier(side: str) -> Column:
-    """Whether a side is old or precedes the new edge ``a, b``, so that just one edge reports a triangle."""
-    place = F.struct(F.col(side).alias("at"), *ordered_ends(*side))
-    return F.isnull(side) | (place < F.struct("at", *ordered_ends("a", "b")))

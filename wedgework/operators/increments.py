@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.operators.graph import Graph, edge_ends, lookup_vertices
-from wedgework.operators.triangles import labeled_triangles
-from wedgework.plans.joins import sized
-from wedgework.plans.scratch import Sized
+from wedgework.functions.hashing import mixed_hash
+from wedgework.operators.graph import arcs, edge_ends, lookup_vertices, ordered_ends
+from wedgework.plans.joins import (
+    fits_broadcast,
+    hot_keys,
+    join_in_tasks,
+    task_count,
+    to_tasks_by,
+    without_null_keys,
+)
+from wedgework.plans.scratch import Saved, Sized, materialize
 from wedgework.plans.shapes import stack
 
+# Degrees are estimated from one edge in this many. They steer the search, never its result.
+_DEGREE_STRIDE = 8
+_BUSY_DEGREE = 32
+
 
 def new_triangles(
     known: DataFrame, new: Sized, by: Sequence[str] = (), arrival: str | None = None
@@ -22,13 +33,50 @@ def new_triangles(
     ``known`` and ``new`` are distinct edges ``u < v`` and have none in common. If the column
     ``arrival`` says when each new edge came, ``closed_at`` is that of a triangle's last edge.
 
-    Two corners of a new triangle are ends of a new edge, so only the known edges at those ends take
-    part; the rest of the graph is filtered out on reading.
+    The less busy end of each new edge sends its neighbors to the other end, so no triangle of known edges
+    alone is looked for. The known edges are shuffled once, and those of a hub are spread over several tasks.
+    While the new edges can be broadcast, all but the known edges at their ends are filtered out on reading.
     """
-    ends = edge_ends(new.rows, by).distinct().withColumn("is_touched", F.lit(True))
-    touched = sized(ends, at_most=2 * new.size)
-    marked = lookup_vertices(known, "uv", touched, by)
-    nearby = marked.where("u_is_touched OR v_is_touched").select(*by, "u", "v")
+    spark = known.sparkSession
     stamped = new.rows.select(*by, "u", "v", (F.col(arrival) if arrival else F.lit(0)).alias("at"))
-    triangles = labeled_triangles(Graph.of(stack([stamped, nearby]), by), "at", labeled_only=True)
-    return triangles.select(*by, *"abc", F.greatest("ab", "ac", "bc").alias("closed_at"))
+    edges = stack([stamped, known.select(*by, "u", "v")])
+    nearby = without_null_keys(arcs(edges, [*by, "at"]), [*by, "vertex", "neighbor"])
+    if fits_broadcast(spark, 2 * new.size):
+        nearby = nearby.join(F.broadcast(edge_ends(stamped, by)), [*by, "vertex"], "semi")
+    busy = _busy_vertices(nearby, by)
+    hubs, n_tasks = hot_keys(busy.rows, "degree").rows, task_count(spark, nearby.count())
+
+    def send(rows: DataFrame, end: str, neighbor: str | None = None) -> DataFrame:
+        """To the task with the edge from ``end`` to ``neighbor``, or to all with edges of ``end``."""
+        marked = rows.join(F.broadcast(hubs.withColumnRenamed("vertex", end)), [*by, end], "left")
+        shards = F.coalesce("_shards", F.lit(1))
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+        shard = F.pmod(F.xxhash64(neighbor), shards) if neighbor else every_shard
+        sent = to_tasks_by(marked.withColumn("_shard", shard), [*by, end, "_shard"], n_tasks)
+        return sent.drop("_shard", "_shards")
+
+    held = send(nearby, "vertex", "neighbor").select("task", *by, "vertex", "neighbor", "at")
+    ac, bc = (held.toDF("task", *by, *side, side) for side in ("ac", "bc"))
+    ab = send(_from_less_busy_end(edges.where("at IS NOT NULL"), busy, by), "a")
+    wedges = join_in_tasks(ab, ac, [*by, "a"]).where(came_earlier("ac")).select(*by, *"abc", "at")
+    triangles = join_in_tasks(send(wedges, "b", "c"), bc, [*by, "b", "c"]).where(came_earlier("bc"))
+    return triangles.select(*by, *"abc", F.col("at").alias("closed_at"))
+
+
+def _busy_vertices(directed: DataFrame, by: Sequence[str]) -> Saved:
+    """``vertex, degree``, as estimated, for the vertices that seem to have many neighbors."""
+    drawn = directed.where(F.pmod(mixed_hash("degree", "vertex", "neighbor"), F.lit(_DEGREE_STRIDE)) == 0)
+    estimates = drawn.groupBy(*by, "vertex").agg((F.count("*") * _DEGREE_STRIDE).alias("degree"))
+    return materialize(estimates.where(F.col("degree") >= _BUSY_DEGREE))
+
+
+def _from_less_busy_end(edges: DataFrame, busy: Sized, by: Sequence[str]) -> DataFrame:
+    u_first, u, v = F.zeroifnull("u_degree") <= F.zeroifnull("v_degree"), F.col("u"), F.col("v")
+    ends = F.when(u_first, u).otherwise(v).alias("a"), F.when(u_first, v).otherwise(u).alias("b")
+    return lookup_vertices(edges, "uv", busy, by).select(*by, *ends, "at")
+
+
+def came_earlier(side: str) -> Column:
+    """Whether a side is old or precedes the new edge ``a, b``, so that just one edge reports a triangle."""
+    place = F.struct(F.col(side).alias("at"), *ordered_ends(*side))
+    return F.isnull(side) | (place < F.struct("at", *ordered_ends("a", "b")))
