@@ -5,8 +5,9 @@ from itertools import permutations
 from math import comb
 
 from tests import brute_force
-from tests.building import HIGHEST, LOWEST, clique, graph_of, star
+from tests.building import HIGHEST, LOWEST, clique, graph_of, scattered_cliques, star
 from tests.comparing import rows
+from tests.traffic import with_traffic
 from wedgework.cli import main
 from wedgework.operators.motifs import four_vertex_motifs
 
@@ -39,6 +40,19 @@ def test_the_neighbors_of_hubs_are_never_paired(spark):
     assert rows(four_vertex_motifs(graph_of(spark, book))) == [expected]
 
 
+def test_counts_of_a_large_dense_graph(shuffling_spark):
+    expected = tuple(comb(100, 4) * n for n in (4, 12, 12, 3, 6, 1))
+    assert rows(four_vertex_motifs(graph_of(shuffling_spark, clique(range(100))))) == [expected]
+
+
+def test_all_counts_share_one_triangle_search(shuffling_spark, tmp_path):
+    edges = scattered_cliques(600, 10)
+    graph = graph_of(shuffling_spark, edges)
+    counts, n_bytes = with_traffic(shuffling_spark, tmp_path, lambda: rows(four_vertex_motifs(graph)))
+    assert counts == [tuple(600 * comb(10, 4) * n for n in (4, 12, 12, 3, 6, 1))]
+    assert n_bytes / len(edges) < 250
+
+
 def test_the_command_reports_on_an_edge_file(spark, tmp_path, path):
     (tmp_path / "four").write_text("".join(f"{u},{v}\n" for u, v in clique(range(4))))
     assert main(["motifs", str(tmp_path / "four"), "--output", path]) == 0

@@ -7,27 +7,34 @@ the degree order, so no two neighbors of a hub are ever paired up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.numeric import WIDE_INTEGER, total, wide_product
+from wedgework.functions.numeric import WIDE_INTEGER, pairs_among, total, wide_product
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import closed_edges, edge_support, forward_lists, oriented_edges
-from wedgework.plans.scratch import materialize
-from wedgework.plans.shapes import side_by_side
+from wedgework.operators.triangles import edge_support, fan_corners, forward_lists, triangle_fans
+from wedgework.plans.joins import hot_keys, join_in_tasks, task_count, to_tasks_by, without_null_keys
+from wedgework.plans.scratch import Saved, materialize
+from wedgework.plans.shapes import side_by_side, stack
 
 MOTIFS = ("stars", "paths", "tailed_triangles", "four_cycles", "diamonds", "four_cliques")
 
 
 def four_vertex_motifs(graph: Graph) -> DataFrame:
     """The ``MOTIFS`` as ``decimal(38,0)``, in one row or for each group of ``graph.by`` that has an edge."""
-    counts = side_by_side(_by_formula(graph), _four_cycles(graph), _four_cliques(graph), on=graph.by)
+    forward = materialize(forward_lists(graph, ranked=True), n_wedges=total(pairs_among(F.size("heads"))))
+    fans = triangle_fans(graph, forward.rows)
+    counts = side_by_side(
+        _by_formula(graph, fans), _four_cycles(graph, forward), _four_cliques(fans, graph.by), on=graph.by
+    )
     wide = [F.coalesce(name, F.lit(0)).cast(WIDE_INTEGER).alias(name) for name in MOTIFS]
     return counts.select(*graph.by, *wide)
 
 
-def _by_formula(graph: Graph) -> DataFrame:
-    edges = edge_support(graph)
+def _by_formula(graph: Graph, fans: Saved) -> DataFrame:
+    edges = edge_support(graph, fan_corners(fans.rows, *graph.by))
     for end in "uv":
         edges = graph.join_vertices(edges, end, graph.degrees)
     u_others, v_others, support = F.col("u_degree") - 1, F.col("v_degree") - 1, F.col("support")
@@ -41,27 +48,39 @@ def _by_formula(graph: Graph) -> DataFrame:
     )
 
 
-def _four_cycles(graph: Graph) -> DataFrame:
-    """A ring is two paths from its ``top``, the vertex of highest degree, to the ``opposite`` one."""
-    by = graph.by
-    ranks = [F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")) for end in "uv"]
-    ends = F.least(*ranks).alias("low"), F.greatest(*ranks).alias("high")
-    ranked = materialize(oriented_edges(graph).select(*by, *ends)).rows
-    tops = ranked.groupBy(*by, F.col("low.id").alias("vertex")).agg(F.collect_list("high").alias("tops"))
-    both_ways = F.stack(F.lit(2), "low.id", "high", "high.id", "low").alias("via", "opposite")
-    paths = graph.join_vertices(ranked.select(*by, both_ways), "via", graph.neighbor_lists(tops))
-    rising = paths.withColumn("top", F.explode("via_tops")).where("top > opposite")
-    parallel = rising.groupBy(*by, "top.id", "opposite.id").count()
-    return parallel.groupBy(*by).agg(_total_pairs(F.col("count")).alias("four_cycles"))
-
-
-def _four_cliques(graph: Graph) -> DataFrame:
-    """A clique is an edge between two of the third vertices that were found on its lowest edge."""
-    forward = materialize(forward_lists(graph)).rows
-    closed = closed_edges(graph, forward).select(*graph.by, "apexes", F.explode("apexes").alias("c"))
-    paired = graph.join_vertices(closed.where("size(apexes) > 1"), "c", graph.neighbor_lists(forward))
-    linked = F.size(F.array_intersect("apexes", "c_heads"))
-    return paired.groupBy(*graph.by).agg(total(linked).alias("four_cliques"))
+def _four_cycles(graph: Graph, forward: Saved) -> DataFrame:
+    """A ring is two paths from its ``top``, the vertex of highest degree, to the opposite ``vertex``.
+
+    The paths travel to that vertex as lists of ``tops`` and become rows only there. Those of a hub are too
+    many for one task, so they are counted where they arise.
+    """
+    by, vertex = graph.by, [*graph.by, "vertex"]
+    edges = forward.rows.select("*", F.posexplode("heads").alias("position", "head"))
+    later = F.slice("heads", F.col("position") + 2, F.size("heads"))
+    via_lower = edges.where("position + 1 < size(heads)").select(*by, "head", later)
+    onward = graph.neighbor_lists(forward.rows)
+    via_higher = graph.join_vertices(edges.select(*vertex, "head"), "head", onward)
+    lists = stack(via.toDF(*vertex, "tops") for via in (via_lower, via_higher.select(*vertex, "head_heads")))
+
+    hubs = hot_keys(graph.degrees.rows, "degree")
+    n_tasks = task_count(graph.spark, 2 * forward.metrics["n_wedges"])
+    parts = [lists.join(F.broadcast(hubs.rows), vertex, "anti").repartition(n_tasks, *vertex)]
+    if hubs.size:
+        parts.append(lists.join(F.broadcast(hubs.rows), vertex, "semi"))
+    paths = [part.withColumn("top", F.explode("tops")) for part in parts]
+    parallel = stack(part.groupBy(*vertex, "top").count() for part in paths)
+    return parallel.where("count > 1").groupBy(*by).agg(_total_pairs(F.col("count")).alias("four_cycles"))
+
+
+def _four_cliques(fans: Saved, by: Sequence[str]) -> DataFrame:
+    """A clique is an apex that a triangle's two sides at its lowest vertex have in common."""
+    lowest = [*by, "a"]
+    n_tasks = task_count(fans.rows.sparkSession, fans.metrics["n_triangles"])
+    gathered = to_tasks_by(without_null_keys(fans.rows, [*lowest, "b"]), lowest, n_tasks)
+    sides = gathered.where("size(apexes) > 1").withColumn("b", F.explode("apexes"))
+    paired = join_in_tasks(sides, gathered.withColumnRenamed("apexes", "b_apexes"), [*lowest, "b"])
+    linked = F.size(F.array_intersect("apexes", "b_apexes"))
+    return paired.groupBy(*by).agg(total(linked).alias("four_cliques"))
 
 
 def _total_pairs(n: Column) -> Column:
