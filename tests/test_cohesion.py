@@ -7,8 +7,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.building import chain, clique, graph_of, messy_graph, ring, sample_edges, star, table
+from tests.building import (
+    chain,
+    clique,
+    graph_of,
+    messy_graph,
+    ring,
+    sample_edges,
+    scattered_cliques,
+    star,
+    table,
+)
 from tests.comparing import rows
+from tests.traffic import with_traffic
 from wedgework.jobs import cohesion
 from wedgework.operators import peeling, truss
 from wedgework.operators.components import connected_components, triangle_communities
@@ -81,6 +92,14 @@ def test_truss_decomposition_of_a_large_graph_equals_brute_force(salting_spark):
     assert by_edge(truss_decomposition(graph_of(salting_spark, edges))) == brute_force.trussness(edges)
 
 
+def test_truss_decomposition_moves_the_triangles_to_their_tasks_once(shuffling_spark, tmp_path):
+    edges = scattered_cliques(300, 10)
+    graph = graph_of(shuffling_spark, edges)
+    grades, n_bytes = with_traffic(shuffling_spark, tmp_path, lambda: by_edge(truss_decomposition(graph)))
+    assert grades == dict.fromkeys(edges, 10)
+    assert n_bytes / len(edges) < 200
+
+
 def test_k_truss_follows_a_long_chain_reaction_in_each_group(spark, monkeypatch):
     peel, written = truss._peel, []
     monkeypatch.setattr(truss, "_peel", lambda *given: written.append(peel(*given)) or written[-1])

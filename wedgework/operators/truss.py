@@ -20,7 +20,7 @@ from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
@@ -28,8 +28,18 @@ from wedgework.operators import peeling
 from wedgework.operators.components import neighborhoods
 from wedgework.operators.graph import Graph, lookup_vertices, ordered_ends, proper_edges
 from wedgework.operators.peeling import SIDES, SUPPORTS
-from wedgework.operators.triangles import edge_support, sorted_corners, triangle_corners
-from wedgework.plans.joins import lookup, lookup_each, shard_rows, sized
+from wedgework.operators.triangles import edge_support, fan_corners, sorted_corners, triangle_fans
+from wedgework.plans.joins import (
+    join_in_tasks,
+    lookup,
+    lookup_each,
+    shard_rows,
+    shuffle_partitions,
+    sized,
+    to_tasks,
+    to_tasks_by,
+    without_null_keys,
+)
 from wedgework.plans.scratch import Saved, ScratchScope, Sized, materialize
 from wedgework.plans.shapes import stack
 
@@ -38,6 +48,7 @@ cloudpickle.register_pickle_by_value(peeling)
 
 # The size of a block and the greatest size of a place: 500,000 triangles by default.
 _SHARDS_PER_BLOCK = 25
+_MIN_TASK_TRIANGLES = 4000
 _PASSES_PER_MERGE = 5
 _MAX_DEGREE_RATIO = 8
 _NO_BOUND = 2**31 - 1
@@ -82,7 +93,8 @@ def _triangle_levels(graph: Graph, only_level: int | None = None) -> DataFrame:
                 state, suspects = merged.rows, _shared_sides(merged.rows, by)
             touched = materialize(lookup(suspects, lowered, edge, "semi").select("place").distinct())
             active = _join_sides(lookup(state, touched, ["place"], "semi"), lowered, by)
-            peeled = _peel(active, F.least("level", *[f"{side}_bound" for side in SIDES]), by, lowest)
+            bound = F.least("level", *[f"{side}_bound" for side in SIDES])
+            peeled = _peel(active.repartition("place"), bound, by, lowest)
             state = stack([lookup(state, touched, ["place"], "anti"), peeled.rows.where(standing)])
             fallen = _shared_sides(peeled.rows.where("level < level_before"), by)
             weakened = sized(fallen.select(edge).distinct(), at_most=len(SIDES) * peeled.size)
@@ -90,18 +102,39 @@ def _triangle_levels(graph: Graph, only_level: int | None = None) -> DataFrame:
     return state
 
 
-def _placed_triangles(graph: Graph) -> Saved:
-    """The triangles, each with the neighborhood of its vertex of lowest degree as its ``place``."""
+def _placed_triangles(graph: Graph) -> Sized:
+    """The triangles, each with the neighborhood of its vertex of lowest degree as its ``place``.
+
+    They travel as fans, once, to the ``task`` that holds their place. A neighborhood that has more triangles
+    than a block is split into its fans.
+    """
     by = graph.by
-    listed = materialize(triangle_corners(graph)).rows
-    groups = neighborhoods(_ties(graph, listed), weight="count")
-    grouped = sorted_corners(lookup_vertices(listed, "a", groups, by)).select(
-        *by,
-        *"uvw",
-        mixed_hash("side", *by, "a", "b").alias("place"),
-        mixed_hash("group", *by, F.coalesce("a_component", "a")).alias("target"),
-    )
-    return _move_where_it_fits(grouped, n_targets=graph.degrees.size)
+    fans = triangle_fans(graph)
+    groups = neighborhoods(_ties(graph, fans.rows), weight="count")
+    found = fans.rows.select(*by, F.col("a").alias("vertex"), F.size("apexes").alias("count"))
+    per_vertex = stack([found, groups.rows]).groupBy(*by, F.col("vertex").alias("a"))
+    per_vertex = per_vertex.agg(F.sum("count").alias("count"), F.max("component").alias("a_component"))
+    target = mixed_hash("group", *by, F.coalesce("a_component", "a")).alias("target")
+    sizes = per_vertex.groupBy(target).agg(F.sum("count").alias("count"))
+    crowded = materialize(sizes.where(F.col("count") > _block_rows(sizes)))
+
+    targeted = lookup_vertices(fans.rows, "a", groups, by).select("*", target)
+    grouped = lookup(targeted, crowded, ["target"], "left")
+    place = F.when(F.isnull("count"), F.col("target")).otherwise(mixed_hash("side", *by, "a", "b"))
+    placed = without_null_keys(grouped.select(*by, "a", "b", "apexes", place.alias("place")), [*by, "a"])
+    n_triangles = fans.metrics["n_triangles"]
+    # Side by side, the fans of a place repeat the same few ids and compress well.
+    ordered = placed.sortWithinPartitions("place", "a")
+    sent = to_tasks_by(ordered, ["place"], _first_pass_tasks(placed, n_triangles))
+    return Sized(sorted_corners(fan_corners(sent, *by, "task", "place")).drop(*"abc"), n_triangles)
+
+
+def _first_pass_tasks(rows: DataFrame, n_triangles: int) -> int:
+    """Enough tasks to keep all cores busy, and to give none of them much more than a block."""
+    spark = rows.sparkSession
+    n_cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    n_blocks = n_triangles // max(_block_rows(rows), _MIN_TASK_TRIANGLES) + 1
+    return max(min(n_cores, n_triangles // min(_block_rows(rows), _MIN_TASK_TRIANGLES) + 1), n_blocks)
 
 
 def _merge_adjacent_places(state: DataFrame, by: Sequence[str]) -> Saved:
@@ -123,27 +156,32 @@ def _move_where_it_fits(triangles: DataFrame, n_targets: int) -> Saved:
     return materialize(moved.drop("target", "count"))
 
 
-def _ties(graph: Graph, triangles: DataFrame) -> Graph:
+def _ties(graph: Graph, fans: DataFrame) -> Graph:
     """The sides between vertices of like degree, with the ``count`` of triangles found on each.
 
     Leaving out the others keeps a hub from drawing unrelated triangles together.
     """
-    ties = triangles.groupBy(*graph.by, "a", "b").count()
-    for end in "ab":
-        ties = graph.join_vertices(ties, end, graph.degrees)
+    ties = graph.with_rough_degrees(fans.select(*graph.by, "a", "b", F.size("apexes").alias("count")), "ab")
     alike = ties.where(F.col("b_degree") <= _MAX_DEGREE_RATIO * F.col("a_degree"))
     return Graph.of(alike.select(*graph.by, *ordered_ends("a", "b"), "count"), graph.by)
 
 
 def _with_shared_support(triangles: Sized, by: Sequence[str]) -> DataFrame:
-    """Add ``<side>_support`` for the sides that have triangles in several places, else 0."""
-    shared = (
-        _sides(triangles.rows, [*by, "place"])
-        .groupBy(*by, "u", "v")
-        .agg(F.when(F.min("place") < F.max("place"), F.count("*")).alias("support"))
-        .dropna(subset="support")
-    )
-    return _join_sides(triangles.rows, materialize(shared), by).fillna(0, SUPPORTS)
+    """Add ``<side>_support`` for the sides that have triangles in several places, else 0.
+
+    The triangles stay in their tasks. Each task reports an edge once, and hears back only if it is shared.
+    """
+    edge = [*by, "u", "v"]
+    local = _sides(triangles.rows, [*by, "task", "place"]).groupBy("task", *edge)
+    local = local.agg(F.count("*").alias("count"), (F.min("place") < F.max("place")).alias("is_split"))
+    summed = local.withColumn("support", F.sum("count").over(Window.partitionBy(edge)))
+    shared = summed.where("is_split OR count < support").select("task", *edge, "support")
+    shared = to_tasks(without_null_keys(shared, edge), _first_pass_tasks(shared, triangles.size))
+    joined = triangles.rows
+    for side in SIDES:
+        supports = shared.toDF("task", *by, *side, f"{side}_support")
+        joined = join_in_tasks(joined, supports, [*by, *side], "left")
+    return joined.fillna(0, SUPPORTS)
 
 
 def _block_rows(triangles: DataFrame) -> int:
@@ -151,12 +189,14 @@ def _block_rows(triangles: DataFrame) -> int:
 
 
 def _peel(triangles: DataFrame, bound: Column, by: Sequence[str], lowest: int) -> Saved:
-    """Lower each ``level`` to ``bound`` and then as far as its place allows; keep ``level_before``."""
+    """Lower each ``level`` to ``bound`` and then as far as its place allows; keep ``level_before``.
+
+    All triangles of a place have to be in one task.
+    """
     peel = partial(peeling.peel_blocks, by=by, block_rows=_block_rows(triangles), lowest=lowest)
     levels = F.col("level").alias("level_before"), bound.alias("level")
     bounded = triangles.select(*by, *"uvw", "place", *SUPPORTS, *levels)
-    by_place = bounded.repartition("place").sortWithinPartitions("place")
-    return materialize(by_place.mapInPandas(peel, bounded.schema))
+    return materialize(bounded.sortWithinPartitions("place", *"uvw").mapInPandas(peel, bounded.schema))
 
 
 def _shared_sides(triangles: DataFrame, by: Sequence[str]) -> DataFrame:
