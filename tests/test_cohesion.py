@@ -100,6 +100,14 @@ def test_truss_decomposition_moves_the_triangles_to_their_tasks_once(shuffling_s
     assert n_bytes / len(edges) < 200
 
 
+def test_k_truss_of_many_small_groups_moves_few_bytes(shuffling_spark, tmp_path):
+    kept = scattered_cliques(900, 4)
+    graph = graph_of(shuffling_spark, kept + ring([1, 2, 3]))
+    support, n_bytes = with_traffic(shuffling_spark, tmp_path, lambda: by_edge(k_truss(graph, 4)))
+    assert support == dict.fromkeys(kept, 2)
+    assert n_bytes / len(kept) < 245
+
+
 def test_k_truss_follows_a_long_chain_reaction_in_each_group(spark, monkeypatch):
     peel, written = truss._peel, []
     monkeypatch.setattr(truss, "_peel", lambda *given: written.append(peel(*given)) or written[-1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +58,18 @@ def _merge_neighbors(graph: Graph, seed: int, weight: str | None = None) -> Save
     parent = F.min_by("neighbor", preference)
     keys = [*by, "vertex"]
     around = without_null_keys(arcs(graph.edges, [*by, weight] if weight else by), keys).groupBy(keys)
-    pointers = graph.per_vertex(around.agg(parent.alias("far"), parent.alias("best")))
+    parents = graph.per_vertex(around.agg(parent.alias("far")))
+    pointers = _doubled(Sized(parents.rows.withColumn("best", F.col("far")), parents.size), by, place)
+    for _ in range(_POINTER_DOUBLINGS - 1):
+        pointers = _doubled(graph.per_vertex(pointers), by, place)
+    return materialize(pointers.select(*by, "vertex", F.col("best").alias("component")))
+
+
+def _doubled(pointers: Sized, by: Sequence[str], place: Callable[[str], Column]) -> DataFrame:
+    """Follow ``far`` twice as far, keeping as ``best`` the vertex of least ``place`` on the way."""
     best = F.when(place("best") < place("far_best"), F.col("best")).otherwise(F.col("far_best"))
-    for _ in range(_POINTER_DOUBLINGS):
-        onward = lookup_vertices(pointers.rows, ["far"], pointers, by)
-        doubled = onward.select(*by, "vertex", F.col("far_far").alias("far"), best.alias("best"))
-        pointers = graph.per_vertex(doubled)
-    return materialize(pointers.rows.select(*by, "vertex", F.col("best").alias("component")))
+    onward = lookup_vertices(pointers.rows, ["far"], pointers, by)
+    return onward.select(*by, "vertex", F.col("far_far").alias("far"), best.alias("best"))
 
 
 def _contract(graph: Graph, merge: Sized, weight: str | None = None) -> Graph:
