@@ -5,8 +5,10 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.building import graph_of, messy_graph, star, table
+from tests.building import HIGHEST, LOWEST, graph_of, messy_graph, ring, scattered_cliques, star, table
 from tests.comparing import rows
+from tests.traffic import with_rows_read
+from wedgework.operators.graph import Graph
 from wedgework.operators.neighbors import answer_pairs, triangle_closing_pairs
 
 
@@ -52,3 +54,46 @@ def test_the_followers_of_two_hubs_are_not_paired_up(spark):
     followers = range(10, 40_010)
     edges = star(0, followers) + star(1, followers) + [(n, -n) for n in followers]
     assert rows(triangle_closing_pairs(graph_of(spark, edges))) == [(0, 1, 40_000, 40_000)]
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_few_candidates_are_counted_with_one_pass_over_the_edges(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    graph = graph_of(spark, ring(range(100, 5_100)) + star(0, [2, 3, 4]) + star(1, [2, 3, 4]))
+
+    found, n_rows = with_rows_read(spark, tmp_path, lambda: rows(triangle_closing_pairs(graph)))
+
+    assert found == [(0, 1, 3, 3)]
+    # The ring is read for its degrees, to rank the neighbors, and then only once more.
+    assert n_rows / graph.size < 3.5
+
+
+def test_linked_candidates_are_dropped_only_once(shuffling_spark, tmp_path):
+    missing, *edges = scattered_cliques(300, 6)
+    graph = graph_of(shuffling_spark, edges)
+
+    found, n_rows = with_rows_read(shuffling_spark, tmp_path, lambda: rows(triangle_closing_pairs(graph)))
+
+    assert found == [(*missing, 4, 4)]
+    # Per edge: 4 rows of edges, 3 of candidates, 2.4 of prefixes and 0.8 of degrees. No room for a repeat.
+    assert n_rows / graph.size < 11
+
+
+def test_closing_pairs_in_a_corner_of_each_graph_are_exact_despite_odd_rows(either_spark):
+    twins = star(LOWEST, range(-9, -4)) + star(HIGHEST, range(-9, -5))
+    corners = {
+        "a": messy_graph(9) + lookalike_hubs(3),
+        "b": lookalike_hubs(4) + twins * 2 + [(LOWEST, None), (-9, -9), (-9, LOWEST)],
+    }
+    elsewhere = ring(range(50_000, 51_000))
+    listed = [(name, *edge) for name, corner in corners.items() for edge in corner + elsewhere]
+    graph = Graph.from_edge_list(table(either_spark, listed, "name string, src long, dst long"), ["name"])
+
+    assert rows(triangle_closing_pairs(graph)) == [
+        (name, *pair) for name in corners for pair in brute_force.closing_pairs(corners[name], 3, 0.5)
+    ]
+
+
+@pytest.mark.parametrize("edges", [[], [(1, 1), (1, None), (None, None)], ring(range(9))])
+def test_a_graph_without_candidates_has_no_closing_pairs(spark, edges):
+    assert rows(triangle_closing_pairs(graph_of(spark, edges))) == []

@@ -1,4 +1,4 @@
-"""The bytes that a piece of work shuffles, spills and writes, taken from Spark's event log."""
+"""The bytes that a piece of work shuffles, spills and writes, and the rows it reads, by Spark's event log."""
 
 from __future__ import annotations
 
@@ -12,6 +12,22 @@ from pyspark.sql import SparkSession
 
 def with_traffic(spark: SparkSession, folder: Path, work: Callable[[], Any]) -> tuple[Any, int]:
     """The result of ``work`` and its bytes. The log is written to ``folder``."""
+    result, tasks = _with_task_metrics(spark, folder, work)
+    return result, sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in tasks
+    )
+
+
+def with_rows_read(spark: SparkSession, folder: Path, work: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of ``work`` and the rows that it scans. The log is written to ``folder``."""
+    result, tasks = _with_task_metrics(spark, folder, work)
+    return result, sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def _with_task_metrics(spark: SparkSession, folder: Path, work: Callable[[], Any]) -> tuple[Any, list[dict]]:
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -30,9 +46,4 @@ def with_traffic(spark: SparkSession, folder: Path, work: Callable[[], Any]) ->
     events = map(json.loads, (folder / "events").read_text().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     assert tasks, "no task was logged"
-    return result, sum(
-        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-        + task["Disk Bytes Spilled"]
-        + task["Output Metrics"]["Bytes Written"]
-        for task in tasks
-    )
+    return result, tasks

triangle_closing_pairs: count candidates with one pass over the edges

Symptom: The query read 19.3 million rows for an edge list of 2.5 million.
Evidence: Once the candidates were known, three stages each scanned all 2.2 million edges: to drop linked pairs, to list neighbors and to test them. Where the degrees were too many to broadcast, sampling for hot keys ran the first of these twice more.
Fix: Store the neighbors of the candidates' ends in one pass and let all three steps read those, unless they outnumber the graph's edges. Store the unlinked pairs before they can be sampled.
Effect: at 1 GB of input CPU 953 -> 866 s, shuffle 5.32 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.17 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4652 -> 4258 s, shuffle 43.18 -> 37.80 GB, spill 1.86 -> 1.98 GB, read 18.81 -> 13.07 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 1598 -> 1384 s, shuffle 13.88 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.78 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.hashing import mixed_hash
-from wedgework.functions.numeric import floor_divide, power_of_two
+from wedgework.functions.numeric import floor_divide, power_of_two, total
 from wedgework.operators.graph import (
     Graph,
     adjacency_blocks,
@@ -18,6 +19,7 @@ from wedgework.operators.graph import (
 )
 from wedgework.plans.joins import (
     build_side,
+    fits_broadcast,
     lookup,
     not_yet_stored,
     shard_count,
@@ -36,15 +38,31 @@ _MAX_TILES = 1_024
 _BITMAP = ("bitmap_low", "bitmap_high")
 
 
-def common_neighbors(graph: Graph, pairs: DataFrame) -> Sized:
+@dataclass(frozen=True)
+class Neighborhoods:
+    """The degrees and all the neighbors of some vertices, stored apart from their graph.
+
+    ``lists`` are their :func:`adjacency_blocks`. ``arcs`` has the same as rows from a vertex ``u`` to a
+    neighbor ``v``, and no more of them than the graph has edges.
+    """
+
+    degrees: Sized
+    lists: Sized
+    arcs: DataFrame
+
+
+def common_neighbors(graph: Graph, pairs: DataFrame, near: Neighborhoods | None = None) -> Sized:
     """Add ``u_degree, v_degree, common_neighbors, is_edge`` to distinct pairs ``u < v``.
 
     Each neighbor of the end with the lower degree is tested for an edge to the other end. A pair
     therefore costs its smaller degree, and a hub's neighbors are read only against a larger hub,
     block by block. An end that is not in the graph has degree 0.
+
+    ``near``, which must cover both ends of every pair, is read in place of the whole graph.
     """
     by = graph.by
-    pairs = lookup_vertices(pairs, "uv", graph.degrees, by).fillna(0, ["u_degree", "v_degree"])
+    degrees = near.degrees if near else graph.degrees
+    pairs = lookup_vertices(pairs, "uv", degrees, by).fillna(0, ["u_degree", "v_degree"])
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
     ends = {
         "vertex": F.when(u_is_lower, F.col("u")).otherwise(F.col("v")),
@@ -53,20 +71,21 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> Sized:
     }
     directed = materialize(pairs.withColumns(ends))
 
-    lower_ends = directed.rows.select(*by, "vertex", "degree").distinct()
-    n_lists = min(directed.size, graph.degrees.size)
-    blocks = adjacency_blocks(graph, Sized(lower_ends.where("degree > 0"), n_lists)).drop("degree")
+    if near:
+        lists, links = near.lists, near.arcs
+        tail, head = F.col("other"), F.col("neighbor")
+    else:
+        lists, links = _lists_of_lower_ends(graph, directed), graph.edges
+        tail, head = ordered_ends("neighbor", "other")
     every_block = F.explode(F.sequence(F.lit(0), shard_count(graph.spark, "degree") - 1))
     scans = directed.rows.withColumn("block", every_block)
-    lists = sized_lists(blocks, n_lists, 2 * graph.size)
     probes = lookup(scans, lists, [*by, "vertex", "block"], "left").select(
         *pairs.columns, "other", F.explode_outer("neighbors").alias("neighbor")
     )
-    low, high = ordered_ends("neighbor", "other")
-    probes = probes.withColumns({"low": low, "high": high})
-    edges = graph.edges.select(*by, "u", "v", F.lit(1)).toDF(*by, "low", "high", "hit")
+    probes = probes.withColumns({"tail": tail, "head": head})
+    edges = links.select(*by, "u", "v", F.lit(1)).toDF(*by, "tail", "head", "hit")
     # Both sides are plain shuffles, so adaptive execution splits an edge that many pairs probe.
-    tested = probes.join(build_side(Sized(edges, graph.size)), [*by, "low", "high"], "left")
+    tested = probes.join(build_side(Sized(edges, graph.size)), [*by, "tail", "head"], "left")
     answers = tested.groupBy(pairs.columns).agg(
         F.count("hit").alias("common_neighbors"),
         F.bool_or(F.col("neighbor").eqNullSafe(F.col("other"))).alias("is_edge"),
@@ -74,6 +93,13 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> Sized:
     return Sized(answers, directed.size)
 
 
+def _lists_of_lower_ends(graph: Graph, directed: Sized) -> Sized:
+    lower_ends = directed.rows.select(*graph.by, "vertex", "degree").distinct()
+    n_lists = min(directed.size, graph.degrees.size)
+    blocks = adjacency_blocks(graph, Sized(lower_ends.where("degree > 0"), n_lists)).drop("degree")
+    return sized_lists(blocks, n_lists, 2 * graph.size)
+
+
 def answer_pairs(graph: Graph, requests: DataFrame) -> DataFrame:
     """:func:`common_neighbors` for each request ``src, dst`` that names two different vertices.
 
@@ -96,14 +122,36 @@ def triangle_closing_pairs(graph: Graph, min_common: int = 3, min_share: float =
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
     share = Fraction(min_share).limit_denominator(1_000_000)
     candidates = materialize(_candidate_pairs(graph, min_common, share))
-    unlinked = not_yet_stored(candidates, graph.edges, [*graph.by, "u", "v"])
+    near = _store_neighborhoods(graph, candidates.rows)
+    keys = [*graph.by, "u", "v"]
+    pairs = Sized(candidates.rows.select(keys), candidates.size)
+    unlinked = not_yet_stored(pairs, near.arcs if near else graph.edges, keys)
+    if not fits_broadcast(graph.spark, graph.degrees.size):
+        # The pairs may then be sampled for hot ends, and each sample would repeat the join above.
+        unlinked = materialize(unlinked).rows
     common = F.col("common_neighbors")
     union = F.col("u_degree") + F.col("v_degree") - common
     qualifies = (common >= min_common) & (common >= _part_of(union, share))
-    counted = common_neighbors(graph, unlinked).rows
+    counted = common_neighbors(graph, unlinked, near).rows
     return counted.where(qualifies).select(*graph.by, "u", "v", common, union.alias("all_neighbors"))
 
 
+def _store_neighborhoods(graph: Graph, pairs: DataFrame) -> Neighborhoods | None:
+    """Gather the neighbors of the ends of ``u, v, u_degree, v_degree`` in one pass over the graph.
+
+    Gives None if they outnumber the graph's edges, which are then the smaller table to read and join.
+    """
+    by = graph.by
+    both_ends = F.stack(F.lit(2), "u", "u_degree", "v", "v_degree").alias("vertex", "degree")
+    ends = materialize(pairs.select(*by, both_ends).distinct(), n_arcs=total("degree"))
+    n_arcs = ends.metrics["n_arcs"]
+    if n_arcs > graph.size:
+        return None
+    blocks = materialize(adjacency_blocks(graph, ends).drop("degree"))
+    arcs = blocks.rows.select(*by, F.col("vertex").alias("u"), F.explode("neighbors").alias("v"))
+    return Neighborhoods(ends, sized_lists(blocks.rows, blocks.size, n_arcs), arcs)
+
+
 def _part_of(count: Column, share: Fraction) -> Column:
     """The least integer that is ``share`` of ``count`` or more."""
     return floor_divide(count * share.numerator + share.denominator - 1, share.denominator)
@@ -154,7 +202,7 @@ def _ranked_neighbors(graph: Graph, min_common: int, share: Fraction) -> DataFra
 
 
 def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFrame:
-    """A superset of the qualifying pairs, by prefix filtering (Xiao, Wang, Lin and Yu 2008).
+    """A superset of the qualifying pairs, with degrees, by prefix filtering (Xiao, Wang, Lin and Yu 2008).
 
     At the rarest common neighbor of a qualifying pair, both ends still have all their common
     neighbors left. So only neighbors with enough left need to be matched, and a hub, which is last
@@ -184,12 +232,15 @@ def _candidate_pairs(graph: Graph, min_common: int, share: Fraction) -> DataFram
     sizes = F.col("x.size") + F.col("y.size")
     needed = overlap_needed(sizes)
     differing = sum(F.bit_count(F.col("x")[word].bitwiseXOR(F.col("y")[word])) for word in _BITMAP)
+    x_is_u = F.col("x.vertex") < F.col("y.vertex")
+    u_degree = F.when(x_is_u, F.col("x.degree")).otherwise(F.col("y.degree")).alias("u_degree")
+    v_degree = F.when(x_is_u, F.col("y.degree")).otherwise(F.col("x.degree")).alias("v_degree")
     return (
         tiled_join(*sides, keys, n_tiles)
         .where(F.col("x") < F.col("y"))
         .where(F.col("x.degree") >= _part_of(F.col("y.degree"), share))
         .where(F.least("x.left", "y.left") >= needed)
         .where(differing <= sizes - 2 * needed)
-        .select(*by, *ordered_ends("x.vertex", "y.vertex"))
+        .select(*by, *ordered_ends("x.vertex", "y.vertex"), u_degree, v_degree)
         .distinct()
     )
